@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from haunts.operators.overlap import MAX_CROWDS, as_user_pairs, user_overlaps
-from haunts.operators.pairs import mirrored
+from haunts.operators.overlap import MAX_CROWDS, Overlaps
+from haunts.operators.pairs import as_memberships, as_user_pairs, mirrored
 from haunts.operators.skew import heaviest
 from haunts.session import TASK_ROWS
 from haunts.sources.scratch import materialize
@@ -17,7 +17,7 @@ def close_links(checkins: DataFrame, min_common: int = MIN_COMMON_VENUES) -> Dat
 
     Linked users still share a venue after each has set aside ``min_common - 1`` crowded ones.
     """
-    pairs = user_overlaps(checkins, max_crowds=min(min_common - 1, MAX_CROWDS)).listed_pairs()
+    pairs = Overlaps(as_memberships(checkins), max_crowds=min(min_common - 1, MAX_CROWDS)).listed_pairs().where("member < other")
     return materialize(as_user_pairs(pairs.where(F.col("shared") >= min_common), weight="shared"))
 
 

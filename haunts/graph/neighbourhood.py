@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haunts.graph.links import degrees
-from haunts.operators.overlap import Overlaps, as_user_pairs
-from haunts.operators.pairs import PAIR, mirrored
+from haunts.operators.overlap import Overlaps
+from haunts.operators.pairs import PAIR, as_user_pairs, mirrored
 from haunts.operators.ranking import TOP_K, best_friends
-from haunts.operators.skew import lookup_join
+from haunts.operators.skew import lookup_join, with_group_size
 from haunts.sources.scratch import materialize
 
 
@@ -34,7 +34,8 @@ def by_mutual_links(links: DataFrame, k: int = TOP_K) -> DataFrame:
     """For each user, the ``k`` others without a link to them who have the most ``mutual_links``."""
     edges = mirrored(links.select(*PAIR))
     # A user's own links are ruled out, so their k best others are among their k + links best overall.
-    depths = degrees(links).select(F.col("userid").alias("member"), (F.col("links") + k).alias("depth"))
-    contenders = Overlaps(edges.toDF("member", "group")).contenders_by_depth(depths)
+    sized = with_group_size(edges, "userid", "links")
+    memberships = materialize(sized.selectExpr("userid AS member", "friendid AS group", f"links + {k} AS depth"))
+    contenders = Overlaps(memberships, traits=["depth"]).contenders("depth")
     unlinked = as_user_pairs(contenders, mutual_links="shared").join(edges, PAIR, "left_anti")
     return best_friends(unlinked, "mutual_links", k)

@@ -14,7 +14,7 @@ from haunts.sources.store import Replace, Store, Upsert
 def recount(store: Store) -> None:
     """Replace all counts by a recount of the stored check-ins, in the ranked table too if there is one."""
     snapshot = store.snapshot()
-    counts = mirrored(materialize(common_counts(snapshot.read(CHECKINS))))
+    counts = materialize(common_counts(snapshot.read(CHECKINS)))
     changes = [Replace(USER_FRIEND, counts)]
     if snapshot.parts_of(USER_COUNT):
         changes.append(Replace(USER_COUNT, counts.withColumn("flag", F.lit(True))))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from haunts.functions.json_text import json_type, parse_object
 from haunts.functions.times import epoch_seconds, read_clock
-from haunts.operators.pairs import PAIR, meetings, unordered
+from haunts.operators.pairs import PAIR, common_counts, unordered
 
 # A producer's rows are compared in slices of this many seconds of arrival time.
 ARRIVAL_SLICE_SECONDS = 3600
@@ -24,19 +24,12 @@ def asymmetric_pairs(user_friend: DataFrame) -> DataFrame:
 
 
 def count_drift(checkins: DataFrame, user_friend: DataFrame) -> DataFrame:
-    """The ordered pairs whose ``stored_count`` differs from a ``recount`` of their common venues, by ``drift``.
-
-    Stored rows and meetings go through one aggregation, with both directions of a pair in one row.
-    """
-    rows = _by_direction(user_friend).unionByName(meetings(checkins), allowMissingColumns=True)
-    both = rows.groupBy(*PAIR).agg(
-        F.coalesce(F.max("forward_count"), F.lit(0)).alias("forward_count"),
-        F.coalesce(F.max("backward_count"), F.lit(0)).alias("backward_count"),
-        F.count("venueid").alias("recount"),
-    )
-    directions = F.stack(F.lit(2), "userid", "friendid", "forward_count", "friendid", "userid", "backward_count")
-    ordered = both.select(directions.alias(*PAIR, "stored_count"), "recount")
-    return ordered.withColumn("drift", F.col("stored_count") - F.col("recount")).where(F.col("drift") != 0)
+    """The ordered pairs whose ``stored_count`` differs from a ``recount`` of their common venues, by ``drift``."""
+    stored = user_friend.where("userid != friendid").withColumnRenamed("common_count", "stored_count")
+    recounted = common_counts(checkins).withColumnRenamed("common_count", "recount")
+    sides = [F.zeroifnull(F.max(name)).alias(name) for name in ("stored_count", "recount")]
+    both = stored.unionByName(recounted, allowMissingColumns=True).groupBy(*PAIR).agg(*sides)
+    return both.withColumn("drift", F.col("stored_count") - F.col("recount")).where("drift != 0")
 
 
 def field_profile(lines: DataFrame) -> DataFrame:

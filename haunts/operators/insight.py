@@ -8,9 +8,9 @@ from itertools import combinations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from haunts.operators.overlap import as_user_pairs, user_overlaps
-from haunts.operators.pairs import PAIR, mirrored, shared_venues
-from haunts.operators.ranking import TOP_K, best_friends, join_first, top_k
+from haunts.operators.overlap import Overlaps
+from haunts.operators.pairs import PAIR, as_memberships, as_user_pairs, mirrored, shared_venues
+from haunts.operators.ranking import TOP_K, join_first, top_k
 from haunts.operators.sizing import candidate_terms
 from haunts.operators.skew import grid_join, lookup_join, with_group_size
 from haunts.sources.scratch import materialize
@@ -52,9 +52,8 @@ def backtest(suggestions: DataFrame, later_checkins: DataFrame) -> DataFrame:
 
 def reach(checkins: DataFrame, k: int = TOP_K) -> DataFrame:
     """Per user: their ``candidates``, the users they are ``suggested_to``, and their ``mutual`` suggestions."""
-    overlaps = user_overlaps(checkins)
-    best = best_friends(as_user_pairs(overlaps.contenders(k), common_count="shared"), "common_count", k)
-    ends = mirrored(best.select(*PAIR, F.col("friendid").alias("suggested")))
+    overlaps = Overlaps(as_memberships(checkins))
+    ends = mirrored(as_user_pairs(overlaps.best(k), suggested="other"))
     ties = ends.groupBy(*PAIR).agg(
         F.count_if(F.col("suggested") == F.col("userid")).alias("suggested_to"), (F.count("*") - 1).alias("mutual")
     )

@@ -15,19 +15,20 @@ circle
     goes its members are interchangeable: its first few stand in for it in a
     ranking, and its size stands in for it in a count.
 
-Which groups are set aside changes the cost and never the result.
+Which groups are set aside changes the cost and never the result. None are as
+long as the pairs are only a small multiple of the memberships anyway.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haunts.functions.arrays import selections
-from haunts.operators.pairs import mirrored, unordered
 from haunts.operators.ranking import join_first, top_k
-from haunts.operators.skew import grid_join, heaviest, lookup_join
+from haunts.operators.rosters import Rosters, Worth
+from haunts.operators.skew import lookup_join
 from haunts.session import CROWD_SIZE
 from haunts.sources.scratch import materialize
 
@@ -39,108 +40,137 @@ MAX_CROWDS = 10
 class Scoring:
     """What a shared group adds to the ``score`` of two members, given the ``value`` of their memberships.
 
-    ``bands`` lists the bands that a value falls into. ``worth`` must be one fixed
-    amount per group if the two values share a band, and 0 if they don't.
+    ``classes`` lists the classes that a value falls into. ``worth`` must be one fixed
+    amount per group if the two values share a class, and 0 if they don't.
     """
 
-    worth: Callable[[Column, Column], Column]
-    bands: Callable[[Column], list[Column]] = lambda value: [F.lit(0)]
+    worth: Worth
+    classes: Callable[[Column], list[Column]] = lambda value: [F.lit(0)]
 
 
 class Overlaps:
-    """Overlaps within ``memberships``: distinct rows of ``member``, ``group`` and, for a scoring, ``value``.
+    """Overlaps within ``memberships``: distinct rows of the integers ``member`` and ``group``.
 
-    Pair tables have the columns ``member``, ``other``, ``shared`` (the number of
-    common groups), ``shared_crowds`` (those of them that both set aside) and, for
-    a scoring, ``score``. A member can be of any ordered type; a group is an integer.
+    Pair tables hold both directions and have the columns ``member``, ``other`` and
+    ``shared``, the number of common groups. A ``scoring`` needs the column ``value``
+    and adds ``score``. ``traits`` are columns that describe a member; pairs have them
+    too, the other's as ``other_<trait>``.
     """
 
-    def __init__(self, memberships: DataFrame, scoring: Scoring | None = None, max_crowds: int = MAX_CROWDS):
+    def __init__(
+        self,
+        memberships: DataFrame,
+        scoring: Scoring | None = None,
+        traits: Sequence[str] = (),
+        max_crowds: int = MAX_CROWDS,
+    ):
         self._scoring = scoring
-        self._crowds = materialize(self._choose_crowds(memberships, max_crowds))
-        aside = F.coalesce(F.map_contains_key("crowds", F.col("group")), F.lit(False))
-        self._memberships = materialize(
-            lookup_join(memberships, self._crowds, ["member"], "left").withColumn("aside", aside)
-        )
+        self._traits = list(traits)
+        self._rosters = Rosters(memberships)
+        self._crowds = self._choose_crowds(memberships, max_crowds)
+        if self.has_crowds:
+            marked = lookup_join(memberships, self._crowds.drop(*traits), ["member"], "left")
+            set_aside = F.expr("array_contains(crowds, group) IS TRUE")
+            self._rosters = Rosters(materialize(marked.withColumn("passive", set_aside)))
+
+    @property
+    def has_crowds(self) -> bool:
+        """Without crowds there are no circles, and all overlapping pairs are listed."""
+        return self._crowds is not None
 
     def listed_pairs(self) -> DataFrame:
-        """The listed pairs, the smaller member first. All pairs that share over ``max_crowds`` groups are listed."""
-        return self._totals(self._meetings())
+        """The listed pairs with their ``shared_crowds``. All that share over ``max_crowds`` groups are listed."""
+        return self._listed(depth=None)
 
     def circles(self) -> DataFrame:
         """``member, crowds, circle`` for each circle of each member. Without a scoring, a circle lists its groups."""
 
-        def options(group: Column) -> Column:
+        def options(group: Column, place: Column) -> Column:
             if self._scoring is None:
                 return F.array(F.array(group))
-            return F.array(*[F.array(group, band) for band in self._scoring.bands(F.col("crowds")[group])])
-
-        choices = F.transform(F.array_sort(F.map_keys("crowds")), options)
-        return self._crowds.withColumn("circle", F.explode(selections(choices)))
-
-    def contenders(self, k: int) -> DataFrame:
-        """Ordered pairs that include each member's ``k`` best, where ties go to the smaller other member."""
-        circles = self.circles()
-        leaders = top_k(circles, ["circle"], ["member"], k + 1, "place").drop("place")
-        return self._with_listed_pairs(lookup_join(circles, _as_other(leaders, "circle"), ["circle"]))
-
-    def contenders_by_depth(self, depths: DataFrame) -> DataFrame:
-        """Like ``contenders``, where ``depths`` gives each ``member`` a ``depth`` of its own in place of ``k``."""
-        circles = self.circles()
-        readers = circles.join(depths, "member").withColumn("depth", F.col("depth") + 1)
-        return self._with_listed_pairs(join_first(readers, _as_other(circles, "circle"), ["circle"], "other", "depth"))
-
-    def _choose_crowds(self, memberships: DataFrame, max_crowds: int) -> DataFrame:
-        """``member, crowds`` for the members with crowds, which are a map from group to value."""
+            return F.array(*[F.array(group, kind) for kind in self._scoring.classes(F.get("crowd_values", place))])
+
+        return self._crowds.withColumn("circle", F.explode(selections(F.transform("crowds", options))))
+
+    def best(self, k: int, merit: Column | None = None) -> DataFrame:
+        """Each member's ``k`` pairs of the highest positive ``merit`` with their ``rank``; ties go to the smaller id.
+
+        The merit is the score if there is one, and else the shared groups. Any other must rise
+        with these and, among equal overlaps, prefer the other member with the smaller traits.
+        """
+        if merit is None:
+            merit = F.col("score" if self._scoring else "shared")
+
+        def leading(pairs: DataFrame) -> DataFrame:
+            rated = pairs.withColumn("merit", merit).where("merit > 0")
+            return top_k(rated, ["member"], [F.desc("merit"), "other"], k, "rank")
+
+        only_counts = not self._scoring and not self._traits
+        listed = leading(self._listed(F.lit(k) if only_counts else None))
+        if not self.has_crowds:
+            return listed
+        leaders = top_k(self.circles(), ["circle"], [*self._traits, "member"], k + 1, "place").drop("place")
+        met = lookup_join(self.circles(), _as_other(leaders), ["circle"])
+        return leading(self._merged(listed, met))
+
+    def contenders(self, depth: str) -> DataFrame:
+        """Pairs that include each member's best by shared groups, as many of them as the trait ``depth`` says."""
+        order = [F.desc("shared"), "other"]
+        listed = top_k(self._listed(F.col(depth)), self._rosters.clustering, order, F.col(depth), "place")
+        if not self.has_crowds:
+            return listed
+        readers = self.circles().withColumn("with_self", F.col(depth) + 1)
+        return self._merged(listed, join_first(readers, _as_other(self.circles()), ["circle"], "other", "with_self"))
+
+    def _choose_crowds(self, memberships: DataFrame, max_crowds: int) -> DataFrame | None:
+        """A row for each member with crowds: their traits, their ``crowds`` in order and any ``crowd_values``."""
         base = CROWD_SIZE.read(memberships.sparkSession)
-        value = F.col("value") if self._scoring else F.lit(True)
-        growth = 1 + (len(self._scoring.bands(value)) if self._scoring else 1)
-        sizes = memberships.groupBy("group").agg(F.count("*").alias("size"))
-        large = memberships.join(F.broadcast(heaviest(sizes, ["group"], F.col("size"), base * growth)), "group")
-        largest = top_k(large, ["member"], [F.desc("size"), "group"], max_crowds, "place")
+        growth = 1 + (len(self._scoring.classes(F.col("value"))) if self._scoring else 1)
+        if not max_crowds or self._rosters.entries <= base * growth * self._rosters.rows:
+            return None
+        large = materialize(self._rosters.sizes.where(F.col("size") > base * growth))
+        largest = top_k(
+            lookup_join(memberships, large, ["group"]), ["member"], [F.desc("size"), "group"], max_crowds, "place"
+        )
         chosen = largest.where(F.col("size") > base * F.pow(F.lit(growth), F.col("place")))
-        return chosen.groupBy("member").agg(F.map_from_entries(F.collect_list(F.struct("group", value))).alias("crowds"))
-
-    def _meetings(self) -> DataFrame:
-        """One row per group and two members who have not both set it aside."""
-        seekers = self._memberships.where(~F.col("aside"))
-        met = grid_join(seekers, _as_other(self._memberships, "group"), ["group"])
-        return self._measured(met.where(F.col("other_aside") | (F.col("member") < F.col("other"))), in_group=True)
-
-    def _with_listed_pairs(self, circle_pairs: DataFrame) -> DataFrame:
-        extra = self._measured(circle_pairs.where(F.col("member") != F.col("other")), in_group=False)
-        return mirrored(self._totals(self._meetings().unionByName(extra)), "member", "other")
-
-    def _measured(self, pairs: DataFrame, in_group: bool) -> DataFrame:
-        """Reduce joined rows to what their group and their common crowds are worth, ahead of the shuffle."""
-        own, theirs = F.col("crowds"), F.col("other_crowds")
-        common = F.array_intersect(F.map_keys(own), F.map_keys(theirs))
-        measures = {"met": F.lit(int(in_group)), "shared_crowds": F.coalesce(F.array_size(common), F.lit(0))}
-        if self._scoring:
-            worth, zero = self._scoring.worth, F.lit(0).cast("bigint")
-            in_crowds = F.aggregate(common, zero, lambda total, group: total + worth(own[group], theirs[group]))
-            measures["met_score"] = worth(F.col("value"), F.col("other_value")) if in_group else zero
-            measures["crowd_score"] = F.coalesce(in_crowds, zero)
-        return unordered(pairs.withColumns(measures).select("member", "other", *measures), "member", "other")
-
-    def _totals(self, measured: DataFrame) -> DataFrame:
-        totals = [(F.sum("met") + F.max("shared_crowds")).alias("shared"), F.max("shared_crowds").alias("shared_crowds")]
-        if self._scoring:
-            totals.append((F.sum("met_score") + F.max("crowd_score")).alias("score"))
-        return measured.groupBy("member", "other").agg(*totals)
-
-
-def user_overlaps(checkins: DataFrame, scoring: Scoring | None = None, max_crowds: int = MAX_CROWDS) -> Overlaps:
-    """Overlaps between users, who are the members of the venues they visited."""
-    return Overlaps(checkins.withColumnsRenamed({"userid": "member", "venueid": "group"}), scoring, max_crowds)
-
+        fields = {"crowds": "group", "crowd_values": "value"} if self._scoring else {"crowds": "group"}
+        in_order = F.sort_array(F.collect_list(F.struct(*fields.values())))
+        arrays = [in_order[field].alias(name) for name, field in fields.items()]
+        return materialize(chosen.groupBy("member", *self._traits).agg(*arrays))
+
+    def _listed(self, depth: Column | None) -> DataFrame:
+        """The listed pairs, less those that can't be among a member's ``depth`` best by shared groups."""
+        traits = self._crowds.drop("member").columns if self.has_crowds else self._traits
+        totals = {"score": self._scoring.worth} if self._scoring else None
+        pairs = self._with_common_crowds(self._rosters.pairs(traits, totals, depth))
+        return pairs if depth is None else pairs.where("is_early OR shared > 1").drop("is_early")
+
+    def _with_common_crowds(self, pairs: DataFrame) -> DataFrame:
+        """Add what the crowds that both members have set aside contribute to their overlap."""
+        if not self.has_crowds:
+            return pairs.withColumn("shared_crowds", F.lit(0))
+        common = F.array_intersect("crowds", "other_crowds")
+        shared_crowds = F.zeroifnull(F.array_size(common))
+        measures = {"shared_crowds": shared_crowds, "shared": F.col("shared") + shared_crowds}
+
+        def add_worth(total: Column, group: Column) -> Column:
+            own, theirs = (F.map_from_arrays(f"{side}crowds", f"{side}crowd_values") for side in ("", "other_"))
+            return total + self._scoring.worth(own[group], theirs[group]).cast("bigint")
 
-def as_user_pairs(pairs: DataFrame, **details: str) -> DataFrame:
-    """A pair table as ``userid, friendid`` and the given columns, each passed as ``new_name="old_name"``."""
-    names = {"userid": "member", "friendid": "other", **details}
-    return pairs.select(*[F.col(old).alias(new) for new, old in names.items()])
-
-
-def _as_other(rows: DataFrame, key: str) -> DataFrame:
-    names = {name: "other" if name == "member" else f"other_{name}" for name in rows.columns if name != key}
-    return rows.withColumnsRenamed(names)
+        if self._scoring:
+            in_all = F.aggregate(common, F.col("score"), add_worth)
+            measures["score"] = F.when(shared_crowds > 0, in_all).otherwise(F.col("score"))
+        return pairs.withColumns(measures)
+
+    def _merged(self, listed: DataFrame, in_circles: DataFrame) -> DataFrame:
+        """One row per pair. A pair that is also listed has more in common than its circle shows."""
+        measures = ["shared", "score"] if self._scoring else ["shared"]
+        blank = in_circles.where("member != other").withColumns(dict.fromkeys(measures, F.lit(0).cast("bigint")))
+        pair = ["member", "other", *self._traits, *[f"other_{name}" for name in self._traits]]
+        rows = listed.select(*pair, *measures).union(self._with_common_crowds(blank).select(*pair, *measures))
+        return rows.groupBy(*pair).agg(*[F.max(name).alias(name) for name in measures])
+
+
+def _as_other(circles: DataFrame) -> DataFrame:
+    names = {name: f"other_{name}" for name in circles.columns if name != "circle"}
+    return circles.withColumnsRenamed(names | {"member": "other"})

@@ -1,50 +1,59 @@
 """Full pair tables: one row for every two users who have met.
 
 These tables grow with the square of a venue's visitors by definition, so the work
-is spread over a grid of tasks and done for one direction only. Questions that do not
-need every pair are answered in ``haunts.operators.overlap``, without that growth.
+is spread over a grid of tasks. Questions that do not need every pair are answered
+in ``haunts.operators.overlap``, without that growth.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from haunts.operators.rosters import Rosters
 from haunts.operators.skew import grid_join, lookup_join
 
 PAIR = ["userid", "friendid"]
 
 
-def mirrored(pairs: DataFrame, first: str = "userid", second: str = "friendid") -> DataFrame:
+def mirrored(pairs: DataFrame) -> DataFrame:
     """Each row in both directions, in one pass over ``pairs``."""
-    forward = F.struct(F.col(first), F.col(second))
-    backward = F.struct(F.col(second).alias(first), F.col(first).alias(second))
-    details = [name for name in pairs.columns if name not in (first, second)]
-    return pairs.select(F.inline(F.array(forward, backward)), *details)
+    directions = "array(struct(userid, friendid), struct(friendid AS userid, userid AS friendid))"
+    return pairs.select(F.inline(F.expr(directions)), *pairs.drop(*PAIR).columns)
 
 
-def unordered(pairs: DataFrame, first: str = "userid", second: str = "friendid") -> DataFrame:
+def unordered(pairs: DataFrame) -> DataFrame:
     """Each row with the smaller id first."""
-    return pairs.withColumns({first: F.least(first, second), second: F.greatest(first, second)})
+    return pairs.withColumns({"userid": F.least(*PAIR), "friendid": F.greatest(*PAIR)})
+
+
+def as_memberships(checkins: DataFrame) -> DataFrame:
+    """Users as the members of the venues they have visited."""
+    return checkins.withColumnsRenamed({"userid": "member", "venueid": "group"})
 
 
-def meetings(checkins: DataFrame) -> DataFrame:
-    """One row per venue and two of its visitors, the smaller id first. Other columns are the first user's."""
-    others = checkins.select("venueid", F.col("userid").alias("friendid"))
-    return grid_join(checkins, others, ["venueid"]).where(F.col("userid") < F.col("friendid"))
+def as_user_pairs(pairs: DataFrame, **details: str) -> DataFrame:
+    """Pairs of members as ``userid, friendid`` and the given columns, each passed as ``new_name="old_name"``."""
+    names = {"userid": "member", "friendid": "other", **details}
+    return pairs.select(*[F.col(old).alias(new) for new, old in names.items()])
 
 
 def common_counts(checkins: DataFrame) -> DataFrame:
-    """``userid, friendid, common_count`` for every two users with a venue in common, the smaller id first."""
-    return meetings(checkins).groupBy(*PAIR).agg(F.count("*").alias("common_count"))
+    """``userid, friendid, common_count`` for every two users with a venue in common, in both directions.
+
+    Each user's rows come out together and in order of ``friendid``, unless they are too many for one task.
+    """
+    return as_user_pairs(Rosters(as_memberships(checkins)).pairs(), common_count="shared")
 
 
-def new_meetings(newcomers: DataFrame, known: DataFrame, place: Sequence[str]) -> DataFrame:
-    """The meetings that ``newcomers`` to a place add: with its ``known`` visitors and, once, with each other.
+def gained_counts(newcomers: DataFrame, known: DataFrame) -> DataFrame:
+    """``userid, friendid, raises`` in both directions: the common venues that new check-ins add to ``known`` ones.
 
-    Both tables hold distinct rows of ``place`` and ``userid`` and share none. The smaller id comes first.
+    Both tables hold distinct check-ins and share none.
     """
+    everyone = newcomers.withColumn("passive", F.lit(False)).unionByName(known.withColumn("passive", F.lit(True)))
+    return as_user_pairs(Rosters(as_memberships(everyone)).pairs(), raises="shared")
+
 
+def new_meetings(newcomers, known, place):
     def present(visitors: DataFrame, is_known: bool) -> DataFrame:
         return visitors.select(*place, F.col("userid").alias("friendid"), F.lit(is_known).alias("is_known"))
 

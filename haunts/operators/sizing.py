@@ -1,12 +1,9 @@
 """How large the pair tables are or would be, found without building them."""
 
-from math import comb
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from haunts.operators.overlap import MAX_CROWDS, Overlaps
-from haunts.operators.pairs import mirrored
+from haunts.operators.overlap import Overlaps
 from haunts.operators.skew import lookup_join, with_group_size
 from haunts.operators.visits import with_ids
 from haunts.sources.scratch import materialize, materialize_measured
@@ -27,20 +24,22 @@ def venue_load(visits: DataFrame) -> DataFrame:
 def overlap_histogram(overlaps: Overlaps) -> DataFrame:
     """Per ``common_count``: the ``pairs`` that have it, and the pairs and users that have at least that many.
 
-    All pairs are first counted by their common crowds alone. Each listed pair is
-    then taken out of that class and put into its true one.
+    The members of a circle are counted as pairs by their common crowds alone. Each
+    listed pair is then taken out of that class and put into its true one.
     """
-    contenders = overlaps.contenders(1)
-    true_class = F.struct(F.col("shared").alias("common_count"), F.lit(1).alias("pairs"))
-    crowd_class = F.struct(F.col("shared_crowds").cast("bigint").alias("common_count"), F.lit(-1).alias("pairs"))
-    moves = contenders.where(F.col("member") < F.col("other")).select(F.inline(F.array(true_class, crowd_class)))
-    users = contenders.groupBy("member").agg(F.max("shared").alias("common_count"), F.lit(1).alias("users"))
-
-    rows = _pairs_by_common_crowds(overlaps).unionByName(moves).unionByName(users, allowMissingColumns=True)
-    classes = rows.groupBy("common_count").agg(F.sum("pairs").cast("bigint").alias("pairs"), F.count("users").alias("users"))
+    listed = materialize(overlaps.listed_pairs().groupBy("member", "shared", "shared_crowds").count())
+    ordered_pairs = listed.selectExpr("stack(2, shared, count, bigint(shared_crowds), -count) AS (common_count, pairs)")
+    reached = listed.select("member", "shared")
+    if overlaps.has_crowds:
+        ordered_pairs = ordered_pairs.unionByName(_pairs_by_common_crowds(overlaps))
+        reached = reached.unionByName(_companies(overlaps).where("others > 0").select("member", "shared"))
+    users = reached.groupBy("member").agg(F.max("shared").alias("common_count"))
+
+    classes = ordered_pairs.unionByName(users, allowMissingColumns=True).groupBy("common_count")
+    histogram = classes.agg(F.expr("sum(pairs) div 2").alias("pairs"), F.count("member").alias("users"))
     # This window sees only the finished histogram, one row per distinct count.
     at_least = Window.orderBy(F.desc("common_count"))
-    return classes.where((F.col("common_count") > 0) & (F.col("pairs") > 0)).select(
+    return histogram.where("common_count > 0 AND pairs > 0").select(
         "common_count",
         "pairs",
         F.sum("pairs").over(at_least).alias("pairs_at_least"),
@@ -54,10 +53,11 @@ def candidate_terms(overlaps: Overlaps) -> DataFrame:
     Those met in a crowd are counted by inclusion and exclusion over the member's
     circles, and the listed pairs without a common crowd are added to them.
     """
-    circles = with_group_size(overlaps.circles().drop("crowds"), "circle", "size")
-    in_crowds = circles.select("member", (_sign(F.size("circle") - 1) * (F.col("size") - 1)).alias("candidates"))
-    apart = mirrored(overlaps.listed_pairs().where(F.col("shared_crowds") == 0), "member", "other")
-    return in_crowds.unionByName(apart.select("member", F.lit(1).alias("candidates")))
+    apart = overlaps.listed_pairs().where("shared_crowds = 0").selectExpr("member", "1 AS candidates")
+    if not overlaps.has_crowds:
+        return apart
+    in_crowds = _sign(F.col("shared") - 1) * F.col("others")
+    return apart.unionByName(_companies(overlaps).select("member", in_crowds.alias("candidates")))
 
 
 def estimated_candidates(checkins: DataFrame) -> DataFrame:
@@ -68,17 +68,23 @@ def estimated_candidates(checkins: DataFrame) -> DataFrame:
     return visited.groupBy("userid").agg(F.count("*").alias("venues"), others.alias("approx_candidates"))
 
 
+def _companies(overlaps: Overlaps) -> DataFrame:
+    """For each ``member`` and circle: the number of crowds that are ``shared`` in it, and of ``others`` who are in it."""
+    circles = with_group_size(overlaps.circles().select("member", "circle"), "circle", "size")
+    return circles.selectExpr("member", "size(circle) AS shared", "size - 1 AS others")
+
+
 def _pairs_by_common_crowds(overlaps: Overlaps) -> DataFrame:
-    """Terms that add up to the ``pairs`` with exactly ``common_count`` crowds in common.
+    """Terms that add up to the ordered ``pairs`` with exactly ``common_count`` crowds in common.
 
     A pair with s common crowds is in C(s, t) circles of t crowds. Binomial inversion undoes that.
     """
     circles = overlaps.circles().groupBy("circle").agg(F.count("*").cast("decimal(12, 0)").alias("size"))
-    inside = (F.col("size") * (F.col("size") - 1) / 2).cast("decimal(24, 0)")
-    by_crowds = circles.groupBy(F.size("circle").alias("crowds")).agg(F.sum(inside).alias("inside"))
-    pascal = ", ".join(f"array({', '.join(str(comb(t, s)) for s in range(t + 1))})" for t in range(MAX_CROWDS + 1))
-    terms = by_crowds.select("*", F.posexplode(F.expr(f"array({pascal})[crowds]")).alias("common_count", "ways"))
-    pairs = _sign(F.col("crowds") - F.col("common_count")) * F.col("ways") * F.col("inside")
+    inside = F.sum(F.col("size") * (F.col("size") - 1)).alias("inside")
+    by_crowds = circles.groupBy(F.size("circle").alias("crowds")).agg(inside)
+    terms = by_crowds.withColumn("common_count", F.explode(F.sequence(F.lit(1), "crowds")))
+    ways = F.expr("factorial(crowds) div factorial(common_count) div factorial(crowds - common_count)")
+    pairs = _sign(F.col("crowds") - F.col("common_count")) * ways * F.col("inside")
     return terms.select("common_count", pairs.alias("pairs"))
 
 

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from haunts.operators.overlap import Overlaps, Scoring, as_user_pairs, user_overlaps
-from haunts.operators.pairs import common_counts, mirrored
-from haunts.operators.ranking import TOP_K, best_friends, top_k
-from haunts.operators.skew import with_group_size
+from haunts.operators.overlap import Overlaps, Scoring
+from haunts.operators.pairs import as_memberships, as_user_pairs
+from haunts.operators.ranking import TOP_K
+from haunts.operators.skew import lookup_join, with_group_size
 from haunts.sources.scratch import materialize
 
 # Rarity weights are whole numbers, so that their sums don't depend on the order of addition.
@@ -15,55 +15,48 @@ RARITY_SCALE = 1_000_000_000
 
 def by_common_venues(checkins: DataFrame, k: int = TOP_K) -> DataFrame:
     """The ``k`` others with whom a user has the most venues in common (``common_count``)."""
-    contenders = user_overlaps(checkins).contenders(k)
-    return best_friends(as_user_pairs(contenders, common_count="shared"), "common_count", k)
+    return as_suggestions(Overlaps(as_memberships(checkins)).best(k), common_count="shared")
 
 
 def by_quiet_venues(checkins: DataFrame, max_visitors: int, k: int = TOP_K) -> DataFrame:
     """As ``by_common_venues``, counting only venues small enough to say something about their visitors."""
-    quiet = with_group_size(checkins, "venueid", "visitors").where(F.col("visitors") <= max_visitors)
-    return best_friends(mirrored(common_counts(materialize(quiet.drop("visitors")))), "common_count", k)
+    crowded = materialize(checkins.groupBy("venueid").count().where(F.col("count") > max_visitors))
+    return by_common_venues(lookup_join(checkins, crowded, ["venueid"], "left_anti"), k)
 
 
 def by_rare_venues(checkins: DataFrame, k: int = TOP_K, scale: int = RARITY_SCALE) -> DataFrame:
     """The ``k`` others with the highest ``score``, to which a shared venue adds ``scale`` divided by its visitors."""
     sized = with_group_size(checkins, "venueid", "visitors")
     weighted = materialize(sized.select("userid", "venueid", F.expr(f"{scale} div visitors").alias("value")))
-    contenders = user_overlaps(weighted, Scoring(worth=lambda weight, _: weight)).contenders(k)
-    return best_friends(as_user_pairs(contenders.where(F.col("score") > 0), score="score"), "score", k)
+    overlaps = Overlaps(as_memberships(weighted), Scoring(worth=lambda weight, _: weight))
+    return as_suggestions(overlaps.best(k), score="score")
 
 
 def by_jaccard(checkins: DataFrame, k: int = TOP_K) -> DataFrame:
     """The ``k`` others with the highest ``similarity``: the venues both visited over the venues either visited."""
-    # Of users with the same overlap, those with the fewest venues are the most similar, so they must sort first.
-    member = F.struct("venues", "userid").alias("member")
-    memberships = with_group_size(checkins, "userid", "venues").select(member, F.col("venueid").alias("group"))
-    contenders = Overlaps(materialize(memberships)).contenders(k)
-    either = F.col("member.venues") + F.col("other.venues") - F.col("shared")
-    scored = contenders.withColumn("similarity", F.col("shared") / either)
-    pairs = as_user_pairs(
-        scored, userid="member.userid", friendid="other.userid", common_count="shared", similarity="similarity"
-    )
-    return best_friends(pairs, "similarity", k)
+    sized = materialize(with_group_size(checkins, "userid", "venues"))
+    best = Overlaps(as_memberships(sized), traits=["venues"]).best(k, F.expr("shared / (venues + other_venues - shared)"))
+    return as_suggestions(best, common_count="shared", similarity="merit")
 
 
 def by_agreement(opinions: DataFrame, k: int = TOP_K, tolerance: int = 1) -> DataFrame:
     """The ``k`` others with the most ``agreed_venues``, where the two opinions differ by at most ``tolerance``."""
     agreement = Scoring(
-        worth=lambda own, theirs: (F.abs(own - theirs) <= tolerance).cast("bigint"),
-        bands=lambda opinion: [opinion - step for step in range(tolerance + 1)],
+        worth=lambda own, theirs: F.abs(own - theirs) <= tolerance,
+        classes=lambda opinion: [opinion - step for step in range(tolerance + 1)],
     )
-    contenders = user_overlaps(opinions.withColumnRenamed("opinion", "value"), agreement).contenders(k)
-    pairs = as_user_pairs(contenders.where(F.col("score") > 0), agreed_venues="score", rated_venues="shared")
-    return best_friends(pairs, "agreed_venues", k)
+    overlaps = Overlaps(as_memberships(opinions.withColumnRenamed("opinion", "value")), agreement)
+    return as_suggestions(overlaps.best(k), agreed_venues="score", rated_venues="shared")
 
 
 def venues_by_common_visitors(checkins: DataFrame, k: int = TOP_K) -> DataFrame:
     """For each venue, the ``k`` venues with which it has the most visitors in common."""
-    contenders = Overlaps(checkins.withColumnsRenamed({"venueid": "member", "userid": "group"})).contenders(k)
-    return top_k(contenders, ["member"], [F.desc("shared"), "other"], k, "venue_rank").select(
-        F.col("member").alias("venueid"),
-        "venue_rank",
-        F.col("other").alias("related_venueid"),
-        F.col("shared").alias("common_visitors"),
+    best = Overlaps(checkins.withColumnsRenamed({"venueid": "member", "userid": "group"})).best(k)
+    return best.selectExpr(
+        "member AS venueid", "rank AS venue_rank", "other AS related_venueid", "shared AS common_visitors"
     )
+
+
+def as_suggestions(best: DataFrame, **details: str) -> DataFrame:
+    """Ranked pairs of members as ``userid, friend_rank, friendid`` and the given columns."""
+    return as_user_pairs(best, friend_rank="rank", **details).select("userid", "friend_rank", "friendid", *details)

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from haunts.jobs.load import load_checkins, merge_visits
 from haunts.jobs.maintain import recount
 from haunts.operators import sizing
-from haunts.operators.overlap import user_overlaps
-from haunts.operators.pairs import common_counts
+from haunts.operators.overlap import Overlaps
+from haunts.operators.pairs import as_memberships, common_counts
 from haunts.operators.similarity import similar_users
 from haunts.plans.inputs import (
     COMMON_COUNTS_SQL,
@@ -36,7 +36,7 @@ DISTINCT_CHECKINS_SQL = f"SELECT * FROM {VISITED_SQL}"
 
 def common_venue_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of venues that each two users have in common, with every pair listed once."""
-    return common_counts(visited(spark, data_dir))
+    return common_counts(visited(spark, data_dir)).where("userid < friendid")
 
 
 COMMON_VENUE_COUNTS_SQL = f"SELECT * FROM {COMMON_COUNTS_SQL} WHERE userid < friendid"
@@ -71,7 +71,7 @@ VENUE_PAIR_LOAD_SQL = """
 
 def common_count_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many pairs and users reach each number of common venues, to size the store and choose thresholds."""
-    return sizing.overlap_histogram(user_overlaps(visited(spark, data_dir)))
+    return sizing.overlap_histogram(Overlaps(as_memberships(visited(spark, data_dir))))
 
 
 COMMON_COUNT_HISTOGRAM_SQL = f"""

@@ -31,7 +31,7 @@ class Setting(NamedTuple):
 
 
 # The rows that one task should produce for one join key. Heavier keys are split.
-TASK_ROWS = Setting("spark.haunts.taskRows", 250_000)
+TASK_ROWS = Setting("spark.haunts.taskRows", 1_000_000)
 
 # A group counts as a crowd if it has over this many members for each circle that it puts a member in.
 CROWD_SIZE = Setting("spark.haunts.crowdSize", 32)
