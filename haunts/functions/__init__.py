@@ -1 +1 @@
-"""Column expressions for message texts, times and small arrays."""
+"""Helpers for single values: message texts, times, small arrays and the rosters within one task."""

@@ -22,32 +22,6 @@ def selections(choices: Column) -> Column:
     return F.filter(F.aggregate(choices, nothing, extend), lambda selection: F.size(selection) > 0)
 
 
-def run_length(values: str, start: str) -> Column:
-    """How often the element at the 0-based position ``start`` of a sorted array occurs from there on.
-
-    The run is looked for in windows of growing length, so the cost follows the run and not the array.
-    """
-
-    def ends_within(length: int) -> str:
-        return f"get({values}, {start} + {length}) IS DISTINCT FROM {values}[{start}]"
-
-    lengths = " ".join(f"WHEN {ends_within(8**power)} THEN {8**power}" for power in range(1, 6))
-    window = f"slice({values}, {start} + 1, CASE {lengths} ELSE size({values}) END)"
-    counted = f"size({window}) - size(array_remove({window}, {values}[{start}]))"
-    return F.expr(f"CASE WHEN {ends_within(1)} THEN 1L WHEN {ends_within(2)} THEN 2L ELSE {counted} END")
-
-
-def run_total(terms: str, start: str, length: str) -> Column:
-    """The sum of ``length`` integers of an array from the 0-based position ``start`` on."""
-    added_up = f"aggregate(slice({terms}, {start} + 1, int({length})), 0L, (total, term) -> total + term)"
-    return F.expr(f"IF({length} = 1, {terms}[{start}], {added_up})")
-
-
-def dot(left: str, right: str, length: int) -> Column:
-    """The dot product of two array columns, written out so that it stays in generated code."""
-    return F.expr(" + ".join(f"{left}[{i}] * {right}[{i}]" for i in range(length)))
-
-
 def matrix(rows: Iterable[Iterable[float]]) -> Column:
     """A literal array of arrays, passed to Spark as one text and not number by number."""
     return F.from_json(F.lit(json.dumps([list(row) for row in rows])), "array<array<double>>")

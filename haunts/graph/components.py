@@ -1,17 +1,26 @@
 """Connected components by contraction.
 
-In each pass every node merges into the node with the smallest hash among itself
-and its neighbours. Whatever the graph's shape, that removes a fixed share of the nodes
-on average, so even a long chain takes only logarithmically many passes over ever
-fewer edges (Bögeholz et al., "In-database connected component analysis", 2020).
+In each pass every task finds the components of the edges it happens to hold, and a node
+merges into the one with the smallest hash among all it is connected to there. These include its
+neighbours, so whatever the graph's shape a pass removes a fixed share of the nodes on average.
+Even a long chain takes only logarithmically many passes over ever fewer edges
+(Bögeholz et al., "In-database connected component analysis", 2020).
 """
 
+from collections.abc import Iterator
+from itertools import batched
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from haunts.operators.pairs import PAIR, mirrored, unordered
+from haunts.operators.pairs import PAIR, unordered
 from haunts.operators.skew import lookup_join
-from haunts.sources.scratch import materialize, materialize_measured
+from haunts.sources.scratch import materialize
+
+# A task joins up the edges of at most this many Arrow batches at a time.
+HELD_BATCHES = 200
 
 
 def components(users: DataFrame, links: DataFrame) -> DataFrame:
@@ -21,7 +30,7 @@ def components(users: DataFrame, links: DataFrame) -> DataFrame:
     roots = merges.pop()
     for merge in reversed(merges):
         roots = _follow(merge, roots)
-    members = _follow(users.select("userid", F.col("userid").alias("into")), roots)
+    members = materialize(users.join(roots, "userid", "left").select("userid", F.coalesce("into", "userid").alias("into")))
     totals = members.groupBy("into").agg(F.min("userid").alias("component_id"), F.count("*").alias("component_size"))
     return lookup_join(members, totals, ["into"]).drop("into")
 
@@ -30,19 +39,35 @@ def _contract(edges: DataFrame) -> list[DataFrame]:
     """One table ``userid, into`` per pass, until no edge is left."""
     merges = []
     while True:
-        options = mirrored(edges).select("userid", F.explode(F.array(*PAIR)).alias("option"))
-        choice = F.min_by("option", F.xxhash64("option", F.lit(len(merges))))
-        merge = materialize(options.groupBy("userid").agg(choice.alias("into")))
+        seed = F.lit(len(merges))
+        hashed = edges.select(*PAIR, *[F.xxhash64(end, seed) for end in PAIR])
+        # A star around each local root connects the same nodes as the edges did, and there are far fewer of its rays.
+        stars = materialize(hashed.mapInArrow(_local_stars, "userid bigint, friendid bigint"))
+        merge = materialize(stars.groupBy("userid").agg(F.min_by("friendid", F.xxhash64("friendid", seed)).alias("into")))
         merges.append(merge)
         for end in PAIR:
-            edges = lookup_join(edges, merge.toDF(end, "into"), [end]).drop(end).withColumnRenamed("into", end)
-        between = unordered(edges.where(F.col("userid") != F.col("friendid"))).distinct()
-        edges, remaining = materialize_measured(between, F.count("*"))
-        if not remaining:
+            stars = lookup_join(stars, merge.toDF(end, "into"), [end]).drop(end).withColumnRenamed("into", end)
+        edges = materialize(unordered(stars.where("userid != friendid")).distinct())
+        if edges.isEmpty():
             return merges
 
 
+def _local_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """From edges and the hashes of their ends to a row per node and the root of its component among these edges."""
+    for held in batched(batches, HELD_BATCHES):
+        columns = [column.to_numpy() for column in pa.concat_batches(held).columns]
+        _, first_places, ends = np.unique(np.concatenate(columns[2:]), return_index=True, return_inverse=True)
+        nodes, ends = np.concatenate(columns[:2])[first_places], ends.reshape(2, -1)
+        roots = np.arange(len(nodes))
+        while (ends := ends[:, ends[0] != ends[1]]).size:
+            np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
+            while (roots != roots[roots]).any():
+                roots = roots[roots]
+            ends = roots[ends]
+        yield pa.record_batch([nodes, nodes[roots]], names=PAIR)
+
+
 def _follow(merge: DataFrame, later: DataFrame) -> DataFrame:
     """Extend ``merge`` by the merges that came ``later``. A node that had no edge left by then stays as it is."""
     joined = lookup_join(merge, later.toDF("into", "further"), ["into"], "left")
-    return materialize(joined.select("userid", F.coalesce("further", "into").alias("into")))
+    return joined.select("userid", F.coalesce("further", "into").alias("into"))

@@ -1,10 +1,11 @@
 """The graph of close matches: users are linked if they have several venues in common."""
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from haunts.operators.overlap import MAX_CROWDS, Overlaps
-from haunts.operators.pairs import as_memberships, as_user_pairs, mirrored
+from haunts.operators.overlap import Overlaps, Shares
+from haunts.operators.pairs import PAIR_SCHEMA, as_memberships, mirrored
 from haunts.operators.skew import heaviest
 from haunts.session import TASK_ROWS
 from haunts.sources.scratch import materialize
@@ -17,8 +18,13 @@ def close_links(checkins: DataFrame, min_common: int = MIN_COMMON_VENUES) -> Dat
 
     Linked users still share a venue after each has set aside ``min_common - 1`` crowded ones.
     """
-    pairs = Overlaps(as_memberships(checkins), max_crowds=min(min_common - 1, MAX_CROWDS)).listed_pairs().where("member < other")
-    return materialize(as_user_pairs(pairs.where(F.col("shared") >= min_common), weight="shared"))
+
+    def close(shares: Shares) -> list[np.ndarray]:
+        pairs = shares.pairs
+        return pairs.select((shares.shared >= min_common) & (pairs.member < pairs.other), shares.shared)
+
+    overlaps = Overlaps(as_memberships(checkins), max_crowds=min_common - 1)
+    return materialize(overlaps.listed_pairs(close, f"{PAIR_SCHEMA}, weight bigint"))
 
 
 def degrees(links: DataFrame) -> DataFrame:

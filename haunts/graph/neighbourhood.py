@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from haunts.graph.links import degrees
 from haunts.operators.overlap import Overlaps
-from haunts.operators.pairs import PAIR, as_user_pairs, mirrored
+from haunts.operators.pairs import PAIR, mirrored
 from haunts.operators.ranking import TOP_K, best_friends
 from haunts.operators.skew import lookup_join, with_group_size
 from haunts.sources.scratch import materialize
@@ -37,5 +37,5 @@ def by_mutual_links(links: DataFrame, k: int = TOP_K) -> DataFrame:
     sized = with_group_size(edges, "userid", "links")
     memberships = materialize(sized.selectExpr("userid AS member", "friendid AS group", f"links + {k} AS depth"))
     contenders = Overlaps(memberships, traits=["depth"]).contenders("depth")
-    unlinked = as_user_pairs(contenders, mutual_links="shared").join(edges, PAIR, "left_anti")
+    unlinked = contenders.toDF(*PAIR, "mutual_links").join(edges, PAIR, "left_anti")
     return best_friends(unlinked, "mutual_links", k)

@@ -1,83 +1,94 @@
 """Closeness by random walks over users and venues, computed without walking.
 
-A move goes from a user to one of their venues and on to one of its visitors. After
-each move the walk stops with a fixed chance. A friend's score is the chance that the walk stops there.
+A move goes from a user to one of their venues and on to one of its visitors. After each move
+the walk stops with a chance of one half. A friend's score is the chance that the walk stops there.
 
-Scores are pushed backwards from the friend, one move at a time, for as long as they
-exceed a tolerance (Andersen et al., "Local computation of PageRank contributions", 2007).
-Chances add up to at most 1, so a venue or user passes on at most 1 / tolerance values
-however crowded or active it is. Every estimate is a lower bound.
+Chances are pushed backwards from the friend, one move at a time, as far as they exceed
+a tolerance (Andersen et al., "Local computation of PageRank contributions", 2007). They add
+up to at most 1, so a venue or user passes on at most 1 / tolerance of them however crowded
+or active it is. Walks that outlast the last move are taken to stop where they then are.
 """
 
 from functools import reduce
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from haunts.functions.tally import Tally
 from haunts.operators.pairs import PAIR
 from haunts.operators.ranking import TOP_K, best_friends, top_k
-from haunts.operators.skew import grid_join, lookup_join, with_group_size
-from haunts.session import side_by_side
-from haunts.sources.scratch import materialize, materialize_measured
+from haunts.operators.rosters import Rosters
+from haunts.operators.skew import lookup_join, with_group_size
+from haunts.sources.scratch import materialize
 
 STOP_CHANCE = 0.5
+
+# Together these keep nearly every score within 0.01 of the true one.
+MOVES = 4
 TOLERANCE = 0.002
 
 
-def by_random_walk(
-    checkins: DataFrame, k: int = TOP_K, stop: float = STOP_CHANCE, tolerance: float = TOLERANCE
-) -> DataFrame:
+def by_random_walk(checkins: DataFrame, k: int = TOP_K, moves: int = MOVES, tolerance: float = TOLERANCE) -> DataFrame:
     """For each user, the ``k`` others at whom a walk is most likely to stop, with that chance as ``score``."""
-    edges = materialize(with_group_size(materialize(with_group_size(checkins, "venueid", "visitors")), "userid", "venues"))
-    estimates = side_by_side(
-        checkins.sparkSession, lambda: _pushed(edges, stop, tolerance), lambda: _nearest(edges, stop, k)
-    )
-    others = reduce(DataFrame.unionByName, estimates).where(F.col("userid") != F.col("friendid"))
-    best = others.groupBy(*PAIR).agg(F.greatest(F.sum("pushed"), F.max("nearest")).alias("score"))
-    # Sums that differ only by the order of their terms must tie.
-    return best_friends(best.withColumn("score", F.col("score").cast("float").cast("double")), "score", k)
-
-
-def _pushed(edges: DataFrame, stop: float, tolerance: float) -> DataFrame:
-    """A row per user, friend and number of moves, with the chance of stopping there and then."""
-    at_venues = edges.select("venueid", F.col("userid").alias("friendid"), (stop / F.col("visitors")).alias("chance"))
-    moves = []
-    while True:
-        at_users, highest = materialize_measured(
-            _step_back(at_venues.where(F.col("chance") >= tolerance), edges, "venueid", "userid", "venues"), F.max("chance")
-        )
-        moves.append(at_users)
-        if (highest or 0) * (1 - stop) < tolerance:
-            break
-        going_on = at_users.withColumn("chance", F.col("chance") * (1 - stop)).where(F.col("chance") >= tolerance)
-        at_venues, remaining = materialize_measured(
-            _step_back(going_on, edges, "userid", "venueid", "visitors").where(F.col("chance") >= tolerance), F.count("*")
-        )
-        if not remaining:
-            break
-    return reduce(DataFrame.unionByName, moves).selectExpr(*PAIR, "chance AS pushed", "0D AS nearest")
+    sized = materialize(with_group_size(checkins, "venueid", "visitors"))
+    edges = materialize(with_group_size(sized, "userid", "venues"))
+    stops = _stops(edges, moves, tolerance).toDF(*PAIR, "score").where("userid != friendid")
+    likely = materialize(_best(stops.groupBy(*PAIR).agg(F.sum("score").alias("score")), k))
+    return _filled_up(likely, edges, k)
+
+
+def _stops(edges: DataFrame, moves: int, tolerance: float) -> DataFrame:
+    """A row per start, friend and move, with the chance of stopping there and then."""
+    from_users = edges.selectExpr("userid AS member", "venueid AS group", "1 / venues AS chance")
+    at_venues = edges.selectExpr("venueid AS group", "userid AS member", f"{STOP_CHANCE}D / visitors AS chance")
+    stops = [_step_back(from_users, at_venues.where(F.col("chance") >= tolerance), tolerance)]
+    for move in range(2, moves + 1):
+        going_on = (1 - STOP_CHANCE) / (STOP_CHANCE if move == moves else 1)
+        from_venues = edges.selectExpr("venueid AS member", "userid AS group", f"{going_on}D / visitors AS chance")
+        stops.append(_step_back(from_users, _step_back(from_venues, stops[-1], tolerance), tolerance))
+    return reduce(DataFrame.union, stops)
+
 
+def _step_back(steps: DataFrame, chances: DataFrame, tolerance: float) -> DataFrame:
+    """From the chances of ending at a ``member`` from a ``group`` to those from the nodes one of the ``steps`` before."""
 
-def _step_back(chances: DataFrame, edges: DataFrame, here: str, before: str, ways: str) -> DataFrame:
-    """From the chances at one kind of node to those at the kind before it, which picks one of its ``ways`` evenly."""
-    joined = grid_join(edges.select(here, before, ways), chances, [here])
-    return joined.groupBy(before, "friendid").agg(F.sum(F.col("chance") / F.col(ways)).alias("chance"))
+    def carried(pairs: Tally) -> list[np.ndarray]:
+        chance = pairs.total(pairs.own("chance") * pairs.theirs("chance"))
+        return pairs.select(chance >= tolerance, chance)
 
+    return materialize(Rosters(steps, chances).tally(carried, "group bigint, member bigint, chance double"))
 
-def _nearest(edges: DataFrame, stop: float, k: int) -> DataFrame:
-    """Up to ``k`` reachable others per user with the chance of one path to them, for users whose scores are all tiny.
 
-    Whoever has fewer than ``k`` direct neighbours takes over those of their neighbours.
+def _filled_up(lists: DataFrame, edges: DataFrame, k: int) -> DataFrame:
+    """Complete the lists of users whose scores are all tiny with others they can reach, at the chance of one path.
+
+    These are the first visitors of their venues, and failing that the friends of their friends.
     """
-    first_visitors = top_k(edges, ["venueid"], ["userid"], k + 1, "place").selectExpr("venueid", "userid AS friendid")
-    met = lookup_join(edges, first_visitors, ["venueid"]).where(F.col("userid") != F.col("friendid"))
-    chances = met.groupBy(*PAIR).agg(F.sum(1 / F.col("venues") / F.col("visitors")).alias("chance"))
-    direct = materialize(best_friends(chances, "chance", k))
 
-    paths = [direct.join(direct.where(F.col("friend_rank") == k).select("userid"), "userid", "left_anti")]
-    onward = direct.selectExpr("userid AS friendid", "friendid AS next", f"chance * {1 - stop} AS onward")
+    def of_short_lists(rows: DataFrame) -> DataFrame:
+        return lookup_join(rows, lists.where(F.col("friend_rank") == k).select("userid"), ["userid"], "left_anti")
+
+    def extended(paths: DataFrame) -> DataFrame:
+        options = lists.select(*PAIR, "score").union(paths).where("userid != friendid")
+        return materialize(_best(options.groupBy(*PAIR).agg(F.max("score").alias("score")), k))
+
+    starts = materialize(of_short_lists(edges))
+    if starts.isEmpty():
+        return lists
+    nearby = lookup_join(edges, starts.select("venueid").distinct(), ["venueid"], "left_semi")
+    first_visitors = top_k(nearby, ["venueid"], ["userid"], k + 1, "place").selectExpr("venueid", "userid AS friendid")
+    met = lookup_join(starts, first_visitors, ["venueid"])
+    lists = extended(met.selectExpr(*PAIR, f"{STOP_CHANCE}D / venues / visitors"))
     for _ in range(k - 1):
-        longer = paths[-1].join(onward, "friendid")
-        paths.append(longer.selectExpr("userid", "next AS friendid", "chance * onward AS chance"))
-    found = [rows.selectExpr(*PAIR, "0D AS pushed", f"chance * {stop} AS nearest") for rows in [direct, *paths[1:]]]
-    return reduce(DataFrame.unionByName, found)
+        short = of_short_lists(lists)
+        if short.isEmpty():
+            break
+        onward = lists.selectExpr("userid AS friendid", "friendid AS next", "score AS onward")
+        lists = extended(lookup_join(short, onward, ["friendid"]).selectExpr("userid", "next", "score * onward / 2"))
+    return lists
+
+
+def _best(scores: DataFrame, k: int) -> DataFrame:
+    # Sums that differ only by the order of their terms must tie.
+    return best_friends(scores.withColumn("score", F.col("score").cast("float").cast("double")), "score", k)

@@ -3,10 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from haunts.jobs.updates import count_changes, quarantine, raise_counts
+from haunts.jobs.updates import quarantine, raise_counts
+from haunts.operators.counts import total_raises
 from haunts.operators.messages import accepted, decode_pairs, without_accepted_texts
 from haunts.operators.pairs import PAIR
-from haunts.operators.skew import broadcast_if_small
+from haunts.operators.skew import broadcast_if_small, key_join
 from haunts.sources.catalog import OFFSETS, USER_FRIEND
 from haunts.sources.scratch import materialize
 from haunts.sources.store import Replace, Snapshot, Store, Upsert
@@ -46,11 +47,10 @@ def fold_pairs(source: Topics, topics: str | None, group: str, store: Store) ->
     snapshot = store.snapshot()
     backlog = pending(source.read(store.spark, topics), snapshot, group)
     messages = materialize(without_accepted_texts(decode_pairs(backlog)))
-    raised = raise_counts(snapshot, accepted(messages))
-    counts, *ranked = count_changes(snapshot, raised)
-    untouched = snapshot.read(USER_FRIEND).join(raised, PAIR, "left_anti")
+    raised, (_, *ranked) = raise_counts(snapshot, total_raises(accepted(messages)))
+    untouched = key_join(snapshot.read(USER_FRIEND), raised, PAIR, "left_anti")
     snapshot.commit(
-        Replace(USER_FRIEND, untouched.unionByName(counts.rows.select(*untouched.columns))),
+        Replace(USER_FRIEND, untouched.union(raised.select(*PAIR, "new_count"))),
         *ranked,
         quarantine(group, messages),
         advance(snapshot, group, messages.groupBy(*PARTITION).agg(next_offset())),

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haunts.operators.counts import ranked_repairs
-from haunts.operators.pairs import common_counts, mirrored
+from haunts.operators.pairs import common_counts
 from haunts.operators.serving import live_counts
 from haunts.sources.catalog import CHECKINS, USER_COUNT, USER_FRIEND
 from haunts.sources.scratch import materialize
@@ -14,10 +14,11 @@ from haunts.sources.store import Replace, Store, Upsert
 def recount(store: Store) -> None:
     """Replace all counts by a recount of the stored check-ins, in the ranked table too if there is one."""
     snapshot = store.snapshot()
-    counts = materialize(common_counts(snapshot.read(CHECKINS)))
-    changes = [Replace(USER_FRIEND, counts)]
-    if snapshot.parts_of(USER_COUNT):
-        changes.append(Replace(USER_COUNT, counts.withColumn("flag", F.lit(True))))
+    checkins = materialize(snapshot.read(CHECKINS))
+    counts = snapshot.prepare(Replace(USER_FRIEND, common_counts(checkins), regroup=False))
+    changes = [counts]
+    if snapshot.has(USER_COUNT):
+        changes.append(Replace(USER_COUNT, counts.rows.withColumn("flag", F.lit(True)), regroup=False))
     snapshot.commit(*changes)
 
 

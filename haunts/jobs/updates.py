@@ -1,15 +1,24 @@
 """Changes to the store that batch and streaming jobs have in common. The caller commits them."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from haunts.operators.counts import raised_counts, ranked_writes, total_raises
+from haunts.operators.counts import ranked_writes
 from haunts.operators.messages import rejected
-from haunts.operators.pairs import PAIR, new_meetings
+from haunts.operators.pairs import PAIR, gained_counts
 from haunts.operators.visits import checkins_of
 from haunts.sources.catalog import CHECKINS, QUARANTINED_MESSAGES, USER_COUNT, USER_FRIEND
 from haunts.sources.scratch import materialize
-from haunts.sources.store import Snapshot, Table, Upsert
+from haunts.sources.store import Change, Prepared, Snapshot, Table, Upsert
+
+
+class CountUpdate(NamedTuple):
+    """The touched pairs as ``userid, friendid, old_count, raises, new_count``, and the changes that store them."""
+
+    raised: DataFrame
+    changes: list[Change]
 
 
 def quarantine(job: str, decoded: DataFrame) -> Upsert:
@@ -17,31 +26,35 @@ def quarantine(job: str, decoded: DataFrame) -> Upsert:
     return Upsert(QUARANTINED_MESSAGES, rejected(decoded).withColumn("job", F.lit(job)))
 
 
-def unknown_rows(snapshot: Snapshot, table: Table, keys: DataFrame) -> DataFrame:
-    """Those of the distinct ``keys`` that the table doesn't have yet."""
-    return materialize(keys.join(snapshot.read(table, matching=keys), list(table.key), "left_anti"))
+def add_unknown(snapshot: Snapshot, table: Table, members: DataFrame) -> Prepared:
+    """Add those of the distinct ``members`` that a set doesn't have yet."""
+    return snapshot.prepare(Upsert(table, snapshot.look_up(members, table, "left_anti"), regroup=False))
 
 
-def raise_counts(snapshot: Snapshot, events: DataFrame) -> DataFrame:
-    """Add pair events to the stored counts: ``userid, friendid, old_count, raises, new_count`` per pair touched."""
-    raises = materialize(total_raises(events))
-    return materialize(raised_counts(raises, snapshot.read(USER_FRIEND, matching=raises.select(*PAIR))))
+def raise_counts(snapshot: Snapshot, raises: DataFrame) -> CountUpdate:
+    """Add ``raises``, one row per ordered pair, to the stored counts. A missing or null count is 0.
 
-
-def count_changes(snapshot: Snapshot, raised: DataFrame) -> list[Upsert]:
-    """The writes for raised counts. A store that keeps counts without a ranked table goes on without one."""
-    changes = [Upsert(USER_FRIEND, raised.withColumnRenamed("new_count", "common_count"))]
-    if snapshot.parts_of(USER_COUNT) or not snapshot.parts_of(USER_FRIEND):
-        changes.append(Upsert(USER_COUNT, ranked_writes(raised)))
-    return changes
+    A store that keeps counts without a ranked table goes on without one.
+    """
+    stored = snapshot.look_up(raises, USER_FRIEND).withColumnRenamed("stored_common_count", "old_count")
+    summed = stored.withColumn("common_count", F.zeroifnull("old_count") + F.col("raises"))
+    counts = snapshot.prepare(Upsert(USER_FRIEND, summed, regroup=False), "old_count", "raises")
+    raised = counts.rows.select(*PAIR, "old_count", "raises", F.col("common_count").alias("new_count"))
+    if snapshot.has(USER_FRIEND) and not snapshot.has(USER_COUNT):
+        return CountUpdate(raised, [counts])
+    return CountUpdate(raised, [counts, Upsert(USER_COUNT, ranked_writes(raised), regroup=False)])
 
 
-def add_checkins(snapshot: Snapshot, visits: DataFrame) -> tuple[DataFrame, list[Upsert]]:
-    """The raised counts and the writes that add visits to a store whose counts are distinct common venues.
+def add_checkins(snapshot: Snapshot, visits: DataFrame) -> CountUpdate:
+    """Add visits to a store whose counts are distinct common venues.
 
     Only a user's first visit to a venue raises anything, so adding the same visits again changes nothing.
     """
-    newcomers = unknown_rows(snapshot, CHECKINS, checkins_of(visits))
-    known = snapshot.read(CHECKINS, matching=newcomers.select("venueid"))
-    raised = raise_counts(snapshot, new_meetings(newcomers, known, ["venueid"]).withColumn("increment_by", F.lit(1)))
-    return raised, [Upsert(CHECKINS, newcomers), *count_changes(snapshot, raised)]
+    newcomers = add_unknown(snapshot, CHECKINS, checkins_of(visits))
+    raised, changes = raise_counts(snapshot, gained_counts(newcomers.rows, stored_visitors(snapshot, newcomers.rows)))
+    return CountUpdate(raised, [newcomers, *changes])
+
+
+def stored_visitors(snapshot: Snapshot, visits: DataFrame) -> DataFrame:
+    """The stored check-ins at the venues of some visits, fetched in one scan of the table."""
+    return materialize(snapshot.read(CHECKINS, matching=visits.select("venueid")))

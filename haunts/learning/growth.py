@@ -4,73 +4,114 @@ The model learns from the recent past: it sees the pairs as they stood one horiz
 before the cutoff, and whether they had grown by the cutoff.
 """
 
+import json
+from dataclasses import asdict, dataclass
 from datetime import datetime, timedelta
 
-from pyspark.ml import Pipeline, PipelineModel
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from haunts.operators.pairs import PAIR
-from haunts.operators.skew import grid_join, lookup_join
+from haunts.functions.tally import Tally, count_rows
+from haunts.operators.pairs import PAIR_SCHEMA, as_memberships
+from haunts.operators.rosters import Rosters
+from haunts.operators.skew import lookup_join
 from haunts.operators.visits import received_before, with_ids
+from haunts.session import side_by_side
+from haunts.sources.files import Files
 from haunts.sources.scratch import materialize
 
 HORIZON = timedelta(days=30)
 
 # What is known of a user: their venues, their visits, and the venues that were new to them in the last horizon.
 ACTIVITY = ["venues", "visits", "new_venues"]
-FEATURES = ["log_common_count", "log_rarity", *[f"{end}_{name}" for name in ACTIVITY for end in ("lower", "higher")]]
+FEATURES = ["common_count", "rarity", *[f"{end}_{name}" for name in ACTIVITY for end in ("lower", "higher")]]
 
+# Features are logarithms. For training they are rounded to this step and equal pairs become one
+# weighted example, so that the passes of the fit don't grow with the number of pairs.
+FEATURE_STEP = 0.5
 
-def fit_growth(visits: DataFrame, cutoff: str) -> PipelineModel:
-    """Fit a logistic regression on the visits received before ``cutoff``."""
-    examples = pair_features(visits.where(received_before(cutoff)), _horizon_before(cutoff)).select(*FEATURES, "grew")
-    # One featureless example of each class keeps the fit defined when the past is empty or one-sided.
-    prior = visits.sparkSession.range(2, numPartitions=1).select(
-        *[F.lit(0.0).alias(name) for name in FEATURES], F.col("id").cast("double").alias("grew")
-    )
-    regression = LogisticRegression(labelCol="grew", family="binomial", regParam=0.01, maxIter=15, tol=1e-4)
-    pipeline = Pipeline(stages=[VectorAssembler(inputCols=FEATURES, outputCol="features"), regression])
-    return pipeline.fit(materialize(examples.unionByName(prior)))
 
+@dataclass(frozen=True)
+class GrowthModel:
+    """A logistic regression over ``FEATURES``."""
+
+    intercept: float
+    weights: dict[str, float]
+
+    def predict(self, visits: DataFrame, cutoff: str) -> DataFrame:
+        """``userid, friendid, common_count, probability`` for each pair with a common venue before ``cutoff``."""
+        intercept, weights = self.intercept, [self.weights[name] for name in FEATURES]
+
+        def scored(pairs: Tally) -> list[np.ndarray]:
+            wanted, common_count, features = _features(pairs)
+            log_odds = intercept + sum(weight * feature for weight, feature in zip(weights, features))
+            return [*pairs.select(wanted, common_count), 1 / (1 + np.exp(-log_odds))]
+
+        rosters = _described(visits.where(received_before(cutoff)), cutoff)
+        return rosters.tally(scored, f"{PAIR_SCHEMA}, common_count bigint, probability double")
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        Files(spark, folder).create_text(f"{folder}/model.json", json.dumps(asdict(self)))
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "GrowthModel":
+        return cls(**json.loads(Files(spark, folder).read_text(f"{folder}/model.json")))
 
-def predict_growth(model: PipelineModel, visits: DataFrame, cutoff: str) -> DataFrame:
-    """``userid, friendid, common_count, probability`` for each pair with a common venue before ``cutoff``."""
-    scored = model.transform(pair_features(visits.where(received_before(cutoff)), cutoff))
-    return scored.select(*PAIR, "common_count", vector_to_array(F.col("probability"))[1].alias("probability"))
 
+def fit_growth(visits: DataFrame, cutoff: str) -> GrowthModel:
+    """Fit the model on all pairs of the visits received before ``cutoff``."""
 
-def pair_features(visits: DataFrame, as_of: str) -> DataFrame:
-    """The pairs with a common venue before ``as_of``, their features then, and whether the later visits ``grew`` them."""
+    def rounded(pairs: Tally) -> list[np.ndarray]:
+        wanted, common_count, features = _features(pairs)
+        steps = [np.rint(feature / FEATURE_STEP).astype(np.int8) for feature in features]
+        return count_rows(*steps, (pairs.meetings > common_count)[wanted].astype(np.int8))
+
+    columns = [*FEATURES, "grew"]
+    rosters = _described(visits.where(received_before(cutoff)), _horizon_before(cutoff))
+    counted = rosters.tally(rounded, ", ".join([*(f"{name} tinyint" for name in columns), "pairs bigint"]))
+    # One featureless example of each class keeps the fit defined when the past is empty or one-sided.
+    prior = visits.sparkSession.range(2, numPartitions=1).select(*[F.lit(0) for _ in FEATURES], "id", F.lit(1))
+    examples = materialize(counted.union(prior).groupBy(*columns).agg(F.sum("pairs").alias("pairs")))
+    regression = LogisticRegression(labelCol="grew", weightCol="pairs", regParam=0.01, maxIter=15, tol=1e-4)
+    fitted = regression.fit(VectorAssembler(inputCols=FEATURES, outputCol="features").transform(examples))
+    # Rounding removes the noise from the order of summation, so that the same visits give the same model.
+    weights = (fitted.coefficients.toArray() / FEATURE_STEP).round(6)
+    return GrowthModel(round(fitted.intercept, 6), dict(zip(FEATURES, weights.tolist())))
+
+
+def _described(visits: DataFrame, as_of: str) -> Rosters:
+    """The check-ins of the users known at ``as_of``: whether each ``was_known`` then, and how its user and venue stood."""
     checkins = with_ids(visits).groupBy("venueid", "userid").agg(
         F.count_if(received_before(as_of)).alias("own_visits"),
         F.bool_or(received_before(_horizon_before(as_of))).alias("is_old"),
     )
-    checkins = materialize(checkins.withColumn("is_known", F.col("own_visits") > 0))
-    known = checkins.where("is_known")
-    venues = known.groupBy("venueid").agg((1 / F.count("*")).alias("rarity"))
-    users = known.groupBy("userid").agg(
-        F.count("*").alias("venues"), F.sum("own_visits").alias("visits"), F.count_if(~F.col("is_old")).alias("new_venues")
-    )
-    described = lookup_join(lookup_join(checkins, users, ["userid"]), venues, ["venueid"], "left")
-    own = materialize(described.select("venueid", "userid", "is_known", "rarity", *ACTIVITY))
-    friends = own.select(
-        "venueid", F.col("userid").alias("friendid"), *[F.col(name).alias(f"friend_{name}") for name in ["is_known", *ACTIVITY]]
+    checkins = materialize(checkins)
+    known = checkins.where("own_visits > 0")
+    activity = [F.count("*"), F.sum("own_visits"), F.count_if(~F.col("is_old"))]
+    logarithms = [F.log1p(total).cast("float").alias(name) for name, total in zip(ACTIVITY, activity)]
+    users, venues = side_by_side(
+        visits.sparkSession,
+        lambda: materialize(known.groupBy("userid").agg(*logarithms)),
+        lambda: materialize(known.groupBy("venueid").agg((1 / F.count("*")).alias("rarity"))),
     )
+    described = lookup_join(lookup_join(checkins, users, ["userid"]), venues, ["venueid"], "left").fillna(0)
+    members = materialize(as_memberships(described, "tinyint(own_visits > 0) AS was_known", "rarity", *ACTIVITY))
+    return Rosters(members, members.drop("rarity"))
 
-    shared = F.col("is_known") & F.col("friend_is_known")
-    ends = {"lower": F.least, "higher": F.greatest}
-    pairs = grid_join(own, friends, ["venueid"]).where(F.col("userid") < F.col("friendid")).groupBy(*PAIR).agg(
-        F.count_if(shared).alias("common_count"),
-        F.log(F.count_if(shared)).alias("log_common_count"),
-        F.log(F.sum(F.when(shared, F.col("rarity")))).alias("log_rarity"),
-        *[F.log1p(F.max(pick(name, f"friend_{name}"))).alias(f"{end}_{name}") for name in ACTIVITY for end, pick in ends.items()],
-        F.bool_or(~shared).cast("double").alias("grew"),
-    )
-    return pairs.where(F.col("common_count") > 0)
+
+def _features(pairs: Tally) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    """Which pairs, smaller id first, had a common venue; every pair's count then; and the features of the former."""
+    both_known = (pairs.own("was_known") & pairs.theirs("was_known")).astype(np.int64)
+    common_count = pairs.total(both_known)
+    wanted = (pairs.member < pairs.other) & (common_count > 0)
+    features = [np.log(common_count[wanted]), np.log(pairs.total(both_known * pairs.own("rarity"))[wanted])]
+    for name in ACTIVITY:
+        own, theirs = (values[wanted].astype(np.float64) for values in pairs.trait(name))
+        features += [np.minimum(own, theirs), np.maximum(own, theirs)]
+    return wanted, common_count, features
 
 
 def _horizon_before(time: str) -> str:

@@ -3,12 +3,13 @@
 import math
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from haunts.functions.arrays import dot, matrix
-from haunts.operators.pairs import PAIR
+from haunts.operators.pairs import PAIR, PAIR_SCHEMA
 from haunts.operators.ranking import TOP_K, best_friends, number_rows
 from haunts.operators.skew import lookup_join, with_group_size
 from haunts.operators.visits import with_ids
@@ -17,6 +18,7 @@ from haunts.sources.scratch import materialize
 
 TASTE_RANK = 16
 SEED = 7
+SCORE_DIGITS = 6
 
 # A profile is trusted by half once it rests on this many visits.
 HALF_TRUST_VISITS = 2
@@ -52,40 +54,48 @@ def learn_profiles(visits: DataFrame, passes: int = 5) -> DataFrame:
     return users.join(vectors, "user").select("userid", "visits", _unit(F.col("taste")).alias("taste"))
 
 
-def by_taste(profiles: DataFrame, k: int = TOP_K, orders: int = 6, span: int = 8) -> DataFrame:
+def by_taste(profiles: DataFrame, k: int = TOP_K, lines: int = 3, block_users: int = 512) -> DataFrame:
     """For each user, ``k`` others of close taste. The ``score`` is the cosine, discounted for a friend with few visits.
 
-    Users are lined up in several ``orders`` by which side of random planes their taste
-    lies on, which puts similar ones near each other (Charikar, "Similarity estimation
-    techniques from rounding algorithms", 2002). Each is compared with at least the ``span`` next
-    to them, so the work is linear even if many have the very same taste.
+    Users are put into several ``lines`` by which side of random planes their taste lies on,
+    which brings similar ones near each other (Charikar, "Similarity estimation techniques
+    from rounding algorithms", 2002). Each line is cut into blocks of about ``block_users``
+    that are compared among themselves, so the work is linear even if many have the very same taste.
     """
-    span = max(span, k)
-    signed = _with_signatures(profiles, orders)
-    placed = number_rows(signed, ["line"], ["signature", F.xxhash64("line", "userid"), "userid"], "place").drop("signature")
-    block = F.expr(f"place div {span}")
-    own = placed.withColumn("block", block)
-    others = placed.select(
-        "line",
-        F.explode(F.array(block, block - 1)).alias("block"),
-        F.col("userid").alias("friendid"),
-        *[F.col(name).alias(f"friend_{name}") for name in ("place", "visits", "taste")],
-    )
-    near = own.join(others, ["line", "block"]).where(F.col("place") < F.col("friend_place"))
-    compared = near.withColumn("cosine", dot("taste", "friend_taste", TASTE_RANK))
-    directions = F.stack(F.lit(2), "userid", "friendid", "friend_visits", "friendid", "userid", "visits")
-    directed = compared.select(directions.alias(*PAIR, "evidence"), "cosine")
-    score = F.round(F.col("cosine") * F.col("evidence") / (F.col("evidence") + HALF_TRUST_VISITS), 6)
-    return best_friends(directed.groupBy(*PAIR).agg(F.max(score).alias("score")), "score", k)
-
-
-def _with_signatures(profiles: DataFrame, orders: int, bits: int = 24) -> DataFrame:
-    """A row per user and ``line``, whose ``signature`` has a bit for the side of each of that line's planes."""
-    planes = np.random.default_rng(SEED).normal(size=(orders * bits, TASTE_RANK))
-    sides = profiles.select("userid", "taste", F.posexplode(matrix(planes)).alias("plane", "normal"))
-    side = (dot("taste", "normal", TASTE_RANK) > 0).cast("int") * F.expr(f"shiftleft(1, plane % {bits})")
-    signatures = sides.groupBy("userid", F.expr(f"plane div {bits}").alias("line")).agg(F.sum(side).alias("signature"))
-    return profiles.join(signatures, "userid")
+
+    def closest(block: pa.Table) -> pa.Table:
+        block = block.sort_by("userid")
+        users, visits, tastes = block["userid"].to_numpy(), block["visits"].to_numpy(), _as_matrix(block["taste"])
+        scores = (tastes @ tastes.T * (visits / (visits + HALF_TRUST_VISITS))).round(SCORE_DIGITS)
+        np.fill_diagonal(scores, -np.inf)
+        best = np.argpartition(-scores, min(k, len(users) - 1), axis=1)[:, : min(k, len(users) - 1)]
+        columns = [users.repeat(best.shape[1]), users[best].ravel(), np.take_along_axis(scores, best, axis=1).ravel()]
+        return pa.table(columns, names=[*PAIR, "score"])
+
+    signed = profiles.select("*", F.posexplode(_signatures(lines)).alias("line", "signature"))
+    placed = number_rows(materialize(signed), ["line"], ["signature", F.xxhash64("line", "userid"), "userid"], "place")
+    block_users = max(block_users, k + 1)
+    last_block = max(profiles.count() // block_users - 1, 0)
+    blocks = placed.withColumn("block", F.expr(f"least((place - 1) div {block_users}, {last_block})"))
+    grouped = blocks.repartition(shuffle_width(profiles.sparkSession), "line", "block").groupBy("line", "block")
+    found = grouped.applyInArrow(closest, f"{PAIR_SCHEMA}, score double")
+    return best_friends(found.repartition("userid").groupBy(*PAIR).agg(F.max("score").alias("score")), "score", k)
+
+
+def _signatures(lines: int, bits: int = 32) -> Column:
+    """For each line, an integer with a bit for the side of each of that line's planes on which ``taste`` lies."""
+    planes = np.random.default_rng(SEED).normal(size=(TASTE_RANK, lines * bits))
+
+    @F.arrow_udf("array<bigint>")
+    def signatures(tastes: pa.Array) -> pa.Array:
+        sides = (_as_matrix(tastes) @ planes > 0).reshape(-1, bits)
+        return pa.ListArray.from_arrays(np.arange(len(tastes) + 1) * lines, sides @ (1 << np.arange(bits)))
+
+    return signatures("taste")
+
+
+def _as_matrix(tastes: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return pc.list_flatten(tastes).to_numpy().reshape(-1, TASTE_RANK)
 
 
 def _unit(vector: Column) -> Column:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from haunts.operators.pairs import PAIR, mirrored, unordered
-from haunts.operators.skew import grid_join
+from haunts.operators.skew import grid_join, key_join
 
 RANKED_KEY = ["userid", "common_count", "friendid"]
 
@@ -17,11 +17,6 @@ def pair_events(visits: DataFrame, checkins: DataFrame) -> DataFrame:
     return _with_visitors(visits.select("venueid", "userid", F.lit(1).alias("increment_by")), checkins)
 
 
-def bundled_pair_events(visits: DataFrame, checkins: DataFrame) -> DataFrame:
-    """The same totals as ``pair_events`` in fewer rows: a user's repeat visits are added up before the join."""
-    return _with_visitors(visits.groupBy("venueid", "userid").agg(F.count("*").alias("increment_by")), checkins)
-
-
 def time_runs(visits: DataFrame) -> DataFrame:
     """``venueid, userid, times``: the visits' ``received_at`` in sorted arrays of bounded length."""
     keys = ["venueid", "userid"]
@@ -50,32 +45,26 @@ def total_raises(events: DataFrame, *by: str) -> DataFrame:
     return mirrored(unordered(events).groupBy(*PAIR, *by).agg(F.sum("increment_by").alias("raises")))
 
 
-def raised_counts(raises: DataFrame, user_friend: DataFrame) -> DataFrame:
-    """``userid, friendid, old_count, raises, new_count``. The stored count enters once; a missing one is 0."""
-    joined = raises.join(user_friend.withColumnRenamed("common_count", "old_count"), PAIR, "left")
-    new_count = F.coalesce("old_count", F.lit(0)) + F.col("raises")
-    return joined.select(*PAIR, "old_count", "raises", new_count.alias("new_count"))
-
-
 def changed_counts(after: DataFrame, before: DataFrame) -> DataFrame:
     """``userid, friendid, old_count, raises, new_count`` of the pairs whose count differs between two states."""
-    old = before.withColumnRenamed("common_count", "old_count")
-    both = after.withColumnRenamed("common_count", "new_count").join(old, PAIR, "left")
+    both = key_join(after.toDF(*PAIR, "new_count"), before.toDF(*PAIR, "old_count"), PAIR, "left")
     raises = (F.col("new_count") - F.zeroifnull("old_count")).alias("raises")
-    return both.where(~F.col("new_count").eqNullSafe(F.col("old_count"))).select(*PAIR, "old_count", raises, "new_count")
+    return both.where("new_count IS DISTINCT FROM old_count").select(*PAIR, "old_count", raises, "new_count")
 
 
-def with_origin(after: DataFrame, before: DataFrame, written: DataFrame) -> DataFrame:
-    """Tell of each pair after an upsert whether it was ``inserted``, ``replaced`` or ``kept``."""
-    marked = after.join(before.select(*PAIR, F.lit(True).alias("stored")), PAIR, "left")
-    marked = marked.join(written.select(*PAIR, F.lit(True).alias("written")), PAIR, "left")
-    origin = F.when(F.col("stored").isNull(), "inserted").when(F.col("written"), "replaced").otherwise("kept")
-    return marked.select(*after.columns, origin.alias("origin"))
+def with_origin(before: DataFrame, written: DataFrame) -> DataFrame:
+    """The counts after an upsert of the ``written`` ones, and whether each was inserted, replaced or kept."""
+    stored = before.toDF(*PAIR, "old_count").withColumn("is_stored", F.lit(True))
+    both = stored.join(written.toDF(*PAIR, "new_count"), PAIR, "full")
+    origin = F.when(F.col("is_stored").isNull(), "inserted").when(F.col("new_count").isNull(), "kept")
+    return both.select(
+        *PAIR, F.coalesce("new_count", "old_count").alias("common_count"), origin.otherwise("replaced").alias("origin")
+    )
 
 
 def ranked_writes(raised: DataFrame) -> DataFrame:
     """The ranked rows for changed counts: the old count superseded, the new one live."""
-    counts = F.array_distinct(F.array_compact(F.array("old_count", "new_count")))
+    counts = F.expr("IF(old_count != new_count, array(old_count, new_count), array(new_count))")
     rows = raised.withColumn("common_count", F.explode(counts))
     return rows.select(*RANKED_KEY, (F.col("common_count") == F.col("new_count")).alias("flag"))
 
@@ -88,7 +77,7 @@ def ranked_history(steps: DataFrame, user_friend: DataFrame) -> DataFrame:
     intervals = steps.groupBy(*PAIR, "interval_start").agg(F.sum("raises").alias("raises"))
     pair = Window.partitionBy(*PAIR)
     start = F.coalesce("common_count", F.lit(0))
-    running = intervals.join(user_friend, PAIR, "left").select(
+    running = key_join(intervals, user_friend, PAIR, "left").select(
         *PAIR,
         F.array("common_count", start + F.sum("raises").over(pair.orderBy("interval_start"))).alias("counts"),
         (start + F.sum("raises").over(pair)).alias("last_count"),
@@ -97,6 +86,14 @@ def ranked_history(steps: DataFrame, user_friend: DataFrame) -> DataFrame:
     return passed.select(*RANKED_KEY, (F.col("common_count") == F.col("last_count")).alias("flag")).distinct()
 
 
+def ranked_overwrites(counts: DataFrame, user_count: DataFrame) -> DataFrame:
+    """The writes after which each pair of ``counts`` has one live row in ``user_count``, with that count."""
+    live = user_count.where("flag").select(*PAIR, F.col("common_count").alias("live_count"))
+    outdated = key_join(counts, live, PAIR).where("live_count != common_count")
+    superseded = outdated.selectExpr(*PAIR, "live_count AS common_count", "false AS flag")
+    return counts.withColumn("flag", F.lit(True)).unionByName(superseded)
+
+
 def ranked_repairs(user_friend: DataFrame, user_count: DataFrame) -> DataFrame:
     """The writes after which the live rows of ``user_count`` are exactly the counts in ``user_friend``."""
     wanted = user_friend.where(F.col("common_count").isNotNull()).select(*RANKED_KEY, F.lit(True).alias("flag"))

@@ -5,14 +5,18 @@
 
 from itertools import combinations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from haunts.functions.tally import Tally
 from haunts.operators.overlap import Overlaps
-from haunts.operators.pairs import PAIR, as_memberships, as_user_pairs, mirrored, shared_venues
+from haunts.operators.pairs import PAIR, as_memberships, mirrored, shared_venues
 from haunts.operators.ranking import TOP_K, join_first, top_k
+from haunts.operators.rosters import Rosters
 from haunts.operators.sizing import candidate_terms
-from haunts.operators.skew import grid_join, lookup_join, with_group_size
+from haunts.operators.skew import grid_join, key_join, lookup_join, with_group_size
+from haunts.session import CROWD_SIZE
 from haunts.sources.scratch import materialize
 
 
@@ -53,7 +57,7 @@ def backtest(suggestions: DataFrame, later_checkins: DataFrame) -> DataFrame:
 def reach(checkins: DataFrame, k: int = TOP_K) -> DataFrame:
     """Per user: their ``candidates``, the users they are ``suggested_to``, and their ``mutual`` suggestions."""
     overlaps = Overlaps(as_memberships(checkins))
-    ends = mirrored(as_user_pairs(overlaps.best(k), suggested="other"))
+    ends = mirrored(overlaps.best(k).selectExpr("member AS userid", "other AS friendid", "other AS suggested"))
     ties = ends.groupBy(*PAIR).agg(
         F.count_if(F.col("suggested") == F.col("userid")).alias("suggested_to"), (F.count("*") - 1).alias("mutual")
     )
@@ -65,12 +69,30 @@ def reach(checkins: DataFrame, k: int = TOP_K) -> DataFrame:
 
 
 def recommended_venues(suggestions: DataFrame, checkins: DataFrame, k: int = TOP_K) -> DataFrame:
-    """Each user's ``k`` best unvisited venues, scored by the common counts of the suggested friends who go there.
+    """Each user's ``k`` best unvisited venues, with the suggested ``friends`` who go there and their summed ``score``."""
+
+    def best_unvisited(pairs: Tally) -> list[np.ndarray]:
+        weights = pairs.own("weight")
+        score = pairs.total(weights) * (pairs.total(weights, np.minimum) > 0)
+        ranks = pairs.ranks(score)
+        return pairs.select((ranks <= k) & (score > 0), ranks, pairs.meetings, score)
+
+    # A user reads the venues of each friend, and their own with a weight of 0 that rules these out.
+    sources = suggestions.selectExpr("userid AS member", "friendid AS group", "common_count AS weight")
+    own = suggestions.where("friend_rank = 1").selectExpr("userid", "userid", "0")
+    rosters = Rosters(sources.union(own), checkins.selectExpr("venueid AS member", "userid AS group"))
+    if rosters.meetings > 2 * CROWD_SIZE.read(checkins.sparkSession) * rosters.entries or rosters.splits_members:
+        best = _recommended_by_teams(suggestions, checkins, k)
+    else:
+        best = rosters.tally(best_unvisited, "userid long, venueid long, venue_rank int, friends long, score long")
+    return best.select("userid", "venue_rank", "venueid", "friends", "score")
+
 
-    A user has at most ``TOP_K`` suggestions. Call any selection of them a team: all
-    venues that the same team shares score alike, so only the first few by id can win.
-    They are found once per team. A friend with very many venues, who is suggested
-    to very many users, is therefore not expanded for each of them.
+def _recommended_by_teams(suggestions: DataFrame, checkins: DataFrame, k: int) -> DataFrame:
+    """The same result, for when friends with very many venues are suggested to too many users to list them for each.
+
+    A user has at most ``TOP_K`` suggestions. Call any selection of them a team: all venues that
+    the same team shares score alike, so only the first few by id can win. They are found once per team.
     """
     venue_counts = materialize(checkins.groupBy("userid").agg(F.count("*").alias("venues")))
     seats = [f"seat_{i}" for i in range(TOP_K)]
@@ -82,9 +104,8 @@ def recommended_venues(suggestions: DataFrame, checkins: DataFrame, k: int = TOP
 
     offers = join_first(teams, shared, seats, "venueid", "depth")
     scored = offers.groupBy("userid", "venueid").agg(F.max("friends").alias("friends"), F.max("score").alias("score"))
-    unvisited = scored.join(checkins, ["userid", "venueid"], "left_anti")
-    best = top_k(unvisited, ["userid"], [F.desc("score"), "venueid"], k, "venue_rank")
-    return best.select("userid", "venue_rank", "venueid", "friends", "score")
+    unvisited = key_join(scored, checkins, ["userid", "venueid"], "left_anti")
+    return top_k(unvisited, ["userid"], [F.desc("score"), "venueid"], k, "venue_rank")
 
 
 def _teams(suggestions: DataFrame, venue_counts: DataFrame, seats: list[str], k: int) -> DataFrame:

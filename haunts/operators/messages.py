@@ -18,6 +18,13 @@ INTEGER_FIELDS = {"userid": "bigint", "venueid": "bigint", "rating": "int"}
 TEXT_FIELDS = {"created_at": "string", "partitionkey": "string"}
 CHECKIN_FIELDS = {**INTEGER_FIELDS, **TEXT_FIELDS}
 
+# A check-in exactly as producers write it, with plain texts and short numbers. It needs no JSON parser.
+_TEXT, _NUMBER = r'"[ !#-\[\]-~]*"', "(?:0|[1-9][0-9]{0,17})"
+USUAL_CHECKIN = (
+    rf'\A\{{"partitionkey": {_TEXT}, "userid": {_NUMBER}, "venueid": {_NUMBER}, '
+    rf'"created_at": {_TEXT}, "rating": [0-9]\}}\z'
+)
+
 # Three whole numbers, and then the end of the text or further fields.
 PAIR_TEXT = r"\A[+-]?[0-9]+,[+-]?[0-9]+,[+-]?[0-9]+(?:,|\z)"
 
@@ -27,9 +34,11 @@ def with_checkin_fields(rows: DataFrame, text: str) -> DataFrame:
 
     ``is_complete`` tells whether all five are there, whatever their types; it is null if the text is no object.
     """
-    checkin = F.coalesce(_well_typed(F.col(text)), _loosely_typed(F.col(text)))
+    source = F.col(text)
+    cut = rows.withColumn("_pieces", F.when(source.rlike(USUAL_CHECKIN), F.split(source, '"')))
+    checkin = F.coalesce(_as_usual(F.col("_pieces")), _well_typed(source), _loosely_typed(source))
     # A generator keeps later filters from being pushed down, where each would parse the text again.
-    return rows.select("*", F.inline_outer(F.array(checkin)))
+    return cut.select(*rows.columns, F.inline_outer(F.array(checkin)))
 
 
 def decode_checkins(messages: DataFrame) -> DataFrame:
@@ -89,8 +98,19 @@ def without_accepted_texts(decoded: DataFrame) -> DataFrame:
     return decoded.withColumn("msg_value", F.when(F.col("reason").isNotNull(), F.col("msg_value"))).drop("msg_key")
 
 
+def _as_usual(pieces: Column) -> Column:
+    """The quickest way: the fields of a usual check-in from the pieces between its quotation marks."""
+
+    def number(place: int, name: str) -> Column:
+        return F.btrim(pieces[place], F.lit(":, }")).cast(INTEGER_FIELDS[name]).alias(name)
+
+    numbers = [number(6, "userid"), number(8, "venueid"), number(14, "rating")]
+    texts = [pieces[11].alias("created_at"), pieces[3].alias("partitionkey")]
+    return F.when(pieces.isNotNull(), F.struct(*numbers, *texts, F.lit(True).alias("is_complete")))
+
+
 def _well_typed(text: Column) -> Column:
-    """The quick way, for nearly all messages: null as soon as one field has another type."""
+    """Takes any layout, but is null as soon as one field has another type."""
 
     def checkin(fields: Column) -> Column:
         return fields.withField("is_complete", _all_given([fields[name] for name in CHECKIN_FIELDS]))

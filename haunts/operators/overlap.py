@@ -22,12 +22,14 @@ long as the pairs are only a small multiple of the memberships anyway.
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haunts.functions.arrays import selections
+from haunts.functions.tally import Tally, common_items
 from haunts.operators.ranking import join_first, top_k
-from haunts.operators.rosters import Rosters, Worth
+from haunts.operators.rosters import Rosters
 from haunts.operators.skew import lookup_join
 from haunts.session import CROWD_SIZE
 from haunts.sources.scratch import materialize
@@ -38,23 +40,31 @@ MAX_CROWDS = 10
 
 @dataclass(frozen=True)
 class Scoring:
-    """What a shared group adds to the ``score`` of two members, given the ``value`` of their memberships.
+    """What a shared group adds to the score of two members, given the ``value`` of their memberships.
 
     ``classes`` lists the classes that a value falls into. ``worth`` must be one fixed
-    amount per group if the two values share a class, and 0 if they don't.
+    whole number per group if the two values share a class, and 0 if they don't.
     """
 
-    worth: Worth
+    worth: Callable[[np.ndarray, np.ndarray], np.ndarray]
     classes: Callable[[Column], list[Column]] = lambda value: [F.lit(0)]
 
 
+@dataclass(frozen=True)
+class Shares:
+    """Per pair of a tally: its ``shared`` groups, the ``crowds`` among them, and its ``score``. All 0 with oneself."""
+
+    pairs: Tally
+    shared: np.ndarray
+    crowds: np.ndarray
+    score: np.ndarray
+
+
 class Overlaps:
     """Overlaps within ``memberships``: distinct rows of the integers ``member`` and ``group``.
 
-    Pair tables hold both directions and have the columns ``member``, ``other`` and
-    ``shared``, the number of common groups. A ``scoring`` needs the column ``value``
-    and adds ``score``. ``traits`` are columns that describe a member; pairs have them
-    too, the other's as ``other_<trait>``.
+    A ``scoring`` needs the column ``value``; without one the score is the number of
+    shared groups. ``traits`` are further columns, which describe a member.
     """
 
     def __init__(
@@ -62,25 +72,36 @@ class Overlaps:
         memberships: DataFrame,
         scoring: Scoring | None = None,
         traits: Sequence[str] = (),
-        max_crowds: int = MAX_CROWDS,
+        max_crowds: int | Column = MAX_CROWDS,
     ):
         self._scoring = scoring
         self._traits = list(traits)
+        memberships = memberships.select("group", "member", *traits, *(["value"] if scoring else []))
         self._rosters = Rosters(memberships)
         self._crowds = self._choose_crowds(memberships, max_crowds)
         if self.has_crowds:
             marked = lookup_join(memberships, self._crowds.drop(*traits), ["member"], "left")
-            set_aside = F.expr("array_contains(crowds, group) IS TRUE")
-            self._rosters = Rosters(materialize(marked.withColumn("passive", set_aside)))
+            marked = materialize(marked.withColumn("bystander", F.expr("array_contains(crowds, group) IS TRUE")))
+            self._rosters = Rosters.with_bystanders(marked.withColumn("counts", F.lit(1).cast("tinyint")))
 
     @property
     def has_crowds(self) -> bool:
         """Without crowds there are no circles, and all overlapping pairs are listed."""
         return self._crowds is not None
 
-    def listed_pairs(self) -> DataFrame:
-        """The listed pairs with their ``shared_crowds``. All that share over ``max_crowds`` groups are listed."""
-        return self._listed(depth=None)
+    def listed_pairs(
+        self, summarize: Callable[[Shares], Sequence[np.ndarray]], schema: str, in_circles: DataFrame | None = None
+    ) -> DataFrame:
+        """The rows that ``summarize`` makes of the listed pairs, in both directions, and of any pairs ``in_circles``.
+
+        All pairs that share more than ``max_crowds`` groups are listed.
+        """
+        worth, has_crowds = self._scoring and self._scoring.worth, self.has_crowds
+        if in_circles is not None:
+            # These meetings count for nothing themselves. They only have the pair's common crowds looked at.
+            blank = ["counts", "other_counts", *(["value", "other_value"] if worth else [])]
+            in_circles = in_circles.drop("circle").withColumns(dict.fromkeys(blank, F.lit(0).cast("tinyint")))
+        return self._rosters.tally(lambda pairs: summarize(_shares(pairs, worth, has_crowds)), schema, in_circles)
 
     def circles(self) -> DataFrame:
         """``member, crowds, circle`` for each circle of each member. Without a scoring, a circle lists its groups."""
@@ -92,85 +113,73 @@ class Overlaps:
 
         return self._crowds.withColumn("circle", F.explode(selections(F.transform("crowds", options))))
 
-    def best(self, k: int, merit: Column | None = None) -> DataFrame:
-        """Each member's ``k`` pairs of the highest positive ``merit`` with their ``rank``; ties go to the smaller id.
+    def best(self, k: int, merit: Callable[[Shares], np.ndarray] = lambda shares: shares.score) -> DataFrame:
+        """``member, other, rank, shared, score, merit``: each member's ``k`` pairs of the highest positive merit.
 
-        The merit is the score if there is one, and else the shared groups. Any other must rise
-        with these and, among equal overlaps, prefer the other member with the smaller traits.
+        Ties go to the smaller id. A merit other than the score must rise with it and,
+        among equal scores, prefer the other member with the smaller traits.
         """
-        if merit is None:
-            merit = F.col("score" if self._scoring else "shared")
 
-        def leading(pairs: DataFrame) -> DataFrame:
-            rated = pairs.withColumn("merit", merit).where("merit > 0")
-            return top_k(rated, ["member"], [F.desc("merit"), "other"], k, "rank")
+        def leading(shares: Shares) -> list[np.ndarray]:
+            merits = merit(shares)
+            ranks = shares.pairs.ranks(merits)
+            return shares.pairs.select((ranks <= k) & (merits > 0), ranks, shares.shared, shares.score, merits)
 
-        only_counts = not self._scoring and not self._traits
-        listed = leading(self._listed(F.lit(k) if only_counts else None))
-        if not self.has_crowds:
-            return listed
-        leaders = top_k(self.circles(), ["circle"], [*self._traits, "member"], k + 1, "place").drop("place")
-        met = lookup_join(self.circles(), _as_other(leaders), ["circle"])
-        return leading(self._merged(listed, met))
+        in_circles = None
+        if self.has_crowds:
+            leaders = top_k(self.circles(), ["circle"], [*self._traits, "member"], k + 1, "place").drop("place")
+            in_circles = lookup_join(self.circles(), materialize(_as_other(leaders)), ["circle"])
+        schema = "member bigint, other bigint, rank int, shared bigint, score bigint, merit double"
+        best = self.listed_pairs(leading, schema, in_circles)
+        return top_k(best, ["member"], [F.desc("merit"), "other"], k, "rank") if self._rosters.splits_members else best
 
     def contenders(self, depth: str) -> DataFrame:
-        """Pairs that include each member's best by shared groups, as many of them as the trait ``depth`` says."""
-        order = [F.desc("shared"), "other"]
-        listed = top_k(self._listed(F.col(depth)), self._rosters.clustering, order, F.col(depth), "place")
-        if not self.has_crowds:
-            return listed
-        readers = self.circles().withColumn("with_self", F.col(depth) + 1)
-        return self._merged(listed, join_first(readers, _as_other(self.circles()), ["circle"], "other", "with_self"))
-
-    def _choose_crowds(self, memberships: DataFrame, max_crowds: int) -> DataFrame | None:
+        """``member, other, shared`` of at least each member's best pairs, as many as the trait ``depth`` says."""
+
+        def leading(shares: Shares) -> list[np.ndarray]:
+            within = shares.pairs.ranks(shares.shared) <= shares.pairs.trait(depth)[0]
+            return shares.pairs.select(within & (shares.shared > 0), shares.shared)
+
+        in_circles = None
+        if self.has_crowds:
+            readers = self.circles().withColumn("with_self", F.col(depth) + 1)
+            in_circles = join_first(readers, _as_other(self.circles()), ["circle"], "other_member", "with_self")
+            in_circles = in_circles.drop("with_self")
+        return self.listed_pairs(leading, "member bigint, other bigint, shared bigint", in_circles)
+
+    def _choose_crowds(self, memberships: DataFrame, max_crowds: int | Column) -> DataFrame | None:
         """A row for each member with crowds: their traits, their ``crowds`` in order and any ``crowd_values``."""
         base = CROWD_SIZE.read(memberships.sparkSession)
         growth = 1 + (len(self._scoring.classes(F.col("value"))) if self._scoring else 1)
-        if not max_crowds or self._rosters.entries <= base * growth * self._rosters.rows:
+        if self._rosters.meetings <= base * growth * self._rosters.entries:
             return None
-        large = materialize(self._rosters.sizes.where(F.col("size") > base * growth))
-        largest = top_k(
-            lookup_join(memberships, large, ["group"]), ["member"], [F.desc("size"), "group"], max_crowds, "place"
-        )
-        chosen = largest.where(F.col("size") > base * F.pow(F.lit(growth), F.col("place")))
+        sizes = self._rosters.sizes.select("group", F.col("listed").alias("size"))
+        in_large = lookup_join(memberships, materialize(sizes.where(F.col("size") > base * growth)), ["group"])
+        largest = top_k(in_large, ["member"], [F.desc("size"), "group"], MAX_CROWDS, "place")
+        place = F.col("place")
+        chosen = largest.where((place <= max_crowds) & (F.col("size") > base * F.pow(F.lit(growth), place)))
         fields = {"crowds": "group", "crowd_values": "value"} if self._scoring else {"crowds": "group"}
         in_order = F.sort_array(F.collect_list(F.struct(*fields.values())))
         arrays = [in_order[field].alias(name) for name, field in fields.items()]
         return materialize(chosen.groupBy("member", *self._traits).agg(*arrays))
 
-    def _listed(self, depth: Column | None) -> DataFrame:
-        """The listed pairs, less those that can't be among a member's ``depth`` best by shared groups."""
-        traits = self._crowds.drop("member").columns if self.has_crowds else self._traits
-        totals = {"score": self._scoring.worth} if self._scoring else None
-        pairs = self._with_common_crowds(self._rosters.pairs(traits, totals, depth))
-        return pairs if depth is None else pairs.where("is_early OR shared > 1").drop("is_early")
-
-    def _with_common_crowds(self, pairs: DataFrame) -> DataFrame:
-        """Add what the crowds that both members have set aside contribute to their overlap."""
-        if not self.has_crowds:
-            return pairs.withColumn("shared_crowds", F.lit(0))
-        common = F.array_intersect("crowds", "other_crowds")
-        shared_crowds = F.zeroifnull(F.array_size(common))
-        measures = {"shared_crowds": shared_crowds, "shared": F.col("shared") + shared_crowds}
-
-        def add_worth(total: Column, group: Column) -> Column:
-            own, theirs = (F.map_from_arrays(f"{side}crowds", f"{side}crowd_values") for side in ("", "other_"))
-            return total + self._scoring.worth(own[group], theirs[group]).cast("bigint")
-
-        if self._scoring:
-            in_all = F.aggregate(common, F.col("score"), add_worth)
-            measures["score"] = F.when(shared_crowds > 0, in_all).otherwise(F.col("score"))
-        return pairs.withColumns(measures)
-
-    def _merged(self, listed: DataFrame, in_circles: DataFrame) -> DataFrame:
-        """One row per pair. A pair that is also listed has more in common than its circle shows."""
-        measures = ["shared", "score"] if self._scoring else ["shared"]
-        blank = in_circles.where("member != other").withColumns(dict.fromkeys(measures, F.lit(0).cast("bigint")))
-        pair = ["member", "other", *self._traits, *[f"other_{name}" for name in self._traits]]
-        rows = listed.select(*pair, *measures).union(self._with_common_crowds(blank).select(*pair, *measures))
-        return rows.groupBy(*pair).agg(*[F.max(name).alias(name) for name in measures])
+
+def _shares(pairs: Tally, worth: Callable | None, has_crowds: bool) -> Shares:
+    """Add up each pair's meetings, and the crowds that both have set aside."""
+    counts = pairs.own("counts").astype(np.int64) if has_crowds else np.int64(1)
+    shared = pairs.total(counts) if has_crowds else pairs.meetings
+    score = pairs.total(counts * worth(pairs.own("value"), pairs.theirs("value"))) if worth else None
+    crowds = np.zeros_like(shared)
+    if has_crowds:
+        pair, own_places, their_places = common_items(*pairs.list_trait("crowds"))
+        np.add.at(crowds, pair, 1)
+        if worth:
+            own, theirs = (values.flatten().to_numpy() for values in pairs.list_trait("crowd_values"))
+            np.add.at(score, pair, worth(own[own_places], theirs[their_places]).astype(np.int64))
+    apart = pairs.member != pairs.other
+    shared = (shared + crowds) * apart
+    return Shares(pairs, shared, crowds * apart, score * apart if worth else shared)
 
 
 def _as_other(circles: DataFrame) -> DataFrame:
-    names = {name: f"other_{name}" for name in circles.columns if name != "circle"}
-    return circles.withColumnsRenamed(names | {"member": "other"})
+    return circles.withColumnsRenamed({name: f"other_{name}" for name in circles.columns if name != "circle"})

@@ -3,15 +3,20 @@
 These tables grow with the square of a venue's visitors by definition, so the work
 is spread over a grid of tasks. Questions that do not need every pair are answered
 in ``haunts.operators.overlap``, without that growth.
+
+Each user's rows come out together and in order of ``friendid``, unless they are too many for one task.
 """
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from haunts.functions.tally import Tally
 from haunts.operators.rosters import Rosters
 from haunts.operators.skew import grid_join, lookup_join
 
 PAIR = ["userid", "friendid"]
+PAIR_SCHEMA = "userid bigint, friendid bigint"
 
 
 def mirrored(pairs: DataFrame) -> DataFrame:
@@ -25,23 +30,19 @@ def unordered(pairs: DataFrame) -> DataFrame:
     return pairs.withColumns({"userid": F.least(*PAIR), "friendid": F.greatest(*PAIR)})
 
 
-def as_memberships(checkins: DataFrame) -> DataFrame:
+def as_memberships(checkins: DataFrame, *details: str) -> DataFrame:
     """Users as the members of the venues they have visited."""
-    return checkins.withColumnsRenamed({"userid": "member", "venueid": "group"})
-
+    return checkins.selectExpr("venueid AS group", "userid AS member", *details)
 
-def as_user_pairs(pairs: DataFrame, **details: str) -> DataFrame:
-    """Pairs of members as ``userid, friendid`` and the given columns, each passed as ``new_name="old_name"``."""
-    names = {"userid": "member", "friendid": "other", **details}
-    return pairs.select(*[F.col(old).alias(new) for new, old in names.items()])
 
+def common_counts(checkins: DataFrame, both_directions: bool = True) -> DataFrame:
+    """``userid, friendid, common_count`` for every two users with a venue in common, or only with the smaller first."""
 
-def common_counts(checkins: DataFrame) -> DataFrame:
-    """``userid, friendid, common_count`` for every two users with a venue in common, in both directions.
+    def counts(pairs: Tally) -> list[np.ndarray]:
+        wanted = pairs.member != pairs.other if both_directions else pairs.member < pairs.other
+        return pairs.select(wanted, pairs.meetings)
 
-    Each user's rows come out together and in order of ``friendid``, unless they are too many for one task.
-    """
-    return as_user_pairs(Rosters(as_memberships(checkins)).pairs(), common_count="shared")
+    return Rosters(as_memberships(checkins)).tally(counts, f"{PAIR_SCHEMA}, common_count bigint")
 
 
 def gained_counts(newcomers: DataFrame, known: DataFrame) -> DataFrame:
@@ -49,17 +50,43 @@ def gained_counts(newcomers: DataFrame, known: DataFrame) -> DataFrame:
 
     Both tables hold distinct check-ins and share none.
     """
-    everyone = newcomers.withColumn("passive", F.lit(False)).unionByName(known.withColumn("passive", F.lit(True)))
-    return as_user_pairs(Rosters(as_memberships(everyone)).pairs(), raises="shared")
 
+    def counts(pairs: Tally) -> list[np.ndarray]:
+        return pairs.select(pairs.member != pairs.other, pairs.meetings)
+
+    everyone = as_memberships(newcomers, "false AS bystander").union(as_memberships(known, "true"))
+    return Rosters.with_bystanders(everyone).tally(counts, f"{PAIR_SCHEMA}, raises bigint")
+
+
+def visit_raises(visit_counts: DataFrame, known: DataFrame) -> DataFrame:
+    """``userid, friendid, raises`` in both directions: 1 for each visit of one to a venue where the other is ``known``.
+
+    ``visit_counts`` has a user's ``visits`` per venue, so a regular's thousand visits cost as much as one.
+    """
+
+    def totals(pairs: Tally) -> list[np.ndarray]:
+        return pairs.select(pairs.member != pairs.other, pairs.total(pairs.own("visits") + pairs.theirs("visits")))
+
+    everyone = as_memberships(visit_counts, "visits", "false AS known").union(as_memberships(known, "0", "true"))
+    rosters = Rosters(everyone.withColumn("known", ~F.col("known")), everyone, ["group", "known"])
+    return rosters.tally(totals, f"{PAIR_SCHEMA}, raises bigint")
+
+
+def same_day_meetings(newcomers: DataFrame, known: DataFrame) -> DataFrame:
+    """``userid, friendid, meetings, first_day, last_day``, smaller id first, that new daily visitors add to known ones.
+
+    Both tables hold distinct rows of ``day, venueid, userid`` and share none.
+    """
 
-def new_meetings(newcomers, known, place):
-    def present(visitors: DataFrame, is_known: bool) -> DataFrame:
-        return visitors.select(*place, F.col("userid").alias("friendid"), F.lit(is_known).alias("is_known"))
+    def meetings(pairs: Tally) -> list[np.ndarray]:
+        days = pairs.own("day_number")
+        span = pairs.total(days, np.minimum), pairs.total(days, np.maximum)
+        return pairs.select(pairs.member < pairs.other, pairs.meetings, *span)
 
-    everyone = present(known, True).unionByName(present(newcomers, False))
-    met = grid_join(newcomers.select(*place, "userid"), everyone, place)
-    return unordered(met.where(F.col("is_known") | (F.col("userid") < F.col("friendid")))).drop("is_known")
+    day = ["day", "unix_date(day) AS day_number"]
+    everyone = as_memberships(newcomers, *day, "false AS bystander").union(as_memberships(known, *day, "true"))
+    rosters = Rosters.with_bystanders(everyone, ["day", "group"])
+    return rosters.tally(meetings, f"{PAIR_SCHEMA}, meetings bigint, first_day date, last_day date")
 
 
 def shared_venues(pairs: DataFrame, checkins: DataFrame) -> DataFrame:

@@ -1,181 +1,155 @@
-"""Who shares groups with whom, counted member by member instead of pair by pair.
+"""Who meets whom in which groups, counted member by member instead of pair by pair.
 
-A self join shuffles a row for every meeting of two members. Here each member is
-sent the rosters of their groups as arrays, sorts them into one list and reads the
-counts off its runs. That takes one shuffle of about one row per membership, and
-leaves each member's pairs in one task, ready to be ranked or written.
+Joining two tables on their group and aggregating by pair shuffles a row for every
+meeting. Here each member is sent the rosters of their groups as arrays instead. That
+takes about one row per membership, and leaves each member's pairs in one task, where
+they are counted, ranked or filtered before any of them becomes a row.
 
-No array grows with the data. A large group is cut into blocks that meet in a grid of
-tasks, and the list of a member who meets very many others is cut into bands.
+No array or task grows with the data. A large group is cut into blocks that meet in a grid
+of tasks, and the meetings of a member who has very many are shared out over all tasks.
 """
 
 import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from haunts.functions.arrays import run_length, run_total
-from haunts.operators.skew import lookup_join
+from haunts.functions.tally import Tally, tallies
+from haunts.operators.skew import lookup_join, side_sizes
 from haunts.session import TASK_ROWS, shuffle_width
 from haunts.sources.scratch import materialize
 
-# Stages are made wide enough to give each task about this many roster entries.
-TASK_ENTRIES = 4_000_000
+# An entry of an array is so much cheaper than a row that a task takes this many of them in place of one.
+ENTRIES_PER_ROW = 4
 
-# What one shared group adds to a pair's total, given the ``value`` of the two memberships.
-Worth = Callable[[Column, Column], Column]
+Summary = Callable[[Tally], Sequence[np.ndarray]]
 
 
 class Rosters:
-    """The rosters of ``memberships``: distinct rows of ``group`` and an integer ``member``, neither null.
+    """Each row of ``readers`` meets each row of ``listed`` in its group. Without ``listed`` the readers meet each other.
 
-    Two members whose optional column ``passive`` is true don't meet in that group.
-    The memberships are read several times, so pass rows that are written or cheap.
+    Both tables have an integer ``member``, the columns ``on`` that name a group, and only such further columns as
+    the tally needs. No number may be null. They are read several times, so pass rows that are written or cheap.
     """
 
-    def __init__(self, memberships: DataFrame):
-        self._spark = memberships.sparkSession
-        self._list_length = TASK_ROWS.read(self._spark)
-        self._roster_length = math.isqrt(self._list_length)
-        passive = F.col("passive") if "passive" in memberships.columns else F.lit(False)
-        # Spark sorts an array much faster if its type rules out nulls.
-        self._memberships = memberships.withColumns({"passive": passive, "member": F.zeroifnull("member")})
-        self.sizes = self._memberships.groupBy("group").agg(
-            F.count("*").alias("size"), F.count_if(~F.col("passive")).alias("active")
-        )
-        totals = self.sizes.selectExpr(
-            "sum(size)", "sum(active * (2D * size - active))", "max(size)", "sum(size - active)"
-        )
-        self.rows, self.entries, self._largest, self._passives = (total or 0 for total in totals.first())
+    def __init__(self, readers: DataFrame, listed: DataFrame | None = None, on: Sequence[str] = ("group",)):
+        self._readers = readers
+        self._listed = readers if listed is None else listed
+        self._on = list(on)
+        task_rows = TASK_ROWS.read(readers.sparkSession)
+        self._block_length = math.isqrt(task_rows)
+        self._task_entries = task_rows * ENTRIES_PER_ROW
+        if listed is None:
+            self.sizes = readers.groupBy(*on).agg(F.count("*").alias("readers"), F.count("*").alias("listed"))
+        else:
+            self.sizes = side_sizes(on, readers=readers, listed=listed)
+        totals = self.sizes.selectExpr("sum(listed)", "sum(double(readers) * listed)", "max(greatest(readers, listed))")
+        self.entries, self.meetings, self._largest = (total or 0 for total in totals.first())
+
+    @classmethod
+    def with_bystanders(cls, members: DataFrame, on: Sequence[str] = ("group",)) -> "Rosters":
+        """The members of a group meet each other, except for two whose column ``bystander`` is true."""
+        reads = F.explode(F.expr("IF(bystander, array(false), array(false, true))"))
+        return cls(members.withColumn("bystander", reads), members, [*on, "bystander"])
 
     @property
-    def clustering(self) -> list[str]:
-        """The columns by which ``pairs`` is partitioned. Each of their groups has a bounded size."""
-        return ["member"] if self._bands is None else ["member", "band"]
-
-    def pairs(
-        self, traits: Sequence[str] = (), totals: Mapping[str, Worth] | None = None, depth: Column | None = None
-    ) -> DataFrame:
-        """One row ``member, other, shared`` for two members who meet in ``shared`` groups, in both directions.
-
-        ``traits`` are columns that describe a member; the other's come as ``other_<trait>``.
-        Each of the ``totals`` adds up a whole-numbered worth over the shared groups.
-        With a ``depth``, ``is_early`` marks each member's that many smallest others.
+    def splits_members(self) -> bool:
+        """Whether some member's pairs are shared out over several tallies. A pair is always whole."""
+        return self._busy_members is not None
+
+    def tally(self, summarize: Summary, schema: str, introductions: DataFrame | None = None) -> DataFrame:
+        """The rows that ``summarize`` makes of each tally, which it returns as one array per column of ``schema``.
+
+        ``introductions`` are single meetings to add: a reader's columns, and a listed row's as ``other_<column>``.
         """
-        totals = totals or {}
-        details = [*traits, "value"] if totals else list(traits)
-        lists = self._lists(self._delivered(details), traits, totals)
-        marks = []
-        if depth is not None:
-            lists = lists.withColumn("last_early", F.get(F.array_distinct("others"), depth.cast("int")))
-            marks = [F.expr("(other > last_early) IS NOT TRUE").alias("is_early")]
-
-        runs = lists.select("*", F.posexplode("others").alias("start", "other"))
-        runs = runs.where("other != member AND other IS DISTINCT FROM get(others, start - 1)")
-        return runs.withColumn("shared", run_length("others", "start")).select(
-            *self.clustering,
-            "other",
-            "shared",
-            *traits,
-            *[F.expr(f"entries[start].other_{name}").alias(f"other_{name}") for name in traits],
-            *[run_total(name, "start", "shared").alias(name) for name in totals],
-            *marks,
-        )
+        columns = StructType.fromDDL(schema)
+        layout = to_arrow_schema(columns)
+
+        def summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for pairs in tallies(batches):
+                yield pa.record_batch(list(summarize(pairs)), schema=layout)
+
+        delivered = self._delivered()
+        if introductions is not None:
+            delivered = delivered.unionByName(introductions.withColumns({name: F.array(name) for name in self._arrays}))
+        return self._by_member(delivered).sortWithinPartitions("member").mapInArrow(summaries, columns)
+
+    @property
+    def _arrays(self) -> list[str]:
+        return [f"other_{name}" for name in self._listed.columns if name not in self._on]
 
     @cached_property
     def _width(self) -> int:
-        tasks = shuffle_width(self._spark)
-        return tasks * max(1, round(self.entries / TASK_ENTRIES / tasks))
+        """Adaptive execution would size these stages by their few rows, and not by the meetings in them."""
+        tasks = shuffle_width(self._readers.sparkSession)
+        waves = self.meetings / self._task_entries / tasks
+        # Beyond a few waves, tasks get longer as well as more, which keeps the shuffle's blocks from getting tiny.
+        return tasks * max(1, round(min(waves, 4 * waves**0.25)))
 
     @cached_property
-    def _split(self) -> DataFrame | None:
-        """The memberships with ``size`` and ``active`` where their group is cut into blocks; None if no group is."""
-        if self._largest <= self._roster_length and not self._passives:
+    def _large_groups(self) -> DataFrame | None:
+        """The sizes of the groups that are cut into blocks; None if there are none."""
+        if self._largest <= self._block_length:
             return None
-        split = self.sizes.where(f"size > {self._roster_length} OR active < size")
-        return lookup_join(self._memberships, materialize(split), ["group"], "left")
+        return materialize(self.sizes.where(F.greatest("readers", "listed") > self._block_length))
 
     @cached_property
-    def _bands(self) -> DataFrame | None:
-        """``member, bands`` for the members whose list could get too long; None if there are none."""
-        if self.rows <= self._list_length:
+    def _busy_members(self) -> DataFrame | None:
+        """The members who may have more meetings than suit one task; None if there are none."""
+        if self.entries <= self._task_entries:
             return None
-        if self._split is None:
-            lengths = self._memberships.withColumn("length", F.lit(self._largest))
-        else:
-            length = F.expr(f"coalesce(IF(passive, active, size), {self._roster_length})")
-            lengths = self._split.withColumn("length", length)
-        bands = lengths.groupBy("member").agg(F.ceil(F.sum("length") / self._list_length).alias("bands"))
-        busy = materialize(bands.where("bands > 1"))
+        meetings = self._with_sizes(self._readers).groupBy("member").agg(F.sum("listed").alias("meetings"))
+        busy = materialize(meetings.where(F.col("meetings") > self._task_entries))
         return None if busy.isEmpty() else busy
 
-    def _cells(self) -> DataFrame:
-        """The memberships in each ``cell`` of their group where they ``read`` the roster or are ``listed`` on it.
-
-        The blocks of active members come first. Two passive blocks have no cell.
-        """
-        if self._split is None:
-            return self._memberships.selectExpr("*", "0 AS cell", "true AS reads", "true AS listed")
-        blocks = self._split.where("active IS DISTINCT FROM 0").selectExpr(
-            "*",
-            f"coalesce(ceil(active / {self._roster_length}), 1) AS active_blocks",
-            f"coalesce(ceil((size - active) / {self._roster_length}), 0) AS passive_blocks",
-        )
-        placed = blocks.selectExpr(
-            "*",
-            "IF(passive, active_blocks + pmod(xxhash64(member), passive_blocks), "
-            "pmod(xxhash64(member), active_blocks)) AS block",
-            "explode(sequence(0, active_blocks + IF(passive, 0, passive_blocks) - 1)) AS opposite",
-        )
-        roles = placed.withColumn("reads", F.explode(F.expr("IF(block = opposite, array(true), array(true, false))")))
-        return roles.selectExpr(
-            "*",
-            "IF(reads, array(block, opposite), array(opposite, block)) AS cell",
-            "block = opposite OR NOT reads AS listed",
-        )
-
-    def _delivered(self, details: Sequence[str]) -> DataFrame:
-        """A row per member and roster, in the task of the member's list. A roster is an array for each column."""
-        person = F.struct("member", *details)
-        rosters = (
-            self._cells()
-            .repartition(self._width, "group", "cell")
-            .groupBy("group", "cell")
-            .agg(*[F.collect_list(F.when(F.col(role), person)).alias(role) for role in ("reads", "listed")])
-        )
-        arrays = {"others": "listed.member", **{f"other_{name}": f"listed.{name}" for name in details}}
-        rosters = rosters.select("reads", *[F.col(source).alias(name) for name, source in arrays.items()])
-        copies = rosters.select(F.inline("reads"), *arrays)
-        if self._bands is not None:
-            copies = self._in_bands(copies, list(arrays))
-        return copies.repartition(self._width, *self.clustering)
-
-    def _in_bands(self, copies: DataFrame, arrays: Sequence[str]) -> DataFrame:
-        """Take a busy member's rosters apart, so that each other member goes to the same ``band`` every time."""
-        marked = lookup_join(copies, self._bands, ["member"], "left").where("size(others) > 0")
-        pieces = marked.withColumn("place", F.explode_outer(F.expr("IF(bands > 1, sequence(1, size(others)), NULL)")))
-        cut = {name: F.expr(f"IF(place IS NULL, {name}, slice({name}, place, 1))") for name in arrays}
-        band = F.expr("coalesce(pmod(xxhash64(others[0]), bands), 0)")
-        return pieces.withColumns(cut).withColumn("band", band).drop("bands", "place")
-
-    def _lists(self, delivered: DataFrame, traits: Sequence[str], totals: Mapping[str, Worth]) -> DataFrame:
-        """A row per list: the sorted ``others`` and, in the same order, their ``entries`` and each total's terms."""
-        owners = delivered.groupBy(*self.clustering)
-        if not traits and not totals:
-            return owners.agg(F.sort_array(F.flatten(F.collect_list("others"))).alias("others"))
-
-        def terms(worth: Worth) -> Column:
-            return F.transform("other_value", lambda theirs: worth(F.col("value"), theirs).cast("bigint"))
-
-        entries = F.arrays_zip(
-            "others",
-            *[f"other_{name}" for name in traits],
-            *[terms(worth).alias(name) for name, worth in totals.items()],
-        )
-        lists = owners.agg(
-            F.sort_array(F.flatten(F.collect_list(entries))).alias("entries"),
-            *[F.first(name).alias(name) for name in traits],
+    def _with_sizes(self, rows: DataFrame) -> DataFrame:
+        """Add the group's ``readers`` and ``listed``. For a group of one block they are an upper bound."""
+        bounds = dict.fromkeys(["readers", "listed"], min(self._largest, self._block_length))
+        if self._large_groups is None:
+            return rows.withColumns({name: F.lit(bound) for name, bound in bounds.items()})
+        return lookup_join(rows, self._large_groups, self._on, "left").fillna(bounds)
+
+    def _delivered(self) -> DataFrame:
+        """A row per reader and block of their group's roster."""
+        if self._large_groups is None:
+            readers, rosters, cell = self._readers, self._collected(self._listed, self._on), self._on
+        else:
+            blocks = self._collected(self._in_blocks(self._listed, "listed"), [*self._on, "listed_block", "readers"])
+            readers = self._for_all_blocks(self._in_blocks(self._readers, "readers"), "listed")
+            rosters = self._for_all_blocks(blocks, "readers")
+            cell = [*self._on, "readers_block", "listed_block"]
+            rosters = rosters.repartition(self._width, *cell)
+        joined = readers.repartition(self._width, *cell).join(rosters.hint("merge"), cell)
+        return joined.select(*self._readers.columns, *self._arrays).drop(*self._on)
+
+    def _collected(self, listed: DataFrame, keys: Sequence[str]) -> DataFrame:
+        names = [array.removeprefix("other_") for array in self._arrays]
+        entries = F.collect_list(F.struct(*names))
+        blocks = listed.repartition(self._width, *keys).groupBy(*keys)
+        return blocks.agg(*[entries[name].alias(array) for name, array in zip(names, self._arrays)])
+
+    def _in_blocks(self, rows: DataFrame, side: str) -> DataFrame:
+        sized = self._with_sizes(rows).where("readers > 0 AND listed > 0")
+        return sized.withColumn(f"{side}_block", F.pmod(F.xxhash64("member"), F.ceil(F.col(side) / self._block_length)))
+
+    def _for_all_blocks(self, rows: DataFrame, side: str) -> DataFrame:
+        last_block = F.ceil(F.col(side) / self._block_length) - 1
+        return rows.withColumn(f"{side}_block", F.explode(F.sequence(F.lit(0), last_block)))
+
+    def _by_member(self, delivered: DataFrame) -> DataFrame:
+        """Bring each member's rosters together. A busy member's are taken apart and brought together by pair."""
+        if self._busy_members is None:
+            return delivered.repartition(self._width, "member")
+        marked = lookup_join(delivered, self._busy_members, ["member"], "left")
+        places = F.when(F.col("meetings").isNotNull(), F.sequence(F.lit(1), F.size("other_member")))
+        pieces = marked.withColumn("place", F.explode_outer(places)).withColumns(
+            {name: F.expr(f"IF(place IS NULL, {name}, slice({name}, place, 1))") for name in self._arrays}
         )
-        return lists.select("*", "entries.others", *[f"entries.{name}" for name in totals])
+        other = F.expr("IF(place IS NULL, NULL, other_member[0])")
+        return pieces.repartition(self._width, "member", other).select(*delivered.columns)

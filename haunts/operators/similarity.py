@@ -1,50 +1,35 @@
 """All pairs of users whose sets of venues are much alike, found by prefix filtering.
 
-Each user's venues are put in one global order, rarest first. Two sets that overlap
-enough must already do so near their beginnings (Xiao et al., "Efficient similarity
-joins for near duplicate detection", 2008). Only those beginnings are joined. Crowded
-venues come last and so pair up only users who have little else. No pair is missed.
+Two sets reach a Jaccard similarity of t only if they share at least 2t / (1 + t) of the smaller one
+(Xiao et al., "Efficient similarity joins for near duplicate detection", 2008). Every user can therefore
+set aside fewer than that share of their venues, the most crowded ones, and no pair is missed.
 """
 
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from haunts.operators.pairs import PAIR, shared_venues, unordered
-from haunts.operators.ranking import number_rows
-from haunts.operators.skew import grid_join, with_group_size
+from haunts.operators.overlap import Overlaps, Shares
+from haunts.operators.pairs import PAIR_SCHEMA, as_memberships
+from haunts.operators.skew import with_group_size
 from haunts.sources.scratch import materialize
 
 
 def similar_users(checkins: DataFrame, threshold: Fraction) -> DataFrame:
-    """``userid, friendid, similarity`` of all pairs, smaller id first, whose Jaccard similarity reaches the threshold."""
+    """``userid, friendid, similarity`` of all pairs, smaller id first, whose similarity reaches the threshold."""
     if not 0 < threshold <= 1:
         raise ValueError(f"the threshold must be above 0 and at most 1, not {threshold}")
-    candidates = materialize(_candidates(checkins, threshold))
-    counted = shared_venues(candidates, checkins).groupBy(*PAIR, "total").agg(F.count("*").alias("common"))
-    similar = counted.where(_suffices(F.col("common"), F.col("total"), threshold))
-    return unordered(similar).select(*PAIR, (F.col("common") / (F.col("total") - F.col("common"))).alias("similarity"))
-
-
-def _candidates(checkins: DataFrame, threshold: Fraction) -> DataFrame:
-    """The pairs that may be similar, the user with fewer venues first, and the ``total`` of their venues."""
-    sized = with_group_size(with_group_size(checkins, "venueid", "visitors"), "userid", "venues")
-    # Counted from the most crowded venue, a position is the number of venues from there to the end.
-    placed = number_rows(sized, ["userid"], [F.desc("visitors"), "venueid"], "remaining")
-    remaining, venues = F.col("remaining"), F.col("venues")
-    beginnings = materialize(placed.where(remaining * threshold.denominator >= venues * threshold.numerator))
-
-    smaller = beginnings.where(_suffices(remaining, 2 * venues, threshold)).select("venueid", "userid", remaining, venues)
-    larger = beginnings.select(
-        "venueid", F.col("userid").alias("friendid"), remaining.alias("friend_remaining"), venues.alias("friend_venues")
-    )
-    met = grid_join(smaller, larger, ["venueid"]).withColumn("total", venues + F.col("friend_venues"))
-    in_order = (venues < F.col("friend_venues")) | ((venues == F.col("friend_venues")) & (F.col("userid") < F.col("friendid")))
-    possible = _suffices(F.least(remaining, "friend_remaining"), F.col("total"), threshold)
-    return met.where(in_order & possible).select(*PAIR, "total").distinct()
-
-
-def _suffices(common: Column, total: Column, threshold: Fraction) -> Column:
-    """Whether two sets with ``total`` elements between them, ``common`` of them shared, reach the threshold."""
-    return common * threshold.denominator >= (total - common) * threshold.numerator
+
+    def similar(shares: Shares) -> list[np.ndarray]:
+        pairs = shares.pairs
+        either = sum(pairs.trait("venues")) - shares.shared
+        reached = shares.shared * threshold.denominator >= either * threshold.numerator
+        return pairs.select(reached & (pairs.member < pairs.other), shares.shared / either)
+
+    needed = 2 * threshold / (1 + threshold)
+    spare_venues = F.expr(f"(venues * {needed.numerator} - 1) div {needed.denominator}")
+    sized = materialize(as_memberships(with_group_size(checkins, "userid", "venues"), "venues"))
+    overlaps = Overlaps(sized, traits=["venues"], max_crowds=spare_venues)
+    return overlaps.listed_pairs(similar, f"{PAIR_SCHEMA}, similarity double")

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from haunts.functions.tally import count_rows
 from haunts.operators.overlap import Overlaps
 from haunts.operators.skew import lookup_join, with_group_size
 from haunts.operators.visits import with_ids
@@ -27,8 +28,8 @@ def overlap_histogram(overlaps: Overlaps) -> DataFrame:
     The members of a circle are counted as pairs by their common crowds alone. Each
     listed pair is then taken out of that class and put into its true one.
     """
-    listed = materialize(overlaps.listed_pairs().groupBy("member", "shared", "shared_crowds").count())
-    ordered_pairs = listed.selectExpr("stack(2, shared, count, bigint(shared_crowds), -count) AS (common_count, pairs)")
+    listed = materialize(_listed_classes(overlaps))
+    ordered_pairs = listed.selectExpr("stack(2, shared, others, crowds, -others) AS (common_count, pairs)")
     reached = listed.select("member", "shared")
     if overlaps.has_crowds:
         ordered_pairs = ordered_pairs.unionByName(_pairs_by_common_crowds(overlaps))
@@ -53,7 +54,7 @@ def candidate_terms(overlaps: Overlaps) -> DataFrame:
     Those met in a crowd are counted by inclusion and exclusion over the member's
     circles, and the listed pairs without a common crowd are added to them.
     """
-    apart = overlaps.listed_pairs().where("shared_crowds = 0").selectExpr("member", "1 AS candidates")
+    apart = _listed_classes(overlaps).where("crowds = 0").selectExpr("member", "others AS candidates")
     if not overlaps.has_crowds:
         return apart
     in_crowds = _sign(F.col("shared") - 1) * F.col("others")
@@ -68,6 +69,15 @@ def estimated_candidates(checkins: DataFrame) -> DataFrame:
     return visited.groupBy("userid").agg(F.count("*").alias("venues"), others.alias("approx_candidates"))
 
 
+def _listed_classes(overlaps: Overlaps) -> DataFrame:
+    """The number of ``others`` listed with a ``member`` for each number of ``shared`` groups and common ``crowds``."""
+    listed = overlaps.listed_pairs(
+        lambda shares: count_rows(shares.pairs.member, shares.shared, shares.crowds),
+        "member bigint, shared bigint, crowds bigint, others bigint",
+    )
+    return listed.where("shared > 0")
+
+
 def _companies(overlaps: Overlaps) -> DataFrame:
     """For each ``member`` and circle: the number of crowds that are ``shared`` in it, and of ``others`` who are in it."""
     circles = with_group_size(overlaps.circles().select("member", "circle"), "circle", "size")

@@ -1,26 +1,37 @@
 """Joins that stay parallel when one key holds a large share of the rows.
 
-Both joins count rows per key first and then split the heaviest keys over many
-tasks. Splitting decides only where rows meet: the result is that of a plain join.
+``lookup_join`` and ``grid_join`` count rows per key first and then split the heaviest keys
+over many tasks. Splitting decides only where rows meet: the result is that of a plain join.
 Blocks are chosen by hash, never at random, so a retried task repeats its choice.
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType
 
 from haunts.session import TASK_ROWS, shuffle_width
+from haunts.sources.scratch import materialize
 
-# The bound on every table that this library asks Spark to broadcast. A key that is not
-# among this many heaviest ones holds less than this fraction of the work and can stay whole.
+# The bound on the lists of heavy keys that are broadcast. A key that is not among this
+# many heaviest ones holds less than this fraction of the work and can stay whole.
 BROADCAST_ROWS = 100_000
 
+# Spark builds a hash table on several columns about this many times more slowly than on a single number.
+COMPOSITE_KEY_COST = 8
+
+# The bound on a broadcast Bloom filter, in rows of one 64-bit word. It lets 1% pass at about five million keys.
+FILTER_WORDS = 2**20
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's estimate, which for a written table is the size of its files."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
-def heaviest(sizes: DataFrame, keys: Sequence[str], weight: Column, above: int) -> DataFrame:
-    """The rows of a per-key table whose weight exceeds ``above``; at most ``BROADCAST_ROWS``, heaviest first."""
-    return sizes.where(weight > above).orderBy(weight.desc(), *keys).limit(BROADCAST_ROWS)
+
+def broadcast_threshold(rows: DataFrame) -> int:
+    return rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
@@ -28,15 +39,37 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if rows.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS else rows
 
 
+def heaviest(sizes: DataFrame, keys: Sequence[str], weight: Column, above: int) -> DataFrame:
+    """The rows of a per-key table whose weight exceeds ``above``; at most ``BROADCAST_ROWS``, heaviest first."""
+    return sizes.where(weight > above).orderBy(weight.desc(), *keys).limit(BROADCAST_ROWS)
+
+
+def side_sizes(keys: Sequence[str], **sides: DataFrame) -> DataFrame:
+    """Per key, the number of rows in each of the tables, in a column under that table's name."""
+    tagged = [rows.select(*keys, F.lit(place).alias("_side")) for place, rows in enumerate(sides.values())]
+    counts = [F.count_if(F.col("_side") == place).alias(name) for place, name in enumerate(sides)]
+    return reduce(DataFrame.union, tagged).groupBy(*keys).agg(*counts)
+
+
+def key_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join two tables that both have few rows per key, and so no hot keys.
+
+    Millions of pairs compress to less than Spark's broadcast threshold, but are much quicker to shuffle.
+    """
+    size, threshold = estimated_bytes(table), broadcast_threshold(table)
+    looks_small = size <= threshold < size * _key_cost(keys)
+    return rows.join(table.hint("shuffle_hash") if looks_small else table, list(keys), how)
+
+
 def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows``, which may have hot keys, with a ``table`` that has few rows per key.
 
-    ``how`` is inner, left, left_semi or left_anti. A table under Spark's broadcast
-    threshold needs no shuffle. Beyond it the keys of ``rows`` are read a second time
-    to count them, so pass rows that are written or cheap.
+    ``how`` is inner, left, left_semi or left_anti. A table that Spark will broadcast needs no
+    shuffle, and rows that small need no splitting. Otherwise the keys of ``rows`` are read
+    a second time to count them, so pass rows that are written or cheap.
     """
-    if _under_broadcast_threshold(table):
-        return rows.join(table, list(keys), how)
+    if min(estimated_bytes(table) * _key_cost(keys), estimated_bytes(rows)) <= broadcast_threshold(rows):
+        return key_join(rows, table, keys, how)
     task_rows = TASK_ROWS.read(rows.sparkSession)
     sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
     hot = heaviest(sizes, keys, F.col("_rows"), task_rows)
@@ -55,16 +88,12 @@ def grid_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFra
     by its large output. The keys of both sides are read a second time to count them.
     """
     task_rows = TASK_ROWS.read(left.sparkSession)
-    sides = left.select(*keys, F.lit(True).alias("_left")).unionByName(right.select(*keys, F.lit(False).alias("_left")))
-    sizes = sides.groupBy(*keys).agg(
-        F.count_if(F.col("_left")).cast("double").alias("_lefts"),
-        F.count_if(~F.col("_left")).cast("double").alias("_rights"),
-    )
+    sizes = side_sizes(keys, _lefts=left, _rights=right)
 
     def blocks(own: str, opposite: str) -> Column:
         return F.ceil(F.col(own) * F.least(F.col(opposite), F.lit(task_rows**0.5)) / task_rows)
 
-    splits = heaviest(sizes, keys, F.col("_lefts") * F.col("_rights"), task_rows).select(
+    splits = heaviest(sizes, keys, F.col("_lefts").cast("double") * F.col("_rights"), task_rows).select(
         *keys, blocks("_lefts", "_rights").alias("_left_blocks"), blocks("_rights", "_lefts").alias("_right_blocks")
     )
     cell = [*keys, "_left_block", "_right_block"]
@@ -81,12 +110,31 @@ def grid_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFra
 
 def with_group_size(rows: DataFrame, key: str, name: str) -> DataFrame:
     """Add the number of rows that share each row's key, without the single task that a window would need."""
-    return lookup_join(rows, rows.groupBy(key).agg(F.count("*").alias(name)), [key])
+    sizes = rows.groupBy(key).agg(F.count("*").alias(name))
+    if estimated_bytes(rows) <= broadcast_threshold(rows):
+        return rows.join(F.broadcast(sizes), key)
+    return lookup_join(rows, materialize(sizes), [key])
+
+
+def narrowed(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``rows`` less most of those that agree with no row of ``wanted``, which is all that an exact join must shuffle.
+
+    A Bloom filter of bounded size does this in the scan, however many keys are wanted.
+    Rows that are small, or not many times larger than the wanted keys, stay as they are.
+    """
+    if estimated_bytes(rows) <= max(10 * estimated_bytes(wanted), broadcast_threshold(rows)):
+        return rows
+    digest = F.xxhash64(*[F.col(name).cast(rows.schema[name].dataType) for name in wanted.columns])
+    word = F.pmod(digest, F.lit(FILTER_WORDS)).alias("_word")
+    places = [F.shiftright(digest, shift).bitwiseAND(63).cast("int") for shift in (32, 40, 48)]
+    bits = reduce(Column.bitwiseOR, (F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places))
+    words = wanted.groupBy(word).agg(F.bit_or(bits).alias("_bits"))
+    tested = rows.select("*", word).join(F.broadcast(words), "_word")
+    return tested.where(F.col("_bits").bitwiseAND(bits) == bits).select(*rows.columns)
 
 
-def _under_broadcast_threshold(table: DataFrame) -> bool:
-    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return size <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+def _key_cost(keys: Sequence[str]) -> int:
+    return 1 if len(keys) == 1 else COMPOSITE_KEY_COST
 
 
 def _with_splits(rows: DataFrame, splits: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -97,8 +145,7 @@ def _with_splits(rows: DataFrame, splits: DataFrame, keys: Sequence[str]) -> Dat
 
 
 def _own_block(rows: DataFrame, blocks: str) -> Column:
-    hashable = [field.name for field in rows.schema if not isinstance(field.dataType, MapType)]
-    return F.coalesce(F.pmod(F.xxhash64(*hashable), F.col(blocks)), F.lit(0))
+    return F.coalesce(F.pmod(F.xxhash64(*rows.columns), F.col(blocks)), F.lit(0))
 
 
 def _every_block(blocks: str) -> Column:

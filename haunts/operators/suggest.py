@@ -1,10 +1,11 @@
 """Whom to suggest to each user. Every ranking is exact, however crowded the venues are."""
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from haunts.operators.overlap import Overlaps, Scoring
-from haunts.operators.pairs import as_memberships, as_user_pairs
+from haunts.operators.overlap import Overlaps, Scoring, Shares
+from haunts.operators.pairs import as_memberships
 from haunts.operators.ranking import TOP_K
 from haunts.operators.skew import lookup_join, with_group_size
 from haunts.sources.scratch import materialize
@@ -15,7 +16,7 @@ RARITY_SCALE = 1_000_000_000
 
 def by_common_venues(checkins: DataFrame, k: int = TOP_K) -> DataFrame:
     """The ``k`` others with whom a user has the most venues in common (``common_count``)."""
-    return as_suggestions(Overlaps(as_memberships(checkins)).best(k), common_count="shared")
+    return _as_suggestions(Overlaps(as_memberships(checkins)).best(k), "shared AS common_count")
 
 
 def by_quiet_venues(checkins: DataFrame, max_visitors: int, k: int = TOP_K) -> DataFrame:
@@ -27,36 +28,39 @@ def by_quiet_venues(checkins: DataFrame, max_visitors: int, k: int = TOP_K) -> D
 def by_rare_venues(checkins: DataFrame, k: int = TOP_K, scale: int = RARITY_SCALE) -> DataFrame:
     """The ``k`` others with the highest ``score``, to which a shared venue adds ``scale`` divided by its visitors."""
     sized = with_group_size(checkins, "venueid", "visitors")
-    weighted = materialize(sized.select("userid", "venueid", F.expr(f"{scale} div visitors").alias("value")))
-    overlaps = Overlaps(as_memberships(weighted), Scoring(worth=lambda weight, _: weight))
-    return as_suggestions(overlaps.best(k), score="score")
+    weighted = materialize(as_memberships(sized, f"{scale} div visitors AS value"))
+    return _as_suggestions(Overlaps(weighted, Scoring(worth=lambda weight, _: weight)).best(k), "score")
 
 
 def by_jaccard(checkins: DataFrame, k: int = TOP_K) -> DataFrame:
     """The ``k`` others with the highest ``similarity``: the venues both visited over the venues either visited."""
-    sized = materialize(with_group_size(checkins, "userid", "venues"))
-    best = Overlaps(as_memberships(sized), traits=["venues"]).best(k, F.expr("shared / (venues + other_venues - shared)"))
-    return as_suggestions(best, common_count="shared", similarity="merit")
+
+    def similarity(shares: Shares) -> np.ndarray:
+        own_venues, their_venues = shares.pairs.trait("venues")
+        return shares.shared / (own_venues + their_venues - shares.shared)
+
+    sized = materialize(as_memberships(with_group_size(checkins, "userid", "venues"), "venues"))
+    best = Overlaps(sized, traits=["venues"]).best(k, similarity)
+    return _as_suggestions(best, "shared AS common_count", "merit AS similarity")
 
 
 def by_agreement(opinions: DataFrame, k: int = TOP_K, tolerance: int = 1) -> DataFrame:
     """The ``k`` others with the most ``agreed_venues``, where the two opinions differ by at most ``tolerance``."""
     agreement = Scoring(
-        worth=lambda own, theirs: F.abs(own - theirs) <= tolerance,
+        worth=lambda own, theirs: abs(own - theirs) <= tolerance,
         classes=lambda opinion: [opinion - step for step in range(tolerance + 1)],
     )
-    overlaps = Overlaps(as_memberships(opinions.withColumnRenamed("opinion", "value")), agreement)
-    return as_suggestions(overlaps.best(k), agreed_venues="score", rated_venues="shared")
+    best = Overlaps(as_memberships(opinions, "opinion AS value"), agreement).best(k)
+    return _as_suggestions(best, "score AS agreed_venues", "shared AS rated_venues")
 
 
 def venues_by_common_visitors(checkins: DataFrame, k: int = TOP_K) -> DataFrame:
     """For each venue, the ``k`` venues with which it has the most visitors in common."""
-    best = Overlaps(checkins.withColumnsRenamed({"venueid": "member", "userid": "group"})).best(k)
+    best = Overlaps(checkins.selectExpr("userid AS group", "venueid AS member")).best(k)
     return best.selectExpr(
         "member AS venueid", "rank AS venue_rank", "other AS related_venueid", "shared AS common_visitors"
     )
 
 
-def as_suggestions(best: DataFrame, **details: str) -> DataFrame:
-    """Ranked pairs of members as ``userid, friend_rank, friendid`` and the given columns."""
-    return as_user_pairs(best, friend_rank="rank", **details).select("userid", "friend_rank", "friendid", *details)
+def _as_suggestions(best: DataFrame, *details: str) -> DataFrame:
+    return best.selectExpr("member AS userid", "rank AS friend_rank", "other AS friendid", *details)

@@ -36,7 +36,7 @@ DISTINCT_CHECKINS_SQL = f"SELECT * FROM {VISITED_SQL}"
 
 def common_venue_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of venues that each two users have in common, with every pair listed once."""
-    return common_counts(visited(spark, data_dir)).where("userid < friendid")
+    return common_counts(visited(spark, data_dir), both_directions=False)
 
 
 COMMON_VENUE_COUNTS_SQL = f"SELECT * FROM {COMMON_COUNTS_SQL} WHERE userid < friendid"

@@ -6,12 +6,10 @@
 import logging
 import uuid
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.clustering import KMeansModel
 from pyspark.sql import DataFrame, SparkSession
 
 from haunts.learning.groups import assign_groups, describe_behaviour, fit_groups
-from haunts.learning.growth import fit_growth, predict_growth
+from haunts.learning.growth import GrowthModel, fit_growth
 from haunts.learning.ratings import RatingModel, fit_ratings, mean_ratings
 from haunts.learning.taste import by_taste, learn_profiles
 from haunts.plans.inputs import CUTOFF, earlier_visits, later_visits
@@ -34,16 +32,17 @@ def learned_taste_groups(spark: SparkSession, data_dir: str, model_dir: str | No
     visits = read_table(spark, data_dir, "visits")
     describe_behaviour(visits, learn_profiles(visits)).write.parquet(f"{folder}/users")
     users = spark.read.parquet(f"{folder}/users")
-    fit_groups(users).save(f"{folder}/centres")
-    return assign_groups(KMeansModel.load(f"{folder}/centres"), users)
+    model = fit_groups(users)
+    model.save(f"{folder}/centres")
+    return assign_groups(model, users)
 
 
 def predict_pair_growth(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """For each pair with a common venue in the earlier visits, the chance that it gains another within a month."""
     folder = _model_folder(spark, model_dir, "growth")
     visits = read_table(spark, data_dir, "visits")
-    fit_growth(visits, CUTOFF).save(folder)
-    return predict_growth(PipelineModel.load(folder), visits, CUTOFF)
+    fit_growth(visits, CUTOFF).save(spark, folder)
+    return GrowthModel.load(spark, folder).predict(visits, CUTOFF)
 
 
 def predict_ratings(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:

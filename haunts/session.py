@@ -34,7 +34,7 @@ class Setting(NamedTuple):
 TASK_ROWS = Setting("spark.haunts.taskRows", 1_000_000)
 
 # A group counts as a crowd if it has over this many members for each circle that it puts a member in.
-CROWD_SIZE = Setting("spark.haunts.crowdSize", 32)
+CROWD_SIZE = Setting("spark.haunts.crowdSize", 64)
 
 
 def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:

@@ -1,9 +1,10 @@
-"""Keyed Parquet tables that change together or not at all.
+"""Keyed Parquet tables that a job changes together or not at all.
 
-A table is a list of immutable Parquet folders, its parts; of rows with the same key
-the one in the latest part stands. A numbered manifest names the parts of all tables
-and holds the jobs' bookmarks. A commit writes only the changed rows and then the
-next manifest, so readers see all of it or none, and a job's position moves with its data.
+Plain Parquet has neither upserts nor commits across tables, and the jobs need both. So a table
+is a list of immutable Parquet folders, its parts; of rows with the same key the one in the
+latest part stands. A numbered manifest names the parts of all tables and holds the jobs'
+bookmarks. A commit writes only the changed rows and then the next manifest, so readers
+see all of it or none, and a job's position moves with its data.
 
 The store needs a file system with atomic renames and takes one writer at a time.
 It never removes anything.
@@ -20,9 +21,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from haunts.operators.ranking import top_k
-from haunts.operators.skew import lookup_join
+from haunts.operators.skew import broadcast_threshold, estimated_bytes, key_join, lookup_join, narrowed
 from haunts.session import side_by_side
 from haunts.sources.files import Files
+from haunts.sources.scratch import materialize
 
 # A table with more parts than this has its later parts merged. The first part, which
 # holds the bulk, is rewritten only once the others have grown to this share of its size.
@@ -55,10 +57,15 @@ class Table:
 
 @dataclass(frozen=True)
 class Upsert:
-    """Add rows in place of those with the same key. Except in a set, a true ``deleted`` column takes the key out."""
+    """Add rows in place of those with the same key. Except in a set, a true ``deleted`` column takes the key out.
+
+    With ``regroup`` a range shuffle puts the rows into the table's order across files, which also
+    spreads a hot user or venue over adjacent ones. Without it they are sorted where they lie.
+    """
 
     table: Table
     rows: DataFrame
+    regroup: bool = True
 
 
 @dataclass(frozen=True)
@@ -67,6 +74,7 @@ class Replace:
 
     table: Table
     rows: DataFrame
+    regroup: bool = True
 
 
 @dataclass(frozen=True)
@@ -77,6 +85,13 @@ class Attach:
     parts: Sequence[str]
 
 
+@dataclass(frozen=True)
+class Prepared(Attach):
+    """A change whose ``rows`` are written, but not yet part of the table."""
+
+    rows: DataFrame
+
+
 Change = Upsert | Replace | Attach
 
 
@@ -121,32 +136,42 @@ class Snapshot:
     parts: Mapping[str, list[str]] = field(default_factory=dict)
     bookmarks: Mapping[str, object] = field(default_factory=dict)
 
+    def has(self, table: Table) -> bool:
+        """Whether the table was ever written."""
+        return bool(self.parts_of(table))
+
     def parts_of(self, table: Table) -> list[str]:
-        """The table's folders, oldest first; none if it was never written."""
+        """The table's folders, oldest first."""
         return self.parts.get(table.name, [])
 
     def read(self, table: Table, matching: DataFrame | None = None) -> DataFrame:
-        """The table's rows, or those that agree with a row of ``matching``, which has some of the key's columns.
-
-        Only the later, small parts are shuffled to find each key's last row.
-        """
+        """The table's rows, or those that agree with a row of ``matching``, which has some of the key's columns."""
+        scans = [self._scan(table, path) for path in self.parts_of(table)]
+        if matching is not None:
+            keys = matching.distinct()
+            scans = [lookup_join(narrowed(rows, matching), keys, keys.columns, "left_semi") for rows in scans]
+        return self._current_rows(table, scans)
 
-        def scan(path: str) -> DataFrame:
-            rows = self._scan(table, path)
-            return rows if matching is None else lookup_join(rows, matching.distinct(), matching.columns, "left_semi")
+    def look_up(self, rows: DataFrame, table: Table, how: str = "left") -> DataFrame:
+        """Join rows that have each of the table's keys at most once with the stored values, as ``stored_<column>``.
 
-        parts = [scan(path) for path in self.parts_of(table)]
-        if not parts:
-            fields = StructType.fromDDL(table.schema)
-            return self.store.spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in fields])
-        if list(table.key) == table.columns:
-            # Attached files may list a member of a set twice, which would count twice in every join.
-            return reduce(DataFrame.unionByName, parts).select(*table.key).distinct()
-        if table.key and len(parts) > 1:
-            changes = _last_rows(table, parts[1:])
-            changed_keys = reduce(DataFrame.unionByName, parts[1:]).select(*table.key)
-            parts = [parts[0].join(changed_keys, list(table.key), "left_anti"), _not_deleted(changes)]
-        return reduce(DataFrame.unionByName, parts).select(*table.columns)
+        Of a large table only the rows that are likely to match are shuffled.
+        """
+        stored = self.read(table)
+        if estimated_bytes(stored) > max(broadcast_threshold(stored), 0):
+            rows = materialize(rows)
+            scans = [narrowed(self._scan(table, path), rows.select(*table.key)) for path in self.parts_of(table)]
+            stored = self._current_rows(table, scans)
+        names = [name if name in table.key else f"stored_{name}" for name in stored.columns]
+        return key_join(rows, stored.toDF(*names), table.key, how)
+
+    def prepare(self, change: Upsert | Replace, *extra_columns: str) -> Prepared:
+        """Write a change's rows ahead of the commit, so that further changes can be derived from them cheaply."""
+        table = change.table
+        earlier = self.parts_of(table) if isinstance(change, Upsert) else []
+        path = self._write(table, change.rows if earlier else _not_deleted(change.rows), change.regroup, extra_columns)
+        columns = StructType([*StructType.fromDDL(table.schema), *change.rows.select(*extra_columns).schema])
+        return Prepared(table, self._compacted(table, [*earlier, path]), self.store.spark.read.schema(columns).parquet(path))
 
     def commit(self, *changes: Change, bookmarks: Mapping[str, object] | None = None) -> "Snapshot":
         """Apply the changes, at most one per table, and set the bookmarks, all in one step."""
@@ -162,36 +187,45 @@ class Snapshot:
             raise ConcurrentCommit(f"{self.store.root} is no longer at version {self.version}") from error
         return replace(self, version=self.version + 1, **manifest)
 
+    def _current_rows(self, table: Table, scans: list[DataFrame]) -> DataFrame:
+        """Each key's last row among the scans of the table's parts. Only the later, small parts are ranked."""
+        if not scans:
+            nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in StructType.fromDDL(table.schema)]
+            return self.store.spark.range(0).select(*nulls).limit(0)
+        if list(table.key) == table.columns:
+            members = reduce(DataFrame.union, scans).select(*table.key)
+            # Attached files may list a member of a set twice, which would count twice in every join.
+            is_own_part = len(scans) == 1 and self.parts_of(table)[0].startswith(f"{self.store.root}/")
+            return members if is_own_part else members.distinct()
+        if table.key and len(scans) > 1:
+            first, *later = scans
+            changed_keys = reduce(DataFrame.union, later).select(*table.key)
+            scans = [key_join(first, changed_keys, table.key, "left_anti"), _not_deleted(_last_rows(table, later))]
+        return reduce(DataFrame.unionByName, scans).select(*table.columns)
+
     def _parts_after(self, change: Change) -> list[str]:
-        if isinstance(change, Attach):
-            return list(change.parts)
-        table = change.table
-        earlier = self.parts_of(table) if isinstance(change, Upsert) else []
-        if not earlier:
-            return [self._write(table, _not_deleted(change.rows))]
-        parts = [*earlier, self._write(table, change.rows)]
-        return parts if len(parts) <= MAX_PARTS else self._merged(table, parts)
+        return list((change if isinstance(change, Attach) else self.prepare(change)).parts)
 
-    def _merged(self, table: Table, parts: list[str]) -> list[str]:
+    def _compacted(self, table: Table, parts: list[str]) -> list[str]:
+        if len(parts) <= MAX_PARTS:
+            return parts
         first, *later = parts
         first_size, *later_sizes = (Files(self.store.spark, path).size(path) for path in parts)
         if sum(later_sizes) > REWRITE_SHARE * first_size:
             return [self._write(table, replace(self, parts={table.name: parts}).read(table))]
         scans = [self._scan(table, path) for path in later]
-        changes = _last_rows(table, scans) if table.key else reduce(DataFrame.unionByName, scans)
-        return [first, self._write(table, changes)]
+        return [first, self._write(table, _last_rows(table, scans) if table.key else reduce(DataFrame.union, scans))]
 
     def _scan(self, table: Table, path: str) -> DataFrame:
         return self.store.spark.read.schema(f"{table.schema}, deleted boolean").parquet(path)
 
-    def _write(self, table: Table, rows: DataFrame) -> str:
-        """Write a new part. A range shuffle on the whole order spreads a hot user or venue over adjacent files."""
+    def _write(self, table: Table, rows: DataFrame, regroup: bool = True, extra_columns: Sequence[str] = ()) -> str:
         path = f"{self.store.root}/{table.name}/{self.version + 1:010d}-{uuid.uuid4().hex[:12]}"
         typed = [F.col(column.name).cast(column.dataType) for column in StructType.fromDDL(table.schema)]
-        rows = rows.select(*typed, *{"deleted"} & set(rows.columns))
+        rows = rows.select(*typed, *extra_columns, *{"deleted"} & set(rows.columns))
         if table.order:
             order = [F.desc(name) if name in table.descending else F.asc(name) for name in table.order]
-            rows = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+            rows = (rows.repartitionByRange(*order) if regroup else rows).sortWithinPartitions(*order)
         rows.write.parquet(path, partitionBy=list(table.split_by))
         return path
 

@@ -3,15 +3,18 @@
 Their state lives in store tables and has no watermark, so a row counts however late it is.
 """
 
+from collections.abc import Callable
+from operator import add
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haunts.functions.times import interval_start
-from haunts.jobs.updates import unknown_rows
-from haunts.operators.pairs import PAIR, new_meetings
+from haunts.jobs.updates import add_unknown, stored_visitors
+from haunts.operators.pairs import PAIR, same_day_meetings
 from haunts.operators.ranking import TOP_K, top_k
 from haunts.operators.sizing import SKETCH_BITS
-from haunts.operators.skew import lookup_join
+from haunts.operators.skew import key_join, lookup_join
 from haunts.operators.visits import with_event_time, with_real_ids
 from haunts.sources.catalog import CHECKINS
 from haunts.sources.scratch import materialize
@@ -32,10 +35,14 @@ COMPANIONS = Table(
 )
 
 HOURLY_VISITORS = Table(
-    "hourly_visitors", "hour_start timestamp_ntz, venueid bigint, userid bigint", key=("hour_start", "venueid", "userid")
+    "hourly_visitors",
+    "hour_start timestamp_ntz, venueid bigint, userid bigint, visits bigint",
+    key=("hour_start", "venueid", "userid"),
 )
 VENUE_HOURS = Table(
-    "venue_hours", "hour_start timestamp_ntz, venueid bigint, visitors bigint, visit_count bigint", key=("hour_start", "venueid")
+    "venue_hours",
+    "hour_start timestamp_ntz, venueid bigint, visitors bigint, visit_count bigint",
+    key=("hour_start", "venueid"),
 )
 BUSY_VENUES = Table(
     "busy_venues",
@@ -59,19 +66,17 @@ def track_load(
     """
 
     def step(snapshot: Snapshot, messages: DataFrame) -> list[Change]:
-        visitors = materialize(snapshot.read(CHECKINS, matching=messages.select("venueid")))
+        visitors = stored_visitors(snapshot, messages)
         sizes = visitors.groupBy("venueid").agg(F.count("*").alias("visitors"))
-        sized = lookup_join(messages, sizes, ["venueid"], "left")
+        bundles = messages.groupBy(*messages.columns).agg(F.count("*").alias("copies"))
+        sized = lookup_join(bundles, sizes, ["venueid"], "left")
         marked = lookup_join(sized, visitors.withColumn("own_row", F.lit(1)), CHECKINS.key, "left")
-        figures = marked.withColumns(
-            {
-                "messages": F.lit(1),
-                "valid_messages": F.col("venueid").isNotNull().cast("int"),
-                "pair_events": F.zeroifnull("visitors") - F.zeroifnull("own_row"),
-            }
+        figures = marked.groupBy(*STREAM_LOAD.key).agg(
+            F.sum("copies").alias("messages"),
+            F.sum(F.when(F.col("venueid").isNotNull(), F.col("copies")).otherwise(0)).alias("valid_messages"),
+            F.sum(F.col("copies") * (F.zeroifnull("visitors") - F.zeroifnull("own_row"))).alias("pair_events"),
         )
-        totals = [F.sum(name).alias(name) for name in ("messages", "valid_messages", "pair_events")]
-        return [Upsert(STREAM_LOAD, _accumulated(snapshot, STREAM_LOAD, figures, totals))]
+        return [_accumulate(snapshot, STREAM_LOAD, figures, messages=add, valid_messages=add, pair_events=add)]
 
     load = checkin_stream(store.spark, source, topics).select(
         "topic",
@@ -83,16 +88,12 @@ def track_load(
 
 def track_companions(visits: DataFrame, store: Store, interval: float | None = BATCH_SECONDS) -> None:
     """Keep, for every two users, the number of venues and days on which both checked in, and the first and last day."""
-    place = ["day", "venueid"]
 
     def step(snapshot: Snapshot, rows: DataFrame) -> list[Change]:
-        newcomers = unknown_rows(snapshot, DAILY_VISITORS, rows.distinct())
-        known = snapshot.read(DAILY_VISITORS, matching=newcomers.select(*place))
-        met = new_meetings(newcomers, known, place).withColumns(
-            {"meetings": F.lit(1), "first_day": F.col("day"), "last_day": F.col("day")}
-        )
-        totals = [F.sum("meetings").alias("meetings"), F.min("first_day").alias("first_day"), F.max("last_day").alias("last_day")]
-        return [Upsert(DAILY_VISITORS, newcomers), Upsert(COMPANIONS, _accumulated(snapshot, COMPANIONS, met, totals))]
+        newcomers = add_unknown(snapshot, DAILY_VISITORS, rows.distinct())
+        known = materialize(snapshot.read(DAILY_VISITORS, matching=newcomers.rows.select("day", "venueid")))
+        met = same_day_meetings(newcomers.rows, known)
+        return [newcomers, _accumulate(snapshot, COMPANIONS, met, meetings=add, first_day=F.least, last_day=F.greatest)]
 
     days = with_event_time(visits).select(F.col("visited_at").cast("date").alias("day"), "venueid", "userid")
     apply_stream(days, store, "track_companions", step, interval)
@@ -102,17 +103,18 @@ def track_busy_venues(visits: DataFrame, store: Store, interval: float | None =
     """Keep the venues with the most visitors in each hour of the senders' clocks. A late row reranks its hour."""
 
     def step(snapshot: Snapshot, rows: DataFrame) -> list[Change]:
-        newcomers = unknown_rows(snapshot, HOURLY_VISITORS, rows.distinct())
-        figures = rows.withColumns({"visitors": F.lit(0), "visit_count": F.lit(1)}).unionByName(
-            newcomers.withColumns({"visitors": F.lit(1), "visit_count": F.lit(0)})
+        visitors = snapshot.look_up(rows.groupBy(*HOURLY_VISITORS.key).agg(F.count("*").alias("added")), HOURLY_VISITORS)
+        visitors = visitors.withColumn("visits", F.col("added") + F.zeroifnull("stored_visits"))
+        seen = snapshot.prepare(Upsert(HOURLY_VISITORS, visitors), "added")
+        figures = seen.rows.groupBy(*VENUE_HOURS.key).agg(
+            F.count_if(F.col("added") == F.col("visits")).alias("visitors"), F.sum("added").alias("visit_count")
         )
-        totals = [F.sum(name).alias(name) for name in ("visitors", "visit_count")]
-        changed = materialize(_accumulated(snapshot, VENUE_HOURS, figures, totals))
+        changed = snapshot.prepare(_accumulate(snapshot, VENUE_HOURS, figures, visitors=add, visit_count=add))
         # Figures only grow, so an hour's leaders are among its earlier leaders and its changed venues.
-        leaders = snapshot.read(BUSY_VENUES, matching=changed.select("hour_start")).drop("venue_rank")
-        rivals = leaders.join(changed, list(VENUE_HOURS.key), "left_anti").unionByName(changed)
+        leaders = snapshot.read(BUSY_VENUES, matching=changed.rows.select("hour_start")).drop("venue_rank")
+        rivals = key_join(leaders, changed.rows, VENUE_HOURS.key, "left_anti").unionByName(changed.rows)
         busiest = top_k(rivals, ["hour_start"], [F.desc("visitors"), "venueid"], TOP_K, "venue_rank")
-        return [Upsert(HOURLY_VISITORS, newcomers), Upsert(VENUE_HOURS, changed), Upsert(BUSY_VENUES, busiest)]
+        return [seen, changed, Upsert(BUSY_VENUES, busiest)]
 
     hour = interval_start(F.col("visited_at"), 3600).alias("hour_start")
     apply_stream(with_event_time(visits).select(hour, "venueid", "userid"), store, "track_busy_venues", step, interval)
@@ -125,8 +127,7 @@ def track_venue_visitors(visits: DataFrame, store: Store, interval: float | None
         sketches = rows.groupBy("venueid").agg(
             F.count("*").alias("visit_count"), F.hll_sketch_agg("userid", SKETCH_BITS).alias("sketch")
         )
-        totals = [F.sum("visit_count").alias("visit_count"), F.hll_union_agg("sketch").alias("sketch")]
-        return [Upsert(VENUE_SKETCHES, _accumulated(snapshot, VENUE_SKETCHES, sketches, totals))]
+        return [_accumulate(snapshot, VENUE_SKETCHES, sketches, visit_count=add, sketch=F.hll_union)]
 
     apply_stream(with_real_ids(visits).select("venueid", "userid"), store, "track_venue_visitors", step, interval)
 
@@ -137,9 +138,9 @@ def estimated_visitors(store: Store) -> DataFrame:
     return store.read(VENUE_SKETCHES).select("venueid", "visit_count", estimate)
 
 
-def _accumulated(snapshot: Snapshot, table: Table, rows: DataFrame, totals: list[Column]) -> DataFrame:
-    """The table's rows for the keys in ``rows``, with these added in. ``totals`` must be able to merge their results."""
-    batch = materialize(rows.groupBy(*table.key).agg(*totals))
-    if not snapshot.parts_of(table):
-        return batch
-    return batch.unionByName(snapshot.read(table, matching=batch.select(*table.key))).groupBy(*table.key).agg(*totals)
+def _accumulate(
+    snapshot: Snapshot, table: Table, batch: DataFrame, **merges: Callable[[Column, Column], Column]
+) -> Upsert:
+    """Merge a batch's rows, one per key, into the stored ones, each column by the function given for it."""
+    merged = {name: F.coalesce(merge(F.col(name), F.col(f"stored_{name}")), name) for name, merge in merges.items()}
+    return Upsert(table, snapshot.look_up(batch, table).withColumns(merged))

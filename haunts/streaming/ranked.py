@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haunts.functions.times import interval_start
-from haunts.jobs.updates import count_changes, quarantine, raise_counts
+from haunts.jobs.updates import quarantine, raise_counts
 from haunts.operators.counts import RANKED_KEY, ranked_history, total_raises
 from haunts.operators.messages import accepted
 from haunts.operators.pairs import PAIR
 from haunts.operators.serving import friend_lists
+from haunts.operators.skew import key_join
 from haunts.sources.catalog import USER_COUNT, USER_FRIEND
 from haunts.sources.scratch import materialize
 from haunts.sources.store import Attach, Change, Replace, Snapshot, Store, Table, Upsert
@@ -32,14 +33,14 @@ def track_suggestions(source: Topics, topics: str | None, store: Store, interval
     """Apply pair messages to the counts and, in the same commit, rank the users they touch anew."""
     job = "track_suggestions"
     opening = store.snapshot()
-    if not opening.parts_of(SUGGESTIONS):
-        opening.commit(Replace(SUGGESTIONS, _suggestions(opening.read(USER_FRIEND))))
+    if not opening.has(SUGGESTIONS):
+        opening.commit(Replace(SUGGESTIONS, _suggestions(opening.read(USER_FRIEND)), regroup=False))
 
     def step(snapshot: Snapshot, messages: DataFrame) -> list[Change]:
-        raised = raise_counts(snapshot, accepted(messages))
+        raised, changes = raise_counts(snapshot, total_raises(accepted(messages)))
         stored = snapshot.read(USER_FRIEND, matching=raised.select("userid"))
-        counts = stored.join(raised, PAIR, "left_anti").unionByName(raised.select(*PAIR, F.col("new_count").alias("common_count")))
-        return [*count_changes(snapshot, raised), Upsert(SUGGESTIONS, _suggestions(counts)), quarantine(job, messages)]
+        counts = key_join(stored, raised, PAIR, "left_anti").union(raised.select(*PAIR, "new_count"))
+        return [*changes, Upsert(SUGGESTIONS, _suggestions(counts), regroup=False), quarantine(job, messages)]
 
     apply_stream(pair_stream(store.spark, source, topics), store, job, step, interval)
 
@@ -59,7 +60,7 @@ def log_ranked_changes(
     """
     job = "log_ranked_changes"
     opening = store.snapshot()
-    if not opening.parts_of(INTERVAL_RAISES):
+    if not opening.has(INTERVAL_RAISES):
         opening.commit(
             Attach(OPENING_USER_FRIEND, opening.parts_of(USER_FRIEND)),
             Attach(OPENING_USER_COUNT, opening.parts_of(USER_COUNT)),
@@ -67,18 +68,14 @@ def log_ranked_changes(
 
     def step(snapshot: Snapshot, messages: DataFrame) -> list[Change]:
         events = accepted(messages).withColumn("interval_start", interval_start(F.col("received_at"), step_seconds))
-        new_steps = materialize(total_raises(events, "interval_start"))
-        pairs = new_steps.select(*PAIR)
+        new_steps = snapshot.prepare(Upsert(INTERVAL_RAISES, total_raises(events, "interval_start")))
+        pairs = new_steps.rows.select(*PAIR)
         old_steps = snapshot.read(INTERVAL_RAISES, matching=pairs)
         start = snapshot.read(OPENING_USER_FRIEND, matching=pairs)
-        history = materialize(ranked_history(old_steps.unionByName(new_steps), start))
+        history = materialize(ranked_history(old_steps.unionByName(new_steps.rows), start))
         writes = _revision(ranked_history(old_steps, start), history, snapshot.read(OPENING_USER_COUNT, matching=pairs))
-        return [
-            Upsert(USER_COUNT, writes),
-            Upsert(USER_FRIEND, history.where("flag")),
-            Upsert(INTERVAL_RAISES, new_steps),
-            quarantine(job, messages),
-        ]
+        counts = Upsert(USER_FRIEND, history.where("flag"), regroup=False)
+        return [Upsert(USER_COUNT, writes), counts, new_steps, quarantine(job, messages)]
 
     apply_stream(pair_stream(store.spark, source, topics), store, job, step, interval)
 
