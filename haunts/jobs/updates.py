@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from haunts.operators.counts import ranked_writes
 from haunts.operators.messages import rejected
-from haunts.operators.pairs import PAIR, gained_counts
+from haunts.operators.pairs import PAIR, gained_counts, visit_raises
 from haunts.operators.visits import checkins_of
 from haunts.sources.catalog import CHECKINS, QUARANTINED_MESSAGES, USER_COUNT, USER_FRIEND
 from haunts.sources.scratch import materialize
@@ -45,6 +45,12 @@ def raise_counts(snapshot: Snapshot, raises: DataFrame) -> CountUpdate:
     return CountUpdate(raised, [counts, Upsert(USER_COUNT, ranked_writes(raised), regroup=False)])
 
 
+def add_visits(snapshot: Snapshot, visits: DataFrame) -> CountUpdate:
+    """Raise the count between each visit's user and every other stored visitor of its venue by 1, repeats included."""
+    visit_counts = visits.groupBy("venueid", "userid").agg(F.count("*").alias("visits"))
+    return raise_counts(snapshot, visit_raises(visit_counts, stored_visitors(snapshot, visits)))
+
+
 def add_checkins(snapshot: Snapshot, visits: DataFrame) -> CountUpdate:
     """Add visits to a store whose counts are distinct common venues.
 

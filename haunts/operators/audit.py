@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from haunts.functions.json_text import json_type, parse_object
 from haunts.functions.times import epoch_seconds, read_clock
 from haunts.operators.pairs import PAIR, common_counts, unordered
+from haunts.operators.skew import broadcast_if_small
 
 # A producer's rows are compared in slices of this many seconds of arrival time.
 ARRIVAL_SLICE_SECONDS = 3600
@@ -48,6 +49,22 @@ def field_profile(lines: DataFrame) -> DataFrame:
     )
 
 
+def lag_by_consumer(messages: DataFrame, offsets: DataFrame) -> DataFrame:
+    """Per consumer group and partition: its ``next_offset``, the ``end_offset``, and what is ``pending`` since when.
+
+    A group follows the topics for which it has any offset. Of a partition without one everything is pending.
+    """
+    position = ["group_name", "topic", "partition_no"]
+    followed = messages.join(broadcast_if_small(offsets.select("group_name", "topic").distinct()), "topic")
+    located = followed.join(broadcast_if_small(offsets), position, "left")
+    waiting_since = F.expr("IF(offset_no < next_offset, NULL, received_at)")
+    return located.groupBy(*position, "next_offset").agg(
+        (F.max("offset_no") + 1).alias("end_offset"),
+        F.count(waiting_since).alias("pending"),
+        F.min(waiting_since).alias("pending_since"),
+    )
+
+
 def lateness_by_producer(visits: DataFrame, late_after_seconds: int) -> DataFrame:
     """Per ``partitionkey``: its rows, and how many have no readable clock, came late or came out of order.
 

@@ -13,8 +13,10 @@ RUN_BITS = 12
 
 
 def pair_events(visits: DataFrame, checkins: DataFrame) -> DataFrame:
-    """One event ``userid, increment_by, friendid`` of 1 per visit and other known visitor of its venue."""
-    return _with_visitors(visits.select("venueid", "userid", F.lit(1).alias("increment_by")), checkins)
+    """One event ``userid, increment_by, friendid`` of 1 per message and other known visitor of its venue."""
+    # The offset tells a user's repeat visits apart, so that a storm of them can be split over tasks.
+    met = _with_visitors(visits.select("venueid", "userid", "offset_no"), checkins)
+    return met.select("userid", F.lit(1).alias("increment_by"), "friendid")
 
 
 def time_runs(visits: DataFrame) -> DataFrame:

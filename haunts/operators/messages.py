@@ -5,7 +5,7 @@ Decoding never fails: a message that can't be used gets a ``reason``, and all ot
 """
 
 import operator
-from functools import reduce
+from functools import cache, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,11 +34,9 @@ def with_checkin_fields(rows: DataFrame, text: str) -> DataFrame:
 
     ``is_complete`` tells whether all five are there, whatever their types; it is null if the text is no object.
     """
-    source = F.col(text)
-    cut = rows.withColumn("_pieces", F.when(source.rlike(USUAL_CHECKIN), F.split(source, '"')))
-    checkin = F.coalesce(_as_usual(F.col("_pieces")), _well_typed(source), _loosely_typed(source))
+    cut = rows.withColumn("_pieces", F.when(F.col(text).rlike(USUAL_CHECKIN), F.split(text, '"')))
     # A generator keeps later filters from being pushed down, where each would parse the text again.
-    return cut.select(*rows.columns, F.inline_outer(F.array(checkin)))
+    return cut.select(*rows.columns, F.inline_outer(F.array(_checkin(text))))
 
 
 def decode_checkins(messages: DataFrame) -> DataFrame:
@@ -98,6 +96,11 @@ def without_accepted_texts(decoded: DataFrame) -> DataFrame:
     return decoded.withColumn("msg_value", F.when(F.col("reason").isNotNull(), F.col("msg_value"))).drop("msg_key")
 
 
+@cache
+def _checkin(text: str) -> Column:
+    return F.coalesce(_as_usual(F.col("_pieces")), _well_typed(F.col(text)), _loosely_typed(F.col(text)))
+
+
 def _as_usual(pieces: Column) -> Column:
     """The quickest way: the fields of a usual check-in from the pieces between its quotation marks."""
 

@@ -1,4 +1,4 @@
-"""The ready-made queries by name, for the command line."""
+"""The ready-made queries by name, for the command line and the tests."""
 
 import inspect
 from collections.abc import Callable
@@ -18,3 +18,8 @@ def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
     }
+
+
+def sql_of(name: str) -> str | None:
+    """The SQL that states a query's result, if there is any."""
+    return getattr(inspect.getmodule(all_queries()[name]), f"{name.upper()}_SQL", None)

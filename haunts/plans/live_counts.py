@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 
 from haunts.functions.times import epoch_seconds
 from haunts.jobs.backlog import fold_pairs
-from haunts.operators.counts import changed_counts
+from haunts.jobs.updates import add_visits
+from haunts.operators.counts import changed_counts, ranked_writes
+from haunts.operators.messages import accepted, decode_checkins
 from haunts.operators.pairs import PAIR
 from haunts.operators.serving import list_entries
 from haunts.plans.inputs import (
@@ -22,11 +24,10 @@ from haunts.plans.inputs import (
     raises_sql,
 )
 from haunts.sources.catalog import CHECKINS, OFFSETS, USER_COUNT, USER_FRIEND, private_store
-from haunts.sources.scratch import scratch_folder
+from haunts.sources.scratch import materialize, scratch_folder
 from haunts.sources.topics import MessageLog, TextTopics
 from haunts.streaming import counting, ranked
 
-PAIR_TOPIC = "pair_events"
 PAIR_COUNTER_GROUP = "pair_counter"
 
 STORED_PAIR_EVENTS_SQL = pair_events_sql(STORED_VISITED_SQL)
@@ -43,11 +44,24 @@ def stream_friend_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 STREAM_FRIEND_COUNTS_SQL = f"SELECT * FROM {raised_table_sql('user_friend', STORED_PAIR_EVENTS_SQL)}"
 
 
+def preview_ranked_writes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run of the live check-ins as one batch: the ranked rows that it would supersede, and their successors."""
+    snapshot = private_store(spark, data_dir, CHECKINS, USER_FRIEND).snapshot()
+    visits = materialize(accepted(decode_checkins(checkin_topics(data_dir).read(spark))).select(*CHECKINS.key))
+    return ranked_writes(add_visits(snapshot, visits).raised)
+
+
+PREVIEW_RANKED_WRITES_SQL = f"""
+    WITH raised AS (SELECT * FROM {raises_sql(STORED_PAIR_EVENTS_SQL)} LEFT JOIN user_friend USING (userid, friendid))
+    SELECT userid, common_count, friendid, FALSE AS flag FROM raised WHERE common_count IS NOT NULL
+    UNION ALL SELECT userid, coalesce(common_count, 0) + raises, friendid, TRUE FROM raised"""
+
+
 def stream_pair_emitter(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pair topic after the first stream stage: one text per live check-in and stored visitor of its venue."""
     pairs = TextTopics(scratch_folder(spark, "pairs"))
     store = private_store(spark, data_dir, CHECKINS)
-    counting.emit_pairs(checkin_topics(data_dir), None, store, pairs, PAIR_TOPIC, interval=None)
+    counting.emit_pairs(checkin_topics(data_dir), None, store, pairs, interval=None)
     return pairs.read(spark).select("msg_value")
 
 
@@ -71,8 +85,8 @@ def two_stage_friend_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     checkins, pairs = MessageLog(scratch_folder(spark, "checkins")), TextTopics(scratch_folder(spark, "pairs"))
     for name, messages in _halves_by_arrival(checkin_topics(data_dir).read(spark)).items():
         checkins.append(messages, name)
-        counting.emit_pairs(checkins, None, store, pairs, PAIR_TOPIC, interval=None)
-        counting.consume_pairs(pairs, PAIR_TOPIC, store, interval=None)
+        counting.emit_pairs(checkins, None, store, pairs, interval=None)
+        counting.consume_pairs(pairs, counting.PAIR_TOPIC, store, interval=None)
     return changed_counts(store.read(USER_FRIEND), before)
 
 

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from haunts.jobs.updates import quarantine
-from haunts.operators.audit import lateness_by_producer
-from haunts.operators.messages import decode_checkins, decode_pairs, encode_checkins
+from haunts.operators.audit import lag_by_consumer, lateness_by_producer
+from haunts.operators.messages import accepted, decode_checkins, decode_pairs, encode_checkins, validate_visits
 from haunts.plans.inputs import (
+    IS_VALID_SQL,
     MESSAGE_FIELDS_SQL,
     SENDER_CLOCK_SQL,
     VALID_MESSAGES_SQL,
@@ -35,6 +36,14 @@ STREAM_VALID_VISITS_SQL = f"""
     FROM {VALID_MESSAGES_SQL} WHERE list_contains(string_split('{LIVE_TOPICS}', ','), topic)"""
 
 
+def valid_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored visits that the streams would accept, for batch jobs whose results must agree with theirs."""
+    return accepted(validate_visits(read_table(spark, data_dir, "visits"))).drop("reason")
+
+
+VALID_VISITS_SQL = f"SELECT * FROM visits WHERE {IS_VALID_SQL}"
+
+
 def stream_drop_retries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The check-ins of the stream with all resent copies removed."""
     return append_unique_checkins(spark, checkin_topics(data_dir), None, scratch_folder(spark, "unique"), interval=None)
@@ -96,6 +105,22 @@ def encode_checkin_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return messages
 
 
+def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many messages each consumer group has yet to take from each partition of its topics, and since when."""
+    messages = checkin_topics(data_dir).read(spark).union(pair_topics(data_dir).read(spark))
+    return lag_by_consumer(messages, read_table(spark, data_dir, "consumer_offsets"))
+
+
+CONSUMER_LAG_SQL = """
+    SELECT group_name, topic, partition_no, next_offset, max(offset_no) + 1 AS end_offset,
+           count(*) FILTER (coalesce(offset_no >= next_offset, TRUE)) AS pending,
+           min(received_at) FILTER (coalesce(offset_no >= next_offset, TRUE)) AS pending_since
+    FROM (SELECT * FROM checkin_messages UNION ALL BY NAME SELECT * FROM pair_messages)
+    JOIN (SELECT DISTINCT group_name, topic FROM consumer_offsets) USING (topic)
+    LEFT JOIN consumer_offsets USING (group_name, topic, partition_no)
+    GROUP BY 1, 2, 3, 4"""
+
+
 def producer_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per producer, how many check-ins arrive later than one batch interval or out of order."""
     return lateness_by_producer(read_table(spark, data_dir, "visits"), BATCH_SECONDS)

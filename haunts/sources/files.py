@@ -1,15 +1,20 @@
 """Small file operations on whichever file system Spark resolves a path to."""
 
+import threading
 import uuid
+from contextlib import ExitStack
 
 from pyspark.sql import SparkSession
 
+# Unlike HDFS, a local file system lets a rename replace its target.
+_RENAMING = threading.Lock()
+
 
 class Files:
     """The Hadoop file system that holds ``root``. Only for names and markers; rows go through Spark."""
 
     def __init__(self, spark: SparkSession, root: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def absolute(self, path: str) -> str:
@@ -36,22 +41,25 @@ class Files:
     def make_folder(self, path: str) -> None:
         self._system.mkdirs(self._path(path))
 
-    def make_temporary_folder(self, parent: str, label: str) -> str:
-        """Create a folder under a new name. That folder alone is removed when the application ends."""
+    def make_temporary_folder(self, parent: str, label: str, cleanup: ExitStack | None = None) -> str:
+        """Create a folder under a new name. That folder alone is removed by ``cleanup``, or when the application ends."""
         path = f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}"
         self.make_folder(path)
-        self._system.deleteOnExit(self._path(path))
+        if cleanup is None:
+            self._system.deleteOnExit(self._path(path))
+        else:
+            cleanup.callback(self._system.delete, self._path(path), True)
         return path
 
     def move(self, source: str, target: str) -> None:
         """Give a file or folder its final name in one step. An existing target is never replaced."""
         destination = self._path(target)
-        if self._system.exists(destination):
-            raise FileExistsError(target)
         if not self._system.exists(destination.getParent()):
             self._system.mkdirs(destination.getParent())
-        if not self._system.rename(self._path(source), destination):
-            raise OSError(f"could not move {source} to {target}")
+        with _RENAMING:
+            if not self._system.exists(destination) and self._system.rename(self._path(source), destination):
+                return
+        raise FileExistsError(target) if self.exists(target) else OSError(f"could not move {source} to {target}")
 
     def read_text(self, path: str) -> str:
         stream = self._system.open(self._path(path))

@@ -1,12 +1,17 @@
 """Intermediate tables in the cluster's shared folder, where they outlive any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from haunts.sources.files import Files
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may do without that setting."""
@@ -21,9 +26,17 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new, empty folder in the shared folder that lasts as long as the application."""
+    """A new, empty folder in the shared folder. It lasts as long as the current ``scratch_scope`` or the application."""
     parent = shared_folder(spark)
-    return Files(spark, parent).make_temporary_folder(parent, f"haunts-{label}")
+    return Files(spark, parent).make_temporary_folder(parent, f"haunts-{label}", _scope.get())
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made within when it ends, so that a job that runs for weeks doesn't pile them up."""
+    with ExitStack() as cleanup:
+        cleanup.callback(_scope.reset, _scope.set(cleanup))
+        yield
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -6,8 +6,8 @@ latest part stands. A numbered manifest names the parts of all tables and holds
 bookmarks. A commit writes only the changed rows and then the next manifest, so readers
 see all of it or none, and a job's position moves with its data.
 
-The store needs a file system with atomic renames and takes one writer at a time.
-It never removes anything.
+Jobs can share a store as long as they change different keyed tables. The store needs
+a file system with atomic renames, such as HDFS, and never removes anything.
 """
 
 import json
@@ -33,7 +33,7 @@ REWRITE_SHARE = 0.25
 
 
 class ConcurrentCommit(RuntimeError):
-    """Another writer has changed the store since the snapshot was taken."""
+    """Another writer has changed one of the same tables since the snapshot was taken."""
 
 
 @dataclass(frozen=True)
@@ -113,6 +113,13 @@ class Store:
     def read(self, table: Table) -> DataFrame:
         return self.snapshot().read(table)
 
+    def unused_parts(self) -> list[str]:
+        """The folders of replaced parts and of writes that were never committed. Ask only while no job is running."""
+        tables = self.snapshot().parts
+        used = {path for parts in tables.values() for path in parts}
+        found = (f"{self.root}/{table}/{name}" for table in tables for name in self.files.names(f"{self.root}/{table}"))
+        return [path for path in found if path not in used]
+
     def manifest_path(self, version: int) -> str:
         return f"{self.root}/manifests/{version:010d}.json"
 
@@ -175,17 +182,30 @@ class Snapshot:
 
     def commit(self, *changes: Change, bookmarks: Mapping[str, object] | None = None) -> "Snapshot":
         """Apply the changes, at most one per table, and set the bookmarks, all in one step."""
+        bookmarks = bookmarks or {}
         names = [change.table.name for change in changes]
         if len(set(names)) < len(names):
             raise ValueError(f"a commit takes one change per table, but got {names}")
         writes = [partial(self._parts_after, change) for change in changes]
         written = dict(zip(names, side_by_side(self.store.spark, *writes)))
-        manifest = {"parts": {**self.parts, **written}, "bookmarks": {**self.bookmarks, **(bookmarks or {})}}
-        try:
-            self.store.files.create_text(self.store.manifest_path(self.version + 1), json.dumps(manifest))
-        except FileExistsError as error:
-            raise ConcurrentCommit(f"{self.store.root} is no longer at version {self.version}") from error
-        return replace(self, version=self.version + 1, **manifest)
+        latest = self
+        while True:
+            merged = {change.table.name: self._rebased(change.table, written, latest) for change in changes}
+            manifest = {"parts": {**latest.parts, **merged}, "bookmarks": {**latest.bookmarks, **bookmarks}}
+            try:
+                self.store.files.create_text(self.store.manifest_path(latest.version + 1), json.dumps(manifest))
+                return replace(self, version=latest.version + 1, **manifest)
+            except FileExistsError:
+                latest = self.store.snapshot()
+            if any(latest.bookmarks.get(name) != self.bookmarks.get(name) for name in bookmarks):
+                raise ConcurrentCommit(f"another run of the same job has written to {self.store.root}")
+
+    def _rebased(self, table: Table, written: Mapping[str, list[str]], latest: "Snapshot") -> list[str]:
+        """The table's parts with what others have committed meanwhile, which may only be additions to a log."""
+        before, theirs = self.parts_of(table), latest.parts_of(table)
+        if theirs != before and (table.key or theirs[: len(before)] != before):
+            raise ConcurrentCommit(f"{table.name} in {self.store.root} has changed since version {self.version}")
+        return [*written[table.name], *theirs[len(before) :]]
 
     def _current_rows(self, table: Table, scans: list[DataFrame]) -> DataFrame:
         """Each key's last row among the scans of the table's parts. Only the later, small parts are ranked."""

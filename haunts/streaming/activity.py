@@ -132,6 +132,13 @@ def track_venue_visitors(visits: DataFrame, store: Store, interval: float | None
     apply_stream(with_real_ids(visits).select("venueid", "userid"), store, "track_venue_visitors", step, interval)
 
 
+VISIT_TRACKERS = {
+    "companions": track_companions,
+    "busy-venues": track_busy_venues,
+    "venue-visitors": track_venue_visitors,
+}
+
+
 def estimated_visitors(store: Store) -> DataFrame:
     """``venueid, visit_count, approx_visitors`` as ``track_venue_visitors`` has them now."""
     estimate = F.hll_sketch_estimate("sketch").alias("approx_visitors")

@@ -9,8 +9,8 @@ leaves nothing to repeat.
 
 import re
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Iterator
-from contextlib import closing
+from collections.abc import Callable, Iterable
+from contextlib import suppress
 from dataclasses import dataclass
 from urllib.parse import unquote
 
@@ -18,11 +18,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from haunts.sources.store import Change, Snapshot, Store
+from haunts.sources.scratch import scratch_scope
+from haunts.sources.store import Change, ConcurrentCommit, Snapshot, Store
 
 # The default length of a micro-batch. With an interval of None a job takes what is there and then returns.
 BATCH_SECONDS = 10
 
+# How often a job that has nothing to do looks whether a micro-batch has landed.
+POLL_SECONDS = 0.5
+
 # A bookmark names this many of the latest batches and not only the last, in case the clock is set back.
 REMEMBERED_BATCHES = 360
 
@@ -52,34 +56,43 @@ def file_sink(stream: DataFrame, checkpoint: str, interval: float | None) -> Dat
 
 def apply_stream(stream: DataFrame, store: Store, job: str, step: Step, interval: float | None) -> None:
     """Commit the changes that ``step`` makes of each batch, until the streaming query stops."""
-    with closing(landed_batches(stream, store, job, interval)) as batches:
-        for batch in batches:
-            batch.commit(*step(batch.snapshot, batch.rows))
-
-
-def landed_batches(
-    stream: DataFrame, store: Store, job: str, interval: float | None, singly: bool = False
-) -> Iterator[Batch]:
-    """Run the stream and yield its batches. The caller commits a batch's bookmarks before asking for the next.
-
-    Micro-batches that land while the caller is busy come as one, so a job that
-    falls behind catches up. With ``singly`` they don't, and a name always stands for the same rows.
+    for_each_batch(stream, store, job, lambda batch: batch.commit(*step(batch.snapshot, batch.rows)), interval)
+
+
+def for_each_batch(
+    stream: DataFrame,
+    store: Store,
+    job: str,
+    apply: Callable[[Batch], None],
+    interval: float | None,
+    singly: bool = False,
+    go_on: Callable[[], bool] = lambda: True,
+) -> None:
+    """Run the stream until it stops or ``go_on`` says no. ``apply`` must commit each batch's bookmarks.
+
+    Micro-batches that land while ``apply`` is busy come as one, so a job that falls
+    behind catches up. With ``singly`` they don't, and a name always stands for the same rows.
     """
     home = f"{store.root}/streams/{job}"
     stamped = stream.withColumn("landed", F.unix_millis(F.current_timestamp()))
     sink = file_sink(stamped, f"{home}/checkpoint", interval).partitionBy("landed")
     query = sink.queryName(f"{job} into {store.root}").start(f"{home}/inbox")
     try:
-        while True:
-            stopped = not query.isActive
-            batch = _next_batch(stream, store, job, f"{home}/inbox", singly)
+        drained = None
+        while go_on():
+            stopped, progress = not query.isActive, query.lastProgress
+            landed = progress and progress["timestamp"]
+            batch = _next_batch(stream, store, job, f"{home}/inbox", singly) if stopped or landed != drained else None
             if batch:
-                yield batch
+                # A batch that loses against another writer stays unapplied, and comes again with a newer snapshot.
+                with scratch_scope(), suppress(ConcurrentCommit):
+                    apply(batch)
             elif stopped:
                 query.awaitTermination()
                 return
             else:
-                query.awaitTermination(1)
+                drained = landed
+                query.awaitTermination(POLL_SECONDS)
     finally:
         query.stop()
 

@@ -1,7 +1,7 @@
 """Streams that take check-in messages in: into typed tables, the set of check-ins, or the archive."""
 
 from collections.abc import Iterator
-from contextlib import closing, contextmanager
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +13,7 @@ from haunts.operators.visits import checkins_of
 from haunts.sources.catalog import CHECKINS
 from haunts.sources.store import Change, Snapshot, Store, Upsert
 from haunts.sources.topics import Topics
-from haunts.streaming.batches import BATCH_SECONDS, apply_stream, file_sink, landed_batches
+from haunts.streaming.batches import BATCH_SECONDS, Batch, apply_stream, file_sink, for_each_batch
 
 STATE_PROVIDER_SETTING = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -74,15 +74,13 @@ def archive_stream(source: Topics, topics: str | None, archiver: Archiver, inter
 
     Each batch delivers its last, unfilled files too, so the interval decides how small files get.
     """
-    if not archiver.deliver():
-        return
-    store = archiver.store
+    store, group = archiver.store, archiver.group
+
+    def stage(batch: Batch) -> None:
+        archiver.stage(batch.snapshot, batch.rows, batch.bookmarks)
+
     messages = source.stream(store.spark, topics).select("topic", "partition_no", "offset_no", "msg_value")
-    with closing(landed_batches(messages, store, f"archive_{archiver.group}", interval)) as batches:
-        for batch in batches:
-            archiver.stage(batch.snapshot, batch.rows, batch.bookmarks)
-            if not archiver.deliver():
-                return
+    for_each_batch(messages, store, f"archive_{group}", stage, interval, go_on=archiver.deliver)
 
 
 @contextmanager
