@@ -1,8 +1,5 @@
 """Expressions over arrays of bounded length."""
 
-import json
-from collections.abc import Iterable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,8 +17,3 @@ def selections(choices: Column) -> Column:
 
     nothing = F.array(F.array()).cast("array<array<bigint>>")
     return F.filter(F.aggregate(choices, nothing, extend), lambda selection: F.size(selection) > 0)
-
-
-def matrix(rows: Iterable[Iterable[float]]) -> Column:
-    """A literal array of arrays, passed to Spark as one text and not number by number."""
-    return F.from_json(F.lit(json.dumps([list(row) for row in rows])), "array<array<double>>")

@@ -30,7 +30,7 @@ def components(users: DataFrame, links: DataFrame) -> DataFrame:
     roots = merges.pop()
     for merge in reversed(merges):
         roots = _follow(merge, roots)
-    members = materialize(users.join(roots, "userid", "left").select("userid", F.coalesce("into", "userid").alias("into")))
+    members = materialize(users.join(roots, "userid", "left").withColumn("into", F.coalesce("into", "userid")))
     totals = members.groupBy("into").agg(F.min("userid").alias("component_id"), F.count("*").alias("component_size"))
     return lookup_join(members, totals, ["into"]).drop("into")
 
@@ -43,7 +43,8 @@ def _contract(edges: DataFrame) -> list[DataFrame]:
         hashed = edges.select(*PAIR, *[F.xxhash64(end, seed) for end in PAIR])
         # A star around each local root connects the same nodes as the edges did, and there are far fewer of its rays.
         stars = materialize(hashed.mapInArrow(_local_stars, "userid bigint, friendid bigint"))
-        merge = materialize(stars.groupBy("userid").agg(F.min_by("friendid", F.xxhash64("friendid", seed)).alias("into")))
+        root = F.min_by("friendid", F.xxhash64("friendid", seed))
+        merge = materialize(stars.groupBy("userid").agg(root.alias("into")))
         merges.append(merge)
         for end in PAIR:
             stars = lookup_join(stars, merge.toDF(end, "into"), [end]).drop(end).withColumnRenamed("into", end)

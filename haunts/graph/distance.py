@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from haunts.graph.links import degrees
 from haunts.operators.pairs import PAIR, mirrored
-from haunts.operators.skew import grid_join, lookup_join
+from haunts.operators.skew import grid_join, key_join, lookup_join
 from haunts.session import side_by_side
 from haunts.sources.scratch import materialize
 
@@ -23,8 +23,10 @@ MAX_HOPS = 4
 MAX_LANDMARKS = 64
 
 
-def separation(requests: DataFrame, links: DataFrame, max_hops: int = MAX_HOPS, landmarks: int = MAX_LANDMARKS) -> DataFrame:
-    """Add ``hops`` to rows of ``userid, friendid``: the links on a shortest chain, or null if there is none that short."""
+def separation(
+    requests: DataFrame, links: DataFrame, max_hops: int = MAX_HOPS, landmarks: int = MAX_LANDMARKS
+) -> DataFrame:
+    """Add ``hops`` to rows of ``userid, friendid``: the links on a shortest chain, or null beyond ``max_hops``."""
     pairs = materialize(requests.select(*PAIR).where(F.col("userid") != F.col("friendid")).distinct())
     edges = mirrored(links.select(*PAIR))
     hubs = degrees(links).orderBy(F.desc("links"), "userid").limit(min(landmarks, MAX_LANDMARKS))
@@ -47,7 +49,8 @@ def _through_landmarks(pairs: DataFrame, edges: DataFrame, marks: DataFrame, max
         passed_on = lookup_join(edges, levels[-1], ["userid"]).groupBy(F.col("friendid").alias("userid"))
         levels.append(materialize(passed_on.agg(F.bit_or("marks").alias("marks"))))
     reach = reduce(DataFrame.unionByName, (level.withColumn("hops", F.lit(hops)) for hops, level in enumerate(levels)))
-    ends = lookup_join(lookup_join(pairs, reach, ["userid"]), reach.toDF("friendid", "friend_marks", "friend_hops"), ["friendid"])
+    own_reach = lookup_join(pairs, reach, ["userid"])
+    ends = lookup_join(own_reach, reach.toDF("friendid", "friend_marks", "friend_hops"), ["friendid"])
     return ends.where("(marks & friend_marks) != 0").selectExpr(*PAIR, "hops + friend_hops AS hops")
 
 
@@ -60,5 +63,6 @@ def _around_landmarks(pairs: DataFrame, edges: DataFrame, marks: DataFrame, max_
         further = grid_join(balls.where(F.col("hops") == radius), steps, ["node"])
         grown = balls.unionByName(further.selectExpr("userid", "next AS node", "hops + 1 AS hops"))
         balls = materialize(grown.groupBy("userid", "node").agg(F.min("hops").alias("hops")))
-    met = lookup_join(grid_join(pairs, balls, ["userid"]), balls.toDF("friendid", "node", "friend_hops"), ["friendid", "node"])
+    own_balls = grid_join(pairs, balls, ["userid"])
+    met = key_join(own_balls, balls.toDF("friendid", "node", "friend_hops"), ["friendid", "node"])
     return met.selectExpr(*PAIR, "hops + friend_hops AS hops")

@@ -1,13 +1,13 @@
 """The graph of close matches: users are linked if they have several venues in common."""
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haunts.operators.overlap import Overlaps, Shares
-from haunts.operators.pairs import PAIR_SCHEMA, as_memberships, mirrored
+from haunts.operators.pairs import PAIR, PAIR_SCHEMA, as_memberships, mirrored
 from haunts.operators.skew import heaviest
-from haunts.session import TASK_ROWS
+from haunts.session import TASK_ROWS, shuffle_width
 from haunts.sources.scratch import materialize
 
 MIN_COMMON_VENUES = 3
@@ -35,26 +35,38 @@ def degrees(links: DataFrame) -> DataFrame:
 class Channels:
     """Directed edges, laid out once for sending values from ``userid`` to ``friendid`` many times over.
 
-    A hub's edges are split into lanes and its value is copied into each, so no task
-    holds a whole hub. A user's number of lanes travels with their value and needs no join.
+    Every edge must have its reverse. A hub's edges are split into lanes and its value is copied
+    into each, so no task holds a whole hub. A user's number of lanes travels with their
+    value and needs no join. In a graph without hubs a whole pass takes a single shuffle.
     """
 
     def __init__(self, edges: DataFrame):
+        self._width = shuffle_width(edges.sparkSession)
         lane_rows = TASK_ROWS.read(edges.sparkSession)
         hubs = heaviest(edges.groupBy("userid").count(), ["userid"], F.col("count"), lane_rows)
-        lanes = F.broadcast(hubs.select("userid", F.ceil(F.col("count") / lane_rows).alias("lanes")))
-        marked = edges.join(lanes, "userid", "left").join(lanes.toDF("friendid", "friend_lanes"), "friendid", "left")
-        laid_out = marked.fillna(1, ["lanes", "friend_lanes"]).withColumn("lane", F.pmod(F.xxhash64("friendid"), "lanes"))
-        self._edges = materialize(laid_out)
-
-    def senders(self, *aggregates) -> DataFrame:
-        """``userid, lanes`` and the given aggregates over each user's edges."""
-        return self._edges.groupBy("userid", "lanes").agg(*aggregates)
+        self._has_hubs = not hubs.isEmpty()
+        self._route = ["userid", "lane"] if self._has_hubs else ["userid"]
+        if self._has_hubs:
+            lanes = F.broadcast(hubs.select("userid", F.ceil(F.col("count") / lane_rows).alias("lanes")))
+            friend_lanes = lanes.toDF("friendid", "friend_lanes")
+            marked = edges.join(lanes, "userid", "left").join(friend_lanes, "friendid", "left")
+            marked = marked.fillna(1, ["lanes", "friend_lanes"])
+            self._edges = materialize(marked.withColumn("lane", F.pmod(F.xxhash64("friendid"), "lanes")))
+        else:
+            self._edges = edges.selectExpr("*", "1 AS lanes", "1 AS friend_lanes")
+
+    def senders(self, value: Column) -> DataFrame:
+        """``userid, lanes`` and, as ``value``, an aggregate over each user's edges."""
+        return self._edges.groupBy("userid", "lanes").agg(value.alias("value"))
 
     def send(self, values: DataFrame) -> DataFrame:
-        """Send ``userid, lanes, value``. Returns a row per edge: the receiver's ``userid`` and ``lanes``, the sender's
-        ``value`` and the edge's other columns.
+        """Send rows of ``userid, lanes, value``.
+
+        Returns a row per edge: the receiver's ``userid`` and ``lanes``, the sender's ``value``, and the edge's details.
         """
         copies = values.selectExpr("userid", "value", "explode(sequence(0, lanes - 1)) AS lane")
-        received = self._edges.join(copies, ["userid", "lane"]).drop("userid", "lanes", "lane")
-        return received.withColumnsRenamed({"friendid": "userid", "friend_lanes": "lanes"})
+        joined = self._edges.repartition(self._width, *self._route).join(copies.hint("shuffle_hash"), self._route)
+        details = joined.drop(*PAIR, "lane", "lanes", "friend_lanes").columns
+        received = joined.selectExpr("friendid AS userid", "friend_lanes AS lanes", *details)
+        # What a hub receives must be aggregated before it is shuffled. Anyone else's can go straight to its place.
+        return received if self._has_hubs else received.repartition(self._width, "userid")

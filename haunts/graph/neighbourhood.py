@@ -18,7 +18,8 @@ def triangles(links: DataFrame) -> DataFrame:
     the square root of twice the number of links, and a triangle is found once: in two such lists.
     """
     users = materialize(degrees(links))
-    sized = lookup_join(lookup_join(mirrored(links), users, ["userid"]), users.toDF("friendid", "friend_links"), ["friendid"])
+    sized = lookup_join(mirrored(links), users, ["userid"])
+    sized = lookup_join(sized, users.toDF("friendid", "friend_links"), ["friendid"])
     upward = materialize(sized.where(F.struct("links", "userid") < F.struct("friend_links", "friendid")).select(*PAIR))
     lists = upward.groupBy("userid").agg(F.collect_list("friendid").alias("above"))
 

@@ -12,7 +12,7 @@ from haunts.operators.skew import lookup_join, with_group_size
 from haunts.sources.scratch import materialize, materialize_measured
 
 # This many passes run as one Spark job before their result is written, which cuts the lineage.
-PASSES_PER_JOB = 4
+PASSES_PER_JOB = 5
 
 
 def pagerank(links: DataFrame, passes: int = 20, damping: float = 0.85) -> DataFrame:
@@ -20,14 +20,14 @@ def pagerank(links: DataFrame, passes: int = 20, damping: float = 0.85) -> DataF
     edges = mirrored(links)
     totals, users = materialize_measured(edges.groupBy("userid").agg(F.sum("weight").alias("total")), F.count("*"))
     shares = lookup_join(edges, totals, ["userid"]).selectExpr("userid", "friendid", "weight / total AS share")
-    channels = Channels(shares)
+    channels = Channels(materialize(shares))
     even = 1 / max(users, 1)
 
     def spread(scores: DataFrame) -> DataFrame:
         score = (1 - damping) * even + damping * F.sum(F.col("value") * F.col("share"))
         return channels.send(scores).groupBy("userid", "lanes").agg(score.alias("value"))
 
-    scores = _repeat(spread, channels.senders(F.lit(even).alias("value")), passes)
+    scores = _repeat(spread, channels.senders(F.lit(even)), passes)
     return scores.select("userid", F.col("value").alias("score"))
 
 
@@ -39,13 +39,13 @@ def communities(links: DataFrame, passes: int = 10) -> DataFrame:
     """
     edges = mirrored(links)
     own_votes = edges.groupBy("userid").agg(F.max("weight").alias("weight")).withColumn("friendid", F.col("userid"))
-    channels = Channels(edges.unionByName(own_votes))
+    channels = Channels(materialize(edges.unionByName(own_votes)))
 
     def vote(labels: DataFrame) -> DataFrame:
         votes = channels.send(labels).groupBy("userid", "lanes", "value").agg(F.sum("weight").alias("votes"))
         return top_k(votes, ["userid"], [F.desc("votes"), "value"], 1, "place").drop("votes", "place")
 
-    labels = _repeat(vote, channels.senders(F.min("userid").alias("value")), passes)
+    labels = _repeat(vote, channels.senders(F.min("userid")), passes)
     members = labels.select("userid", F.col("value").alias("community_id"))
     return with_group_size(members, "community_id", "community_size").select(*members.columns, "community_size")
 
@@ -65,7 +65,7 @@ def core_numbers(links: DataFrame) -> DataFrame:
         backed = heard.withColumn("backed", F.least("value", F.sum("count").over(from_the_top)))
         return backed.groupBy("userid", "lanes").agg(F.max("backed").alias("value"))
 
-    estimates, last_total = channels.senders(F.count("*").alias("value")), -1
+    estimates, last_total = channels.senders(F.count("*")), -1
     while True:
         estimates, total = materialize_measured(_chain(lower, estimates, PASSES_PER_JOB), F.sum("value"))
         if total == last_total:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haunts.functions.tally import Tally
-from haunts.operators.pairs import PAIR
+from haunts.operators.pairs import PAIR, PAIR_SCHEMA
 from haunts.operators.ranking import TOP_K, best_friends, top_k
 from haunts.operators.rosters import Rosters
 from haunts.operators.skew import lookup_join, with_group_size
@@ -33,31 +33,40 @@ def by_random_walk(checkins: DataFrame, k: int = TOP_K, moves: int = MOVES, tole
     """For each user, the ``k`` others at whom a walk is most likely to stop, with that chance as ``score``."""
     sized = materialize(with_group_size(checkins, "venueid", "visitors"))
     edges = materialize(with_group_size(sized, "userid", "venues"))
-    stops = _stops(edges, moves, tolerance).toDF(*PAIR, "score").where("userid != friendid")
-    likely = materialize(_best(stops.groupBy(*PAIR).agg(F.sum("score").alias("score")), k))
-    return _filled_up(likely, edges, k)
+    from_users = edges.selectExpr("userid AS member", "venueid AS group", "1 / venues AS chance")
 
+    def likeliest(pairs: Tally) -> list[np.ndarray]:
+        chance = _carried(pairs).astype(np.float32) * (pairs.member != pairs.other)
+        return pairs.select((pairs.ranks(chance) <= k) & (chance > 0), chance)
 
-def _stops(edges: DataFrame, moves: int, tolerance: float) -> DataFrame:
-    """A row per start, friend and move, with the chance of stopping there and then."""
-    from_users = edges.selectExpr("userid AS member", "venueid AS group", "1 / venues AS chance")
-    at_venues = edges.selectExpr("venueid AS group", "userid AS member", f"{STOP_CHANCE}D / visitors AS chance")
-    stops = [_step_back(from_users, at_venues.where(F.col("chance") >= tolerance), tolerance)]
+    rosters = Rosters(from_users, _chances_from_venues(edges, from_users, moves, tolerance))
+    likely = rosters.tally(likeliest, f"{PAIR_SCHEMA}, score double")
+    return _filled_up(materialize(_best(likely, k)), edges, k)
+
+
+def _chances_from_venues(edges: DataFrame, from_users: DataFrame, moves: int, tolerance: float) -> DataFrame:
+    """Per move, the ``chance`` that a walk at the venue ``group`` stops at the user ``member`` after that move."""
+    at_once = edges.selectExpr("venueid AS group", "userid AS member", f"{STOP_CHANCE}D / visitors AS chance")
+    chances = [at_once.where(F.col("chance") >= tolerance)]
     for move in range(2, moves + 1):
         going_on = (1 - STOP_CHANCE) / (STOP_CHANCE if move == moves else 1)
         from_venues = edges.selectExpr("venueid AS member", "userid AS group", f"{going_on}D / visitors AS chance")
-        stops.append(_step_back(from_users, _step_back(from_venues, stops[-1], tolerance), tolerance))
-    return reduce(DataFrame.union, stops)
+        chances.append(_step_back(from_venues, _step_back(from_users, chances[-1], tolerance / going_on), tolerance))
+    return reduce(DataFrame.union, chances)
 
 
 def _step_back(steps: DataFrame, chances: DataFrame, tolerance: float) -> DataFrame:
-    """From the chances of ending at a ``member`` from a ``group`` to those from the nodes one of the ``steps`` before."""
+    """From the chances of ending at a ``member`` from a ``group`` to those from the nodes one step before."""
 
-    def carried(pairs: Tally) -> list[np.ndarray]:
-        chance = pairs.total(pairs.own("chance") * pairs.theirs("chance"))
+    def large_enough(pairs: Tally) -> list[np.ndarray]:
+        chance = _carried(pairs)
         return pairs.select(chance >= tolerance, chance)
 
-    return materialize(Rosters(steps, chances).tally(carried, "group bigint, member bigint, chance double"))
+    return materialize(Rosters(steps, chances).tally(large_enough, "group bigint, member bigint, chance double"))
+
+
+def _carried(pairs: Tally) -> np.ndarray:
+    return pairs.total(pairs.own("chance") * pairs.theirs("chance"))
 
 
 def _filled_up(lists: DataFrame, edges: DataFrame, k: int) -> DataFrame:

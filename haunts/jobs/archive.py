@@ -8,16 +8,19 @@ message is lost or archived twice, and readers never see a half-written file.
 
 import uuid
 from collections.abc import Iterator, Mapping
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from haunts.jobs.backlog import PARTITION, advance, next_offset, pending
+from haunts.jobs.backlog import PARTITION, advance, committed_offsets, next_offset, pending
 from haunts.jobs.updates import quarantine
 from haunts.operators.messages import accepted
+from haunts.session import side_by_side
+from haunts.sources.catalog import OFFSETS
 from haunts.sources.files import Files
 from haunts.sources.scratch import materialize
-from haunts.sources.store import Snapshot, Store
+from haunts.sources.store import Attach, Snapshot, Store
 from haunts.sources.topics import Topics
 
 # A file is closed by the line that brings it to this many bytes.
@@ -34,14 +37,16 @@ RECEIPT_SCHEMA = (
 class Archiver:
     """One run of a consumer group's archiver. With a ``file_limit`` it delivers at most that many files."""
 
-    def __init__(self, store: Store, group: str, folder: str, file_limit: int | None = None, file_bytes: int = FILE_BYTES):
+    def __init__(
+        self, store: Store, group: str, folder: str, file_limit: int | None = None, file_bytes: int = FILE_BYTES
+    ):
         self.store = store
         self.group = group
         self._files = Files(store.spark, str(folder))
         self._folder = self._files.absolute(str(folder))
         self._files_left = float("inf") if file_limit is None else file_limit
         self._file_bytes = file_bytes
-        self._staged = f"{group}.staged"
+        self._staged, self._streaming = f"{group}.staged", f"{group}.streaming"
 
     def catch_up(self, source: Topics, topics: str | None) -> DataFrame:
         """Archive what lies past the group's offsets. Returns what was staged: a receipt row per partition."""
@@ -49,19 +54,37 @@ class Archiver:
             return self.store.spark.createDataFrame([], RECEIPT_SCHEMA)
         snapshot = self.store.snapshot()
         # A live topic grows between two reads, so the backlog is read only once.
-        receipt = self.stage(snapshot, materialize(pending(source.read(self.store.spark, topics), snapshot, self.group)))
+        backlog = materialize(pending(source.read(self.store.spark, topics), committed_offsets(snapshot, self.group)))
+        receipt = self._stage(snapshot, backlog, {self._streaming: False})
         self.deliver()
         return receipt
 
-    def stage(self, snapshot: Snapshot, messages: DataFrame, bookmarks: Mapping[str, object] | None = None) -> DataFrame:
+    def stage_streamed(self, snapshot: Snapshot, messages: DataFrame, bookmarks: Mapping[str, object]) -> None:
+        """Stage a micro-batch, less what the group had archived before the stream took over.
+
+        Micro-batches need not come in the order of offsets, so those that the stream itself commits filter nothing.
+        """
+        opening = replace(OFFSETS, name=f"opening_offsets_{self.group}")
+        if not snapshot.bookmarks.get(self._streaming):
+            snapshot = snapshot.commit(Attach(opening, snapshot.parts_of(OFFSETS)), bookmarks={self._streaming: True})
+        if snapshot.has(opening):
+            messages = pending(messages, committed_offsets(snapshot, self.group, opening))
+        self._stage(snapshot, messages, bookmarks)
+
+    def _stage(self, snapshot: Snapshot, messages: DataFrame, bookmarks: Mapping[str, object]) -> DataFrame:
         """Write the messages' files and receipt out of sight, and commit to delivering them."""
         if snapshot.bookmarks.get(self._staged):
             raise RuntimeError(f"group {self.group} has staged files that must be delivered first")
         staging = f"{self._folder}/_staging/{snapshot.version:010d}-{uuid.uuid4().hex[:12]}"
         checked = _with_line_faults(messages)
-        _rolled(accepted(checked), self._file_bytes).write.partitionBy("topic", "file").text(f"{staging}/lines")
-        _receipt(checked).write.parquet(f"{staging}/receipt")
-        snapshot.commit(quarantine(self.group, checked), bookmarks={**(bookmarks or {}), self._staged: staging})
+        lines = _rolled(accepted(checked), self._file_bytes)
+        *_, unusable = side_by_side(
+            self.store.spark,
+            lambda: lines.write.partitionBy("topic", "file").text(f"{staging}/lines"),
+            lambda: _receipt(checked).write.parquet(f"{staging}/receipt"),
+            lambda: snapshot.prepare(quarantine(self.group, checked)),
+        )
+        snapshot.commit(unusable, bookmarks={**bookmarks, self._staged: staging})
         return self._read_receipt(staging)
 
     def deliver(self) -> bool:
@@ -103,7 +126,8 @@ def _rolled(lines: DataFrame, file_bytes: int) -> DataFrame:
     stretches = lines.withColumn("stretch", F.expr(f"offset_no div {STRETCH_OFFSETS}"))
     sized = stretches.withColumn("bytes_before", F.sum("bytes").over(stretch) - F.col("bytes"))
     file = F.format_string("%03d-%06d-%06d", "partition_no", "stretch", F.expr(f"bytes_before div {file_bytes}"))
-    return sized.withColumn("file", file).sortWithinPartitions("topic", "file", "offset_no").select("topic", "file", "msg_value")
+    ordered = sized.withColumn("file", file).sortWithinPartitions("topic", "file", "offset_no")
+    return ordered.select("topic", "file", "msg_value")
 
 
 def _receipt(checked: DataFrame) -> DataFrame:

@@ -10,21 +10,21 @@ from haunts.operators.pairs import PAIR
 from haunts.operators.skew import broadcast_if_small, key_join
 from haunts.sources.catalog import OFFSETS, USER_FRIEND
 from haunts.sources.scratch import materialize
-from haunts.sources.store import Replace, Snapshot, Store, Upsert
+from haunts.sources.store import Replace, Snapshot, Store, Table, Upsert
 from haunts.sources.topics import Topics
 
 PARTITION = ["topic", "partition_no"]
 
 
-def committed_offsets(snapshot: Snapshot, group: str) -> DataFrame:
+def committed_offsets(snapshot: Snapshot, group: str, table: Table = OFFSETS) -> DataFrame:
     """``topic, partition_no, next_offset`` of one consumer group."""
-    return snapshot.read(OFFSETS).where(F.col("group_name") == group).drop("group_name")
+    return snapshot.read(table).where(F.col("group_name") == group).drop("group_name")
 
 
-def pending(messages: DataFrame, snapshot: Snapshot, group: str) -> DataFrame:
-    """The messages that the group has not consumed. Of a partition without an offset these are all."""
-    located = messages.join(broadcast_if_small(committed_offsets(snapshot, group)), PARTITION, "left")
-    return located.where(F.col("next_offset").isNull() | (F.col("offset_no") >= F.col("next_offset"))).drop("next_offset")
+def pending(messages: DataFrame, offsets: DataFrame) -> DataFrame:
+    """The messages that lie past a group's offsets. Of a partition without an offset these are all."""
+    located = messages.join(broadcast_if_small(offsets), PARTITION, "left")
+    return located.where("(offset_no < next_offset) IS NOT TRUE").drop("next_offset")
 
 
 def next_offset() -> Column:
@@ -45,7 +45,7 @@ def fold_pairs(source: Topics, topics: str | None, group: str, store: Store) ->
     Returns the touched pairs with their old and new counts.
     """
     snapshot = store.snapshot()
-    backlog = pending(source.read(store.spark, topics), snapshot, group)
+    backlog = pending(source.read(store.spark, topics), committed_offsets(snapshot, group))
     messages = materialize(without_accepted_texts(decode_pairs(backlog)))
     raised, (_, *ranked) = raise_counts(snapshot, total_raises(accepted(messages)))
     untouched = key_join(snapshot.read(USER_FRIEND), raised, PAIR, "left_anti")

@@ -10,7 +10,6 @@ from haunts.operators.messages import rejected
 from haunts.operators.pairs import PAIR, gained_counts, visit_raises
 from haunts.operators.visits import checkins_of
 from haunts.sources.catalog import CHECKINS, QUARANTINED_MESSAGES, USER_COUNT, USER_FRIEND
-from haunts.sources.scratch import materialize
 from haunts.sources.store import Change, Prepared, Snapshot, Table, Upsert
 
 
@@ -62,5 +61,5 @@ def add_checkins(snapshot: Snapshot, visits: DataFrame) -> CountUpdate:
 
 
 def stored_visitors(snapshot: Snapshot, visits: DataFrame) -> DataFrame:
-    """The stored check-ins at the venues of some visits, fetched in one scan of the table."""
-    return materialize(snapshot.read(CHECKINS, matching=visits.select("venueid")))
+    """The stored check-ins at the venues of some visits."""
+    return snapshot.read(CHECKINS, matching=visits.select("venueid"))

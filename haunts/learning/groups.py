@@ -1,13 +1,14 @@
 """Groups of users who behave alike: in where they go, how they rate and when they are out."""
 
-from pyspark.ml.clustering import KMeans, KMeansModel
+import numpy as np
+import pyarrow as pa
+from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from haunts.functions.arrays import matrix
 from haunts.functions.times import read_clock
-from haunts.learning.taste import HALF_TRUST_VISITS, SEED
+from haunts.learning.taste import HALF_TRUST_VISITS, SCORE_DIGITS, SEED
 from haunts.operators.ranking import TOP_K, top_k
 from haunts.operators.visits import HIGHEST_RATING, LOWEST_RATING, with_ids
 from haunts.sources.scratch import materialize
@@ -23,7 +24,8 @@ def describe_behaviour(visits: DataFrame, profiles: DataFrame) -> DataFrame:
     """``userid, mean_rating, usual_time`` and a ``behaviour`` vector of taste, rating tendency and daypart shares."""
     rating = F.when(F.col("rating").between(LOWEST_RATING, HIGHEST_RATING), F.col("rating"))
     hour = F.hour(F.coalesce(read_clock(F.col("created_at")), "received_at"))
-    rows = with_ids(visits).select("userid", rating.alias("rating"), F.floor(hour * len(DAYPARTS) / 24).alias("daypart"))
+    daypart = F.floor(hour * len(DAYPARTS) / 24)
+    rows = with_ids(visits).select("userid", rating.alias("rating"), daypart.alias("daypart"))
 
     # With few visits, both the tendency and the shares stay near neutral.
     middle = (LOWEST_RATING + HIGHEST_RATING) / 2
@@ -41,19 +43,32 @@ def describe_behaviour(visits: DataFrame, profiles: DataFrame) -> DataFrame:
     )
 
 
-def fit_groups(users: DataFrame, groups: int | None = None) -> KMeansModel:
+def fit_centres(users: DataFrame, groups: int | None = None) -> list[list[float]]:
     """Cluster the rows of ``describe_behaviour``. By default n users make about the square root of n / 2 groups."""
+    # K-means fails unless there are at least two different points.
+    different = users.select("behaviour").distinct().take(2)
+    if len(different) < 2:
+        return [row.behaviour for row in different]
     wanted = groups or int((users.count() / 2) ** 0.5)
-    kmeans = KMeans(k=min(max(wanted, 2), MAX_GROUPS), maxIter=10, seed=SEED, predictionCol="group_id")
-    return kmeans.fit(_with_features(users))
+    kmeans = KMeans(k=min(max(wanted, 2), MAX_GROUPS), maxIter=10, seed=SEED)
+    fitted = kmeans.fit(users.select(array_to_vector(F.col("behaviour")).alias("features")))
+    return [centre.tolist() for centre in fitted.clusterCenters()]
 
 
-def assign_groups(model: KMeansModel, users: DataFrame, k: int = TOP_K) -> DataFrame:
+def assign_groups(centres: list[list[float]], users: DataFrame, k: int = TOP_K) -> DataFrame:
     """Each user's group, its size, their ``distance`` from its centre, and its ``k`` most typical other members."""
-    centres = matrix(model.clusterCenters())
-    squares = F.zip_with("behaviour", F.get(centres, F.col("group_id")), lambda own, centre: (own - centre) ** 2)
-    distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
-    assigned = model.transform(_with_features(users)).withColumn("distance", F.round(distance, 6))
+    if len(centres) > MAX_GROUPS:
+        raise ValueError(f"there may be at most {MAX_GROUPS} centres, not {len(centres)}")
+    points = np.array(centres)
+
+    @F.arrow_udf("group_id int, distance double")
+    def nearest(behaviours: pa.Array) -> pa.Array:
+        own = behaviours.flatten().to_numpy().reshape(len(behaviours), -1)
+        group = ((points**2).sum(axis=1) - 2 * own @ points.T).argmin(axis=1).astype(np.int32)
+        distance = np.linalg.norm(own - points[group], axis=1).round(SCORE_DIGITS)
+        return pa.StructArray.from_arrays([group, distance], ["group_id", "distance"])
+
+    assigned = users.withColumn("nearest", nearest("behaviour")).select("*", "nearest.*")
     members = materialize(assigned.select("userid", "group_id", "distance", "mean_rating", "usual_time"))
 
     typical = top_k(members, ["group_id"], ["distance", "userid"], k + 1, "place").groupBy("group_id").agg(
@@ -64,7 +79,3 @@ def assign_groups(model: KMeansModel, users: DataFrame, k: int = TOP_K) -> DataF
     return members.join(F.broadcast(summaries), "group_id").select(
         "userid", "group_id", "group_size", "distance", "mean_rating", "usual_time", friendids
     )
-
-
-def _with_features(users: DataFrame) -> DataFrame:
-    return users.withColumn("features", array_to_vector(F.col("behaviour")))

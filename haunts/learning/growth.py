@@ -83,7 +83,7 @@ def fit_growth(visits: DataFrame, cutoff: str) -> GrowthModel:
 
 
 def _described(visits: DataFrame, as_of: str) -> Rosters:
-    """The check-ins of the users known at ``as_of``: whether each ``was_known`` then, and how its user and venue stood."""
+    """The check-ins of the users known at ``as_of``: whether each ``was_known``, and how its user and venue stood."""
     checkins = with_ids(visits).groupBy("venueid", "userid").agg(
         F.count_if(received_before(as_of)).alias("own_visits"),
         F.bool_or(received_before(_horizon_before(as_of))).alias("is_old"),

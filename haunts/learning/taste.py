@@ -23,6 +23,9 @@ SCORE_DIGITS = 6
 # A profile is trusted by half once it rests on this many visits.
 HALF_TRUST_VISITS = 2
 
+# In ALS every block of users talks to every block of items, so a block should have at least this many rows.
+BLOCK_ROWS = 25_000
+
 
 def learn_profiles(visits: DataFrame, passes: int = 5) -> DataFrame:
     """``userid, visits, taste`` by implicit-feedback ALS. A taste is a unit vector of ``TASTE_RANK`` numbers.
@@ -46,8 +49,7 @@ def learn_profiles(visits: DataFrame, passes: int = 5) -> DataFrame:
     indexed = lookup_join(lookup_join(sharded, users.drop("visits"), ["userid"]), items, item_key)
     feedback = materialize(indexed.select("user", "item", F.log1p("visits").alias("rating")))
 
-    # Every user block talks to every item block, so there are no more of them than the rows call for.
-    blocks = min(shuffle_width(spark), math.ceil(feedback.count() / TASK_ROWS.default))
+    blocks = min(shuffle_width(spark), math.ceil(feedback.count() / BLOCK_ROWS))
     als = ALS(rank=TASTE_RANK, maxIter=passes, implicitPrefs=True, alpha=10.0, regParam=0.1, seed=SEED)
     factors = als.setNumBlocks(blocks).fit(feedback).userFactors
     vectors = factors.select(F.col("id").alias("user"), F.col("features").cast("array<double>").alias("taste"))

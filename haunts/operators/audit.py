@@ -1,16 +1,21 @@
 """Checks on the store and on the messages that feed it."""
 
-from pyspark.sql import DataFrame, Window
+import json
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from haunts.functions.json_text import json_type, parse_object
 from haunts.functions.times import epoch_seconds, read_clock
+from haunts.operators.messages import INTEGER_FIELDS, TEXT_FIELDS, USUAL_CHECKIN
 from haunts.operators.pairs import PAIR, common_counts, unordered
 from haunts.operators.skew import broadcast_if_small
 
 # A producer's rows are compared in slices of this many seconds of arrival time.
 ARRIVAL_SLICE_SECONDS = 3600
 
+USUAL_FIELDS = json.dumps(dict.fromkeys(INTEGER_FIELDS, 0) | dict.fromkeys(TEXT_FIELDS, ""))
+
 
 def asymmetric_pairs(user_friend: DataFrame) -> DataFrame:
     """The pairs, smaller id first, that are stored ``one_way`` only or with ``unequal`` counts."""
@@ -36,16 +41,19 @@ def count_drift(checkins: DataFrame, user_friend: DataFrame) -> DataFrame:
 def field_profile(lines: DataFrame) -> DataFrame:
     """For each top-level ``field_name`` and ``json_type`` of the history, the lines and files that have it."""
 
-    def typed_names(fields):
+    def typed_names(fields: Column) -> Column:
         return F.transform(
             F.map_entries(fields),
             lambda entry: F.struct(entry["key"].alias("field_name"), json_type(entry["value"]).alias("json_type")),
         )
 
+    # All lines in the usual layout have the same fields, so one of them is parsed for each file.
+    unusual = F.when(~F.col("line_text").rlike(USUAL_CHECKIN), F.col("line_text")).otherwise(USUAL_FIELDS)
+    texts = lines.groupBy("file_name", unusual.alias("line_text")).agg(F.count("*").alias("copies"))
     shape = parse_object(F.col("line_text"), "map<string, variant>", typed_names)
-    fields = lines.select("file_name", F.inline(F.array_distinct(shape)))
+    fields = texts.select("file_name", "copies", F.inline(F.array_distinct(shape)))
     return fields.groupBy("field_name", "json_type").agg(
-        F.count("*").alias("line_count"), F.count_distinct("file_name").alias("file_count")
+        F.sum("copies").alias("line_count"), F.count_distinct("file_name").alias("file_count")
     )
 
 
@@ -88,7 +96,7 @@ def lateness_by_producer(visits: DataFrame, late_after_seconds: int) -> DataFram
         {"latest_clock": F.max("clock").over(so_far), "delay": arrival - F.col("clock")}
     )
 
-    def rows_where(condition):
+    def rows_where(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("copies")).otherwise(0))
 
     return compared.groupBy("partitionkey").agg(

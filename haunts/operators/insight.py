@@ -69,7 +69,7 @@ def reach(checkins: DataFrame, k: int = TOP_K) -> DataFrame:
 
 
 def recommended_venues(suggestions: DataFrame, checkins: DataFrame, k: int = TOP_K) -> DataFrame:
-    """Each user's ``k`` best unvisited venues, with the suggested ``friends`` who go there and their summed ``score``."""
+    """Each user's ``k`` best unvisited venues, scored by the common counts of suggested ``friends`` who go there."""
 
     def best_unvisited(pairs: Tally) -> list[np.ndarray]:
         weights = pairs.own("weight")

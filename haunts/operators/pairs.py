@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from haunts.functions.tally import Tally
 from haunts.operators.rosters import Rosters
 from haunts.operators.skew import grid_join, lookup_join
+from haunts.sources.scratch import materialize
 
 PAIR = ["userid", "friendid"]
 PAIR_SCHEMA = "userid bigint, friendid bigint"
@@ -54,7 +55,7 @@ def gained_counts(newcomers: DataFrame, known: DataFrame) -> DataFrame:
     def counts(pairs: Tally) -> list[np.ndarray]:
         return pairs.select(pairs.member != pairs.other, pairs.meetings)
 
-    everyone = as_memberships(newcomers, "false AS bystander").union(as_memberships(known, "true"))
+    everyone = materialize(as_memberships(newcomers, "false AS bystander").union(as_memberships(known, "true")))
     return Rosters.with_bystanders(everyone).tally(counts, f"{PAIR_SCHEMA}, raises bigint")
 
 
@@ -67,12 +68,13 @@ def visit_raises(visit_counts: DataFrame, known: DataFrame) -> DataFrame:
     def totals(pairs: Tally) -> list[np.ndarray]:
         return pairs.select(pairs.member != pairs.other, pairs.total(pairs.own("visits") + pairs.theirs("visits")))
 
-    everyone = as_memberships(visit_counts, "visits", "false AS known").union(as_memberships(known, "0", "true"))
+    visitors = as_memberships(visit_counts, "visits", "false AS known")
+    everyone = materialize(visitors.union(as_memberships(known, "0", "true")))
     rosters = Rosters(everyone.withColumn("known", ~F.col("known")), everyone, ["group", "known"])
     return rosters.tally(totals, f"{PAIR_SCHEMA}, raises bigint")
 
 
-def same_day_meetings(newcomers: DataFrame, known: DataFrame) -> DataFrame:
+def same_day_meetings(newcomers: DataFrame, known: DataFrame | None) -> DataFrame:
     """``userid, friendid, meetings, first_day, last_day``, smaller id first, that new daily visitors add to known ones.
 
     Both tables hold distinct rows of ``day, venueid, userid`` and share none.
@@ -83,9 +85,12 @@ def same_day_meetings(newcomers: DataFrame, known: DataFrame) -> DataFrame:
         span = pairs.total(days, np.minimum), pairs.total(days, np.maximum)
         return pairs.select(pairs.member < pairs.other, pairs.meetings, *span)
 
-    day = ["day", "unix_date(day) AS day_number"]
-    everyone = as_memberships(newcomers, *day, "false AS bystander").union(as_memberships(known, *day, "true"))
-    rosters = Rosters.with_bystanders(everyone, ["day", "group"])
+    day, place = ["day", "unix_date(day) AS day_number"], ["group", "day"]
+    if known is None:
+        rosters = Rosters(as_memberships(newcomers, *day), on=place)
+    else:
+        everyone = as_memberships(newcomers, *day, "false AS bystander").union(as_memberships(known, *day, "true"))
+        rosters = Rosters.with_bystanders(materialize(everyone), place)
     return rosters.tally(meetings, f"{PAIR_SCHEMA}, meetings bigint, first_day date, last_day date")
 
 
@@ -94,5 +99,5 @@ def shared_venues(pairs: DataFrame, checkins: DataFrame) -> DataFrame:
 
     Only the first user's venues are listed, so a very active friend costs nothing extra.
     """
-    own = grid_join(pairs, checkins.select("userid", "venueid"), ["userid"])
+    own = materialize(grid_join(pairs, checkins.select("userid", "venueid"), ["userid"]))
     return lookup_join(own, checkins.withColumnRenamed("userid", "friendid"), ["friendid", "venueid"])

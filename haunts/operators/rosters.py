@@ -32,7 +32,7 @@ Summary = Callable[[Tally], Sequence[np.ndarray]]
 
 
 class Rosters:
-    """Each row of ``readers`` meets each row of ``listed`` in its group. Without ``listed`` the readers meet each other.
+    """Each of the ``readers`` meets everyone ``listed`` in their group, by default the readers themselves.
 
     Both tables have an integer ``member``, the columns ``on`` that name a group, and only such further columns as
     the tally needs. No number may be null. They are read several times, so pass rows that are written or cheap.

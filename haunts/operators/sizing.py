@@ -79,7 +79,7 @@ def _listed_classes(overlaps: Overlaps) -> DataFrame:
 
 
 def _companies(overlaps: Overlaps) -> DataFrame:
-    """For each ``member`` and circle: the number of crowds that are ``shared`` in it, and of ``others`` who are in it."""
+    """For each ``member`` and circle: the number of crowds that are ``shared`` in it, and of ``others`` in it."""
     circles = with_group_size(overlaps.circles().select("member", "circle"), "circle", "size")
     return circles.selectExpr("member", "size(circle) AS shared", "size - 1 AS others")
 

@@ -3,16 +3,19 @@
 ``model_dir`` must not exist yet. Without it the model goes to a new folder in the shared folder, which is kept.
 """
 
+import json
 import logging
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from haunts.learning.groups import assign_groups, describe_behaviour, fit_groups
+from haunts.learning.groups import assign_groups, describe_behaviour, fit_centres
 from haunts.learning.growth import GrowthModel, fit_growth
 from haunts.learning.ratings import RatingModel, fit_ratings, mean_ratings
 from haunts.learning.taste import by_taste, learn_profiles
+from haunts.operators.skew import key_join
 from haunts.plans.inputs import CUTOFF, earlier_visits, later_visits
+from haunts.sources.files import Files
 from haunts.sources.scratch import materialize, shared_folder
 from haunts.sources.tables import read_table
 
@@ -32,9 +35,9 @@ def learned_taste_groups(spark: SparkSession, data_dir: str, model_dir: str | No
     visits = read_table(spark, data_dir, "visits")
     describe_behaviour(visits, learn_profiles(visits)).write.parquet(f"{folder}/users")
     users = spark.read.parquet(f"{folder}/users")
-    model = fit_groups(users)
-    model.save(f"{folder}/centres")
-    return assign_groups(model, users)
+    centres = fit_centres(users)
+    Files(spark, folder).create_text(f"{folder}/centres.json", json.dumps(centres))
+    return assign_groups(centres, users)
 
 
 def predict_pair_growth(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
@@ -50,8 +53,9 @@ def predict_ratings(spark: SparkSession, data_dir: str, model_dir: str | None =
     folder = _model_folder(spark, model_dir, "ratings")
     earlier = earlier_visits(spark, data_dir)
     fit_ratings(earlier).save(folder)
-    first_rated = mean_ratings(later_visits(spark, data_dir)).join(mean_ratings(earlier), ["userid", "venueid"], "left_anti")
-    return RatingModel.load(spark, folder).predict(materialize(first_rated.withColumnRenamed("rating", "actual_rating")))
+    later = mean_ratings(later_visits(spark, data_dir)).withColumnRenamed("rating", "actual_rating")
+    first_rated = key_join(later, mean_ratings(earlier), ["userid", "venueid"], "left_anti")
+    return RatingModel.load(spark, folder).predict(materialize(first_rated))
 
 
 def _model_folder(spark: SparkSession, model_dir: str | None, kind: str) -> str:

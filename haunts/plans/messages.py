@@ -18,12 +18,11 @@ from haunts.plans.inputs import (
 from haunts.sources.catalog import CHECKINS, QUARANTINED_MESSAGES, private_store
 from haunts.sources.scratch import scratch_folder
 from haunts.sources.tables import read_table
-from haunts.sources.topics import MessageLog
+from haunts.sources.topics import POSITION, MessageLog
 from haunts.streaming.batches import BATCH_SECONDS
 from haunts.streaming.ingest import append_unique_checkins, append_valid_visits, track_checkins
 
 LIVE_TOPICS = "checkins_app,checkins_web"
-POSITION = ["topic", "partition_no", "offset_no"]
 
 
 def stream_valid_visits(spark: SparkSession, data_dir: str, topics: str = LIVE_TOPICS) -> DataFrame:
@@ -89,7 +88,8 @@ REJECTED_CHECKIN_MESSAGES_SQL = f"""
 def decode_pair_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages between the two stream stages as typed pair events, each with its status."""
     status = F.coalesce("reason", F.lit("ok")).alias("status")
-    return decode_pairs(pair_topics(data_dir).read(spark)).select(*POSITION, "userid", "increment_by", "friendid", status)
+    decoded = decode_pairs(pair_topics(data_dir).read(spark))
+    return decoded.select(*POSITION, "userid", "increment_by", "friendid", status)
 
 
 DECODE_PAIR_MESSAGES_SQL = f"""

@@ -9,7 +9,8 @@ from haunts.plans.inputs import STORED_VISITED_SQL, best_friends_sql, common_cou
 from haunts.sources.catalog import USER_COUNT, USER_FRIEND, private_store
 from haunts.sources.tables import read_table
 
-LIVE_COUNTS_SQL = "(SELECT userid, friendid, max(common_count) AS common_count FROM user_count WHERE flag GROUP BY 1, 2)"
+LIVE_COUNTS_SQL = """(
+    SELECT userid, friendid, max(common_count) AS common_count FROM user_count WHERE flag GROUP BY 1, 2)"""
 LIVE_FRIENDS_SQL = best_friends_sql(LIVE_COUNTS_SQL, "common_count")
 
 
@@ -57,7 +58,8 @@ def serve_venue_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
 SERVE_VENUE_LOOKUPS_SQL = """
     SELECT request_id, venueid, coalesce(len(userids), 0) AS visitors, coalesce(userids, []) AS userids
     FROM lookups
-    LEFT JOIN (SELECT venueid, list(DISTINCT userid ORDER BY userid) AS userids FROM checkins GROUP BY 1) USING (venueid)
+    LEFT JOIN (SELECT venueid, list(DISTINCT userid ORDER BY userid) AS userids FROM checkins GROUP BY 1)
+    USING (venueid)
     WHERE kind = 'venue'"""
 
 

@@ -42,7 +42,7 @@ class Files:
         self._system.mkdirs(self._path(path))
 
     def make_temporary_folder(self, parent: str, label: str, cleanup: ExitStack | None = None) -> str:
-        """Create a folder under a new name. That folder alone is removed by ``cleanup``, or when the application ends."""
+        """Create a folder under a new name. It alone is removed, by ``cleanup`` or when the application ends."""
         path = f"{parent.rstrip('/')}/{label}-{uuid.uuid4().hex}"
         self.make_folder(path)
         if cleanup is None:

@@ -26,7 +26,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new, empty folder in the shared folder. It lasts as long as the current ``scratch_scope`` or the application."""
+    """A new, empty folder in the shared folder. It ends with the current ``scratch_scope`` or the application."""
     parent = shared_folder(spark)
     return Files(spark, parent).make_temporary_folder(parent, f"haunts-{label}", _scope.get())
 

@@ -178,7 +178,8 @@ class Snapshot:
         earlier = self.parts_of(table) if isinstance(change, Upsert) else []
         path = self._write(table, change.rows if earlier else _not_deleted(change.rows), change.regroup, extra_columns)
         columns = StructType([*StructType.fromDDL(table.schema), *change.rows.select(*extra_columns).schema])
-        return Prepared(table, self._compacted(table, [*earlier, path]), self.store.spark.read.schema(columns).parquet(path))
+        written = self.store.spark.read.schema(columns).parquet(path)
+        return Prepared(table, self._compacted(table, [*earlier, path]), written)
 
     def commit(self, *changes: Change, bookmarks: Mapping[str, object] | None = None) -> "Snapshot":
         """Apply the changes, at most one per table, and set the bookmarks, all in one step."""
@@ -210,7 +211,8 @@ class Snapshot:
     def _current_rows(self, table: Table, scans: list[DataFrame]) -> DataFrame:
         """Each key's last row among the scans of the table's parts. Only the later, small parts are ranked."""
         if not scans:
-            nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in StructType.fromDDL(table.schema)]
+            layout = StructType.fromDDL(table.schema)
+            nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in layout]
             return self.store.spark.range(0).select(*nulls).limit(0)
         if list(table.key) == table.columns:
             members = reduce(DataFrame.union, scans).select(*table.key)

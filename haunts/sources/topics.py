@@ -16,6 +16,7 @@ from haunts.sources.files import Files
 from haunts.sources.tables import SCHEMAS, stream_files
 
 MESSAGE_SCHEMA = SCHEMAS["checkin_messages"]
+POSITION = ["topic", "partition_no", "offset_no"]
 
 
 class Topics(Protocol):
@@ -48,7 +49,8 @@ class MessageLog:
         return _subscribed(spark.read.schema(MESSAGE_SCHEMA).parquet(self.path, recursiveFileLookup=True), topics)
 
     def stream(self, spark: SparkSession, topics: str | None = None) -> DataFrame:
-        return _subscribed(stream_files(spark, self.path, "parquet", MESSAGE_SCHEMA, recursiveFileLookup="true"), topics)
+        messages = stream_files(spark, self.path, "parquet", MESSAGE_SCHEMA, recursiveFileLookup="true")
+        return _subscribed(messages, topics)
 
     def publish(self, messages: DataFrame, topic: str, batch: str) -> None:
         """Messages go to partition 0, at offsets after the last one held. The offsets have gaps."""
@@ -133,7 +135,7 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
 
 
 def to_kafka_records(messages: DataFrame, topic: str) -> DataFrame:
-    return messages.select(F.lit(topic).alias("topic"), F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
+    return messages.selectExpr("msg_key AS key", "msg_value AS value").withColumn("topic", F.lit(topic))
 
 
 def _subscribed(messages: DataFrame, topics: str | None) -> DataFrame:

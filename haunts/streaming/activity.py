@@ -66,7 +66,7 @@ def track_load(
     """
 
     def step(snapshot: Snapshot, messages: DataFrame) -> list[Change]:
-        visitors = stored_visitors(snapshot, messages)
+        visitors = materialize(stored_visitors(snapshot, messages))
         sizes = visitors.groupBy("venueid").agg(F.count("*").alias("visitors"))
         bundles = messages.groupBy(*messages.columns).agg(F.count("*").alias("copies"))
         sized = lookup_join(bundles, sizes, ["venueid"], "left")
@@ -91,8 +91,8 @@ def track_companions(visits: DataFrame, store: Store, interval: float | None = B
 
     def step(snapshot: Snapshot, rows: DataFrame) -> list[Change]:
         newcomers = add_unknown(snapshot, DAILY_VISITORS, rows.distinct())
-        known = materialize(snapshot.read(DAILY_VISITORS, matching=newcomers.rows.select("day", "venueid")))
-        met = same_day_meetings(newcomers.rows, known)
+        known = snapshot.read(DAILY_VISITORS, matching=newcomers.rows.select("day", "venueid"))
+        met = same_day_meetings(newcomers.rows, known if snapshot.has(DAILY_VISITORS) else None)
         return [newcomers, _accumulate(snapshot, COMPANIONS, met, meetings=add, first_day=F.least, last_day=F.greatest)]
 
     days = with_event_time(visits).select(F.col("visited_at").cast("date").alias("day"), "venueid", "userid")
@@ -103,7 +103,8 @@ def track_busy_venues(visits: DataFrame, store: Store, interval: float | None =
     """Keep the venues with the most visitors in each hour of the senders' clocks. A late row reranks its hour."""
 
     def step(snapshot: Snapshot, rows: DataFrame) -> list[Change]:
-        visitors = snapshot.look_up(rows.groupBy(*HOURLY_VISITORS.key).agg(F.count("*").alias("added")), HOURLY_VISITORS)
+        added = rows.groupBy(*HOURLY_VISITORS.key).agg(F.count("*").alias("added"))
+        visitors = snapshot.look_up(added, HOURLY_VISITORS)
         visitors = visitors.withColumn("visits", F.col("added") + F.zeroifnull("stored_visits"))
         seen = snapshot.prepare(Upsert(HOURLY_VISITORS, visitors), "added")
         figures = seen.rows.groupBy(*VENUE_HOURS.key).agg(

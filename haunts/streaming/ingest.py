@@ -12,7 +12,7 @@ from haunts.operators.messages import CHECKIN_FIELDS, accepted, decode_checkins,
 from haunts.operators.visits import checkins_of
 from haunts.sources.catalog import CHECKINS
 from haunts.sources.store import Change, Snapshot, Store, Upsert
-from haunts.sources.topics import Topics
+from haunts.sources.topics import POSITION, Topics
 from haunts.streaming.batches import BATCH_SECONDS, Batch, apply_stream, file_sink, for_each_batch
 
 STATE_PROVIDER_SETTING = "spark.sql.streaming.stateStore.providerClass"
@@ -33,7 +33,7 @@ def append_valid_visits(
     spark: SparkSession, source: Topics, topics: str | None, folder: str, interval: float | None = BATCH_SECONDS
 ) -> DataFrame:
     """Append each valid message, with its position and its five fields, to a Parquet table. Returns that table."""
-    visits = accepted(checkin_stream(spark, source, topics)).select("topic", "partition_no", "offset_no", *CHECKIN_FIELDS)
+    visits = accepted(checkin_stream(spark, source, topics)).select(*POSITION, *CHECKIN_FIELDS)
     file_sink(visits, f"{folder}/_checkpoint", interval).start(folder).awaitTermination()
     return spark.read.schema(visits.schema).parquet(folder)
 
@@ -77,9 +77,9 @@ def archive_stream(source: Topics, topics: str | None, archiver: Archiver, inter
     store, group = archiver.store, archiver.group
 
     def stage(batch: Batch) -> None:
-        archiver.stage(batch.snapshot, batch.rows, batch.bookmarks)
+        archiver.stage_streamed(batch.snapshot, batch.rows, batch.bookmarks)
 
-    messages = source.stream(store.spark, topics).select("topic", "partition_no", "offset_no", "msg_value")
+    messages = source.stream(store.spark, topics).select(*POSITION, "msg_value")
     for_each_batch(messages, store, f"archive_{group}", stage, interval, go_on=archiver.deliver)
 
 

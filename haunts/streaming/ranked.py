@@ -9,7 +9,7 @@ from haunts.functions.times import interval_start
 from haunts.jobs.updates import quarantine, raise_counts
 from haunts.operators.counts import RANKED_KEY, ranked_history, total_raises
 from haunts.operators.messages import accepted
-from haunts.operators.pairs import PAIR
+from haunts.operators.pairs import PAIR, PAIR_SCHEMA
 from haunts.operators.serving import friend_lists
 from haunts.operators.skew import key_join
 from haunts.sources.catalog import USER_COUNT, USER_FRIEND
@@ -20,11 +20,14 @@ from haunts.streaming.batches import BATCH_SECONDS, apply_stream
 from haunts.streaming.ingest import pair_stream
 
 SUGGESTIONS = Table(
-    "suggestions", "userid bigint, friendids array<bigint>, common_counts array<bigint>", key=("userid",), order=("userid",)
+    "suggestions",
+    "userid bigint, friendids array<bigint>, common_counts array<bigint>",
+    key=("userid",),
+    order=("userid",),
 )
 
 # What ``log_ranked_changes`` needs to revise a pair's history: its raises so far, and the tables as they were before.
-INTERVAL_RAISES = Table("interval_raises", "userid bigint, friendid bigint, interval_start timestamp_ntz, raises bigint")
+INTERVAL_RAISES = Table("interval_raises", f"{PAIR_SCHEMA}, interval_start timestamp_ntz, raises bigint")
 OPENING_USER_FRIEND = replace(USER_FRIEND, name="opening_user_friend")
 OPENING_USER_COUNT = replace(USER_COUNT, name="opening_user_count")
 
@@ -89,5 +92,6 @@ def _suggestions(counts: DataFrame) -> DataFrame:
 def _revision(logged: DataFrame, history: DataFrame, opening: DataFrame) -> DataFrame:
     """The writes that turn the ``logged`` rows into ``history`` in a table that once held the ``opening`` rows."""
     taken_back = logged.select(*RANKED_KEY).join(history, RANKED_KEY, "left_anti")
-    restored = taken_back.join(opening.withColumn("deleted", F.lit(False)), RANKED_KEY, "left").fillna({"deleted": True})
+    once_stored = opening.withColumn("deleted", F.lit(False))
+    restored = taken_back.join(once_stored, RANKED_KEY, "left").fillna({"deleted": True})
     return history.join(logged, history.columns, "left_anti").unionByName(restored, allowMissingColumns=True)

@@ -54,7 +54,7 @@ def distances(around, start):
     return hops
 
 
-def pagerank(around, passes=20):
+def pagerank(around, passes):
     scores = dict.fromkeys(around, 1 / len(around))
     for _ in range(passes):
         shares = {user: scores[user] / sum(weights.values()) for user, weights in around.items()}
@@ -63,7 +63,7 @@ def pagerank(around, passes=20):
     return scores
 
 
-def labels(around, passes=10):
+def labels(around, passes):
     def winner(user):
         votes = Counter({current[user]: max(around[user].values())})
         for other, weight in around[user].items():

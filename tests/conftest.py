@@ -8,16 +8,33 @@ import pytest
 from haunts.session import CROWD_SIZE, TASK_ROWS, build_session
 from haunts.sources.store import Store
 from tests import town
+from tests.support import session_with
+
+# Most tests run many jobs over a few rows, for which planning adaptively and generating code only cost time.
+LEAN = {
+    "spark.sql.shuffle.partitions": 2,
+    "spark.sql.leafNodeDefaultParallelism": 2,
+    "spark.sql.adaptive.enabled": False,
+    "spark.sql.codegen.wholeStage": False,
+    "spark.sql.codegen.factoryMode": "NO_CODEGEN",
+}
+
+# Small data then takes the ways meant for large: keys are split, crowds set aside and joins shuffled.
+CRAMPED = {
+    TASK_ROWS.key: 9,
+    CROWD_SIZE.key: 1,
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.execution.arrow.maxRecordsPerBatch": 7,
+}
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory):
+def standard(tmp_path_factory):
+    """A session with the library's own settings."""
     settings = {
         "spark.master": "local[*]",
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
-        # The tests run thousands of tiny jobs, for which the optimizing compiler only costs time.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
     }
     session = build_session("tests", settings)
@@ -27,20 +44,18 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def cramped(spark):
-    """A session in which small data takes the ways meant for large: keys are split, crowds set aside, joins shuffled."""
-    session = spark.newSession()
-    session.conf.set(TASK_ROWS.key, 9)
-    session.conf.set(CROWD_SIZE.key, 1)
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
-    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
-    session.conf.set("spark.sql.shuffle.partitions", 1)
-    return session
+def spark(standard):
+    return session_with(standard, LEAN)
+
+
+@pytest.fixture(scope="session")
+def cramped(standard):
+    return session_with(standard, LEAN | CRAMPED)
 
 
 @pytest.fixture(params=["spark", "cramped"])
 def session(request):
-    """Both sessions in turn. They must give the same results."""
+    """The lean and the cramped session in turn. They must give the same results."""
     return request.getfixturevalue(request.param)
 
 

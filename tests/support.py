@@ -29,6 +29,13 @@ class Outage(Exception):
     """Stands for a process that dies."""
 
 
+def session_with(spark, settings):
+    session = spark.newSession()
+    for key, value in settings.items():
+        session.conf.set(key, value)
+    return session
+
+
 def arrow_table(records, schema):
     layout = pa.schema((name, ARROW_TYPES[kind]) for name, kind in map(str.split, schema.split(",")))
     return pa.Table.from_pylist([dict(zip(layout.names, record, strict=True)) for record in records], layout)
@@ -53,7 +60,8 @@ def rows(result, *columns):
 def files_of(store, table):
     """The rows of each of a table's files, in the order in which they are stored."""
     folders = [Path(part.removeprefix("file:")) for part in store.snapshot().parts_of(table)]
-    files = [pq.read_table(file, columns=table.columns) for folder in folders for file in sorted(folder.glob("*.parquet"))]
+    paths = [path for folder in folders for path in sorted(folder.glob("*.parquet"))]
+    files = [pq.read_table(path, columns=table.columns) for path in paths]
     return [[tuple(row.values()) for row in file.to_pylist()] for file in files]
 
 
@@ -86,7 +94,7 @@ def fill_store(store, folder, checkins=(), counts=None):
 
 def checkin(userid, venueid, **fields):
     """A check-in message as producers write it."""
-    usual = {"partitionkey": "1", "userid": userid, "venueid": venueid, "created_at": "2024-08-01 16:00:00", "rating": 3}
+    usual = {"partitionkey": "1", "userid": userid, "venueid": venueid, "created_at": str(START), "rating": 3}
     return json.dumps(usual | fields)
 
 
@@ -102,7 +110,7 @@ class Feed:
     def send(self, texts, seconds=None, topic="live", partition=0):
         offsets = range(self.sent, self.sent + len(texts))
         arrivals = [START + timedelta(seconds=second) for second in seconds or offsets]
-        messages = [(topic, partition, offset, time, None, text) for offset, time, text in zip(offsets, arrivals, texts)]
+        messages = [(topic, partition, offset, at, None, text) for offset, at, text in zip(offsets, arrivals, texts)]
         write_file(self.folder / f"{self.sent:06d}.parquet", messages, MESSAGE_SCHEMA)
         self.sent += len(texts)
 

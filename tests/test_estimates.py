@@ -29,7 +29,7 @@ def visits(data_dir):
 
 
 def share_within(estimates, truths, relative, absolute):
-    return np.mean([abs(estimate - truths[key]) <= max(relative * truths[key], absolute) for key, _, estimate in estimates])
+    return np.mean([guess == pytest.approx(truths[key], rel=relative, abs=absolute) for key, _, guess in estimates])
 
 
 def test_estimated_candidates(spark, data_dir, visits):

@@ -2,7 +2,8 @@
 
 import random
 from collections import Counter
-from itertools import combinations, pairwise, product
+from functools import partial
+from itertools import combinations, pairwise, permutations, product
 
 import pytest
 
@@ -12,6 +13,8 @@ from haunts.graph.links import close_links
 from haunts.graph.neighbourhood import by_mutual_links, triangles
 from haunts.graph.propagation import communities, core_numbers, pagerank
 from haunts.operators.pairs import PAIR_SCHEMA
+from haunts.plans import network
+from haunts.session import side_by_side
 from haunts.sources.catalog import CHECKINS
 from tests import brute, town
 from tests.support import as_rows, frame, rows
@@ -57,13 +60,14 @@ def test_a_long_scattered_chain_is_one_component(spark):
 
 
 def test_pagerank(links):
-    assert dict(pagerank(links).collect()) == pytest.approx(brute.pagerank(AROUND), rel=1e-9)
+    assert dict(pagerank(links, passes=6).collect()) == pytest.approx(brute.pagerank(AROUND, passes=6), rel=1e-9)
 
 
 def test_communities(links):
-    labels = brute.labels(AROUND)
+    labels = brute.labels(AROUND, passes=3)
     sizes = Counter(labels.values())
-    assert rows(communities(links)) == Counter((user, label, sizes[label]) for user, label in labels.items())
+    expected = [(user, label, sizes[label]) for user, label in labels.items()]
+    assert rows(communities(links, passes=3)) == Counter(expected)
 
 
 def test_core_numbers(links):
@@ -80,7 +84,7 @@ def test_triangles(links):
 
 
 def test_friends_of_friends(links):
-    strangers = [(user, other) for user, other in product(AROUND, AROUND) if user != other and other not in AROUND[user]]
+    strangers = [(user, other) for user, other in permutations(AROUND, 2) if other not in AROUND[user]]
     mutual = {(user, other): len(AROUND[user].keys() & AROUND[other].keys()) for user, other in strangers}
     assert rows(by_mutual_links(links)) == brute.best(mutual)
 
@@ -94,3 +98,14 @@ def test_separation(session, links, landmarks):
     requests = [*product([*AROUND, None, 999], repeat=2), (1, 2)]
     answers = separation(frame(session, requests, PAIR_SCHEMA), links, landmarks=landmarks)
     assert rows(answers) == Counter((*pair, hops(*pair)) for pair in requests)
+
+
+def test_the_ready_made_queries_run_all_their_passes(standard, town_dir):
+    visited = {visit[:2] for visit in town.tables()["visits"] if None not in visit[:2]}
+    around = brute.neighbours((*pair, count) for pair, count in brute.common_counts(visited).items() if count >= 3)
+    queries = network.friend_pagerank, network.friend_communities, network.friend_core, network.friend_components
+    scores, labels, cores, parts = side_by_side(standard, *[partial(query, standard, town_dir) for query in queries])
+    assert dict(scores.collect()) == pytest.approx(brute.pagerank(around, passes=20), rel=1e-9)
+    assert dict(labels.drop("community_size").collect()) == brute.labels(around, passes=10)
+    assert dict(cores.drop("links").collect()) == brute.core_numbers(around)
+    assert dict(parts.drop("component_size").collect()) == {u: min(brute.distances(around, u)) for _, u in visited}

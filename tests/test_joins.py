@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from haunts.operators import skew
 from haunts.operators.ranking import join_first, number_rows
 from haunts.session import TASK_ROWS
-from tests.support import frame, rows
+from tests.support import frame, rows, session_with
 
 LEFT = [(key, value) for key, size in {1: 40, None: 30, 2: 3, 3: 1}.items() for value in range(size)] + [(1, 0)]
 RIGHT = [(key, value) for key, size in {1: 12, None: 2, 2: 1, 4: 20}.items() for value in range(size)]
@@ -39,11 +39,10 @@ def test_keys_beyond_the_broadcast_bound_stay_whole_but_are_joined(left, right,
 
 
 def test_grid_join_spreads_one_key_over_all_tasks(spark):
-    session = spark.newSession()
-    session.conf.set(TASK_ROWS.key, 400)
-    side = session.range(400).withColumn("key", F.lit(1))
-    joined = skew.grid_join(side, side.withColumnRenamed("id", "other"), ["key"])
-    loads = [load for _, load in joined.groupBy(F.spark_partition_id()).count().collect()]
+    session = session_with(spark, {TASK_ROWS.key: 400})
+    side = frame(session, [(1, value) for value in range(400)], "key bigint, own bigint")
+    joined = skew.grid_join(side, side.toDF("key", "theirs"), ["key"])
+    loads = rows(joined, F.spark_partition_id()).values()
     assert sum(loads) == 400**2
     assert max(loads) < sum(loads) / 4
 
@@ -63,9 +62,7 @@ def test_narrowing_keeps_all_wanted_rows_and_few_others(cramped):
 
 
 def test_rows_are_numbered_across_slices(spark):
-    session = spark.newSession()
-    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
-    values = session.range(300).selectExpr("IF(id < 290, 0, id) AS key", "id")
+    values = spark.range(300).selectExpr("IF(id < 290, 0, id) AS key", "id")
     expected = [(0, value, 290 - value) for value in range(290)] + [(value, value, 1) for value in range(290, 300)]
     assert rows(number_rows(values, ["key"], [F.desc("id")], "number")) == Counter(expected)
 

@@ -2,6 +2,7 @@
 
 from collections import Counter
 from datetime import datetime
+from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -43,7 +44,7 @@ def test_users_of_close_taste_meet_far_more_often_than_others(spark, data_dir, t
     users = {visit["userid"] for visit in earlier}
     met = brute.common_counts((venue, user) for venue, user in checkins(later) if user in users)
     found = learned.learned_friend_suggestions(spark, data_dir, str(tmp_path / "model")).collect()
-    assert Counter((row.userid, row.friend_rank) for row in found) == {(u, rank): 1 for u in users for rank in (1, 2, 3)}
+    assert Counter((row.userid, row.friend_rank) for row in found) == Counter(product(users, (1, 2, 3)))
     assert np.mean([(row.userid, row.friendid) in met for row in found]) >= 5 * len(met) / len(users) / (len(users) - 1)
     assert set(pq.read_table(tmp_path / "model")["userid"].to_pylist()) == users
 
@@ -94,7 +95,7 @@ def test_later_visits_do_not_reach_the_model(spark, town_dir, tmp_path, query):
 
 @pytest.mark.parametrize("users", [1, 2])
 def test_models_cope_with_hardly_any_users(spark, tmp_path, users):
-    visits = [(venue, 2**62 + user, 4, None, None, datetime(2024, venue, 1)) for user in range(users) for venue in (5, 6)]
+    visits = [(n, 2**62 + user, 4, None, None, datetime(2024, n, 1)) for user, n in product(range(users), (5, 6))]
     folder = town.write_folder(tmp_path, {"visits": visits})
     assert learned.learned_friend_suggestions(spark, folder).count() == users * (users - 1)
     assert learned.learned_taste_groups(spark, folder).count() == users

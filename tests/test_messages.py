@@ -12,7 +12,7 @@ from haunts.operators.messages import CHECKIN_FIELDS, decode_checkins, decode_pa
 from haunts.sources.tables import SCHEMAS
 from haunts.sources.topics import KafkaTopics, MessageLog, TextTopics, from_kafka_records, open_topics, to_kafka_records
 from tests import town
-from tests.support import checkin, frame, rows
+from tests.support import checkin, frame, rows, session_with
 
 REASONS = {
     checkin(1, 2): None,
@@ -91,8 +91,7 @@ def test_pair_events_become_keyless_texts(spark):
 
 
 def test_clocks_are_read_strictly_in_any_time_zone(spark):
-    session = spark.newSession()
-    session.conf.set("spark.sql.session.timeZone", "America/New_York")
+    session = session_with(spark, {"spark.sql.session.timeZone": "America/New_York"})
     unreadable = [*town.ODD_CLOCKS[:-1], "2024-03-10 24:00:00", "2024-03-10 02:30:59\n", "0000-01-01 00:00:00"]
     expected = dict.fromkeys(unreadable) | {
         "2024-03-10 02:30:59": datetime(2024, 3, 10, 2, 30, 50),

@@ -86,7 +86,7 @@ def test_related_venues(checkins):
 
 @pytest.mark.parametrize("threshold", [Fraction(1, 4), Fraction(1, 2), Fraction(1)])
 def test_no_similar_pair_is_missed(checkins, threshold):
-    similar = {(user, friend): value for (user, friend), value in JACCARD.items() if user < friend and value >= threshold}
+    similar = {pair: value for pair, value in JACCARD.items() if pair[0] < pair[1] and value >= threshold}
     assert similar
     assert rows(similar_users(checkins, threshold)) == as_rows(similar)
 

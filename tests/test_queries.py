@@ -18,11 +18,11 @@ def folders(samples, town_dir, tmp_path_factory):
 
 
 @pytest.fixture(scope="module")
-def results(request, spark, folders):
+def results(request, standard, folders):
     """The selected tests' results. Queries this small mostly wait, so several run at a time."""
 
     def run(name, folder):
-        return all_queries()[name](spark.newSession(), folders[folder]).toArrow()
+        return all_queries()[name](standard, folders[folder]).toArrow()
 
     cases = [item.callspec.params for item in request.session.items if item.module is request.module]
     pool = ThreadPoolExecutor(6)

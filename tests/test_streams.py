@@ -16,7 +16,18 @@ from haunts.sources.tables import SCHEMAS, stream_files
 from haunts.sources.topics import TextTopics
 from haunts.streaming import activity, counting, ingest, ranked
 from tests import brute
-from tests.support import START, Feed, as_rows, checkin, fill_store, live_rows, outage_at, rows, stored_counts, write_file
+from tests.support import (
+    START,
+    Feed,
+    as_rows,
+    checkin,
+    fill_store,
+    live_rows,
+    outage_at,
+    rows,
+    stored_counts,
+    write_file,
+)
 
 STORED = [(10, 1), (10, 2), (10, 3), (11, 1), (11, 2), (12, 3), (12, 4)]
 COUNTS = brute.common_counts(STORED)
@@ -118,7 +129,8 @@ def test_the_ranked_log_follows_arrival_times_and_not_deliveries(filled, feed):
     dice = random.Random(2)
     events = [(dice.randint(0, 39), dice.choice([1, 1, 2, 0, -1]), *dice.sample(range(1, 5), 2)) for _ in range(30)]
     for batch in events[:10], events[10:20], events[20:]:
-        feed.send([f"{user},{increment},{friend}" for _, increment, user, friend in batch], [event[0] for event in batch])
+        texts = [f"{user},{increment},{friend}" for _, increment, user, friend in batch]
+        feed.send(texts, [second for second, *_ in batch])
         ranked.log_ranked_changes(feed.log, None, filled, interval=None)
 
     counts, flags = COUNTS, {(user, count, friend): True for (user, friend), count in COUNTS.items()}
@@ -172,7 +184,7 @@ def test_late_visits_correct_companions_hours_and_sketches(spark, store, tmp_pat
             track(stream_files(spark, str(tmp_path / "visits"), "parquet", SCHEMAS["visits"]), store, interval=None)
 
     present = brute.sets_by_key(((hour, venue), user) for venue, user, hour in visits)
-    met = brute.sets_by_key((pair, place) for place, users in present.items() for pair in combinations(sorted(users), 2))
+    met = brute.sets_by_key((pair, place) for place in present for pair in combinations(sorted(present[place]), 2))
     companions = [(*pair, len(places), min(places)[0].date(), max(places)[0].date()) for pair, places in met.items()]
     assert rows(store.read(activity.COMPANIONS)) == Counter(companions)
 

@@ -33,8 +33,8 @@ ODD_CHECKINS = [
     '{"UserId": 5, "venueid": 7}',
     '  {"venueid":11,"rating":1,"userid":8,"created_at":"soon","partitionkey":"東京"}  ',
 ]
-ODD_PAIRS = [None, "", "userid,count,friendid", "1,1", "1,1,2,extra", " 1,1,2", "+1,01,002", "1,1.0,2", "3,1,3", "4,-9,5"]
-ODD_PAIRS += ["1,0,6", f"{2**63},1,2", f"1,{2**31},2", '"1",1,2', "١,1,2"]
+ODD_PAIRS = [None, "", "userid,count,friendid", "1,1", "1,1,2,extra", " 1,1,2", "+1,01,002", "1,1.0,2", "3,1,3"]
+ODD_PAIRS += ["4,-9,5", "1,0,6", f"{2**63},1,2", f"1,{2**31},2", '"1",1,2', "١,1,2"]
 ODD_CLOCKS = [None, "", " ", "2024-02-30 10:00:00", "2024-03-01T10:00:00", "2024-3-1 10:00:00", "1970-01-01 00:00:00"]
 
 
@@ -74,9 +74,11 @@ def tables():
         return [(dice.choice(topics), dice.randint(0, 2), 2 * place, time) for place, time in enumerate(times)]
 
     live = [*checkin_texts(), None, checkin(1, 8).replace(", ", ",\n"), checkin(2, 8) + "\r"]
-    pairs = [f"{dice.choice(USERS[:12])},{dice.choice([1, 1, 2])},{dice.choice(USERS[:12])}" for _ in range(150)] + ODD_PAIRS
-    counts = {(dice.choice(USERS[:14]), dice.choice(USERS[:14])): dice.choice([None, 0, 1, 1, 2, 3]) for _ in range(150)}
-    ranked = {(user, dice.randint(0, 4), friend): dice.choice([True, True, False, None]) for user, friend in [*counts] * 2}
+    talkers, stored = USERS[:12], USERS[:14]
+    pairs = [f"{dice.choice(talkers)},{dice.choice([1, 1, 2])},{dice.choice(talkers)}" for _ in range(150)] + ODD_PAIRS
+    counts = {(dice.choice(stored), dice.choice(stored)): dice.choice([None, 0, 1, 1, 2, 3]) for _ in range(150)}
+    flags = [True, True, False, None]
+    ranked = {(user, dice.randint(0, 4), friend): dice.choice(flags) for user, friend in [*counts] * 2}
     ids = [None, 999, *USERS[:14]]
     kinds = ["friends", "pair", "venue", "Pair"]
     topics = ["checkins_app", "checkins_web", "checkins_app_old"]
