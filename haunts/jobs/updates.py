@@ -5,7 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from haunts.operators.counts import ranked_writes
+from haunts.operators.counts import changed_counts, ranked_writes
 from haunts.operators.messages import rejected
 from haunts.operators.pairs import PAIR, gained_counts, visit_raises
 from haunts.operators.visits import checkins_of
@@ -44,6 +44,11 @@ def raise_counts(snapshot: Snapshot, raises: DataFrame) -> CountUpdate:
     return CountUpdate(raised, [counts, Upsert(USER_COUNT, ranked_writes(raised), regroup=False)])
 
 
+def raised_between(before: Snapshot, after: Snapshot) -> DataFrame:
+    """``userid, friendid, old_count, raises, new_count`` of the pairs whose count differs between two snapshots."""
+    return changed_counts(after.written_since(before, USER_FRIEND), before.read(USER_FRIEND))
+
+
 def add_visits(snapshot: Snapshot, visits: DataFrame) -> CountUpdate:
     """Raise the count between each visit's user and every other stored visitor of its venue by 1, repeats included."""
     visit_counts = visits.groupBy("venueid", "userid").agg(F.count("*").alias("visits"))

@@ -28,6 +28,9 @@ from haunts.sources.scratch import materialize
 # An entry of an array is so much cheaper than a row that a task takes this many of them in place of one.
 ENTRIES_PER_ROW = 4
 
+# With more blocks than this, a group's readers are spread over the tasks before they are copied for each block.
+MANY_BLOCKS = 50
+
 Summary = Callable[[Tally], Sequence[np.ndarray]]
 
 
@@ -118,16 +121,24 @@ class Rosters:
     def _delivered(self) -> DataFrame:
         """A row per reader and block of their group's roster."""
         if self._large_groups is None:
-            readers, rosters, cell = self._readers, self._collected(self._listed, self._on), self._on
+            cell = self._on
+            readers, rosters = self._readers, self._collected(self._listed, cell)
         else:
-            blocks = self._collected(self._in_blocks(self._listed, "listed"), [*self._on, "listed_block", "readers"])
-            readers = self._for_all_blocks(self._in_blocks(self._readers, "readers"), "listed")
-            rosters = self._for_all_blocks(blocks, "readers")
             cell = [*self._on, "readers_block", "listed_block"]
-            rosters = rosters.repartition(self._width, *cell)
+            readers, rosters = self._readers_in_grid(), self._rosters_in_grid().repartition(self._width, *cell)
         joined = readers.repartition(self._width, *cell).join(rosters.hint("merge"), cell)
         return joined.select(*self._readers.columns, *self._arrays).drop(*self._on)
 
+    def _readers_in_grid(self) -> DataFrame:
+        readers = self._in_blocks(self._readers, "readers")
+        if self._largest > MANY_BLOCKS * self._block_length:
+            readers = readers.repartition(self._width, *self._on, "readers_block")
+        return self._for_all_blocks(readers, "listed")
+
+    def _rosters_in_grid(self) -> DataFrame:
+        blocks = self._collected(self._in_blocks(self._listed, "listed"), [*self._on, "listed_block", "readers"])
+        return self._for_all_blocks(blocks, "readers")
+
     def _collected(self, listed: DataFrame, keys: Sequence[str]) -> DataFrame:
         names = [array.removeprefix("other_") for array in self._arrays]
         entries = F.collect_list(F.struct(*names))

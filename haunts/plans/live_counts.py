@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from haunts.functions.times import epoch_seconds
 from haunts.jobs.backlog import fold_pairs
-from haunts.jobs.updates import add_visits
-from haunts.operators.counts import changed_counts, ranked_writes
+from haunts.jobs.updates import add_visits, raised_between
+from haunts.operators.counts import ranked_writes
 from haunts.operators.messages import accepted, decode_checkins
 from haunts.operators.pairs import PAIR
 from haunts.operators.serving import list_entries
@@ -81,13 +81,13 @@ STREAM_PAIR_CONSUMER_SQL = f"SELECT * FROM {CONSUMED_COUNTS_SQL}"
 def two_stage_friend_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The counts raised by both stream stages in a chain, which stop halfway through the messages and restart."""
     store = private_store(spark, data_dir, CHECKINS, USER_FRIEND, USER_COUNT)
-    before = store.read(USER_FRIEND)
+    before = store.snapshot()
     checkins, pairs = MessageLog(scratch_folder(spark, "checkins")), TextTopics(scratch_folder(spark, "pairs"))
     for name, messages in _halves_by_arrival(checkin_topics(data_dir).read(spark)).items():
         checkins.append(messages, name)
         counting.emit_pairs(checkins, None, store, pairs, interval=None)
         counting.consume_pairs(pairs, counting.PAIR_TOPIC, store, interval=None)
-    return changed_counts(store.read(USER_FRIEND), before)
+    return raised_between(before, store.snapshot())
 
 
 TWO_STAGE_FRIEND_COUNTS_SQL = f"""
@@ -109,9 +109,9 @@ STREAM_DISTINCT_COUNTS_SQL = f"SELECT * FROM {common_counts_sql(ALL_CHECKINS_SQL
 def stream_counts_growing_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The counts raised when each live check-in adds 1 with all earlier visitors, stored or brought by the stream."""
     store = private_store(spark, data_dir, CHECKINS, USER_FRIEND)
-    before = store.read(USER_FRIEND)
+    before = store.snapshot()
     counting.count_with_earlier_visitors(checkin_topics(data_dir), None, store, interval=None)
-    return changed_counts(store.read(USER_FRIEND), before).select(*PAIR, F.col("new_count").alias("common_count"))
+    return raised_between(before, store.snapshot()).select(*PAIR, F.col("new_count").alias("common_count"))
 
 
 EARLIER_VISITOR_EVENTS_SQL = f"""(

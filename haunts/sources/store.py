@@ -159,6 +159,11 @@ class Snapshot:
             scans = [lookup_join(narrowed(rows, matching), keys, keys.columns, "left_semi") for rows in scans]
         return self._current_rows(table, scans)
 
+    def written_since(self, earlier: "Snapshot", table: Table) -> DataFrame:
+        """The current rows of at least those keys that were written after an earlier snapshot, from the new parts."""
+        new_parts = [path for path in self.parts_of(table) if path not in earlier.parts_of(table)]
+        return self._current_rows(table, [self._scan(table, path) for path in new_parts])
+
     def look_up(self, rows: DataFrame, table: Table, how: str = "left") -> DataFrame:
         """Join rows that have each of the table's keys at most once with the stored values, as ``stored_<column>``.
 
@@ -176,7 +181,7 @@ class Snapshot:
         """Write a change's rows ahead of the commit, so that further changes can be derived from them cheaply."""
         table = change.table
         earlier = self.parts_of(table) if isinstance(change, Upsert) else []
-        path = self._write(table, change.rows if earlier else _not_deleted(change.rows), change.regroup, extra_columns)
+        path = self._write(table, change.rows, change.regroup, extra_columns)
         columns = StructType([*StructType.fromDDL(table.schema), *change.rows.select(*extra_columns).schema])
         written = self.store.spark.read.schema(columns).parquet(path)
         return Prepared(table, self._compacted(table, [*earlier, path]), written)
@@ -222,8 +227,8 @@ class Snapshot:
         if table.key and len(scans) > 1:
             first, *later = scans
             changed_keys = reduce(DataFrame.union, later).select(*table.key)
-            scans = [key_join(first, changed_keys, table.key, "left_anti"), _not_deleted(_last_rows(table, later))]
-        return reduce(DataFrame.unionByName, scans).select(*table.columns)
+            scans = [key_join(first, changed_keys, table.key, "left_anti"), _last_rows(table, later)]
+        return reduce(DataFrame.unionByName, scans).where("deleted IS NOT TRUE").select(*table.columns)
 
     def _parts_after(self, change: Change) -> list[str]:
         return list((change if isinstance(change, Attach) else self.prepare(change)).parts)
@@ -257,7 +262,3 @@ def _last_rows(table: Table, parts: Sequence[DataFrame]) -> DataFrame:
         return parts[0]
     numbered = reduce(DataFrame.unionByName, (part.withColumn("_part", F.lit(i)) for i, part in enumerate(parts)))
     return top_k(numbered, table.key, [F.desc("_part")], 1, "_age").drop("_part", "_age")
-
-
-def _not_deleted(rows: DataFrame) -> DataFrame:
-    return rows.where("deleted IS NOT TRUE") if "deleted" in rows.columns else rows

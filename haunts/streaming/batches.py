@@ -4,7 +4,7 @@ Structured Streaming decodes the source and lands each micro-batch in a Parquet
 inbox, exactly once by its checkpoint. The job then takes what has landed as an
 ordinary DataFrame, with the full batch API at hand, and commits its changes together
 with a bookmark. A stop before that commit leaves no trace, and one after it
-leaves nothing to repeat.
+leaves nothing to repeat. Unlike ``foreachBatch``, this opens no callback port.
 """
 
 import re

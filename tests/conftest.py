@@ -8,7 +8,9 @@ import pytest
 from haunts.session import CROWD_SIZE, TASK_ROWS, build_session
 from haunts.sources.store import Store
 from tests import town
-from tests.support import session_with
+from tests.support import Feed, session_with
+
+pytest_plugins = ["tests.overlapping"]
 
 # Most tests run many jobs over a few rows, for which planning adaptively and generating code only cost time.
 LEAN = {
@@ -60,8 +62,19 @@ def session(request):
 
 
 @pytest.fixture
-def store(spark, tmp_path):
-    return Store(spark, tmp_path / "store")
+def home(tmp_path_factory):
+    """A new folder for one test, which lasts until the session ends."""
+    return tmp_path_factory.mktemp("test")
+
+
+@pytest.fixture
+def store(spark, home):
+    return Store(spark, home / "store")
+
+
+@pytest.fixture
+def feed(home):
+    return Feed(home / "feed")
 
 
 @pytest.fixture(scope="session")

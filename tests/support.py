@@ -1,6 +1,8 @@
 """Small helpers for building inputs and reading results."""
 
+import itertools
 import json
+import threading
 from collections import Counter
 from contextlib import contextmanager
 from datetime import datetime, timedelta
@@ -117,12 +119,11 @@ class Feed:
 
 @contextmanager
 def outage_at(owner, method, call=1):
-    """The code within must die just before the given call of a method."""
-    original, calls = getattr(owner, method), []
+    """The code within must die just before the given call of a method. Other threads are not affected."""
+    original, thread, calls = getattr(owner, method), threading.current_thread(), itertools.count(1)
 
     def dying(*arguments, **options):
-        calls.append(method)
-        if len(calls) >= call:
+        if threading.current_thread() is thread and next(calls) >= call:
             raise Outage
         return original(*arguments, **options)
 

@@ -8,26 +8,22 @@ from haunts.jobs.archive import Archiver
 from haunts.sources.catalog import OFFSETS, QUARANTINED_MESSAGES
 from haunts.sources.files import Files
 from haunts.streaming.ingest import archive_stream
-from tests.support import Feed, outage_at, rows
+from tests.support import outage_at, rows
 
 # Made-up texts of nine bytes, so that a line has ten.
 TEXTS = [f"text é{number:02d}" for number in range(10)]
 
 
 @pytest.fixture
-def feed(tmp_path):
-    return Feed(tmp_path / "feed")
-
-
-@pytest.fixture
-def folder(tmp_path):
-    return tmp_path / "archive"
+def folder(home):
+    return home / "archive"
 
 
 def archived(folder, topic="live"):
     return [path.read_text("utf-8").splitlines() for path in sorted((folder / f"topic={topic}").glob("*.txt"))]
 
 
+@pytest.mark.overlapping
 def test_files_roll_at_their_size_and_the_last_is_delivered_too(store, feed, folder):
     feed.send([*TEXTS, None, "two\nlines"])
     feed.send(["", " {bad "], topic="other")
@@ -41,6 +37,7 @@ def test_files_roll_at_their_size_and_the_last_is_delivered_too(store, feed, fol
     assert rows(store.read(QUARANTINED_MESSAGES), "reason") == Counter([("no_text",), ("several_lines",)])
 
 
+@pytest.mark.overlapping
 def test_each_run_takes_only_what_is_new(store, feed, folder):
     for texts in TEXTS[:4], TEXTS[4:]:
         feed.send(texts)
@@ -60,6 +57,7 @@ def test_a_run_that_dies_is_finished_by_the_next(store, feed, folder, rename):
     assert rows(store.read(OFFSETS)) == {("archiver", "live", 0, 10): 1}
 
 
+@pytest.mark.overlapping
 def test_a_stream_stops_at_its_file_limit_and_the_next_goes_on(store, feed, folder):
     feed.send(TEXTS)
     archive_stream(feed.log, None, Archiver(store, "archiver", folder, file_limit=2, file_bytes=35), interval=0.1)
@@ -69,6 +67,7 @@ def test_a_stream_stops_at_its_file_limit_and_the_next_goes_on(store, feed, fold
     assert sum(archived(folder), []) == TEXTS + TEXTS[:1]
 
 
+@pytest.mark.overlapping
 def test_a_stream_and_a_catch_up_of_one_group_share_its_offsets(store, feed, folder):
     feed.send(TEXTS[:3])
     Archiver(store, "archiver", folder).catch_up(feed.log, None)

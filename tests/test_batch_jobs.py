@@ -23,8 +23,8 @@ BAD_LINES = ["{bad", "{bad", checkin("5", 10)]
 
 
 @pytest.fixture
-def history(tmp_path):
-    folder = tmp_path / "history"
+def history(home):
+    folder = home / "history"
     folder.mkdir()
     lines = [checkin(user, venue) for user, venue in HISTORY[:-1]]
     (folder / "0.txt").write_text("\n".join(lines) + "\n")
@@ -32,6 +32,7 @@ def history(tmp_path):
     return str(folder)
 
 
+@pytest.mark.overlapping
 def test_loading_fills_the_three_tables_and_a_rerun_changes_nothing(store, history):
     for _ in range(2):
         load_history(history, store)
@@ -41,17 +42,18 @@ def test_loading_fills_the_three_tables_and_a_rerun_changes_nothing(store, histo
         assert rows(store.read(QUARANTINED_LINES)) == Counter([("1.txt", "{bad", 2), ("1.txt", BAD_LINES[2], 1)])
 
 
-def test_each_users_ranked_rows_lie_together_with_the_highest_count_first(store, tmp_path):
-    (tmp_path / "0.txt").write_text("\n".join(checkin(user, venue) for venue, user in town.checkins()))
-    load_history(str(tmp_path / "0.txt"), store)
+@pytest.mark.overlapping
+def test_each_users_ranked_rows_lie_together_with_the_highest_count_first(store, home):
+    (home / "0.txt").write_text("\n".join(checkin(user, venue) for venue, user in town.checkins()))
+    load_history(str(home / "0.txt"), store)
     files = files_of(store, USER_COUNT)
     assert all(file == sorted(file, key=lambda row: (row[0], -row[1], row[2])) for file in files)
     assert set(Counter(user for file in files for user in {row[0] for row in file}).values()) == {1}
 
 
-def test_loading_overwrites_counted_pairs_and_keeps_the_others(store, history, tmp_path):
+def test_loading_overwrites_counted_pairs_and_keeps_the_others(store, history, home):
     stored = {(1, 2): 9, (2, 1): 2, (8, 9): 4}
-    fill_store(store, tmp_path, [(99, 8)], stored)
+    fill_store(store, home, [(99, 8)], stored)
     with outage_at(Files, "create_text"):
         load_history(history, store)
     assert stored_counts(store) == stored
@@ -62,6 +64,7 @@ def test_loading_overwrites_counted_pairs_and_keeps_the_others(store, history, t
     assert (99, 8) in rows(store.read(CHECKINS))
 
 
+@pytest.mark.overlapping
 def test_the_typed_history_keeps_repeats_and_rows_without_a_day(store, history):
     type_history(history, store)
     type_history(history, store)
@@ -70,8 +73,9 @@ def test_the_typed_history_keeps_repeats_and_rows_without_a_day(store, history):
     assert any("/visit_day=2024-08-01/" in path for path in store.read(TYPED_HISTORY).inputFiles())
 
 
-def test_merging_loads_equals_a_recount_and_repeats_change_nothing(session, tmp_path):
-    store, visited = Store(session, tmp_path), town.checkins(size=60)
+@pytest.mark.overlapping
+def test_merging_loads_equals_a_recount_and_repeats_change_nothing(session, home):
+    store, visited = Store(session, home), town.checkins(size=60)
     for load in visited[::2], [*visited[::3], (None, 1)], visited:
         merge_visits(frame(session, load, CHECKINS.schema), store)
     assert merge_visits(frame(session, visited, CHECKINS.schema), store).isEmpty()
@@ -79,11 +83,11 @@ def test_merging_loads_equals_a_recount_and_repeats_change_nothing(session, tmp_
     assert as_rows(stored_counts(store)) == live_rows(store) == as_rows(brute.common_counts(visited))
 
 
-def test_the_backlog_is_folded_exactly_once(store, tmp_path):
-    fill_store(store, tmp_path, counts={(1, 2): 5, (7, 8): None})
+def test_the_backlog_is_folded_exactly_once(store, home):
+    fill_store(store, home, counts={(1, 2): 5, (7, 8): None})
     offsets = [("counter", "live", 0, 1), ("monitor", "live", 0, 0)]
     store.snapshot().commit(Upsert(OFFSETS, frame(store.spark, offsets, OFFSETS.schema)))
-    feed = Feed(tmp_path / "feed")
+    feed = Feed(home / "feed")
     feed.send(["1,100,2", "1,1,2", "2,1,1", "3,1,3"])
     with outage_at(Files, "create_text"):
         fold_pairs(feed.log, None, "counter", store)
@@ -94,8 +98,9 @@ def test_the_backlog_is_folded_exactly_once(store, tmp_path):
     assert rows(store.read(QUARANTINED_MESSAGES), "offset_no", "reason") == {(3, "self_pair"): 1}
 
 
-def test_repairing_and_compacting_the_ranked_table(store, tmp_path):
-    fill_store(store, tmp_path, counts=COUNTS)
+@pytest.mark.overlapping
+def test_repairing_and_compacting_the_ranked_table(store, home):
+    fill_store(store, home, counts=COUNTS)
     damage = [(1, 2, 2, False), (1, 7, 3, True), (2, 2, 1, None), (5, 1, 6, True), (5, 1, 7, None)]
     store.snapshot().commit(Upsert(USER_COUNT, frame(store.spark, damage, USER_COUNT.schema)))
     assert rows(repair_ranked(store)) == Counter([(1, 2, 2, True), (1, 7, 3, False), (2, 2, 1, True), (5, 1, 6, False)])
@@ -106,8 +111,8 @@ def test_repairing_and_compacting_the_ranked_table(store, tmp_path):
     assert sum(files_of(store, USER_COUNT), []) == [(user, -count, friend, True) for user, count, friend in in_order]
 
 
-def test_point_reads_filter_in_the_scan(store, tmp_path, capsys):
-    fill_store(store, tmp_path, [(venue, user) for user, venue in HISTORY], COUNTS)
+def test_point_reads_filter_in_the_scan(store, home, capsys):
+    fill_store(store, home, [(venue, user) for user, venue in HISTORY], COUNTS)
     reads = {
         "EqualTo(userid,3)": (serving.friends_of(store.read(USER_COUNT), 3, k=2), [(3, 1, 1), (3, 2, 1)]),
         "EqualTo(friendid,2)": (serving.count_of(store.read(USER_FRIEND), 1, 2), [(1, 2, 2)]),

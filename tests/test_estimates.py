@@ -16,6 +16,8 @@ from haunts.sources.tables import table_path
 from tests import brute
 from tests.support import frame
 
+pytestmark = pytest.mark.overlapping
+
 
 @pytest.fixture(params=["town", "sample"])
 def data_dir(request, town_dir, samples):

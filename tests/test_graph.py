@@ -7,7 +7,7 @@ from itertools import combinations, pairwise, permutations, product
 
 import pytest
 
-from haunts.graph import components as contraction
+from haunts.graph.components import components
 from haunts.graph.distance import separation
 from haunts.graph.links import close_links
 from haunts.graph.neighbourhood import by_mutual_links, triangles
@@ -19,6 +19,8 @@ from haunts.sources.catalog import CHECKINS
 from tests import brute, town
 from tests.support import as_rows, frame, rows
 
+pytestmark = pytest.mark.overlapping
+
 LINK_SCHEMA = f"{PAIR_SCHEMA}, weight bigint"
 
 
@@ -46,16 +48,15 @@ def test_close_links(session, min_common):
     assert rows(close_links(frame(session, town.checkins(), CHECKINS.schema), min_common)) == as_rows(close)
 
 
-def test_components(session, links, monkeypatch):
-    monkeypatch.setattr(contraction, "HELD_BATCHES", 1)
+def test_components(session, links):
     reached = {user: brute.distances(AROUND, user) for user in [*AROUND, 999]}
-    found = contraction.components(frame(session, zip(reached), "userid bigint"), links)
+    found = components(frame(session, zip(reached), "userid bigint"), links)
     assert rows(found) == Counter((user, min(others), len(others)) for user, others in reached.items())
 
 
-def test_a_long_scattered_chain_is_one_component(spark):
-    chain = spark.range(5000).selectExpr("id AS userid", "id + 1 AS friendid").repartition(8)
-    found = contraction.components(spark.range(5001).toDF("userid"), chain)
+def test_a_long_scattered_chain_is_one_component(cramped):
+    chain = cramped.range(5000).selectExpr("id AS userid", "id + 1 AS friendid").repartition(3)
+    found = components(cramped.range(5001).toDF("userid"), chain)
     assert rows(found, "component_id", "component_size") == {(0, 5001): 5001}
 
 

@@ -14,6 +14,8 @@ from haunts.plans.inputs import CUTOFF
 from haunts.sources.tables import table_path
 from tests import brute, town
 
+pytestmark = pytest.mark.overlapping
+
 SPLIT = datetime.fromisoformat(CUTOFF)
 
 
@@ -39,14 +41,14 @@ def area_under_curve(scores, outcomes):
     return (rank_sum - positives * (positives + 1) / 2) / positives / (len(outcomes) - positives)
 
 
-def test_users_of_close_taste_meet_far_more_often_than_others(spark, data_dir, tmp_path):
+def test_users_of_close_taste_meet_far_more_often_than_others(spark, data_dir, home):
     earlier, later = split_visits(data_dir)
     users = {visit["userid"] for visit in earlier}
     met = brute.common_counts((venue, user) for venue, user in checkins(later) if user in users)
-    found = learned.learned_friend_suggestions(spark, data_dir, str(tmp_path / "model")).collect()
+    found = learned.learned_friend_suggestions(spark, data_dir, str(home / "model")).collect()
     assert Counter((row.userid, row.friend_rank) for row in found) == Counter(product(users, (1, 2, 3)))
     assert np.mean([(row.userid, row.friendid) in met for row in found]) >= 5 * len(met) / len(users) / (len(users) - 1)
-    assert set(pq.read_table(tmp_path / "model")["userid"].to_pylist()) == users
+    assert set(pq.read_table(home / "model")["userid"].to_pylist()) == users
 
 
 def test_predicted_growth_beats_the_count_alone(spark, data_dir):
@@ -85,8 +87,8 @@ def test_members_of_a_taste_group_share_venues_more_often_than_others(spark, dat
 
 
 @pytest.mark.parametrize("query", [learned.learned_friend_suggestions, learned.predict_pair_growth])
-def test_later_visits_do_not_reach_the_model(spark, town_dir, tmp_path, query):
-    past = town.write_folder(tmp_path, {"visits": [visit for visit in town.tables()["visits"] if visit[-1] < SPLIT]})
+def test_later_visits_do_not_reach_the_model(spark, town_dir, home, query):
+    past = town.write_folder(home, {"visits": [visit for visit in town.tables()["visits"] if visit[-1] < SPLIT]})
     with_later, without = (sorted(query(spark, folder).collect()) for folder in (town_dir, past))
     assert with_later
     assert [row[:3] for row in with_later] == [row[:3] for row in without]
@@ -94,9 +96,9 @@ def test_later_visits_do_not_reach_the_model(spark, town_dir, tmp_path, query):
 
 
 @pytest.mark.parametrize("users", [1, 2])
-def test_models_cope_with_hardly_any_users(spark, tmp_path, users):
+def test_models_cope_with_hardly_any_users(spark, home, users):
     visits = [(n, 2**62 + user, 4, None, None, datetime(2024, n, 1)) for user, n in product(range(users), (5, 6))]
-    folder = town.write_folder(tmp_path, {"visits": visits})
+    folder = town.write_folder(home, {"visits": visits})
     assert learned.learned_friend_suggestions(spark, folder).count() == users * (users - 1)
     assert learned.learned_taste_groups(spark, folder).count() == users
     assert [row.predicted_rating for row in learned.predict_ratings(spark, folder).collect()] == [4] * users

@@ -14,6 +14,8 @@ from haunts.sources.catalog import CHECKINS
 from tests import brute, town
 from tests.support import as_rows, frame, rows
 
+pytestmark = pytest.mark.overlapping
+
 VISITED = town.checkins()
 VENUES = brute.venues_by_user(VISITED)
 VISITORS = brute.sets_by_key(VISITED)

@@ -1,7 +1,6 @@
 """Every ready-made query against its SQL, on sample data and on odd rows, and on no rows at all."""
 
 from collections import Counter
-from concurrent.futures import ThreadPoolExecutor
 
 import duckdb
 import pytest
@@ -10,24 +9,17 @@ from haunts.plans.listing import all_queries, sql_of
 from haunts.sources.tables import SCHEMAS, table_path
 from tests import town
 
+pytestmark = pytest.mark.overlapping
 
-@pytest.fixture(scope="module")
-def folders(samples, town_dir, tmp_path_factory):
-    empty = town.write_folder(tmp_path_factory.mktemp("empty"), {})
-    return {"sample": str(samples / "sf0.001"), "town": town_dir, "empty": empty}
 
+@pytest.fixture(params=["sample", "town"])
+def data_dir(request, town_dir):
+    return town_dir if request.param == "town" else str(request.getfixturevalue("samples") / "sf0.001")
 
-@pytest.fixture(scope="module")
-def results(request, standard, folders):
-    """The selected tests' results. Queries this small mostly wait, so several run at a time."""
 
-    def run(name, folder):
-        return all_queries()[name](standard, folders[folder]).toArrow()
-
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
-    pool = ThreadPoolExecutor(6)
-    yield {(case["name"], case["folder"]): pool.submit(run, **case) for case in cases}
-    pool.shutdown(cancel_futures=True)
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    return town.write_folder(tmp_path_factory.mktemp("empty"), {})
 
 
 def comparable(table, columns):
@@ -38,19 +30,17 @@ def comparable(table, columns):
 
 
 @pytest.mark.parametrize("name", [name for name in all_queries() if sql_of(name)])
-@pytest.mark.parametrize("folder", ["sample", "town"])
-def test_query_equals_its_sql(results, folders, name, folder):
+def test_query_equals_its_sql(standard, data_dir, name):
     with duckdb.connect() as database:
         for table in SCHEMAS:
-            database.read_parquet(table_path(folders[folder], table)).create_view(table)
+            database.read_parquet(table_path(data_dir, table)).create_view(table)
         expected = database.sql(sql_of(name)).to_arrow_table()
-    actual = results[name, folder].result()
+    actual = all_queries()[name](standard, data_dir).toArrow()
     assert expected.num_rows > 0
     assert sorted(actual.column_names) == sorted(expected.column_names)
     assert comparable(actual, actual.column_names) == comparable(expected, actual.column_names)
 
 
 @pytest.mark.parametrize("name", all_queries())
-@pytest.mark.parametrize("folder", ["empty"])
-def test_query_over_empty_tables_is_empty(results, name, folder):
-    assert results[name, folder].result().num_rows == 0
+def test_query_over_empty_tables_is_empty(standard, empty_dir, name):
+    assert all_queries()[name](standard, empty_dir).collect() == []

@@ -12,13 +12,13 @@ import pytest
 from haunts.operators.serving import list_entries
 from haunts.sources.catalog import CHECKINS, QUARANTINED_MESSAGES, USER_COUNT
 from haunts.sources.files import Files
+from haunts.sources.store import Store
 from haunts.sources.tables import SCHEMAS, stream_files
 from haunts.sources.topics import TextTopics
 from haunts.streaming import activity, counting, ingest, ranked
 from tests import brute
 from tests.support import (
     START,
-    Feed,
     as_rows,
     checkin,
     fill_store,
@@ -38,13 +38,8 @@ BY_VISIT = brute.raised({}, [(1, 2, 2), (1, 2, 3), (1, 3, 4), (2, 1, 3), (2, 2,
 
 
 @pytest.fixture
-def feed(tmp_path):
-    return Feed(tmp_path / "feed")
-
-
-@pytest.fixture
-def filled(store, tmp_path):
-    fill_store(store, tmp_path, STORED, COUNTS)
+def filled(store, home):
+    fill_store(store, home, STORED, COUNTS)
     return store
 
 
@@ -67,8 +62,8 @@ def test_every_visit_counts_once_across_outages(filled, feed):
     assert quarantined(filled) == Counter([(2, "not_object"), (4, "zero_id")])
 
 
-def test_an_emitter_that_dies_after_sending_does_not_send_again(filled, feed, tmp_path):
-    pairs = TextTopics(str(tmp_path / "pairs"))
+def test_an_emitter_that_dies_after_sending_does_not_send_again(filled, feed, home):
+    pairs = TextTopics(str(home / "pairs"))
     feed.send(BATCHES[0])
     with outage_at(Files, "create_text"):
         counting.emit_pairs(feed.log, None, filled, pairs, interval=None)
@@ -78,8 +73,10 @@ def test_an_emitter_that_dies_after_sending_does_not_send_again(filled, feed, tm
     assert rows(pairs.read(filled.spark), "msg_value") == Counter(zip(expected))
 
 
-def test_both_stages_run_side_by_side_on_one_store(spark, filled, feed, tmp_path):
-    pairs = TextTopics(str(tmp_path / "pairs"))
+@pytest.mark.overlapping
+def test_both_stages_run_side_by_side_on_one_store(standard, feed, home):
+    filled, pairs = Store(standard.newSession(), home / "store"), TextTopics(str(home / "pairs"))
+    fill_store(filled, home, STORED, COUNTS)
     with ThreadPoolExecutor() as pool:
         stages = [
             pool.submit(counting.emit_pairs, feed.log, "live", filled, pairs, interval=0.5),
@@ -92,14 +89,15 @@ def test_both_stages_run_side_by_side_on_one_store(spark, filled, feed, tmp_path
                 while stored_counts(filled)[3, 4] != reached and time.monotonic() < deadline:
                     time.sleep(0.5)
         finally:
-            for query in spark.streams.active:
+            for query in filled.spark.streams.active:
                 query.stop()
     assert [stage.result() for stage in stages] == [None, None]
     assert as_rows(stored_counts(filled)) == live_rows(filled) == as_rows(BY_VISIT)
 
 
-def test_distinct_counts_equal_a_recount_after_every_batch(store, feed, tmp_path):
-    fill_store(store, tmp_path, STORED, {(1, 2): 99})
+@pytest.mark.overlapping
+def test_distinct_counts_equal_a_recount_after_every_batch(store, feed, home):
+    fill_store(store, home, STORED, {(1, 2): 99})
     visited = set(STORED)
     for batch in [(10, 4), (12, 1), (10, 4), (13, 5), (13, 6)], [(13, 7), (10, 4), (10, 1)]:
         feed.send([checkin(user, venue) for venue, user in batch])
@@ -109,6 +107,7 @@ def test_distinct_counts_equal_a_recount_after_every_batch(store, feed, tmp_path
     assert rows(store.read(CHECKINS)) == Counter(visited)
 
 
+@pytest.mark.overlapping
 def test_earlier_visitors_count_even_if_they_are_delivered_later(filled, feed):
     dice = random.Random(1)
     visits = [(dice.choice([10, 13]), dice.randint(1, 7), dice.randint(0, 12)) for _ in range(36)]
@@ -125,6 +124,7 @@ def test_earlier_visitors_count_even_if_they_are_delivered_later(filled, feed):
     assert rows(filled.read(CHECKINS)) == Counter({(venue, user) for venue, user, _ in arrivals})
 
 
+@pytest.mark.overlapping
 def test_the_ranked_log_follows_arrival_times_and_not_deliveries(filled, feed):
     dice = random.Random(2)
     events = [(dice.randint(0, 39), dice.choice([1, 1, 2, 0, -1]), *dice.sample(range(1, 5), 2)) for _ in range(30)]
@@ -145,6 +145,7 @@ def test_the_ranked_log_follows_arrival_times_and_not_deliveries(filled, feed):
     assert stored_counts(filled) == counts
 
 
+@pytest.mark.overlapping
 def test_friends_rise_into_the_suggestions_and_drop_out_of_them(filled, feed):
     counts = COUNTS
     for batch in [(3, 1, 5), (3, 1, 6)], [(6, 2, 3), (3, -1, 4)]:
@@ -155,17 +156,19 @@ def test_friends_rise_into_the_suggestions_and_drop_out_of_them(filled, feed):
     assert quarantined(filled) == Counter([(2, "self_pair"), (5, "self_pair")])
 
 
-def test_copies_are_recognised_and_visits_appended_once_after_a_restart(spark, filled, feed, tmp_path):
+@pytest.mark.overlapping
+def test_copies_are_recognised_and_visits_appended_once_after_a_restart(spark, filled, feed, home):
     for batch in BATCHES:
         feed.send(batch)
-        unique = ingest.append_unique_checkins(spark, feed.log, None, str(tmp_path / "unique"), interval=None)
-        valid = ingest.append_valid_visits(spark, feed.log, "live", str(tmp_path / "valid"), interval=None)
+        unique = ingest.append_unique_checkins(spark, feed.log, None, str(home / "unique"), interval=None)
+        valid = ingest.append_valid_visits(spark, feed.log, "live", str(home / "valid"), interval=None)
         ingest.track_checkins(feed.log, None, filled, interval=None)
     assert rows(unique, "userid", "venueid") == Counter([(4, 10), (1, 12)])
     assert rows(valid, "offset_no") == Counter([(0,), (1,), (3,)])
     assert rows(filled.read(CHECKINS)) == Counter([*STORED, (10, 4), (12, 1)])
 
 
+@pytest.mark.overlapping
 def test_the_load_adds_up_over_batches(filled, feed):
     for batch in *BATCHES, [checkin(1, 10), checkin(1, 99)]:
         feed.send(batch)
@@ -173,15 +176,16 @@ def test_the_load_adds_up_over_batches(filled, feed):
     assert rows(filled.read(activity.STREAM_LOAD)) == Counter([("live", START, 7, 5, 3 + 2 + 3 + 2)])
 
 
-def test_late_visits_correct_companions_hours_and_sketches(spark, store, tmp_path):
+@pytest.mark.overlapping
+def test_late_visits_correct_companions_hours_and_sketches(spark, store, home):
     dice = random.Random(3)
     visits = [(dice.randint(1, 5), dice.randint(1, 8), datetime(2024, 1, dice.randint(1, 3), 9)) for _ in range(70)]
     ignored = [(1, 0, 3, "2024-01-01 09:00:00", "1", START), (None, 1, 3, "2024-01-01 09:00:00", "1", START)]
     for number, batch in enumerate([visits[:30], visits[30:]]):
         records = [(venue, user, 3, str(hour.replace(minute=user)), "1", START) for venue, user, hour in batch]
-        write_file(tmp_path / "visits" / f"{number}.parquet", records + ignored, SCHEMAS["visits"])
+        write_file(home / "visits" / f"{number}.parquet", records + ignored, SCHEMAS["visits"])
         for track in activity.VISIT_TRACKERS.values():
-            track(stream_files(spark, str(tmp_path / "visits"), "parquet", SCHEMAS["visits"]), store, interval=None)
+            track(stream_files(spark, str(home / "visits"), "parquet", SCHEMAS["visits"]), store, interval=None)
 
     present = brute.sets_by_key(((hour, venue), user) for venue, user, hour in visits)
     met = brute.sets_by_key((pair, place) for place in present for pair in combinations(sorted(present[place]), 2))
