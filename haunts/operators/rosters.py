@@ -21,7 +21,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from haunts.functions.tally import Tally, tallies
-from haunts.operators.skew import lookup_join, side_sizes
+from haunts.operators.skew import is_small, lookup_join, side_sizes
 from haunts.session import TASK_ROWS, shuffle_width
 from haunts.sources.scratch import materialize
 
@@ -52,6 +52,8 @@ class Rosters:
             self.sizes = readers.groupBy(*on).agg(F.count("*").alias("readers"), F.count("*").alias("listed"))
         else:
             self.sizes = side_sizes(on, readers=readers, listed=listed)
+        if not is_small(readers):
+            self.sizes = materialize(self.sizes)
         totals = self.sizes.selectExpr("sum(listed)", "sum(double(readers) * listed)", "max(greatest(readers, listed))")
         self.entries, self.meetings, self._largest = (total or 0 for total in totals.first())
 

@@ -30,8 +30,9 @@ def estimated_bytes(rows: DataFrame) -> int:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
-def broadcast_threshold(rows: DataFrame) -> int:
-    return rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+def is_small(rows: DataFrame, cost: int = 1) -> bool:
+    """Whether the estimated size, times ``cost``, is within the session's threshold for broadcasts."""
+    return estimated_bytes(rows) * cost <= max(rows.sparkSession._jconf.autoBroadcastJoinThreshold(), 0)
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
@@ -56,9 +57,8 @@ def key_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str =
 
     Millions of pairs compress to less than Spark's broadcast threshold, but are much quicker to shuffle.
     """
-    size, threshold = estimated_bytes(table), broadcast_threshold(table)
-    looks_small = size <= threshold < size * _key_cost(keys)
-    return rows.join(table.hint("shuffle_hash") if looks_small else table, list(keys), how)
+    only_looks_small = is_small(table) and not is_small(table, _key_cost(keys))
+    return rows.join(table.hint("shuffle_hash") if only_looks_small else table, list(keys), how)
 
 
 def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -68,7 +68,7 @@ def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
     shuffle, and rows that small need no splitting. Otherwise the keys of ``rows`` are read
     a second time to count them, so pass rows that are written or cheap.
     """
-    if min(estimated_bytes(table) * _key_cost(keys), estimated_bytes(rows)) <= broadcast_threshold(rows):
+    if is_small(table, _key_cost(keys)) or is_small(rows):
         return key_join(rows, table, keys, how)
     task_rows = TASK_ROWS.read(rows.sparkSession)
     sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows"))
@@ -111,7 +111,7 @@ def grid_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFra
 def with_group_size(rows: DataFrame, key: str, name: str) -> DataFrame:
     """Add the number of rows that share each row's key, without the single task that a window would need."""
     sizes = rows.groupBy(key).agg(F.count("*").alias(name))
-    if estimated_bytes(rows) <= broadcast_threshold(rows):
+    if is_small(rows):
         return rows.join(F.broadcast(sizes), key)
     return lookup_join(rows, materialize(sizes), [key])
 
@@ -122,7 +122,7 @@ def narrowed(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     A Bloom filter of bounded size does this in the scan, however many keys are wanted.
     Rows that are small, or not many times larger than the wanted keys, stay as they are.
     """
-    if estimated_bytes(rows) <= max(10 * estimated_bytes(wanted), broadcast_threshold(rows)):
+    if is_small(rows) or estimated_bytes(rows) <= 10 * estimated_bytes(wanted):
         return rows
     digest = F.xxhash64(*[F.col(name).cast(rows.schema[name].dataType) for name in wanted.columns])
     word = F.pmod(digest, F.lit(FILTER_WORDS)).alias("_word")

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from haunts.operators.ranking import top_k
-from haunts.operators.skew import broadcast_threshold, estimated_bytes, key_join, lookup_join, narrowed
+from haunts.operators.skew import is_small, key_join, lookup_join, narrowed
 from haunts.session import side_by_side
 from haunts.sources.files import Files
 from haunts.sources.scratch import materialize
@@ -170,7 +170,7 @@ class Snapshot:
         Of a large table only the rows that are likely to match are shuffled.
         """
         stored = self.read(table)
-        if estimated_bytes(stored) > max(broadcast_threshold(stored), 0):
+        if not is_small(stored):
             rows = materialize(rows)
             scans = [narrowed(self._scan(table, path), rows.select(*table.key)) for path in self.parts_of(table)]
             stored = self._current_rows(table, scans)

@@ -7,8 +7,6 @@ with a bookmark. A stop before that commit leaves no trace, and one after it
 leaves nothing to repeat. Unlike ``foreachBatch``, this opens no callback port.
 """
 
-import re
-from collections import defaultdict
 from collections.abc import Callable, Iterable
 from contextlib import suppress
 from dataclasses import dataclass
@@ -16,7 +14,7 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from haunts.sources.scratch import scratch_scope
 from haunts.sources.store import Change, ConcurrentCommit, Snapshot, Store
@@ -46,6 +44,41 @@ class Batch:
         self.snapshot.commit(*changes, bookmarks=self.bookmarks)
 
 
+class Inbox:
+    """A job's micro-batches, each in a folder named for the time at which it ``landed``."""
+
+    def __init__(self, stream: DataFrame, store: Store, job: str):
+        self._stream = stream
+        self._stamped = stream.withColumn("landed", F.unix_millis(F.current_timestamp()))
+        self._store = store
+        self._job = job
+        self._home = f"{store.root}/streams/{job}"
+
+    def start(self, interval: float | None) -> StreamingQuery:
+        sink = file_sink(self._stamped, f"{self._home}/checkpoint", interval).partitionBy("landed")
+        return sink.queryName(f"{self._job} into {self._store.root}").start(f"{self._home}/inbox")
+
+    def next_batch(self, singly: bool) -> Batch | None:
+        """All micro-batches that the job has not applied as one, or with ``singly`` only the oldest."""
+        snapshot, bookmark = self._store.snapshot(), f"{self._job}.applied"
+        applied = snapshot.bookmarks.get(bookmark, [])
+        files = self._files_beyond(applied)
+        waiting = sorted({landed for landed, _ in files})[: 1 if singly else None]
+        if not waiting:
+            return None
+        paths = [unquote(path) for landed, path in files if landed in waiting]
+        rows = self._store.spark.read.schema(self._stream.schema).parquet(*paths)
+        remembered = sorted(applied + waiting)[-REMEMBERED_BATCHES:]
+        return Batch(snapshot, f"{self._job}-{waiting[-1]}", rows, {bookmark: remembered})
+
+    def _files_beyond(self, applied: list[int]) -> list[tuple[int, str]]:
+        """The time and path of each waiting file. Read by its root, a file sink shows only finished micro-batches."""
+        horizon = applied[0] if len(applied) >= REMEMBERED_BATCHES else 0
+        inbox = self._store.spark.read.schema(self._stamped.schema).parquet(f"{self._home}/inbox")
+        waiting = inbox.where(f"landed > {horizon} AND landed NOT IN ({', '.join(map(str, [horizon, *applied]))})")
+        return waiting.select("landed", "_metadata.file_path").distinct().collect()
+
+
 def file_sink(stream: DataFrame, checkpoint: str, interval: float | None) -> DataStreamWriter:
     """A writer that appends each row of the stream to Parquet files exactly once."""
     writer = stream.writeStream.format("parquet").option("checkpointLocation", checkpoint)
@@ -73,16 +106,14 @@ def for_each_batch(
     Micro-batches that land while ``apply`` is busy come as one, so a job that falls
     behind catches up. With ``singly`` they don't, and a name always stands for the same rows.
     """
-    home = f"{store.root}/streams/{job}"
-    stamped = stream.withColumn("landed", F.unix_millis(F.current_timestamp()))
-    sink = file_sink(stamped, f"{home}/checkpoint", interval).partitionBy("landed")
-    query = sink.queryName(f"{job} into {store.root}").start(f"{home}/inbox")
+    inbox = Inbox(stream, store, job)
+    query = inbox.start(interval)
     try:
-        drained = None
+        emptied_after = None
         while go_on():
             stopped, progress = not query.isActive, query.lastProgress
-            landed = progress and progress["timestamp"]
-            batch = _next_batch(stream, store, job, f"{home}/inbox", singly) if stopped or landed != drained else None
+            last_trigger = progress["timestamp"] if progress else None
+            batch = inbox.next_batch(singly) if stopped or last_trigger != emptied_after else None
             if batch:
                 # A batch that loses against another writer stays unapplied, and comes again with a newer snapshot.
                 with scratch_scope(), suppress(ConcurrentCommit):
@@ -91,25 +122,7 @@ def for_each_batch(
                 query.awaitTermination()
                 return
             else:
-                drained = landed
+                emptied_after = last_trigger
                 query.awaitTermination(POLL_SECONDS)
     finally:
         query.stop()
-
-
-def _next_batch(stream: DataFrame, store: Store, job: str, inbox: str, singly: bool) -> Batch | None:
-    reader = store.spark.read.schema(stream.schema)
-    files = defaultdict(list)
-    # Read by its root, a file sink shows only the files of finished micro-batches.
-    for path in reader.parquet(inbox).inputFiles():
-        files[int(re.search(r"/landed=(\d+)/[^/]+$", path)[1])].append(unquote(path))
-
-    snapshot = store.snapshot()
-    applied = snapshot.bookmarks.get(f"{job}.applied", [])
-    horizon = applied[0] if len(applied) >= REMEMBERED_BATCHES else 0
-    waiting = sorted(stamp for stamp in files.keys() - set(applied) if stamp > horizon)[: 1 if singly else None]
-    if not waiting:
-        return None
-    rows = reader.parquet(*[path for stamp in waiting for path in files[stamp]])
-    remembered = sorted(applied + waiting)[-REMEMBERED_BATCHES:]
-    return Batch(snapshot, f"{job}-{waiting[-1]}", rows, {f"{job}.applied": remembered})

@@ -7,11 +7,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from haunts.jobs.archive import Archiver
-from haunts.jobs.updates import quarantine
+from haunts.jobs.updates import add_unknown, quarantine
 from haunts.operators.messages import CHECKIN_FIELDS, accepted, decode_checkins, decode_pairs, without_accepted_texts
 from haunts.operators.visits import checkins_of
 from haunts.sources.catalog import CHECKINS
-from haunts.sources.store import Change, Snapshot, Store, Upsert
+from haunts.sources.store import Change, Snapshot, Store
 from haunts.sources.topics import POSITION, Topics
 from haunts.streaming.batches import BATCH_SECONDS, Batch, apply_stream, file_sink, for_each_batch
 
@@ -63,8 +63,8 @@ def track_checkins(source: Topics, topics: str | None, store: Store, interval: f
     """Keep the stored set of venue visitors current, and leave the counts alone."""
     job = "track_checkins"
 
-    def step(_: Snapshot, messages: DataFrame) -> list[Change]:
-        return [Upsert(CHECKINS, checkins_of(accepted(messages))), quarantine(job, messages)]
+    def step(snapshot: Snapshot, messages: DataFrame) -> list[Change]:
+        return [add_unknown(snapshot, CHECKINS, checkins_of(accepted(messages))), quarantine(job, messages)]
 
     apply_stream(checkin_stream(store.spark, source, topics), store, job, step, interval)
 
