@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from haunts.jobs import backlog, load, maintain
 from haunts.jobs.archive import FILE_BYTES, Archiver
+from haunts.jobs.export import export_changes
 from haunts.operators import serving
 from haunts.operators.messages import encode_checkins
 from haunts.plans.listing import all_queries
@@ -21,6 +22,7 @@ from haunts.streaming import activity, counting, ingest, ranked
 from haunts.streaming.batches import BATCH_SECONDS
 
 ADDRESS_FORMS = "kafka://host:port, text:<folder> or a Parquet message log"
+SERVING_TABLES = {table.name: table for table in (CHECKINS, USER_FRIEND, USER_COUNT)}
 
 # A command takes the options that its function has as parameters. Those without a default are required.
 OPTIONS = {
@@ -39,6 +41,9 @@ OPTIONS = {
     "file_limit": {"type": int, "default": None, "help": "stop after delivering this many files"},
     "file_bytes": {"type": int, "default": FILE_BYTES, "help": "start a new file at this size (default: %(default)s)"},
     "batch": {"help": "a name for this delivery; a folder takes each name only once"},
+    "table": {"choices": list(SERVING_TABLES)},
+    "sink_format": {"help": "a Spark data source, such as org.apache.spark.sql.cassandra"},
+    "sink_options": {"nargs": "*", "default": [], "metavar": "KEY=VALUE", "help": "that data source's options"},
     "userid": {"type": int},
     "friendid": {"type": int},
     "venueid": {"type": int},
@@ -52,7 +57,7 @@ def attach(store: Store, data_dir: str) -> None:
     """Start a new store from the tables of a data folder, without copying them."""
     if store.snapshot().version:
         raise SystemExit(f"{store.root} already holds a store")
-    attach_tables(store, data_dir, CHECKINS, USER_FRIEND, USER_COUNT, OFFSETS)
+    attach_tables(store, data_dir, *SERVING_TABLES.values(), OFFSETS)
 
 
 def merge(spark: SparkSession, visits_path: str, store: Store) -> None:
@@ -86,6 +91,11 @@ def replay(spark: SparkSession, visits_path: str, target: Topics, topic: str, ba
     target.publish(encode_checkins(spark.read.schema(SCHEMAS["visits"]).parquet(visits_path)), topic, batch)
 
 
+def export(store: Store, table: str, sink_format: str, sink_options: list[str]) -> None:
+    """Send what has changed in a table since its last export to a serving database, or any other Spark sink."""
+    export_changes(store, SERVING_TABLES[table], sink_format, dict(option.split("=", 1) for option in sink_options))
+
+
 def watch(spark: SparkSession, figures: str, visits_path: str, store: Store, interval: float | None) -> None:
     """Keep figures on where people go current from a growing folder of visits."""
     activity.VISIT_TRACKERS[figures](stream_files(spark, visits_path, "parquet", SCHEMAS["visits"]), store, interval)
@@ -142,6 +152,7 @@ COMMANDS: dict[str, Callable] = {
     "drop-retries": ingest.append_unique_checkins,
     "track-load": activity.track_load,
     "watch": watch,
+    "export": export,
     "recount": maintain.recount,
     "compact": maintain.compact_ranked,
     "repair": maintain.repair_ranked,

@@ -9,8 +9,9 @@ from haunts.operators.messages import accepted, decode_pairs, without_accepted_t
 from haunts.operators.pairs import PAIR
 from haunts.operators.skew import broadcast_if_small, key_join
 from haunts.sources.catalog import OFFSETS, USER_FRIEND
+from haunts.sources.parts import Table
 from haunts.sources.scratch import materialize
-from haunts.sources.store import Replace, Snapshot, Store, Table, Upsert
+from haunts.sources.store import Replace, Snapshot, Store, Upsert
 from haunts.sources.topics import Topics
 
 PARTITION = ["topic", "partition_no"]

@@ -10,7 +10,8 @@ from haunts.operators.messages import rejected
 from haunts.operators.pairs import PAIR, gained_counts, visit_raises
 from haunts.operators.visits import checkins_of
 from haunts.sources.catalog import CHECKINS, QUARANTINED_MESSAGES, USER_COUNT, USER_FRIEND
-from haunts.sources.store import Change, Prepared, Snapshot, Table, Upsert
+from haunts.sources.parts import Table
+from haunts.sources.store import Change, Prepared, Snapshot, Upsert
 
 
 class CountUpdate(NamedTuple):

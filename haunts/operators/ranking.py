@@ -12,10 +12,10 @@ from haunts.sources.scratch import materialize
 TOP_K = 3
 
 
-def top_k(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], k: int | Column, rank: str) -> DataFrame:
+def top_k(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], k: int, rank: str) -> DataFrame:
     """The first ``k`` rows of each group, numbered from 1 in the column ``rank``.
 
-    Spark applies a fixed limit before the shuffle as well, so a hot group sends at most ``k`` rows per task.
+    Spark applies the limit before the shuffle as well, so a hot group sends at most ``k`` rows per task.
     """
     position = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
     return rows.withColumn(rank, position).where(F.col(rank) <= k)

@@ -5,8 +5,11 @@ meeting. Here each member is sent the rosters of their groups as arrays instead.
 takes about one row per membership, and leaves each member's pairs in one task, where
 they are counted, ranked or filtered before any of them becomes a row.
 
-No array or task grows with the data. A large group is cut into blocks that meet in a grid
-of tasks, and the meetings of a member who has very many are shared out over all tasks.
+If users 1, 2 and 3 have been to one venue and users 1 and 2 to another, user 1 receives
+the rosters [1, 2, 3] and [1, 2], and so meets user 2 twice and user 3 once.
+
+No array grows with the data. A large group is cut into blocks that meet in a grid of
+tasks, and the meetings of a member who has very many are shared out over all tasks.
 """
 
 import math

@@ -111,9 +111,7 @@ def grid_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFra
 def with_group_size(rows: DataFrame, key: str, name: str) -> DataFrame:
     """Add the number of rows that share each row's key, without the single task that a window would need."""
     sizes = rows.groupBy(key).agg(F.count("*").alias(name))
-    if is_small(rows):
-        return rows.join(F.broadcast(sizes), key)
-    return lookup_join(rows, materialize(sizes), [key])
+    return lookup_join(rows, sizes if is_small(rows) else materialize(sizes), [key])
 
 
 def narrowed(rows: DataFrame, wanted: DataFrame) -> DataFrame:

@@ -3,8 +3,9 @@
 from pyspark.sql import SparkSession
 
 from haunts.sources.files import Files
+from haunts.sources.parts import Table
 from haunts.sources.scratch import scratch_folder
-from haunts.sources.store import Attach, Store, Table
+from haunts.sources.store import Attach, Store
 from haunts.sources.tables import SCHEMAS, table_path
 
 # Who has visited which venue, with each venue's visitors together.

@@ -1,10 +1,9 @@
 """Keyed Parquet tables that a job changes together or not at all.
 
-Plain Parquet has neither upserts nor commits across tables, and the jobs need both. So a table
-is a list of immutable Parquet folders, its parts; of rows with the same key the one in the
-latest part stands. A numbered manifest names the parts of all tables and holds the jobs'
-bookmarks. A commit writes only the changed rows and then the next manifest, so readers
-see all of it or none, and a job's position moves with its data.
+Plain Parquet has neither upserts nor commits across tables, and the jobs need both. A
+numbered manifest therefore names the parts of all tables and holds the jobs' bookmarks.
+A commit writes only the changed rows and then the next manifest, so readers see all
+of it or none, and a job's position moves with its data.
 
 Jobs can share a store as long as they change different keyed tables. The store needs
 a file system with atomic renames, such as HDFS, and never removes anything.
@@ -12,18 +11,17 @@ a file system with atomic renames, such as HDFS, and never removes anything.
 
 import json
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from haunts.operators.ranking import top_k
 from haunts.operators.skew import is_small, key_join, lookup_join, narrowed
 from haunts.session import side_by_side
 from haunts.sources.files import Files
+from haunts.sources.parts import Table
 from haunts.sources.scratch import materialize
 
 # A table with more parts than this has its later parts merged. The first part, which
@@ -36,32 +34,9 @@ class ConcurrentCommit(RuntimeError):
     """Another writer has changed one of the same tables since the snapshot was taken."""
 
 
-@dataclass(frozen=True)
-class Table:
-    """A table's name and layout. Without a key it is a log, and with nothing but a key a set; both only grow.
-
-    ``order`` is the order of rows in the files; ``descending`` names those of its columns that run downwards.
-    """
-
-    name: str
-    schema: str
-    key: tuple[str, ...] = ()
-    order: tuple[str, ...] = ()
-    descending: tuple[str, ...] = ()
-    split_by: tuple[str, ...] = ()
-
-    @property
-    def columns(self) -> list[str]:
-        return StructType.fromDDL(self.schema).names
-
-
 @dataclass(frozen=True)
 class Upsert:
-    """Add rows in place of those with the same key. Except in a set, a true ``deleted`` column takes the key out.
-
-    With ``regroup`` a range shuffle puts the rows into the table's order across files, which also
-    spreads a hot user or venue over adjacent ones. Without it they are sorted where they lie.
-    """
+    """Add rows in place of those with the same key. Rows that already lie together need no ``regroup``."""
 
     table: Table
     rows: DataFrame
@@ -103,9 +78,9 @@ class Store:
         self.files = Files(spark, str(root))
         self.root = self.files.absolute(str(root))
 
-    def snapshot(self) -> "Snapshot":
-        """The latest committed state."""
-        version = self._latest_version()
+    def snapshot(self, version: int | None = None) -> "Snapshot":
+        """The state at a version, by default the latest. Version 0 is empty."""
+        version = self._latest_version() if version is None else version
         if version == 0:
             return Snapshot(self)
         return Snapshot(self, version, **json.loads(self.files.read_text(self.manifest_path(version))))
@@ -153,16 +128,17 @@ class Snapshot:
 
     def read(self, table: Table, matching: DataFrame | None = None) -> DataFrame:
         """The table's rows, or those that agree with a row of ``matching``, which has some of the key's columns."""
-        scans = [self._scan(table, path) for path in self.parts_of(table)]
-        if matching is not None:
-            keys = matching.distinct()
-            scans = [lookup_join(narrowed(rows, matching), keys, keys.columns, "left_semi") for rows in scans]
-        return self._current_rows(table, scans)
+        if matching is None:
+            return self._rows(table, self.parts_of(table))
+
+        def matches(rows: DataFrame) -> DataFrame:
+            return lookup_join(narrowed(rows, matching), matching.distinct(), matching.columns, "left_semi")
+
+        return self._rows(table, self.parts_of(table), matches)
 
     def written_since(self, earlier: "Snapshot", table: Table) -> DataFrame:
         """The current rows of at least those keys that were written after an earlier snapshot, from the new parts."""
-        new_parts = [path for path in self.parts_of(table) if path not in earlier.parts_of(table)]
-        return self._current_rows(table, [self._scan(table, path) for path in new_parts])
+        return self._rows(table, [path for path in self.parts_of(table) if path not in earlier.parts_of(table)])
 
     def look_up(self, rows: DataFrame, table: Table, how: str = "left") -> DataFrame:
         """Join rows that have each of the table's keys at most once with the stored values, as ``stored_<column>``.
@@ -172,19 +148,18 @@ class Snapshot:
         stored = self.read(table)
         if not is_small(stored):
             rows = materialize(rows)
-            scans = [narrowed(self._scan(table, path), rows.select(*table.key)) for path in self.parts_of(table)]
-            stored = self._current_rows(table, scans)
+            stored = self._rows(table, self.parts_of(table), partial(narrowed, wanted=rows.select(*table.key)))
         names = [name if name in table.key else f"stored_{name}" for name in stored.columns]
         return key_join(rows, stored.toDF(*names), table.key, how)
 
     def prepare(self, change: Upsert | Replace, *extra_columns: str) -> Prepared:
         """Write a change's rows ahead of the commit, so that further changes can be derived from them cheaply."""
-        table = change.table
+        table, part = change.table, self._new_part(change.table)
+        table.write(change.rows, part, change.regroup, extra_columns)
         earlier = self.parts_of(table) if isinstance(change, Upsert) else []
-        path = self._write(table, change.rows, change.regroup, extra_columns)
-        columns = StructType([*StructType.fromDDL(table.schema), *change.rows.select(*extra_columns).schema])
-        written = self.store.spark.read.schema(columns).parquet(path)
-        return Prepared(table, self._compacted(table, [*earlier, path]), written)
+        columns = StructType([*table.fields, *(change.rows.schema[name] for name in extra_columns)])
+        written = self.store.spark.read.schema(columns).parquet(part)
+        return Prepared(table, self._compacted(table, [*earlier, part]), written)
 
     def commit(self, *changes: Change, bookmarks: Mapping[str, object] | None = None) -> "Snapshot":
         """Apply the changes, at most one per table, and set the bookmarks, all in one step."""
@@ -192,12 +167,12 @@ class Snapshot:
         names = [change.table.name for change in changes]
         if len(set(names)) < len(names):
             raise ValueError(f"a commit takes one change per table, but got {names}")
-        writes = [partial(self._parts_after, change) for change in changes]
-        written = dict(zip(names, side_by_side(self.store.spark, *writes)))
+        writes = [partial(self.prepare, change) for change in changes if not isinstance(change, Attach)]
+        ready = [change for change in changes if isinstance(change, Attach)] + side_by_side(self.store.spark, *writes)
         latest = self
         while True:
-            merged = {change.table.name: self._rebased(change.table, written, latest) for change in changes}
-            manifest = {"parts": {**latest.parts, **merged}, "bookmarks": {**latest.bookmarks, **bookmarks}}
+            changed = {change.table.name: self._rebased(change, latest) for change in ready}
+            manifest = {"parts": {**latest.parts, **changed}, "bookmarks": {**latest.bookmarks, **bookmarks}}
             try:
                 self.store.files.create_text(self.store.manifest_path(latest.version + 1), json.dumps(manifest))
                 return replace(self, version=latest.version + 1, **manifest)
@@ -206,59 +181,37 @@ class Snapshot:
             if any(latest.bookmarks.get(name) != self.bookmarks.get(name) for name in bookmarks):
                 raise ConcurrentCommit(f"another run of the same job has written to {self.store.root}")
 
-    def _rebased(self, table: Table, written: Mapping[str, list[str]], latest: "Snapshot") -> list[str]:
+    def _rebased(self, change: Attach, latest: "Snapshot") -> list[str]:
         """The table's parts with what others have committed meanwhile, which may only be additions to a log."""
+        table = change.table
         before, theirs = self.parts_of(table), latest.parts_of(table)
         if theirs != before and (table.key or theirs[: len(before)] != before):
             raise ConcurrentCommit(f"{table.name} in {self.store.root} has changed since version {self.version}")
-        return [*written[table.name], *theirs[len(before) :]]
-
-    def _current_rows(self, table: Table, scans: list[DataFrame]) -> DataFrame:
-        """Each key's last row among the scans of the table's parts. Only the later, small parts are ranked."""
-        if not scans:
-            layout = StructType.fromDDL(table.schema)
-            nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in layout]
-            return self.store.spark.range(0).select(*nulls).limit(0)
-        if list(table.key) == table.columns:
-            members = reduce(DataFrame.union, scans).select(*table.key)
+        return [*change.parts, *theirs[len(before) :]]
+
+    def _rows(self, table: Table, parts: list[str], keep: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        """The rows that stand in the given parts, of those that ``keep`` leaves in each."""
+        if not parts:
+            return table.no_rows(self.store.spark)
+
+        def scan(part: str) -> DataFrame:
+            rows = table.scan(self.store.spark, part)
+            rows = keep(rows).select(*rows.columns) if keep else rows
             # Attached files may list a member of a set twice, which would count twice in every join.
-            is_own_part = len(scans) == 1 and self.parts_of(table)[0].startswith(f"{self.store.root}/")
-            return members if is_own_part else members.distinct()
-        if table.key and len(scans) > 1:
-            first, *later = scans
-            changed_keys = reduce(DataFrame.union, later).select(*table.key)
-            scans = [key_join(first, changed_keys, table.key, "left_anti"), _last_rows(table, later)]
-        return reduce(DataFrame.unionByName, scans).where("deleted IS NOT TRUE").select(*table.columns)
+            return rows.distinct() if table.is_set and not part.startswith(f"{self.store.root}/") else rows
 
-    def _parts_after(self, change: Change) -> list[str]:
-        return list((change if isinstance(change, Attach) else self.prepare(change)).parts)
+        return table.current_rows([scan(part) for part in parts])
 
     def _compacted(self, table: Table, parts: list[str]) -> list[str]:
         if len(parts) <= MAX_PARTS:
             return parts
-        first, *later = parts
-        first_size, *later_sizes = (Files(self.store.spark, path).size(path) for path in parts)
+        spark, merged = self.store.spark, self._new_part(table)
+        first_size, *later_sizes = (Files(spark, part).size(part) for part in parts)
         if sum(later_sizes) > REWRITE_SHARE * first_size:
-            return [self._write(table, replace(self, parts={table.name: parts}).read(table))]
-        scans = [self._scan(table, path) for path in later]
-        return [first, self._write(table, _last_rows(table, scans) if table.key else reduce(DataFrame.union, scans))]
-
-    def _scan(self, table: Table, path: str) -> DataFrame:
-        return self.store.spark.read.schema(f"{table.schema}, deleted boolean").parquet(path)
-
-    def _write(self, table: Table, rows: DataFrame, regroup: bool = True, extra_columns: Sequence[str] = ()) -> str:
-        path = f"{self.store.root}/{table.name}/{self.version + 1:010d}-{uuid.uuid4().hex[:12]}"
-        typed = [F.col(column.name).cast(column.dataType) for column in StructType.fromDDL(table.schema)]
-        rows = rows.select(*typed, *extra_columns, *{"deleted"} & set(rows.columns))
-        if table.order:
-            order = [F.desc(name) if name in table.descending else F.asc(name) for name in table.order]
-            rows = (rows.repartitionByRange(*order) if regroup else rows).sortWithinPartitions(*order)
-        rows.write.parquet(path, partitionBy=list(table.split_by))
-        return path
-
-
-def _last_rows(table: Table, parts: Sequence[DataFrame]) -> DataFrame:
-    if len(parts) == 1:
-        return parts[0]
-    numbered = reduce(DataFrame.unionByName, (part.withColumn("_part", F.lit(i)) for i, part in enumerate(parts)))
-    return top_k(numbered, table.key, [F.desc("_part")], 1, "_age").drop("_part", "_age")
+            table.write(self._rows(table, parts), merged)
+            return [merged]
+        table.write(table.last_rows([table.scan(spark, part) for part in parts[1:]]), merged)
+        return [parts[0], merged]
+
+    def _new_part(self, table: Table) -> str:
+        return f"{self.store.root}/{table.name}/{self.version + 1:010d}-{uuid.uuid4().hex[:12]}"

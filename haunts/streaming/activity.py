@@ -17,8 +17,9 @@ from haunts.operators.sizing import SKETCH_BITS
 from haunts.operators.skew import key_join, lookup_join
 from haunts.operators.visits import with_event_time, with_real_ids
 from haunts.sources.catalog import CHECKINS
+from haunts.sources.parts import Table
 from haunts.sources.scratch import materialize
-from haunts.sources.store import Change, Snapshot, Store, Table, Upsert
+from haunts.sources.store import Change, Snapshot, Store, Upsert
 from haunts.sources.topics import Topics
 from haunts.streaming.batches import BATCH_SECONDS, apply_stream
 from haunts.streaming.ingest import checkin_stream

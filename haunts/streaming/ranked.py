@@ -13,8 +13,9 @@ from haunts.operators.pairs import PAIR, PAIR_SCHEMA
 from haunts.operators.serving import friend_lists
 from haunts.operators.skew import key_join
 from haunts.sources.catalog import USER_COUNT, USER_FRIEND
+from haunts.sources.parts import Table
 from haunts.sources.scratch import materialize
-from haunts.sources.store import Attach, Change, Replace, Snapshot, Store, Table, Upsert
+from haunts.sources.store import Attach, Change, Replace, Snapshot, Store, Upsert
 from haunts.sources.topics import Topics
 from haunts.streaming.batches import BATCH_SECONDS, apply_stream
 from haunts.streaming.ingest import pair_stream

@@ -2,11 +2,12 @@
 
 import inspect
 import json
+from collections import Counter
 
 import pytest
 
 from haunts.cli import COMMANDS, OPTIONS, build_parser, main
-from tests.support import Feed, checkin
+from tests.support import Feed, checkin, fill_store, rows
 
 
 @pytest.fixture
@@ -51,6 +52,17 @@ def test_a_store_is_attached_only_once(run, town_dir, tmp_path):
         run(f"attach --data-dir {town_dir} --store {tmp_path}")
 
 
+def test_each_export_sends_what_has_changed_since_the_last(spark, run, store, feed, home):
+    fill_store(store, home, counts={(1, 2): 5, (3, 4): 1})
+    export = f"export --store {store.root} --table user_friend --sink-format orc --sink-options path={home}/served"
+    run(export)
+    feed.send(["1,1,2"])
+    run(f"consume-pairs --source {feed.folder} --store {store.root} --once")
+    run(export)
+    run(export)
+    assert rows(spark.read.orc(f"{home}/served")) == Counter([(1, 2, 5), (3, 4, 1), (1, 2, 6), (2, 1, 1)])
+
+
 def test_a_query_is_printed_or_written(spark, run, town_dir, tmp_path):
     line = f"query --name serve_pair_lookups --data-dir {town_dir}"
     run(f"{line} --output {tmp_path}/answers")

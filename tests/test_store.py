@@ -8,8 +8,9 @@ import pytest
 from haunts.session import side_by_side
 from haunts.sources import store as stores
 from haunts.sources.files import Files
+from haunts.sources.parts import Table
 from haunts.sources.scratch import scratch_folder, scratch_scope
-from haunts.sources.store import Attach, ConcurrentCommit, Replace, Store, Table, Upsert
+from haunts.sources.store import Attach, ConcurrentCommit, Replace, Store, Upsert
 from tests.support import files_of, frame, outage_at, rows, write_file
 
 PRICES = Table("prices", "item bigint, price bigint", key=("item",), order=("item",))
