@@ -4,6 +4,7 @@ A run first writes its files into a hidden staging folder and notes that folder
 the store. It then renames the files into place one by one, and commits the offsets
 once the last is there. A run that was stopped is finished by the next one, so no
 message is lost or archived twice, and readers never see a half-written file.
+The messages must have offsets, which those of a text folder lack.
 """
 
 import uuid

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from haunts.operators.pairs import PAIR, PAIR_SCHEMA
 from haunts.operators.ranking import TOP_K, best_friends, number_rows
-from haunts.operators.skew import lookup_join, with_group_size
+from haunts.operators.skew import lookup_join
 from haunts.operators.visits import with_ids
 from haunts.session import TASK_ROWS, shuffle_width, side_by_side
 from haunts.sources.scratch import materialize
@@ -28,32 +28,44 @@ BLOCK_ROWS = 25_000
 
 
 def learn_profiles(visits: DataFrame, passes: int = 5) -> DataFrame:
-    """``userid, visits, taste`` by implicit-feedback ALS. A taste is a unit vector of ``TASTE_RANK`` numbers.
+    """``userid, visits, taste``: a unit vector of ``TASTE_RANK`` numbers that sums up the venues a user goes to.
 
-    ALS solves each item in one task, so a crowded venue enters as several items that share out its visitors.
+    A venue's character is learned by implicit-feedback ALS, which solves each user and item in one task. A crowded
+    venue therefore enters as several items that share out its visitors, and a very active user as several users.
     """
     spark = visits.sparkSession
     counts = materialize(with_ids(visits).groupBy("userid", "venueid").agg(F.count("*").alias("visits")))
-    if counts.isEmpty():
+    blocks = min(shuffle_width(spark), math.ceil(counts.count() / BLOCK_ROWS))
+    if not blocks:
         return counts.select("userid", "visits", F.array().cast("array<double>").alias("taste"))
-    shard = F.pmod(F.xxhash64("userid"), F.ceil(F.col("visitors") / TASK_ROWS.read(spark)))
-    sharded = with_group_size(counts, "venueid", "visitors").withColumn("shard", shard)
-
-    # ALS takes 32-bit ids, so users and items are numbered.
-    item_key = ["venueid", "shard"]
-    users, items = side_by_side(
-        spark,
-        lambda: number_rows(counts.groupBy("userid").agg(F.sum("visits").alias("visits")), [], ["userid"], "user"),
-        lambda: number_rows(sharded.select(*item_key).distinct(), [], item_key, "item"),
-    )
-    indexed = lookup_join(lookup_join(sharded, users.drop("visits"), ["userid"]), items, item_key)
-    feedback = materialize(indexed.select("user", "item", F.log1p("visits").alias("rating")))
-
-    blocks = min(shuffle_width(spark), math.ceil(feedback.count() / BLOCK_ROWS))
+
+    users, venues = side_by_side(spark, lambda: _shards(counts, "userid"), lambda: _shards(counts, "venueid"))
+    numbered = _with_number(_with_number(counts, users, "userid", "user"), venues, "venueid", "item")
+    feedback = numbered.select("user", "item", F.log1p("visits").alias("rating"))
     als = ALS(rank=TASTE_RANK, maxIter=passes, implicitPrefs=True, alpha=10.0, regParam=0.1, seed=SEED)
-    factors = als.setNumBlocks(blocks).fit(feedback).userFactors
-    vectors = factors.select(F.col("id").alias("user"), F.col("features").cast("array<double>").alias("taste"))
-    return users.join(vectors, "user").select("userid", "visits", _unit(F.col("taste")).alias("taste"))
+    factors = als.setNumBlocks(blocks).fit(materialize(feedback)).itemFactors
+
+    shard_factors = venues.join(factors, F.col("number") == F.col("id"))
+    characters = materialize(shard_factors.groupBy("venueid").agg(_direction("features").alias("character")))
+    visited = lookup_join(counts, characters, ["venueid"]).withColumn("weight", F.log1p("visits"))
+    taste = _direction("character", weight="weight")
+    return visited.groupBy("userid").agg(F.sum("visits").alias("visits"), taste.alias("taste"))
+
+
+def _shards(counts: DataFrame, key: str) -> DataFrame:
+    """A row for each ``shard`` of each user or venue, with a ``number`` that fits the 32-bit ids of ALS."""
+    shards = F.ceil(F.count("*") / TASK_ROWS.read(counts.sparkSession))
+    totals = counts.groupBy(key).agg(F.sum("visits").alias("visits"), shards.alias("shards"))
+    each_shard = totals.selectExpr("*", "explode(sequence(0, shards - 1)) AS shard")
+    return number_rows(each_shard, [], [key, "shard"], "number")
+
+
+def _with_number(rows: DataFrame, shards: DataFrame, key: str, name: str) -> DataFrame:
+    """Add the number of the shard that takes each row. The shards of one user or venue are numbered in a row."""
+    first_shards = materialize(shards.where("shard = 0").select(key, "shards", "number"))
+    # The two ends of a row are hashed differently, or else only shards of the same position would be connected.
+    number = F.col("number") + F.pmod(F.xxhash64(F.lit(key), "userid", "venueid"), "shards")
+    return lookup_join(rows, first_shards, [key]).select(*rows.columns, number.alias(name))
 
 
 def by_taste(profiles: DataFrame, k: int = TOP_K, lines: int = 3, block_users: int = 512) -> DataFrame:
@@ -100,8 +112,12 @@ def _as_matrix(tastes: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return pc.list_flatten(tastes).to_numpy().reshape(-1, TASTE_RANK)
 
 
-def _unit(vector: Column) -> Column:
-    def scaled(squares: Column) -> Column:
-        return F.transform(vector, lambda x: F.coalesce(F.try_divide(x, F.sqrt(squares)), F.lit(0.0)))
+def _direction(vectors: str, weight: str = "1") -> Column:
+    """The aggregate that adds up weighted vectors and scales the sum to length 1."""
+    sums = [f"sum({weight} * {vectors}[{place}])" for place in range(TASTE_RANK)]
+    length = F.sqrt(F.expr(" + ".join(f"{total} * {total}" for total in sums)))
+    return F.zip_with(F.expr(f"array({', '.join(sums)})"), F.array_repeat(length, TASTE_RANK), _share)
+
 
-    return F.aggregate(vector, F.lit(0.0), lambda squares, x: squares + x * x, scaled)
+def _share(part: Column, whole: Column) -> Column:
+    return F.coalesce(F.try_divide(part, whole), F.lit(0.0))

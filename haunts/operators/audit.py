@@ -9,11 +9,10 @@ from haunts.functions.json_text import json_type, parse_object
 from haunts.functions.times import epoch_seconds, read_clock
 from haunts.operators.messages import INTEGER_FIELDS, TEXT_FIELDS, USUAL_CHECKIN
 from haunts.operators.pairs import PAIR, common_counts, unordered
+from haunts.operators.ranking import in_slices
 from haunts.operators.skew import broadcast_if_small
 
-# A producer's rows are compared in slices of this many seconds of arrival time.
-ARRIVAL_SLICE_SECONDS = 3600
-
+# An object with the fields and types of a usual check-in.
 USUAL_FIELDS = json.dumps(dict.fromkeys(INTEGER_FIELDS, 0) | dict.fromkeys(TEXT_FIELDS, ""))
 
 
@@ -83,15 +82,15 @@ def lateness_by_producer(visits: DataFrame, late_after_seconds: int) -> DataFram
     clock = epoch_seconds(read_clock(F.col("created_at")))
     arrival = epoch_seconds(F.col("received_at"))
     timed = visits.select("partitionkey", "received_at", clock.alias("clock"))
-    rows = timed.groupBy(*timed.columns).agg(F.count("*").alias("copies"))
-    rows = rows.withColumn("slice", F.floor(arrival / ARRIVAL_SLICE_SECONDS))
+    distinct = timed.groupBy(*timed.columns).agg(F.count("*").alias("copies"))
+    # Rows that arrive together are ordered by clock, so none of them overtakes another.
+    rows = in_slices(distinct, "partitionkey", "received_at", "clock").drop("_place")
 
-    slices = rows.groupBy("partitionkey", "slice").agg(F.max("clock").alias("clock"))
-    before = Window.partitionBy("partitionkey").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    slices = rows.groupBy("partitionkey", "_slice").agg(F.max("clock").alias("clock"))
+    before = Window.partitionBy("partitionkey").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     carried = slices.withColumns({"clock": F.max("clock").over(before), "copies": F.lit(0)})
 
-    # Rows that arrive together are ordered by clock, so none of them overtakes another.
-    so_far = Window.partitionBy("partitionkey", "slice").orderBy(F.asc_nulls_first("received_at"), "clock")
+    so_far = Window.partitionBy("partitionkey", "_slice").orderBy(F.asc_nulls_first("received_at"), "clock")
     compared = rows.unionByName(carried, allowMissingColumns=True).withColumns(
         {"latest_clock": F.max("clock").over(so_far), "delay": arrival - F.col("clock")}
     )

@@ -28,16 +28,18 @@ def best_friends(pairs: DataFrame, score: str, k: int = TOP_K) -> DataFrame:
     return best.select("userid", "friend_rank", "friendid", *details)
 
 
+def in_slices(rows: DataFrame, *order: Column | str) -> DataFrame:
+    """The rows in order, cut into a ``_slice`` per task however they are skewed. ``_place`` counts up within each."""
+    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    return materialize(ordered.selectExpr("*", "spark_partition_id() _slice", "monotonically_increasing_id() _place"))
+
+
 def number_rows(rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], number: str) -> DataFrame:
     """Number all rows of each group from 1. ``order`` must have no ties and ``by`` no nulls.
 
-    A range shuffle cuts large groups into slices. Each slice is numbered where it
-    lies, and only the slices' lengths are added up per group.
+    Each slice is numbered where it lies, and only the slices' lengths are added up per group.
     """
-    ordered = rows.repartitionByRange(*by, *order).sortWithinPartitions(*by, *order)
-    placed = materialize(
-        ordered.withColumns({"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()})
-    )
+    placed = in_slices(rows, *by, *order)
     slices = placed.groupBy(*by, "_slice").agg(F.max("_place").alias("_last"), F.count("*").alias("_length"))
     last_number = F.sum("_length").over(Window.partitionBy(*by).orderBy("_slice"))
     shifts = slices.select(*by, "_slice", (last_number - F.col("_last")).alias("_shift"))

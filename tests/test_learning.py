@@ -9,10 +9,13 @@ import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
+from haunts.learning.taste import learn_profiles
 from haunts.plans import learned
 from haunts.plans.inputs import CUTOFF
+from haunts.sources.catalog import CHECKINS
 from haunts.sources.tables import table_path
 from tests import brute, town
+from tests.support import frame
 
 pytestmark = pytest.mark.overlapping
 
@@ -51,6 +54,16 @@ def test_users_of_close_taste_meet_far_more_often_than_others(spark, data_dir, h
     assert set(pq.read_table(home / "model")["userid"].to_pylist()) == users
 
 
+def test_split_users_and_venues_still_give_one_fitting_profile_each(cramped):
+    towns = [(venue, user) for venue, user in product(range(40), repeat=2) if venue // 20 == user // 20]
+    profiles = sorted(learn_profiles(frame(cramped, towns, CHECKINS.schema)).collect())
+    assert [(row.userid, row.visits) for row in profiles] == [(user, 20) for user in range(40)]
+    tastes = np.array([row.taste for row in profiles])
+    cosines = tastes @ tastes.T
+    assert cosines.diagonal() == pytest.approx(1)
+    assert min(cosines[:20, :20].min(), cosines[20:, 20:].min()) > cosines[:20, 20:].max()
+
+
 def test_predicted_growth_beats_the_count_alone(spark, data_dir):
     earlier, later = split_visits(data_dir)
     before, after = brute.common_counts(checkins(earlier)), brute.common_counts(checkins(earlier + later))

@@ -29,18 +29,40 @@ def comparable(table, columns):
     return Counter(tuple(plain(row[name]) for name in columns) for row in table.to_pylist())
 
 
-@pytest.mark.parametrize("name", [name for name in all_queries() if sql_of(name)])
-def test_query_equals_its_sql(standard, data_dir, name):
+def assert_equals_its_sql(spark, data_dir, name):
     with duckdb.connect() as database:
         for table in SCHEMAS:
             database.read_parquet(table_path(data_dir, table)).create_view(table)
         expected = database.sql(sql_of(name)).to_arrow_table()
-    actual = all_queries()[name](standard, data_dir).toArrow()
+    actual = all_queries()[name](spark, data_dir).toArrow()
     assert expected.num_rows > 0
     assert sorted(actual.column_names) == sorted(expected.column_names)
     assert comparable(actual, actual.column_names) == comparable(expected, actual.column_names)
 
 
+@pytest.mark.parametrize("name", [name for name in all_queries() if sql_of(name)])
+def test_query_equals_its_sql(standard, data_dir, name):
+    assert_equals_its_sql(standard, data_dir, name)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "producer_lateness",
+        "compact_user_count",
+        "serve_friend_lookups",
+        "serve_pair_lookups",
+        "serve_venue_lookups",
+        "stream_pair_emitter",
+        "stream_counts_growing_history",
+        "stream_same_day_companions",
+        "stream_load_by_interval",
+    ],
+)
+def test_query_equals_its_sql_with_all_keys_split(cramped, town_dir, name):
+    assert_equals_its_sql(cramped, town_dir, name)
+
+
 @pytest.mark.parametrize("name", all_queries())
 def test_query_over_empty_tables_is_empty(standard, empty_dir, name):
     assert all_queries()[name](standard, empty_dir).collect() == []

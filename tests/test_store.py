@@ -2,6 +2,7 @@
 
 from collections import Counter
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 
@@ -9,7 +10,7 @@ from haunts.session import side_by_side
 from haunts.sources import store as stores
 from haunts.sources.files import Files
 from haunts.sources.parts import Table
-from haunts.sources.scratch import scratch_folder, scratch_scope
+from haunts.sources.scratch import scratch_folder, scratch_scope, shared_folder
 from haunts.sources.store import Attach, ConcurrentCommit, Replace, Store, Upsert
 from tests.support import files_of, frame, outage_at, rows, write_file
 
@@ -100,3 +101,10 @@ def test_scratch_folders_lie_in_the_shared_folder_and_end_with_their_scope(spark
     assert not passing.exists()
     assert lasting.exists()
     assert lasting.parent == Path(spark.conf.get("spark.checkpoint.dir"))
+
+
+def test_a_cluster_never_falls_back_to_a_local_folder():
+    cluster = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
+    cluster.sparkContext.master = "yarn"
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(cluster)
