@@ -1,5 +1,7 @@
 """The graph of close matches: users are linked if they have several venues in common."""
 
+from collections.abc import Callable
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +14,9 @@ from haunts.sources.scratch import materialize
 
 MIN_COMMON_VENUES = 3
 
+# This many passes run as one Spark job before their result is written, which cuts the lineage.
+PASSES_PER_JOB = 5
+
 
 def close_links(checkins: DataFrame, min_common: int = MIN_COMMON_VENUES) -> DataFrame:
     """``userid, friendid, weight`` for users with at least ``min_common`` common venues, the smaller id first.
@@ -41,12 +46,14 @@ class Channels:
     """
 
     def __init__(self, edges: DataFrame):
-        self._width = shuffle_width(edges.sparkSession)
         lane_rows = TASK_ROWS.read(edges.sparkSession)
-        hubs = heaviest(edges.groupBy("userid").count(), ["userid"], F.col("count"), lane_rows)
-        self._has_hubs = not hubs.isEmpty()
+        sizes = edges.groupBy("userid").count()
+        total, largest = (figure or 0 for figure in sizes.agg(F.sum("count"), F.max("count")).first())
+        self._width = shuffle_width(edges.sparkSession, total)
+        self._has_hubs = largest > lane_rows
         self._route = ["userid", "lane"] if self._has_hubs else ["userid"]
         if self._has_hubs:
+            hubs = heaviest(sizes, ["userid"], F.col("count"), lane_rows)
             lanes = F.broadcast(hubs.select("userid", F.ceil(F.col("count") / lane_rows).alias("lanes")))
             friend_lanes = lanes.toDF("friendid", "friend_lanes")
             marked = edges.join(lanes, "userid", "left").join(friend_lanes, "friendid", "left")
@@ -59,6 +66,15 @@ class Channels:
         """``userid, lanes`` and, as ``value``, an aggregate over each user's edges."""
         return self._edges.groupBy("userid", "lanes").agg(value.alias("value"))
 
+    def repeat(self, step: Callable[[DataFrame], DataFrame], values: DataFrame, passes: int) -> DataFrame:
+        """The values after so many passes of a ``step``, which sends them and aggregates what each user receives."""
+        for done in range(0, passes, PASSES_PER_JOB):
+            values = values.repartition(self._width, "userid")
+            for _ in range(min(PASSES_PER_JOB, passes - done)):
+                values = step(values)
+            values = materialize(values)
+        return values
+
     def send(self, values: DataFrame) -> DataFrame:
         """Send rows of ``userid, lanes, value``.
 

@@ -1,19 +1,14 @@
 """Measures that come from passing values along links again and again."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from haunts.graph.links import Channels, degrees
+from haunts.graph.links import PASSES_PER_JOB, Channels, degrees
 from haunts.operators.pairs import mirrored
 from haunts.operators.ranking import top_k
 from haunts.operators.skew import lookup_join, with_group_size
 from haunts.sources.scratch import materialize, materialize_measured
 
-# This many passes run as one Spark job before their result is written, which cuts the lineage.
-PASSES_PER_JOB = 5
-
 
 def pagerank(links: DataFrame, passes: int = 20, damping: float = 0.85) -> DataFrame:
     """``userid, score`` of each linked user, who passes their score on in proportion to the link weights."""
@@ -27,7 +22,7 @@ def pagerank(links: DataFrame, passes: int = 20, damping: float = 0.85) -> DataF
         score = (1 - damping) * even + damping * F.sum(F.col("value") * F.col("share"))
         return channels.send(scores).groupBy("userid", "lanes").agg(score.alias("value"))
 
-    scores = _repeat(spread, channels.senders(F.lit(even)), passes)
+    scores = channels.repeat(spread, channels.senders(F.lit(even)), passes)
     return scores.select("userid", F.col("value").alias("score"))
 
 
@@ -45,7 +40,7 @@ def communities(links: DataFrame, passes: int = 10) -> DataFrame:
         votes = channels.send(labels).groupBy("userid", "lanes", "value").agg(F.sum("weight").alias("votes"))
         return top_k(votes, ["userid"], [F.desc("votes"), "value"], 1, "place").drop("votes", "place")
 
-    labels = _repeat(vote, channels.senders(F.min("userid")), passes)
+    labels = channels.repeat(vote, channels.senders(F.min("userid")), passes)
     members = labels.select("userid", F.col("value").alias("community_id"))
     return with_group_size(members, "community_id", "community_size").select(*members.columns, "community_size")
 
@@ -67,19 +62,8 @@ def core_numbers(links: DataFrame) -> DataFrame:
 
     estimates, last_total = channels.senders(F.count("*")), -1
     while True:
-        estimates, total = materialize_measured(_chain(lower, estimates, PASSES_PER_JOB), F.sum("value"))
+        estimates = channels.repeat(lower, estimates, PASSES_PER_JOB)
+        total = estimates.agg(F.sum("value")).first()[0]
         if total == last_total:
             return degrees(links).join(estimates.select("userid", F.col("value").alias("core_number")), "userid")
         last_total = total
-
-
-def _repeat(step: Callable[[DataFrame], DataFrame], values: DataFrame, passes: int) -> DataFrame:
-    for done in range(0, passes, PASSES_PER_JOB):
-        values = materialize(_chain(step, values, min(PASSES_PER_JOB, passes - done)))
-    return values
-
-
-def _chain(step: Callable[[DataFrame], DataFrame], values: DataFrame, passes: int) -> DataFrame:
-    for _ in range(passes):
-        values = step(values)
-    return values

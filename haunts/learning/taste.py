@@ -35,14 +35,15 @@ def learn_profiles(visits: DataFrame, passes: int = 5) -> DataFrame:
     """
     spark = visits.sparkSession
     counts = materialize(with_ids(visits).groupBy("userid", "venueid").agg(F.count("*").alias("visits")))
-    blocks = min(shuffle_width(spark), math.ceil(counts.count() / BLOCK_ROWS))
-    if not blocks:
+    rows = counts.count()
+    if not rows:
         return counts.select("userid", "visits", F.array().cast("array<double>").alias("taste"))
 
     users, venues = side_by_side(spark, lambda: _shards(counts, "userid"), lambda: _shards(counts, "venueid"))
     numbered = _with_number(_with_number(counts, users, "userid", "user"), venues, "venueid", "item")
     feedback = numbered.select("user", "item", F.log1p("visits").alias("rating"))
     als = ALS(rank=TASTE_RANK, maxIter=passes, implicitPrefs=True, alpha=10.0, regParam=0.1, seed=SEED)
+    blocks = min(shuffle_width(spark, rows), math.ceil(rows / BLOCK_ROWS))
     factors = als.setNumBlocks(blocks).fit(materialize(feedback)).itemFactors
 
     shard_factors = venues.join(factors, F.col("number") == F.col("id"))
@@ -88,10 +89,11 @@ def by_taste(profiles: DataFrame, k: int = TOP_K, lines: int = 3, block_users: i
 
     signed = profiles.select("*", F.posexplode(_signatures(lines)).alias("line", "signature"))
     placed = number_rows(materialize(signed), ["line"], ["signature", F.xxhash64("line", "userid"), "userid"], "place")
-    block_users = max(block_users, k + 1)
-    last_block = max(profiles.count() // block_users - 1, 0)
+    all_users, block_users = profiles.count(), max(block_users, k + 1)
+    last_block = max(all_users // block_users - 1, 0)
     blocks = placed.withColumn("block", F.expr(f"least((place - 1) div {block_users}, {last_block})"))
-    grouped = blocks.repartition(shuffle_width(profiles.sparkSession), "line", "block").groupBy("line", "block")
+    width = shuffle_width(profiles.sparkSession, all_users * lines)
+    grouped = blocks.repartition(width, "line", "block").groupBy("line", "block")
     found = grouped.applyInArrow(closest, f"{PAIR_SCHEMA}, score double")
     return best_friends(found.repartition("userid").groupBy(*PAIR).agg(F.max("score").alias("score")), "score", k)
 

@@ -57,8 +57,10 @@ class Rosters:
             self.sizes = side_sizes(on, readers=readers, listed=listed)
         if not is_small(readers):
             self.sizes = materialize(self.sizes)
-        totals = self.sizes.selectExpr("sum(listed)", "sum(double(readers) * listed)", "max(greatest(readers, listed))")
-        self.entries, self.meetings, self._largest = (total or 0 for total in totals.first())
+        totals = self.sizes.selectExpr(
+            "sum(listed)", "sum(double(readers) * listed)", "sum(readers + listed)", "max(greatest(readers, listed))"
+        )
+        self.entries, self.meetings, self._rows, self._largest = (total or 0 for total in totals.first())
 
     @classmethod
     def with_bystanders(cls, members: DataFrame, on: Sequence[str] = ("group",)) -> "Rosters":
@@ -95,7 +97,7 @@ class Rosters:
     @cached_property
     def _width(self) -> int:
         """Adaptive execution would size these stages by their few rows, and not by the meetings in them."""
-        tasks = shuffle_width(self._readers.sparkSession)
+        tasks = shuffle_width(self._readers.sparkSession, self._rows + self.meetings / ENTRIES_PER_ROW)
         waves = self.meetings / self._task_entries / tasks
         # Beyond a few waves, tasks get longer as well as more, which keeps the shuffle's blocks from getting tiny.
         return tasks * max(1, round(min(waves, 4 * waves**0.25)))

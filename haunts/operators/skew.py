@@ -89,23 +89,25 @@ def grid_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFra
     """
     task_rows = TASK_ROWS.read(left.sparkSession)
     sizes = side_sizes(keys, _lefts=left, _rights=right)
+    # A key that one side lacks yields nothing, but its rows on the other side must be spread all the same.
+    sizes = sizes.withColumns({side: F.greatest(F.col(side), F.lit(1.0)) for side in ("_lefts", "_rights")})
+    pairs = F.col("_lefts") * F.col("_rights")
+    total, largest = (figure or 0 for figure in sizes.agg(F.sum(pairs), F.max(pairs)).first())
+    width = shuffle_width(left.sparkSession, total)
 
     def blocks(own: str, opposite: str) -> Column:
         return F.ceil(F.col(own) * F.least(F.col(opposite), F.lit(task_rows**0.5)) / task_rows)
 
-    splits = heaviest(sizes, keys, F.col("_lefts").cast("double") * F.col("_rights"), task_rows).select(
-        *keys, blocks("_lefts", "_rights").alias("_left_blocks"), blocks("_rights", "_lefts").alias("_right_blocks")
-    )
-    cell = [*keys, "_left_block", "_right_block"]
-
-    def in_cells(rows: DataFrame, own: str, opposite: str) -> DataFrame:
-        placed = _with_splits(rows, splits, keys).withColumn(own, _own_block(rows, f"{own}s"))
-        copied = placed.select(*rows.columns, own, _every_block(f"{opposite}s").alias(opposite))
-        return copied.repartition(shuffle_width(rows.sparkSession), *cell)
-
-    lefts = in_cells(left, "_left_block", "_right_block")
-    rights = in_cells(right, "_right_block", "_left_block")
-    return lefts.join(rights.hint("merge"), cell).drop("_left_block", "_right_block")
+    cell = list(keys)
+    if largest > task_rows:
+        splits = heaviest(sizes, keys, pairs, task_rows).select(
+            *keys, blocks("_lefts", "_rights").alias("_left_blocks"), blocks("_rights", "_lefts").alias("_right_blocks")
+        )
+        left = _in_cells(left, splits, keys, "_left_block", "_right_block")
+        right = _in_cells(right, splits, keys, "_right_block", "_left_block")
+        cell += ["_left_block", "_right_block"]
+    joined = left.repartition(width, *cell).join(right.repartition(width, *cell).hint("merge"), cell)
+    return joined.drop("_left_block", "_right_block")
 
 
 def with_group_size(rows: DataFrame, key: str, name: str) -> DataFrame:
@@ -142,6 +144,12 @@ def _with_splits(rows: DataFrame, splits: DataFrame, keys: Sequence[str]) -> Dat
     return rows.join(F.broadcast(splits.withColumnsRenamed(aliases)), same_key, "left")
 
 
+def _in_cells(rows: DataFrame, splits: DataFrame, keys: Sequence[str], own: str, opposite: str) -> DataFrame:
+    """Put each row into one block of its own side, and copy it for each block of the opposite side."""
+    placed = _with_splits(rows, splits, keys).withColumn(own, _own_block(rows, f"{own}s"))
+    return placed.select(*rows.columns, own, _every_block(f"{opposite}s").alias(opposite))
+
+
 def _own_block(rows: DataFrame, blocks: str) -> Column:
     return F.coalesce(F.pmod(F.xxhash64(*rows.columns), F.col(blocks)), F.lit(0))
 

@@ -1,5 +1,6 @@
 """The library's settings, and the Spark session that the command line and the tests use."""
 
+import math
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
@@ -41,6 +42,9 @@ class Setting(NamedTuple):
 # The rows that one task should produce for one join key. Heavier keys are split.
 TASK_ROWS = Setting("spark.haunts.taskRows", 1_000_000)
 
+# The share of those rows below which a task of its own isn't worth starting.
+SMALLEST_LOAD = 0.01
+
 # A group counts as a crowd if it has over this many members for each circle that it puts a member in.
 CROWD_SIZE = Setting("spark.haunts.crowdSize", 64)
 
@@ -50,9 +54,14 @@ def build_session(name: str, settings: Mapping[str, str] | None = None) -> Spark
     return SparkSession.builder.appName(name).config(map={**SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
 
 
-def shuffle_width(spark: SparkSession) -> int:
-    """The number of tasks for a wide stage: the configured one, or else one per core."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions", None) or spark.sparkContext.defaultParallelism)
+def shuffle_width(spark: SparkSession, rows: float) -> int:
+    """The number of tasks for a stage whose work adaptive execution can't see, at most the configured number.
+
+    Little work is spread over the cores in small tasks. More tasks than cores are made only if each gets a full load.
+    """
+    cores, loads = spark.sparkContext.defaultParallelism, rows / TASK_ROWS.read(spark)
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions", None) or cores)
+    return min(configured, math.ceil(max(1, loads, min(cores, loads / SMALLEST_LOAD))))
 
 
 def side_by_side(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:

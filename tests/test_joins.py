@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from haunts.operators import skew
 from haunts.operators.ranking import join_first, number_rows
-from haunts.session import TASK_ROWS
+from haunts.session import TASK_ROWS, shuffle_width
 from tests.support import frame, rows, session_with
 
 LEFT = [(key, value) for key, size in {1: 40, None: 30, 2: 3, 3: 1}.items() for value in range(size)] + [(1, 0)]
@@ -47,6 +47,13 @@ def test_grid_join_spreads_one_key_over_all_tasks(spark):
     assert max(loads) < sum(loads) / 4
 
 
+def test_stages_are_as_wide_as_their_work_calls_for(spark):
+    session = session_with(spark, {"spark.sql.shuffle.partitions": 8000})
+    cores = spark.sparkContext.defaultParallelism
+    widths = [shuffle_width(session, work) for work in (0, 100, 10**6, 10**9, 10**12)]
+    assert widths == [1, 1, min(cores, 100), 1000, 8000]
+
+
 def test_group_sizes(left):
     sizes = Counter(key for key, _ in LEFT)
     expected = [(key, own, sizes[key]) for key, own in LEFT if key is not None]
