@@ -49,6 +49,7 @@ def _chances_from_venues(edges: DataFrame, from_users: DataFrame, moves: int, to
     at_once = edges.selectExpr("venueid AS group", "userid AS member", f"{STOP_CHANCE}D / visitors AS chance")
     chances = [at_once.where(F.col("chance") >= tolerance)]
     for move in range(2, moves + 1):
+        # After the last move all walks stop, and not only the usual share of them.
         going_on = (1 - STOP_CHANCE) / (STOP_CHANCE if move == moves else 1)
         from_venues = edges.selectExpr("venueid AS member", "userid AS group", f"{going_on}D / visitors AS chance")
         chances.append(_step_back(from_venues, _step_back(from_users, chances[-1], tolerance / going_on), tolerance))
@@ -74,30 +75,33 @@ def _filled_up(lists: DataFrame, edges: DataFrame, k: int) -> DataFrame:
 
     These are the first visitors of their venues, and failing that the friends of their friends.
     """
-
-    def of_short_lists(rows: DataFrame) -> DataFrame:
-        return lookup_join(rows, lists.where(F.col("friend_rank") == k).select("userid"), ["userid"], "left_anti")
-
-    def extended(paths: DataFrame) -> DataFrame:
-        options = lists.select(*PAIR, "score").union(paths).where("userid != friendid")
-        return materialize(_best(options.groupBy(*PAIR).agg(F.max("score").alias("score")), k))
-
-    starts = materialize(of_short_lists(edges))
+    starts = materialize(_without_full_lists(edges, lists, k))
     if starts.isEmpty():
         return lists
     nearby = lookup_join(edges, starts.select("venueid").distinct(), ["venueid"], "left_semi")
     first_visitors = top_k(nearby, ["venueid"], ["userid"], k + 1, "place").selectExpr("venueid", "userid AS friendid")
     met = lookup_join(starts, first_visitors, ["venueid"])
-    lists = extended(met.selectExpr(*PAIR, f"{STOP_CHANCE}D / venues / visitors"))
+    lists = _extended(lists, met.selectExpr(*PAIR, f"{STOP_CHANCE}D / venues / visitors"), k)
     for _ in range(k - 1):
-        short = of_short_lists(lists)
+        short = _without_full_lists(lists, lists, k)
         if short.isEmpty():
             break
-        onward = lists.selectExpr("userid AS friendid", "friendid AS next", "score AS onward")
-        lists = extended(lookup_join(short, onward, ["friendid"]).selectExpr("userid", "next", "score * onward / 2"))
+        onward = lists.selectExpr("userid AS friendid", "friendid AS next", f"score * {1 - STOP_CHANCE}D AS onward")
+        paths = lookup_join(short, onward, ["friendid"]).selectExpr("userid", "next", "score * onward")
+        lists = _extended(lists, paths, k)
     return lists
 
 
+def _without_full_lists(rows: DataFrame, lists: DataFrame, k: int) -> DataFrame:
+    """The rows of the users who have fewer than ``k`` friends in ``lists``."""
+    return lookup_join(rows, lists.where(F.col("friend_rank") == k).select("userid"), ["userid"], "left_anti")
+
+
+def _extended(lists: DataFrame, paths: DataFrame, k: int) -> DataFrame:
+    options = lists.select(*PAIR, "score").union(paths).where("userid != friendid")
+    return materialize(_best(options.groupBy(*PAIR).agg(F.max("score").alias("score")), k))
+
+
 def _best(scores: DataFrame, k: int) -> DataFrame:
     # Sums that differ only by the order of their terms must tie.
     return best_friends(scores.withColumn("score", F.col("score").cast("float").cast("double")), "score", k)
