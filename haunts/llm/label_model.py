@@ -10,7 +10,8 @@ from typing import NamedTuple
 
 import numpy as np
 
-ROUNDS = 40
+# Fitting ends after so many rounds, or once a round moves the average posterior by less than the tolerance.
+MAX_ROUNDS, TOLERANCE = 1000, 1e-6
 
 # What is assumed before any votes are seen, worth one document per class: how often a voter fires on each class.
 _PRIOR_FIRING = np.array([0.002, 0.3])
@@ -55,10 +56,12 @@ def fit_label_model(votes: np.ndarray, counts: np.ndarray, labels: np.ndarray) -
     """Fit to rows of boolean ``votes`` that occur ``counts`` times each. ``labels`` is NaN where unknown."""
     unknown = np.isnan(labels)
     guesses = 1 - 0.99 * 0.4 ** votes.sum(axis=1)
-    for _ in range(ROUNDS):
+    for _ in range(MAX_ROUNDS):
         positive = np.where(unknown, guesses, labels)
         model = _most_likely(votes, counts * np.array([1 - positive, positive]))
-        guesses = model.posterior(votes)
+        before, guesses = guesses, model.posterior(votes)
+        if counts @ abs(guesses - before) <= TOLERANCE * counts.sum():
+            break
     return model
 
 
@@ -69,7 +72,8 @@ def _most_likely(votes: np.ndarray, weights: np.ndarray) -> LabelModel:
     seen = np.array([outcomes.T * weight @ outcomes for weight in weights]).reshape(2, n_voters, 2, n_voters, 2)
     prior = np.column_stack([1 - _PRIOR_FIRING, _PRIOR_FIRING])
     same = np.eye(n_voters)
-    assumed = np.einsum("ya,yb,jk->yjakb", prior, prior, 1 - same) + np.einsum("ya,ab,jk->yjakb", prior, np.eye(2), same)
+    assumed = np.einsum("ya,yb,jk->yjakb", prior, prior, 1 - same)
+    assumed += np.einsum("ya,ab,jk->yjakb", prior, np.eye(2), same)
     totals = weights.sum(axis=1) + 1
     balance, joint = totals / totals.sum(), (seen + assumed) / totals.reshape(2, 1, 1, 1, 1)
 

@@ -18,12 +18,13 @@ LEXICONS = {
     "profanity": ("fuck*", "shit*", "bullshit", "asshole", "bastard", "bitch", "dickhead", "wanker", "crap"),
 }
 
-# Abusive English phrases, as regular expressions that ignore case.
+# Abusive English phrases and shouting, as regular expressions that ignore case.
 PATTERNS = {
     "name_calling": r"\byou(?:'re| are)? (?:such |so )?(?:an? )?(?:idiot|moron|loser|fool|stupid|pathetic|worthless)",
     "dismissal": r"\b(?:shut up|get lost|go to hell|drop dead|nobody (?:likes|wants) you)\b",
     "threat": r"\b(?:kill|hang|shoot) yourself\b|\bi(?:'ll| will) (?:kill|hurt|destroy) you\b",
     "masked_profanity": r"\b(?:f[*#@]{1,2}c?k|sh[*!1]t|b[*!1]tch|a[*$]{2}hole|[1!]d[i1!][o0]t|m0r0n)",
+    "shouting": r"(?-i:[A-Z]{3})!!",
 }
 
 # The lengths that stems can have.
