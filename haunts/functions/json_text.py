@@ -12,34 +12,45 @@ STRICT_JSON = {
     "allowNonNumericNumbers": "false",
 }
 
+# What ``mark_strings`` puts at the start of every JSON string, field names included.
+STRING_MARK = "_"
+
+# The JSON type of a raw value by its first character. All others begin a number.
+_TYPE_BY_START = {STRING_MARK: "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean"}
+
 
 def parse_object(text: Column, data_type: str, convert: Callable[[Column], Column]) -> Column:
     """Read ``text`` as a struct or map and ``convert`` it. Null unless it is one complete object of that type.
 
-    ``from_json`` alone stops at the first closing brace and accepts whatever
-    follows. The text is therefore parsed inside an envelope, which only comes
-    out intact if nothing but white space follows the object.
+    ``from_json`` alone stops at the first closing brace and accepts whatever follows. The text is therefore parsed
+    inside an envelope, which only comes out intact if nothing but white space follows the object. The envelope
+    is sealed with a hash of the text, so the text can't close it itself.
     """
-    enveloped = F.concat(F.lit('{"body":['), text, F.lit(',null],"closed":true}'))
-    parsed = F.from_json(enveloped, f"body array<{data_type}>, closed boolean, fault string", STRICT_JSON)
+    seal = F.xxhash64(text)
+    enveloped = F.concat(F.lit('{"body":['), text, F.lit(',null],"seal":'), seal.cast("string"), F.lit("}"))
+    parsed = F.from_json(enveloped, f"body array<{data_type}>, seal bigint, fault string", STRICT_JSON)
 
     def content(envelope: Column) -> Column:
-        intact = envelope["fault"].isNull() & envelope["closed"] & (F.size(envelope["body"]) == 2)
+        intact = envelope["fault"].isNull() & (envelope["seal"] == seal) & (F.size(envelope["body"]) == 2)
         return F.when(intact & envelope["body"][0].isNotNull(), convert(envelope["body"][0]))
 
     # Binding the result to a lambda variable keeps it at one parse for all its uses.
     return F.transform(F.array(parsed), content)[0]
 
 
-def integer_value(value: Column, data_type: str) -> Column:
-    """A variant as an integer type, or null unless it was written as an unquoted integer that fits."""
-    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast(data_type))
+def mark_strings(text: Column) -> Column:
+    """Prepare JSON for reading its values raw: as strings, which takes any value, but with the type still showing."""
+    return F.regexp_replace(text, r'(?s)"((?:[^"\\]++|\\.)*+"?)', f'"{STRING_MARK}$1')
+
+
+def integer_value(raw: Column, data_type: str) -> Column:
+    """A raw value as an integer type, or null unless it was written as an unquoted integer that fits."""
+    return F.when(raw.rlike(r"\A-?[0-9]+\z"), raw.try_cast(data_type))
 
 
-def json_type(value: Column) -> Column:
-    """The JSON name for a variant's type: string, number, boolean, null, array or object."""
-    spark_type = F.coalesce(F.schema_of_variant(value), F.lit("VOID"))
-    name = F.lower(F.substring_index(spark_type, "<", 1))
-    return (
-        F.when(name.isin("string", "boolean", "array", "object"), name).when(name == "void", "null").otherwise("number")
-    )
+def json_type(raw: Column) -> Column:
+    """The JSON name for a raw value's type: string, number, boolean, null, array or object."""
+    name = F.when(raw.isNull(), "null")
+    for start, kind in _TYPE_BY_START.items():
+        name = name.when(raw.startswith(start), kind)
+    return name.otherwise("number")

@@ -5,7 +5,7 @@ import json
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from haunts.functions.json_text import json_type, parse_object
+from haunts.functions.json_text import STRING_MARK, json_type, mark_strings, parse_object
 from haunts.functions.times import epoch_seconds, read_clock
 from haunts.operators.messages import INTEGER_FIELDS, TEXT_FIELDS, USUAL_CHECKIN
 from haunts.operators.pairs import PAIR, common_counts, unordered
@@ -41,15 +41,16 @@ def field_profile(lines: DataFrame) -> DataFrame:
     """For each top-level ``field_name`` and ``json_type`` of the history, the lines and files that have it."""
 
     def typed_names(fields: Column) -> Column:
-        return F.transform(
-            F.map_entries(fields),
-            lambda entry: F.struct(entry["key"].alias("field_name"), json_type(entry["value"]).alias("json_type")),
-        )
+        def typed_name(entry: Column) -> Column:
+            name = F.substr(entry["key"], F.lit(len(STRING_MARK) + 1))
+            return F.struct(name.alias("field_name"), json_type(entry["value"]).alias("json_type"))
+
+        return F.transform(F.map_entries(fields), typed_name)
 
     # All lines in the usual layout have the same fields, so one of them is parsed for each file.
     unusual = F.when(~F.col("line_text").rlike(USUAL_CHECKIN), F.col("line_text")).otherwise(USUAL_FIELDS)
     texts = lines.groupBy("file_name", unusual.alias("line_text")).agg(F.count("*").alias("copies"))
-    shape = parse_object(F.col("line_text"), "map<string, variant>", typed_names)
+    shape = parse_object(mark_strings(F.col("line_text")), "map<string, string>", typed_names)
     fields = texts.select("file_name", "copies", F.inline(F.array_distinct(shape)))
     return fields.groupBy("field_name", "json_type").agg(
         F.sum("copies").alias("line_count"), F.count_distinct("file_name").alias("file_count")
@@ -60,16 +61,18 @@ def lag_by_consumer(messages: DataFrame, offsets: DataFrame) -> DataFrame:
     """Per consumer group and partition: its ``next_offset``, the ``end_offset``, and what is ``pending`` since when.
 
     A group follows the topics for which it has any offset. Of a partition without one everything is pending.
+    A partition whose messages have all expired has nothing pending and no known end.
     """
     position = ["group_name", "topic", "partition_no"]
     followed = messages.join(broadcast_if_small(offsets.select("group_name", "topic").distinct()), "topic")
     located = followed.join(broadcast_if_small(offsets), position, "left")
     waiting_since = F.expr("IF(offset_no < next_offset, NULL, received_at)")
-    return located.groupBy(*position, "next_offset").agg(
+    retained = located.groupBy(*position).agg(
         (F.max("offset_no") + 1).alias("end_offset"),
         F.count(waiting_since).alias("pending"),
         F.min(waiting_since).alias("pending_since"),
     )
+    return offsets.join(retained, position, "full").fillna({"pending": 0})
 
 
 def lateness_by_producer(visits: DataFrame, late_after_seconds: int) -> DataFrame:

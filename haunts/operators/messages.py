@@ -10,7 +10,7 @@ from functools import cache, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from haunts.functions.json_text import integer_value, parse_object
+from haunts.functions.json_text import STRING_MARK, integer_value, mark_strings, parse_object
 from haunts.functions.times import write_clock
 
 # The fields of a check-in message and their types.
@@ -77,10 +77,10 @@ def decode_pairs(messages: DataFrame) -> DataFrame:
     return decoded.withColumn("reason", reason).drop("_fields")
 
 
-def encode_pairs(events: DataFrame) -> DataFrame:
+def encode_pairs(events: DataFrame, *details: Column) -> DataFrame:
     """Pair events (``userid, increment_by, friendid``) as keyless messages."""
     text = F.concat_ws(",", "userid", "increment_by", "friendid")
-    return events.select(F.lit(None).cast("string").alias("msg_key"), text.alias("msg_value"))
+    return events.select(F.lit(None).cast("string").alias("msg_key"), text.alias("msg_value"), *details)
 
 
 def accepted(decoded: DataFrame) -> DataFrame:
@@ -124,15 +124,18 @@ def _well_typed(text: Column) -> Column:
 def _loosely_typed(text: Column) -> Column:
     """Takes any value in the integer fields and checks each one on its own."""
 
-    def checkin(fields: Column) -> Column:
-        return F.struct(
-            *[integer_value(fields[name], data_type).alias(name) for name, data_type in INTEGER_FIELDS.items()],
-            *[fields[name].alias(name) for name in TEXT_FIELDS],
-            # A variant holds a JSON null as a value; the cast turns it into a missing one.
-            _all_given([fields[name].cast("string") for name in CHECKIN_FIELDS]).alias("is_complete"),
-        )
-
-    return parse_object(text, _struct_of({**dict.fromkeys(INTEGER_FIELDS, "variant"), **TEXT_FIELDS}), checkin)
+    def with_texts(texts: Column) -> Column:
+        def checkin(raw: Column) -> Column:
+            return F.struct(
+                *[integer_value(raw[STRING_MARK + name], kind).alias(name) for name, kind in INTEGER_FIELDS.items()],
+                *[texts[name].alias(name) for name in TEXT_FIELDS],
+                _all_given([raw[STRING_MARK + name] for name in CHECKIN_FIELDS]).alias("is_complete"),
+            )
+
+        raw_fields = {STRING_MARK + name: "string" for name in CHECKIN_FIELDS}
+        return parse_object(mark_strings(text), _struct_of(raw_fields), checkin)
+
+    return parse_object(text, _struct_of(TEXT_FIELDS), with_texts)
 
 
 def _struct_of(fields: dict[str, str]) -> str:

@@ -113,11 +113,11 @@ def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 CONSUMER_LAG_SQL = """
     SELECT group_name, topic, partition_no, next_offset, max(offset_no) + 1 AS end_offset,
-           count(*) FILTER (coalesce(offset_no >= next_offset, TRUE)) AS pending,
+           count(offset_no) FILTER (coalesce(offset_no >= next_offset, TRUE)) AS pending,
            min(received_at) FILTER (coalesce(offset_no >= next_offset, TRUE)) AS pending_since
     FROM (SELECT * FROM checkin_messages UNION ALL BY NAME SELECT * FROM pair_messages)
     JOIN (SELECT DISTINCT group_name, topic FROM consumer_offsets) USING (topic)
-    LEFT JOIN consumer_offsets USING (group_name, topic, partition_no)
+    FULL JOIN consumer_offsets USING (group_name, topic, partition_no)
     GROUP BY 1, 2, 3, 4"""
 
 
