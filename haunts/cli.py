@@ -4,12 +4,13 @@ import argparse
 import inspect
 import sys
 from collections.abc import Callable, Sequence
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 
-from haunts.jobs import backlog, load, maintain
+from haunts.jobs import backlog, layout, load, maintain
 from haunts.jobs.archive import FILE_BYTES, Archiver
-from haunts.jobs.export import export_changes
+from haunts.jobs.export import SERVING_TABLES, SinkTarget, Target, exported_snapshots, open_target, publish
 from haunts.operators import serving
 from haunts.operators.messages import encode_checkins
 from haunts.plans.listing import all_queries
@@ -17,18 +18,27 @@ from haunts.session import build_session
 from haunts.sources.catalog import CHECKINS, OFFSETS, USER_COUNT, USER_FRIEND, attach_tables
 from haunts.sources.store import Store
 from haunts.sources.tables import SCHEMAS, stream_files
-from haunts.sources.topics import Topics, open_topics
-from haunts.streaming import activity, counting, ingest, ranked
-from haunts.streaming.batches import BATCH_SECONDS
+from haunts.sources.topics import MessageSource, Topics, open_topics
+from haunts.streaming import activity, counting, ingest, ranked, service
+from haunts.streaming.batches import BATCH_SECONDS, applied_inbox_files
+from haunts.streaming.start import EARLIEST, NEWEST, starting_at
 
-ADDRESS_FORMS = "kafka://host:port, text:<folder> or a Parquet message log"
-SERVING_TABLES = {table.name: table for table in (CHECKINS, USER_FRIEND, USER_COUNT)}
+ADDRESS_FORMS = "kafka://host:port[?option=value&...], text:<folder> or a Parquet message log"
+START_HELP = "where the first run begins: earliest, newest or group:<name> (default: %(default)s)"
+TABLES_BY_NAME = {table.name: table for table in SERVING_TABLES}
 
 # A command takes the options that its function has as parameters. Those without a default are required.
 OPTIONS = {
     "source": {"type": open_topics, "help": f"where the topics are: {ADDRESS_FORMS}"},
     "target": {"type": open_topics, "help": f"where to send messages: {ADDRESS_FORMS}"},
     "topics": {"default": None, "help": "comma-separated topic names (default: all)"},
+    "start": {"default": NEWEST, "help": START_HELP},
+    "targets": {
+        "nargs": "*",
+        "type": open_target,
+        "default": [],
+        "help": "where to keep the serving tables current: folders, or sink:<format>?table={table}&<option>=<value>",
+    },
     "topic": {"help": "the topic to send to"},
     "pair_topic": {"default": counting.PAIR_TOPIC, "help": "the topic between the stages (default: %(default)s)"},
     "group": {"help": "the consumer group whose offsets are followed"},
@@ -37,18 +47,23 @@ OPTIONS = {
     "folder": {"help": "the folder to write to"},
     "data_dir": {"help": "a folder of <table>.parquet"},
     "visits_path": {"help": "a Parquet file or folder of decoded visits"},
+    "lookups_path": {"help": "a Parquet file or folder of requests"},
+    "cutoff": {"help": "a date or time in UTC, such as 2024-02-01"},
     "interval": {"type": float, "default": BATCH_SECONDS, "help": "seconds per micro-batch (default: %(default)s)"},
     "file_limit": {"type": int, "default": None, "help": "stop after delivering this many files"},
     "file_bytes": {"type": int, "default": FILE_BYTES, "help": "start a new file at this size (default: %(default)s)"},
+    "keep_open": {"action": "store_true", "default": False, "help": "leave unfilled files for the next run to fill"},
     "batch": {"help": "a name for this delivery; a folder takes each name only once"},
-    "table": {"choices": list(SERVING_TABLES)},
+    "table": {"choices": list(TABLES_BY_NAME)},
     "sink_format": {"help": "a Spark data source, such as org.apache.spark.sql.cassandra"},
     "sink_options": {"nargs": "*", "default": [], "metavar": "KEY=VALUE", "help": "that data source's options"},
+    "rename": {"nargs": "*", "default": [], "metavar": "COLUMN=NAME", "help": "other names for columns"},
     "userid": {"type": int},
     "friendid": {"type": int},
     "venueid": {"type": int},
     "name": {"choices": list(all_queries()), "metavar": "NAME", "help": "one of: %(choices)s"},
     "output": {"default": None, "help": "a new Parquet folder for the result (default: print JSON lines)"},
+    "model_dir": {"default": None, "help": "apply the model saved here, or learn one and save it here"},
     "figures": {"choices": list(activity.VISIT_TRACKERS), "help": "what to keep current"},
 }
 
@@ -57,12 +72,17 @@ def attach(store: Store, data_dir: str) -> None:
     """Start a new store from the tables of a data folder, without copying them."""
     if store.snapshot().version:
         raise SystemExit(f"{store.root} already holds a store")
-    attach_tables(store, data_dir, *SERVING_TABLES.values(), OFFSETS)
+    attach_tables(store, data_dir, *SERVING_TABLES, OFFSETS)
 
 
-def merge(spark: SparkSession, visits_path: str, store: Store) -> None:
+def merge(spark: SparkSession, visits_path: str, store: Store, targets: list[Target]) -> None:
     """Merge a load of visits into the check-ins and counts, with the result of a full recount."""
-    load.merge_visits(spark.read.schema(SCHEMAS["visits"]).parquet(visits_path), store)
+    load.merge_visits(_visits(spark, visits_path), store, targets)
+
+
+def expire(spark: SparkSession, visits_path: str, store: Store, cutoff: str, targets: list[Target]) -> None:
+    """Delete the check-ins that none of the visits has renewed since the cut-off, and lower the counts."""
+    maintain.expire_checkins(_visits(spark, visits_path), store, cutoff, targets)
 
 
 def archive(
@@ -73,7 +93,7 @@ def archive(
 
 
 def archive_stream(
-    source: Topics,
+    source: MessageSource,
     topics: str | None,
     group: str,
     folder: str,
@@ -81,19 +101,34 @@ def archive_stream(
     file_limit: int | None,
     file_bytes: int,
     interval: float | None,
+    keep_open: bool,
 ) -> None:
     """Archive topics as text files while they grow."""
-    ingest.archive_stream(source, topics, Archiver(store, group, folder, file_limit, file_bytes), interval)
+    ingest.archive_stream(source, topics, Archiver(store, group, folder, file_limit, file_bytes), interval, keep_open)
 
 
 def replay(spark: SparkSession, visits_path: str, target: Topics, topic: str, batch: str) -> None:
     """Send stored visits to a topic again, as keyed JSON messages."""
-    target.publish(encode_checkins(spark.read.schema(SCHEMAS["visits"]).parquet(visits_path)), topic, batch)
+    target.publish(encode_checkins(_visits(spark, visits_path)), topic, batch)
 
 
-def export(store: Store, table: str, sink_format: str, sink_options: list[str]) -> None:
+def export(store: Store, table: str, sink_format: str, sink_options: list[str], rename: list[str]) -> None:
     """Send what has changed in a table since its last export to a serving database, or any other Spark sink."""
-    export_changes(store, SERVING_TABLES[table], sink_format, dict(option.split("=", 1) for option in sink_options))
+    options, names = (dict(pair.split("=", 1) for pair in pairs) for pairs in (sink_options, rename))
+    publish(store, [SinkTarget(sink_format, options, names)], [TABLES_BY_NAME[table]])
+
+
+def serve(
+    source: MessageSource,
+    topics: str | None,
+    lookups_path: str,
+    store: Store,
+    interval: float | None,
+    targets: list[Target],
+) -> None:
+    """Count check-ins, and answer a growing folder of requests for friends as of their time."""
+    lookups = stream_files(store.spark, lookups_path, "parquet", SCHEMAS["lookups"])
+    service.serve_friends(source, topics, lookups, store, interval, targets)
 
 
 def watch(spark: SparkSession, figures: str, visits_path: str, store: Store, interval: float | None) -> None:
@@ -103,28 +138,31 @@ def watch(spark: SparkSession, figures: str, visits_path: str, store: Store, int
 
 def friends(store: Store, userid: int) -> None:
     """Print one user's three suggested friends."""
-    _print(serving.friends_of(store.read(USER_COUNT), userid))
+    _print(serving.friends_of(store.read(USER_COUNT, userid=userid), userid))
 
 
 def pair(store: Store, userid: int, friendid: int) -> None:
     """Print the stored count of one pair of users."""
-    _print(serving.count_of(store.read(USER_FRIEND), userid, friendid))
+    _print(serving.count_of(store.read(USER_FRIEND, userid=userid), userid, friendid))
 
 
 def visitors(store: Store, venueid: int) -> None:
     """Print one venue's visitors."""
-    _print(serving.visitors_of(store.read(CHECKINS), venueid))
+    _print(serving.visitors_of(store.read(CHECKINS, venueid=venueid), venueid))
 
 
 def unused(store: Store) -> None:
-    """Print the store's folders that no table needs any more. Nothing is removed."""
-    for path in store.unused_parts():
+    """Print the store's folders and files that no table, target or stream needs any more. Nothing is removed."""
+    for path in chain(layout.unused_parts(store, *exported_snapshots(store)), applied_inbox_files(store)):
         print(path)
 
 
-def query(spark: SparkSession, name: str, data_dir: str, output: str | None) -> None:
+def query(spark: SparkSession, name: str, data_dir: str, output: str | None, model_dir: str | None) -> None:
     """Run a ready-made query over a data folder."""
-    result = all_queries()[name](spark, data_dir)
+    run = all_queries()[name]
+    if model_dir and "model_dir" not in inspect.signature(run).parameters:
+        raise SystemExit(f"{name} has no model")
+    result = run(spark, data_dir, model_dir) if model_dir else run(spark, data_dir)
     if output:
         result.write.parquet(output)
     else:
@@ -140,6 +178,8 @@ COMMANDS: dict[str, Callable] = {
     "archive-stream": archive_stream,
     "replay": replay,
     "count": counting.count_visits,
+    "go-live": counting.go_live,
+    "serve": serve,
     "count-earlier": counting.count_with_earlier_visitors,
     "count-distinct": counting.count_distinct_venues,
     "emit-pairs": counting.emit_pairs,
@@ -153,9 +193,12 @@ COMMANDS: dict[str, Callable] = {
     "track-load": activity.track_load,
     "watch": watch,
     "export": export,
+    "publish": publish,
+    "expire": expire,
     "recount": maintain.recount,
     "compact": maintain.compact_ranked,
     "repair": maintain.repair_ranked,
+    "merge-parts": layout.merge_parts,
     "unused": unused,
     "friends": friends,
     "pair": pair,
@@ -178,6 +221,8 @@ def build_parser() -> argparse.ArgumentParser:
             command.add_argument(
                 "--once", dest="interval", action="store_const", const=None, help="take what is there, then stop"
             )
+        if {"source", "store", "interval"} <= set(parameters) and "start" not in parameters:
+            command.add_argument("--start", dest="first_start", default=EARLIEST, metavar="START", help=START_HELP)
     return parser
 
 
@@ -187,11 +232,18 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark = build_session(f"haunts {name}")
     if "store" in arguments:
         arguments["store"] = Store(spark, arguments["store"])
+    if start := arguments.pop("first_start", None):
+        stream = (arguments[parameter] for parameter in ("source", "topics", "store"))
+        arguments["source"] = starting_at(start, *stream, job=COMMANDS[name].__name__ + arguments.get("group", ""))
     if "spark" in inspect.signature(COMMANDS[name]).parameters:
         arguments["spark"] = spark
     COMMANDS[name](**arguments)
 
 
+def _visits(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(SCHEMAS["visits"]).parquet(path)
+
+
 def _print(rows: DataFrame) -> None:
     """Write rows as JSON lines, fetching one partition at a time."""
     texts = rows.selectExpr("to_json(struct(*), map('ignoreNullFields', 'false'))")

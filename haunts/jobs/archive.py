@@ -1,42 +1,54 @@
-"""The archiver: messages become lines of rolling text files, one folder per topic.
+"""The archiver: messages become lines of numbered text files, one folder per topic.
 
-A run first writes its files into a hidden staging folder and notes that folder in
-the store. It then renames the files into place one by one, and commits the offsets
-once the last is there. A run that was stopped is finished by the next one, so no
-message is lost or archived twice, and readers never see a half-written file.
-The messages must have offsets, which those of a text folder lack.
+Messages wait in a store table until they fill a file or the archive is closed, however many batches and restarts
+that takes. A delivery writes its files into a hidden staging folder and notes that in the store. It then renames one
+folder per topic into place, and commits the offsets of what is now in files. A delivery that was stopped is finished
+by the next run, so no message is lost or archived twice, and readers never see a half-written file.
+
+A file is ``topic=<topic>/delivery=<first>-<id>/part-<n>-*.txt``, and its number within the topic is ``first + n``.
 """
 
+import math
 import uuid
-from collections.abc import Iterator, Mapping
-from dataclasses import replace
+from collections.abc import Mapping
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from haunts.jobs.backlog import PARTITION, advance, committed_offsets, next_offset, pending
+from haunts.jobs.backlog import PARTITION, advance, committed_offsets, consumed, next_offset, pending
 from haunts.jobs.updates import quarantine
 from haunts.operators.messages import accepted
 from haunts.session import side_by_side
 from haunts.sources.catalog import OFFSETS
 from haunts.sources.files import Files
+from haunts.sources.history import read_history
+from haunts.sources.parts import Table
 from haunts.sources.scratch import materialize
-from haunts.sources.store import Attach, Snapshot, Store
-from haunts.sources.topics import Topics
+from haunts.sources.store import Attach, Replace, Snapshot, Store, Upsert
+from haunts.sources.topics import Topics, require_offsets
 
-# A file is closed by the line that brings it to this many bytes.
+# Every file has more than this many bytes, unless it was delivered on closing. Two lines make up the excess at most.
 FILE_BYTES = 20_000_000
 
-# A partition is cut into stretches of this many offsets, which are sorted and written in parallel.
+# A partition is cut into stretches of this many offsets, whose bytes are added up in parallel.
 STRETCH_OFFSETS = 2_000_000
 
-RECEIPT_SCHEMA = (
-    "topic string, partition_no bigint, archived bigint, skipped bigint, archived_bytes bigint, next_offset bigint"
-)
+_WAITING_SCHEMA = "topic string, partition_no bigint, offset_no bigint, msg_value string, reason string, bytes bigint"
+
+
+class _Cut(NamedTuple):
+    """How a topic's waiting lines are delivered: a file per ``span`` of bytes, and whether ``files`` take them all."""
+
+    topic: str
+    span: int
+    files: int
+    takes_all: bool
 
 
 class Archiver:
-    """One run of a consumer group's archiver. With a ``file_limit`` it delivers at most that many files."""
+    """One run of a consumer group's archiver. With a ``file_limit`` it delivers at most that many new files."""
 
     def __init__(
         self, store: Store, group: str, folder: str, file_limit: int | None = None, file_bytes: int = FILE_BYTES
@@ -45,96 +57,142 @@ class Archiver:
         self.group = group
         self._files = Files(store.spark, str(folder))
         self._folder = self._files.absolute(str(folder))
-        self._files_left = float("inf") if file_limit is None else file_limit
+        self._files_left = math.inf if file_limit is None else file_limit
         self._file_bytes = file_bytes
-        self._staged, self._streaming = f"{group}.staged", f"{group}.streaming"
+        self._waiting = Table(f"waiting_lines_{group}", _WAITING_SCHEMA)
+        self._opening = Table(f"opening_offsets_{group}", "topic string, partition_no bigint, next_offset bigint")
+        self._staged, self._streaming, self._delivered = (f"{group}.{name}" for name in ("staged", "streaming", "files"))
 
-    def catch_up(self, source: Topics, topics: str | None) -> DataFrame:
-        """Archive what lies past the group's offsets. Returns what was staged: a receipt row per partition."""
-        if not self.deliver():
-            return self.store.spark.createDataFrame([], RECEIPT_SCHEMA)
-        snapshot = self.store.snapshot()
-        # A live topic grows between two reads, so the backlog is read only once.
-        backlog = materialize(pending(source.read(self.store.spark, topics), committed_offsets(snapshot, self.group)))
-        receipt = self._stage(snapshot, backlog, {self._streaming: False})
-        self.deliver()
-        return receipt
+    def may_go_on(self) -> bool:
+        return self._files_left > 0
 
-    def stage_streamed(self, snapshot: Snapshot, messages: DataFrame, bookmarks: Mapping[str, object]) -> None:
-        """Stage a micro-batch, less what the group had archived before the stream took over.
+    def catch_up(self, source: Topics, topics: str | None, until: DataFrame | None = None) -> DataFrame:
+        """Archive what lies past the group's offsets, and below the offsets ``until`` if there are any, and close.
 
-        Micro-batches need not come in the order of offsets, so those that the stream itself commits filter nothing.
+        Returns a receipt row per partition for the messages that were taken.
         """
-        opening = replace(OFFSETS, name=f"opening_offsets_{self.group}")
-        if not snapshot.bookmarks.get(self._streaming):
-            snapshot = snapshot.commit(Attach(opening, snapshot.parts_of(OFFSETS)), bookmarks={self._streaming: True})
-        if snapshot.has(opening):
-            messages = pending(messages, committed_offsets(snapshot, self.group, opening))
-        self._stage(snapshot, messages, bookmarks)
-
-    def _stage(self, snapshot: Snapshot, messages: DataFrame, bookmarks: Mapping[str, object]) -> DataFrame:
-        """Write the messages' files and receipt out of sight, and commit to delivering them."""
-        if snapshot.bookmarks.get(self._staged):
-            raise RuntimeError(f"group {self.group} has staged files that must be delivered first")
-        staging = f"{self._folder}/_staging/{snapshot.version:010d}-{uuid.uuid4().hex[:12]}"
-        checked = _with_line_faults(messages)
-        lines = _rolled(accepted(checked), self._file_bytes)
-        *_, unusable = side_by_side(
-            self.store.spark,
-            lambda: lines.write.partitionBy("topic", "file").text(f"{staging}/lines"),
-            lambda: _receipt(checked).write.parquet(f"{staging}/receipt"),
-            lambda: snapshot.prepare(quarantine(self.group, checked)),
+        require_offsets(source)
+        self._finish_delivery()
+        snapshot = self.store.snapshot()
+        backlog = pending(source.read(self.store.spark, topics), self._taken_offsets(snapshot))
+        taken = self._take(snapshot, backlog if until is None else consumed(backlog, until), {self._streaming: False})
+        self.deliver(closing=True)
+        return taken.groupBy(*PARTITION).agg(
+            F.count_if(F.col("reason").isNull()).alias("archived"),
+            F.count("reason").alias("skipped"),
+            F.sum("bytes").alias("archived_bytes"),
+            next_offset(),
         )
-        snapshot.commit(unusable, bookmarks={**bookmarks, self._staged: staging})
-        return self._read_receipt(staging)
 
-    def deliver(self) -> bool:
-        """Move staged files into their topics' folders and then commit their offsets. True if the run may go on."""
+    def take_streamed(self, snapshot: Snapshot, messages: DataFrame, bookmarks: Mapping[str, object]) -> None:
+        """Take a micro-batch, less what the group had taken before the stream began, and deliver the full files.
+
+        Micro-batches need not come in the order of offsets, so those that the stream itself took filter nothing.
+        """
+        if not snapshot.bookmarks.get(self._streaming) and (snapshot.has(OFFSETS) or snapshot.has(self._waiting)):
+            snapshot = snapshot.commit(Replace(self._opening, self._taken_offsets(snapshot)))
+        if snapshot.has(self._opening):
+            messages = pending(messages, snapshot.read(self._opening))
+        self._take(snapshot, messages, {**bookmarks, self._streaming: True})
+        self.deliver()
+
+    def deliver(self, closing: bool = False) -> None:
+        """Deliver the files that the waiting lines fill and, on ``closing``, each topic's unfilled one too."""
+        self._finish_delivery()
         snapshot = self.store.snapshot()
-        staging = snapshot.bookmarks.get(self._staged)
-        if staging:
-            for staged_file, final_path in self._staged_files(staging):
-                if self._files_left <= 0:
-                    return False
-                self._files.move(staged_file, final_path)
-                self._files_left -= 1
-            snapshot.commit(advance(snapshot, self.group, self._read_receipt(staging)), bookmarks={self._staged: None})
-        return self._files_left > 0
+        if snapshot.has(self._waiting) and self.may_go_on():
+            cuts = self._cuts(snapshot.read(self._waiting), closing)
+            if any(cut.files or cut.takes_all for cut in cuts):
+                self._stage(snapshot, cuts)
+                self._finish_delivery()
+
+    def _taken_offsets(self, snapshot: Snapshot) -> DataFrame:
+        waiting = snapshot.read(self._waiting).select(*PARTITION, F.col("offset_no") + 1)
+        reached = committed_offsets(snapshot, self.group).union(waiting)
+        return reached.groupBy(*PARTITION).agg(F.max("next_offset").alias("next_offset"))
+
+    def _take(self, snapshot: Snapshot, messages: DataFrame, bookmarks: Mapping[str, object]) -> DataFrame:
+        """A message that can't be one line gets a ``reason``. It has no bytes, and waits only for its offset's sake."""
+        text = F.col("msg_value")
+        reason = F.when(text.isNull(), "no_text").when(text.contains("\n") | text.contains("\r"), "several_lines")
+        size = F.when(reason.isNull(), F.octet_length(text) + 1).otherwise(0)
+        taken = snapshot.prepare(Upsert(self._waiting, messages.withColumns({"reason": reason, "bytes": size})))
+        snapshot.commit(taken, quarantine(self.group, taken.rows), bookmarks=bookmarks)
+        return taken.rows
+
+    def _cuts(self, waiting: DataFrame, closing: bool) -> list[_Cut]:
+        """A line goes to the span that holds its middle, so a file differs from a span by at most two half lines."""
+        last = F.max(F.when(F.col("bytes") > 0, F.struct("partition_no", "offset_no", "bytes")))
+        lengths = waiting.groupBy("topic", "bytes").agg(F.count("*").alias("lines"), last.alias("last"))
+        twice_at_most = F.array_repeat("bytes", F.least("lines", F.lit(2)).cast("int"))
+        figures = lengths.groupBy("topic").agg(
+            F.sum(F.col("bytes") * F.col("lines")),
+            F.slice(F.sort_array(F.flatten(F.collect_list(twice_at_most)), asc=False), 1, 2),
+            F.max("last")["bytes"],
+        )
+        cuts = []
+        for topic, total, longest, last_bytes in sorted(figures.collect()):
+            span = max(self._file_bytes + math.ceil(sum(longest) / 2), *longest)
+            due = (2 * total - last_bytes) // (2 * span) + 1 if closing and total else total // span
+            files = min(due, self._files_left)
+            cuts.append(_Cut(topic, span, files, closing and files == due))
+            self._files_left -= files
+        return cuts
+
+    def _stage(self, snapshot: Snapshot, cuts: list[_Cut]) -> None:
+        """Write the files and their offsets out of sight, and commit to delivering them."""
+        spark, run = self.store.spark, uuid.uuid4().hex[:12]
+        staging, delivered = f"{self._folder}/_staging/{run}", snapshot.bookmarks.get(self._delivered, {})
+        plan = [cut._asdict() | {"delivery": f"{delivered.get(cut.topic, 0):09d}-{run}"} for cut in cuts]
+        leaving = snapshot.read(self._waiting)
+        placed = _with_files(leaving, spark.createDataFrame(pa.Table.from_pylist(plan)))
+        if all(cut.takes_all for cut in cuts):
+            staying = Attach(self._waiting, [])
+        else:
+            placed, is_due = materialize(placed), F.expr("takes_all OR file < files")
+            staying = Replace(self._waiting, placed.where(~is_due))
+            leaving = placed = placed.where(is_due)
+        files = accepted(placed).repartitionById(max(1, *(cut.files for cut in cuts)), F.col("file").cast("int"))
+        lines = files.sortWithinPartitions("topic", "delivery", "partition_no", "offset_no")
+        writer = lines.select("topic", "delivery", "msg_value").write.option("maxRecordsPerFile", 0)
+        side_by_side(
+            spark,
+            lambda: writer.partitionBy("topic", "delivery").text(f"{staging}/lines"),
+            lambda: leaving.groupBy(*PARTITION).agg(next_offset()).write.parquet(f"{staging}/offsets"),
+        )
+        delivered = delivered | {cut.topic: delivered.get(cut.topic, 0) + cut.files for cut in cuts}
+        snapshot.commit(staying, bookmarks={self._staged: staging, self._delivered: delivered})
 
-    def _staged_files(self, staging: str) -> Iterator[tuple[str, str]]:
-        run = staging.rpartition("/")[2]
+    def _finish_delivery(self) -> None:
+        """Move a staged delivery into the topics' folders, and then commit its offsets."""
+        snapshot = self.store.snapshot()
+        if not (staging := snapshot.bookmarks.get(self._staged)):
+            return
         for topic in self._files.names(f"{staging}/lines"):
-            for file in self._files.names(f"{staging}/lines/{topic}"):
-                folder = f"{staging}/lines/{topic}/{file}"
-                for part in self._files.names(folder):
-                    piece = part.removesuffix(".txt").rpartition(".")[2]
-                    yield f"{folder}/{part}", f"{self._folder}/{topic}/{run}-{file.removeprefix('file=')}-{piece}.txt"
-
-    def _read_receipt(self, staging: str) -> DataFrame:
-        return self.store.spark.read.schema(RECEIPT_SCHEMA).parquet(f"{staging}/receipt")
-
-
-def _with_line_faults(messages: DataFrame) -> DataFrame:
-    """Add the ``reason`` for which a message can't be one line, or else the ``bytes`` of its line."""
-    text = F.col("msg_value")
-    reason = F.when(text.isNull(), "no_text").when(text.contains("\n") | text.contains("\r"), "several_lines")
-    return messages.withColumns({"reason": reason, "bytes": F.when(reason.isNull(), F.octet_length(text) + 1)})
-
-
-def _rolled(lines: DataFrame, file_bytes: int) -> DataFrame:
-    """``topic, file, msg_value`` in offset order, with a new ``file`` after every ``file_bytes``."""
-    stretch = Window.partitionBy(*PARTITION, "stretch").orderBy("offset_no").rowsBetween(Window.unboundedPreceding, 0)
-    stretches = lines.withColumn("stretch", F.expr(f"offset_no div {STRETCH_OFFSETS}"))
-    sized = stretches.withColumn("bytes_before", F.sum("bytes").over(stretch) - F.col("bytes"))
-    file = F.format_string("%03d-%06d-%06d", "partition_no", "stretch", F.expr(f"bytes_before div {file_bytes}"))
-    ordered = sized.withColumn("file", file).sortWithinPartitions("topic", "file", "offset_no")
-    return ordered.select("topic", "file", "msg_value")
-
-
-def _receipt(checked: DataFrame) -> DataFrame:
-    return checked.groupBy(*PARTITION).agg(
-        F.count("bytes").alias("archived"),
-        F.count("reason").alias("skipped"),
-        F.coalesce(F.sum("bytes"), F.lit(0)).alias("archived_bytes"),
-        next_offset(),
+            for delivery in self._files.names(f"{staging}/lines/{topic}"):
+                self._files.move(f"{staging}/lines/{topic}/{delivery}", f"{self._folder}/{topic}/{delivery}")
+        reached = self.store.spark.read.schema(self._opening.schema).parquet(f"{staging}/offsets")
+        snapshot.commit(advance(snapshot, self.group, reached), bookmarks={self._staged: None})
+
+
+def archived_files(spark: SparkSession, folder: str) -> DataFrame:
+    """``topic, file_no, line_count, byte_count`` of each delivered file, from reading it."""
+    lines = read_history(spark, folder, "topic", "delivery")
+    files = lines.groupBy("topic", "delivery", "file_name").agg(
+        F.count("*").alias("line_count"), F.sum(F.octet_length("line_text") + 1).alias("byte_count")
     )
+    first, place = F.substring_index("delivery", "-", 1), F.split("file_name", "-")[1]
+    file_no = (first.cast("bigint") + place.cast("bigint")).alias("file_no")
+    return files.select("topic", file_no, "line_count", "byte_count")
+
+
+def _with_files(lines: DataFrame, cuts: DataFrame) -> DataFrame:
+    """Add each line's ``file`` within its topic's delivery, and the columns of the topic's cut."""
+    stretch = [*PARTITION, "stretch"]
+    lines = lines.withColumn("stretch", F.expr(f"offset_no div {STRETCH_OFFSETS}"))
+    sizes = lines.groupBy(*stretch).agg(F.sum("bytes").alias("size"))
+    earlier = F.sum("size").over(Window.partitionBy("topic").orderBy("partition_no", "stretch")) - F.col("size")
+    starts = sizes.select(*stretch, earlier.alias("earlier")).join(cuts, "topic")
+    so_far = Window.partitionBy(*stretch).orderBy("offset_no").rowsBetween(Window.unboundedPreceding, 0)
+    ends = lines.join(starts, stretch).withColumn("end", F.col("earlier") + F.sum("bytes").over(so_far))
+    return ends.withColumn("file", F.expr("(2 * end - bytes) div (2 * span)"))

@@ -3,23 +3,22 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from haunts.jobs.updates import quarantine, raise_counts
+from haunts.jobs.updates import first_deliveries, quarantine, raise_counts
 from haunts.operators.counts import total_raises
 from haunts.operators.messages import accepted, decode_pairs, without_accepted_texts
 from haunts.operators.pairs import PAIR
 from haunts.operators.skew import broadcast_if_small, key_join
 from haunts.sources.catalog import OFFSETS, USER_FRIEND
-from haunts.sources.parts import Table
 from haunts.sources.scratch import materialize
 from haunts.sources.store import Replace, Snapshot, Store, Upsert
-from haunts.sources.topics import Topics
+from haunts.sources.topics import Topics, require_offsets
 
 PARTITION = ["topic", "partition_no"]
 
 
-def committed_offsets(snapshot: Snapshot, group: str, table: Table = OFFSETS) -> DataFrame:
+def committed_offsets(snapshot: Snapshot, group: str) -> DataFrame:
     """``topic, partition_no, next_offset`` of one consumer group."""
-    return snapshot.read(table).where(F.col("group_name") == group).drop("group_name")
+    return snapshot.read(OFFSETS).where(F.col("group_name") == group).drop("group_name")
 
 
 def pending(messages: DataFrame, offsets: DataFrame) -> DataFrame:
@@ -28,6 +27,11 @@ def pending(messages: DataFrame, offsets: DataFrame) -> DataFrame:
     return located.where("(offset_no < next_offset) IS NOT TRUE").drop("next_offset")
 
 
+def consumed(messages: DataFrame, offsets: DataFrame) -> DataFrame:
+    """The messages that are not ``pending``."""
+    return messages.join(broadcast_if_small(offsets), PARTITION).where("offset_no < next_offset").drop("next_offset")
+
+
 def next_offset() -> Column:
     """The aggregate that gives the position after a partition's messages."""
     return (F.max("offset_no") + 1).alias("next_offset")
@@ -45,14 +49,17 @@ def fold_pairs(source: Topics, topics: str | None, group: str, store: Store) ->
 
     Returns the touched pairs with their old and new counts.
     """
+    require_offsets(source)
     snapshot = store.snapshot()
     backlog = pending(source.read(store.spark, topics), committed_offsets(snapshot, group))
     messages = materialize(without_accepted_texts(decode_pairs(backlog)))
-    raised, (_, *ranked) = raise_counts(snapshot, total_raises(accepted(messages)))
+    events, noted = first_deliveries(snapshot, accepted(messages), group)
+    raised, (_, *ranked) = raise_counts(snapshot, total_raises(events))
     untouched = key_join(snapshot.read(USER_FRIEND), raised, PAIR, "left_anti")
     snapshot.commit(
         Replace(USER_FRIEND, untouched.union(raised.select(*PAIR, "new_count"))),
         *ranked,
+        *noted,
         quarantine(group, messages),
         advance(snapshot, group, messages.groupBy(*PARTITION).agg(next_offset())),
     )

@@ -1,18 +1,123 @@
-"""Feeding a serving database from the store."""
+"""Keeping copies of the serving tables current outside the store.
 
-from collections.abc import Mapping
+The store remembers for each target and table which version was sent last. What is sent next is the difference from
+that version, so a paused target catches up even if superseded rows were dropped meanwhile, and a repeat is harmless.
+"""
 
+import hashlib
+import json
+from collections.abc import Mapping, Sequence
+from contextlib import suppress
+from dataclasses import dataclass, field
+from typing import Protocol
+from urllib.parse import parse_qsl
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from haunts.jobs.layout import merge_small_parts
+from haunts.sources.catalog import CHECKINS, USER_COUNT, USER_FRIEND
 from haunts.sources.parts import Table
-from haunts.sources.store import Store
+from haunts.sources.store import ConcurrentCommit, Snapshot, Store, Upsert
+
+SERVING_TABLES = (CHECKINS, USER_FRIEND, USER_COUNT)
+
+# The columns that serving databases know by another name.
+SERVING_NAMES = {"common_count": "count"}
+
+# What stands for a removed row in a target that can't remove any.
+_VOIDED = {USER_COUNT.name: {"flag": False}, USER_FRIEND.name: {"common_count": 0}}
+
+_BOOKMARKS = "export."
+
+
+class Target(Protocol):
+    @property
+    def identity(self) -> object:
+        """What tells this target from all others, as JSON data."""
+
+    def send(self, spark: SparkSession, changes: Mapping[Table, DataFrame]) -> None:
+        """Upsert each table's rows, and take out those whose column ``deleted`` is true."""
+
+
+def open_target(address: str) -> Target:
+    """``sink:<format>?<option>=<value>&...`` for a Spark data source, or the path of a folder."""
+    if not address.startswith("sink:"):
+        return FolderTarget(address)
+    sink_format, _, options = address.removeprefix("sink:").partition("?")
+    return SinkTarget(sink_format, dict(parse_qsl(options)))
+
+
+@dataclass(frozen=True)
+class FolderTarget:
+    """A store of its own, whose tables change together."""
 
+    path: str
+    names: Mapping[str, str] = field(default_factory=SERVING_NAMES.copy)
 
-def export_changes(store: Store, table: Table, sink_format: str, options: Mapping[str, str]) -> None:
-    """Append the rows written since the table's last export in this format to a Spark data source.
+    @property
+    def identity(self) -> object:
+        return str(self.path)
 
-    The target should upsert by the table's key, as Cassandra does, since a row can be sent more than once.
-    Keys that were taken out of the table are not taken out of the target.
+    def send(self, spark: SparkSession, changes: Mapping[Table, DataFrame]) -> None:
+        upserts = [
+            Upsert(table.renamed(self.names), rows.withColumnsRenamed(self.names)) for table, rows in changes.items()
+        ]
+        merge_small_parts(Store(spark, self.path).snapshot().commit(*upserts))
+
+    def read(self, spark: SparkSession, table: Table) -> DataFrame:
+        return Store(spark, self.path).read(table.renamed(self.names))
+
+
+@dataclass(frozen=True)
+class SinkTarget:
+    """A Spark data source that upserts by key, as Cassandra does. ``{table}`` in an option is the table's name.
+
+    Such a sink can't remove rows. A ranked row that is gone is sent as superseded and a pair with a count of 0;
+    a check-in that is gone stays.
     """
-    snapshot, bookmark = store.snapshot(), f"export.{sink_format}.{table.name}"
-    exported = store.snapshot(snapshot.bookmarks.get(bookmark, 0))
-    snapshot.written_since(exported, table).write.format(sink_format).options(**options).mode("append").save()
-    snapshot.commit(bookmarks={bookmark: snapshot.version})
+
+    sink_format: str
+    options: Mapping[str, str]
+    names: Mapping[str, str] = field(default_factory=SERVING_NAMES.copy)
+
+    @property
+    def identity(self) -> object:
+        return [self.sink_format, sorted(self.options.items())]
+
+    def send(self, spark: SparkSession, changes: Mapping[Table, DataFrame]) -> None:
+        if len(changes) > 1 and not any("{table}" in value for value in self.options.values()):
+            raise ValueError("a sink for several tables needs {table} in one of its options")
+        for table, rows in changes.items():
+            deleted, voided = F.col("deleted"), _VOIDED.get(table.name, {})
+            marked = {name: F.when(deleted, value).otherwise(F.col(name)) for name, value in voided.items()}
+            rows = rows.withColumns(marked) if voided else rows.where(~deleted)
+            options = {name: value.replace("{table}", table.name) for name, value in self.options.items()}
+            writer = rows.select(*table.columns).withColumnsRenamed(self.names).write
+            writer.format(self.sink_format).options(**options).mode("append").save()
+
+
+def publish(store: Store, targets: Sequence[Target], tables: Sequence[Table] = SERVING_TABLES) -> None:
+    """Send each target what has changed in the serving tables since it was last sent anything."""
+    for target in targets:
+        snapshot = store.snapshot()
+        digest = hashlib.sha256(json.dumps(target.identity).encode()).hexdigest()[:16]
+        bookmarks = {table: f"{_BOOKMARKS}{digest}.{table.name}" for table in tables}
+        sent = {table: snapshot.bookmarks.get(name, 0) for table, name in bookmarks.items()}
+        if due := [table for table in tables if snapshot.last_change(table) > sent[table]]:
+            target.send(store.spark, {table: snapshot.changes_since(store.snapshot(sent[table]), table) for table in due})
+            _note_sent(store, [bookmarks[table] for table in due], snapshot.version)
+
+
+def exported_snapshots(store: Store) -> list[Snapshot]:
+    """The states that targets hold. Their parts are needed to tell what those targets lack."""
+    versions = {version for name, version in store.snapshot().bookmarks.items() if name.startswith(_BOOKMARKS)}
+    return [store.snapshot(version) for version in versions]
+
+
+def _note_sent(store: Store, bookmarks: list[str], version: int) -> None:
+    """If another job has sent a later version meanwhile, this sets the target back so that it is sent again."""
+    while True:
+        with suppress(ConcurrentCommit):
+            store.snapshot().commit(bookmarks=dict.fromkeys(bookmarks, version))
+            return

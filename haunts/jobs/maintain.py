@@ -1,11 +1,17 @@
 """Upkeep of the stored counts and the ranked table."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from haunts.operators.counts import ranked_repairs
-from haunts.operators.pairs import common_counts
+from haunts.jobs.export import Target, publish
+from haunts.jobs.updates import stored_visitors
+from haunts.operators.counts import ranked_repairs, ranked_writes
+from haunts.operators.pairs import PAIR, common_counts, gained_counts
 from haunts.operators.serving import live_counts
+from haunts.operators.skew import key_join
+from haunts.operators.visits import checkins_of, received_before
 from haunts.sources.catalog import CHECKINS, USER_COUNT, USER_FRIEND
 from haunts.sources.scratch import materialize
 from haunts.sources.store import Replace, Store, Upsert
@@ -15,13 +21,36 @@ def recount(store: Store) -> None:
     """Replace all counts by a recount of the stored check-ins, in the ranked table too if there is one."""
     snapshot = store.snapshot()
     checkins = materialize(snapshot.read(CHECKINS))
-    counts = snapshot.prepare(Replace(USER_FRIEND, common_counts(checkins), regroup=False))
-    changes = [counts]
+    counts = materialize(common_counts(checkins))
+    changes = [Replace(USER_FRIEND, counts)]
     if snapshot.has(USER_COUNT):
-        changes.append(Replace(USER_COUNT, counts.rows.withColumn("flag", F.lit(True)), regroup=False))
+        changes.append(Replace(USER_COUNT, counts.withColumn("flag", F.lit(True))))
     snapshot.commit(*changes)
 
 
+def expire_checkins(visits: DataFrame, store: Store, cutoff: str, targets: Sequence[Target] = ()) -> DataFrame:
+    """Delete the check-ins that no visit has renewed since the cut-off, and take their venues out of the counts.
+
+    Only the venues of expired check-ins are paired up. A pair that reaches 0 is deleted, and its ranked row superseded.
+    Returns ``userid, friendid, old_count, new_count`` of the pairs whose count fell.
+    """
+    snapshot = store.snapshot()
+    renewed = checkins_of(visits.where(~received_before(cutoff)))
+    stale = key_join(snapshot.read(CHECKINS), renewed, CHECKINS.key, "left_anti")
+    expired = snapshot.prepare(Upsert(CHECKINS, stale.withColumn("deleted", F.lit(True))))
+    # The counts lose what they would gain if the expired check-ins were added to the remaining ones.
+    losses = gained_counts(expired.rows, stored_visitors(snapshot.after(expired), expired.rows))
+    stored = snapshot.look_up(losses, USER_FRIEND, "inner").withColumnRenamed("stored_common_count", "old_count")
+    remaining = F.greatest(F.col("old_count") - F.col("raises"), F.lit(0))
+    lowered = stored.withColumns({"common_count": remaining, "deleted": remaining == 0})
+    counts = snapshot.prepare(Upsert(USER_FRIEND, lowered, regroup=False), "old_count")
+    fallen = counts.rows.select(*PAIR, "old_count", F.col("common_count").alias("new_count"))
+    ranked = [Upsert(USER_COUNT, ranked_writes(fallen).where("common_count != 0"))] * snapshot.has(USER_COUNT)
+    snapshot.commit(expired, counts, *ranked)
+    publish(store, targets)
+    return fallen
+
+
 def compact_ranked(store: Store) -> None:
     """Rewrite the ranked table in serving order, with one live row per pair and no superseded ones."""
     snapshot = store.snapshot()

@@ -11,6 +11,7 @@ from haunts.operators.pairs import PAIR, gained_counts, visit_raises
 from haunts.operators.visits import checkins_of
 from haunts.sources.catalog import CHECKINS, QUARANTINED_MESSAGES, USER_COUNT, USER_FRIEND
 from haunts.sources.parts import Table
+from haunts.sources.scratch import materialize
 from haunts.sources.store import Change, Prepared, Snapshot, Upsert
 
 
@@ -31,6 +32,16 @@ def add_unknown(snapshot: Snapshot, table: Table, members: DataFrame) -> Prepare
     return snapshot.prepare(Upsert(table, snapshot.look_up(members, table, "left_anti"), regroup=False))
 
 
+def first_deliveries(snapshot: Snapshot, events: DataFrame, job: str) -> tuple[DataFrame, list[Change]]:
+    """The pair events without those whose ``origin`` the job has had before, and the changes that note the others."""
+    if "origin" not in events.columns:
+        return events, []
+    seen = Table(f"seen_{job}", "batch string, origin string, friendid bigint", key=("batch", "origin", "friendid"))
+    marked = events.dropna(subset="origin").withColumn("batch", F.substring_index("origin", "/", 1))
+    fresh = materialize(snapshot.look_up(marked.dropDuplicates(list(seen.key)), seen, "left_anti"))
+    return fresh.select(*events.columns).union(events.where("origin IS NULL")), [Upsert(seen, fresh)]
+
+
 def raise_counts(snapshot: Snapshot, raises: DataFrame) -> CountUpdate:
     """Add ``raises``, one row per ordered pair, to the stored counts. A missing or null count is 0.
 
@@ -47,7 +58,8 @@ def raise_counts(snapshot: Snapshot, raises: DataFrame) -> CountUpdate:
 
 def raised_between(before: Snapshot, after: Snapshot) -> DataFrame:
     """``userid, friendid, old_count, raises, new_count`` of the pairs whose count differs between two snapshots."""
-    return changed_counts(after.written_since(before, USER_FRIEND), before.read(USER_FRIEND))
+    written = after.changes_since(before, USER_FRIEND).where("NOT deleted").select(*USER_FRIEND.columns)
+    return changed_counts(written, before.read(USER_FRIEND))
 
 
 def add_visits(snapshot: Snapshot, visits: DataFrame) -> CountUpdate:

@@ -1,6 +1,6 @@
 """Raising stored pair counts and keeping the ranked table in line with them."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haunts.operators.pairs import PAIR, mirrored, unordered
@@ -12,11 +12,18 @@ RANKED_KEY = ["userid", "common_count", "friendid"]
 RUN_BITS = 12
 
 
+def with_visitors(visits: DataFrame, visitors: DataFrame) -> DataFrame:
+    """Each visit with every other visitor of its venue as ``friendid``, in place of the venue."""
+    met = grid_join(visits, visitors.withColumnRenamed("userid", "friendid"), ["venueid"])
+    return met.where(F.col("userid") != F.col("friendid")).drop("venueid")
+
+
 def pair_events(visits: DataFrame, checkins: DataFrame) -> DataFrame:
-    """One event ``userid, increment_by, friendid`` of 1 per message and other known visitor of its venue."""
-    # The offset tells a user's repeat visits apart, so that a storm of them can be split over tasks.
-    met = _with_visitors(visits.select("venueid", "userid", "offset_no"), checkins)
-    return met.select("userid", F.lit(1).alias("increment_by"), "friendid")
+    """``userid, increment_by, friendid``: 1 per message and other visitor of its venue, and its ``position``."""
+    # The position also tells a user's repeat visits apart, so that a storm of them can be split over tasks.
+    position = F.expr("concat(topic, ':', partition_no, ':', offset_no) AS position")
+    met = with_visitors(visits.select("venueid", "userid", position), checkins)
+    return met.select("userid", F.lit(1).alias("increment_by"), "friendid", "position")
 
 
 def time_runs(visits: DataFrame) -> DataFrame:
@@ -35,7 +42,7 @@ def timed_pair_events(runs: DataFrame, visitors: DataFrame) -> DataFrame:
     so a regular's thousand visits cost about as much as one.
     """
     in_time = F.col("since").isNull() | (F.col("since") < F.element_at("times", -1))
-    met = _with_visitors(runs, visitors).where(in_time).withColumn("earlier", F.lit(0))
+    met = with_visitors(runs, visitors).where(in_time).withColumn("earlier", F.lit(0))
     for bit in range(RUN_BITS, -1, -1):
         further = f"earlier + {2**bit}"
         met = met.withColumn("earlier", F.expr(f"IF(get(times, {further} - 1) <= since, {further}, earlier)"))
@@ -64,28 +71,11 @@ def with_origin(before: DataFrame, written: DataFrame) -> DataFrame:
     )
 
 
-def ranked_writes(raised: DataFrame) -> DataFrame:
+def ranked_writes(raised: DataFrame, *details: str) -> DataFrame:
     """The ranked rows for changed counts: the old count superseded, the new one live."""
     counts = F.expr("IF(old_count != new_count, array(old_count, new_count), array(new_count))")
     rows = raised.withColumn("common_count", F.explode(counts))
-    return rows.select(*RANKED_KEY, (F.col("common_count") == F.col("new_count")).alias("flag"))
-
-
-def ranked_history(steps: DataFrame, user_friend: DataFrame) -> DataFrame:
-    """The ranked rows that a series of raises leaves: each count passed on the way superseded, the last one live.
-
-    ``steps`` has a pair's ``raises`` per ``interval_start``, possibly in several rows.
-    """
-    intervals = steps.groupBy(*PAIR, "interval_start").agg(F.sum("raises").alias("raises"))
-    pair = Window.partitionBy(*PAIR)
-    start = F.coalesce("common_count", F.lit(0))
-    running = key_join(intervals, user_friend, PAIR, "left").select(
-        *PAIR,
-        F.array("common_count", start + F.sum("raises").over(pair.orderBy("interval_start"))).alias("counts"),
-        (start + F.sum("raises").over(pair)).alias("last_count"),
-    )
-    passed = running.withColumn("common_count", F.explode("counts")).where(F.col("common_count").isNotNull())
-    return passed.select(*RANKED_KEY, (F.col("common_count") == F.col("last_count")).alias("flag")).distinct()
+    return rows.select(*RANKED_KEY, (F.col("common_count") == F.col("new_count")).alias("flag"), *details)
 
 
 def ranked_overwrites(counts: DataFrame, user_count: DataFrame) -> DataFrame:
@@ -102,8 +92,3 @@ def ranked_repairs(user_friend: DataFrame, user_count: DataFrame) -> DataFrame:
     live = user_count.where("flag").select(*RANKED_KEY, F.lit(False).alias("flag"))
     sides = wanted.unionByName(live).groupBy(*RANKED_KEY).agg(F.max("flag").alias("flag"), F.count("*").alias("sides"))
     return sides.where(F.col("sides") == 1).drop("sides")
-
-
-def _with_visitors(visits: DataFrame, visitors: DataFrame) -> DataFrame:
-    met = grid_join(visits, visitors.withColumnRenamed("userid", "friendid"), ["venueid"])
-    return met.where(F.col("userid") != F.col("friendid")).drop("venueid")

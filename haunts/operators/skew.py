@@ -5,13 +5,17 @@ over many tasks. Splitting decides only where rows meet: the result is that of a
 Blocks are chosen by hash, never at random, so a retried task repeats its choice.
 """
 
+import math
 from collections.abc import Sequence
 from functools import reduce
+from itertools import groupby
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haunts.session import TASK_ROWS, shuffle_width
+from haunts.sources.files import Files
 from haunts.sources.scratch import materialize
 
 # The bound on the lists of heavy keys that are broadcast. A key that is not among this
@@ -21,18 +25,25 @@ BROADCAST_ROWS = 100_000
 # Spark builds a hash table on several columns about this many times more slowly than on a single number.
 COMPOSITE_KEY_COST = 8
 
-# The bound on a broadcast Bloom filter, in rows of one 64-bit word. It lets 1% pass at about five million keys.
-FILTER_WORDS = 2**20
+# What a row of a few ids takes in a Parquet file, and what even a file without rows takes.
+ROW_BYTES, FILE_BYTES = 10, 500
 
+# Rows from more files than this are not small, whatever the files' sizes.
+FEW_FILES = 100
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The optimizer's estimate, which for a written table is the size of its files."""
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+def task_loads(rows: DataFrame) -> float:
+    """How many tasks' loads the files hold that ``rows`` come from."""
+    paths = [unquote(path) for path in rows.inputFiles()]
+    if len(paths) > FEW_FILES:
+        return math.inf
+    by_folder = groupby(sorted(paths), lambda path: path.rpartition("/")[0])
+    size = FILE_BYTES + sum(sum(map(Files(rows.sparkSession, folder).size, files)) for folder, files in by_folder)
+    return size / ROW_BYTES / TASK_ROWS.read(rows.sparkSession)
 
 
 def is_small(rows: DataFrame, cost: int = 1) -> bool:
-    """Whether the estimated size, times ``cost``, is within the session's threshold for broadcasts."""
-    return estimated_bytes(rows) * cost <= max(rows.sparkSession._jconf.autoBroadcastJoinThreshold(), 0)
+    return task_loads(rows) * cost <= 1
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
@@ -57,16 +68,16 @@ def key_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str =
 
     Millions of pairs compress to less than Spark's broadcast threshold, but are much quicker to shuffle.
     """
-    only_looks_small = is_small(table) and not is_small(table, _key_cost(keys))
+    only_looks_small = len(keys) > 1 and 1 / COMPOSITE_KEY_COST < task_loads(table) <= 1
     return rows.join(table.hint("shuffle_hash") if only_looks_small else table, list(keys), how)
 
 
 def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows``, which may have hot keys, with a ``table`` that has few rows per key.
 
-    ``how`` is inner, left, left_semi or left_anti. A table that Spark will broadcast needs no
-    shuffle, and rows that small need no splitting. Otherwise the keys of ``rows`` are read
-    a second time to count them, so pass rows that are written or cheap.
+    ``how`` is inner, left, left_semi or left_anti. If either side is small the join is left to Spark, which
+    broadcasts it or splits it adaptively. Otherwise the keys of ``rows`` are read a second time to count them,
+    so pass rows that are written or cheap.
     """
     if is_small(table, _key_cost(keys)) or is_small(rows):
         return key_join(rows, table, keys, how)
@@ -116,23 +127,6 @@ def with_group_size(rows: DataFrame, key: str, name: str) -> DataFrame:
     return lookup_join(rows, sizes if is_small(rows) else materialize(sizes), [key])
 
 
-def narrowed(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """``rows`` less most of those that agree with no row of ``wanted``, which is all that an exact join must shuffle.
-
-    A Bloom filter of bounded size does this in the scan, however many keys are wanted.
-    Rows that are small, or not many times larger than the wanted keys, stay as they are.
-    """
-    if is_small(rows) or estimated_bytes(rows) <= 10 * estimated_bytes(wanted):
-        return rows
-    digest = F.xxhash64(*[F.col(name).cast(rows.schema[name].dataType) for name in wanted.columns])
-    word = F.pmod(digest, F.lit(FILTER_WORDS)).alias("_word")
-    places = [F.shiftright(digest, shift).bitwiseAND(63).cast("int") for shift in (32, 40, 48)]
-    bits = reduce(Column.bitwiseOR, (F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places))
-    words = wanted.groupBy(word).agg(F.bit_or(bits).alias("_bits"))
-    tested = rows.select("*", word).join(F.broadcast(words), "_word")
-    return tested.where(F.col("_bits").bitwiseAND(bits) == bits).select(*rows.columns)
-
-
 def _key_cost(keys: Sequence[str]) -> int:
     return 1 if len(keys) == 1 else COMPOSITE_KEY_COST
 

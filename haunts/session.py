@@ -1,8 +1,10 @@
 """The library's settings, and the Spark session that the command line and the tests use."""
 
 import math
-from collections.abc import Callable, Mapping
+import threading
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 from typing import NamedTuple, TypeVar
 
@@ -48,12 +50,31 @@ SMALLEST_LOAD = 0.01
 # A group counts as a crowd if it has over this many members for each circle that it puts a member in.
 CROWD_SIZE = Setting("spark.haunts.crowdSize", 64)
 
+# The most bytes that a bucket of a store table should have. Looking up one key reads one bucket of each part.
+BUCKET_BYTES = Setting("spark.haunts.bucketBytes", 32 * 2**20)
+
+_STARTING = threading.Lock()
+
 
 def build_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session. The master and the cluster's sizes come from ``settings`` or spark-submit."""
     return SparkSession.builder.appName(name).config(map={**SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
 
 
+@contextmanager
+def starting_with(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Streaming queries started within have these settings and keep them. The session gets its own back."""
+    with _STARTING:
+        before = {key: spark.conf.get(key, None) for key in settings}
+        try:
+            for key, value in settings.items():
+                spark.conf.set(key, value)
+            yield
+        finally:
+            for key, value in before.items():
+                spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
 def shuffle_width(spark: SparkSession, rows: float) -> int:
     """The number of tasks for a stage whose work adaptive execution can't see, at most the configured number.
 

@@ -1,34 +1,50 @@
 """A keyed table as a list of immutable Parquet folders, its parts.
 
-An upsert adds a part. Of rows with the same key the one in the latest part
-stands, unless its column ``deleted`` is true, which takes the key out.
+An upsert adds a part. Of rows with the same key the one in the latest part stands, unless its column ``deleted`` is
+true, which takes the key out. A large part is partitioned into buckets by a hash of the leading key. Their number
+follows the part's size, so finding a key costs the same in a table of any size.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+import math
+from collections.abc import Collection, Mapping, Sequence
+from contextlib import ExitStack
+from dataclasses import dataclass, replace
 from functools import cached_property, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from haunts.operators.ranking import top_k
 from haunts.operators.skew import key_join
+from haunts.session import BUCKET_BYTES
+from haunts.sources.files import Files
+
+# A part with buckets has this and their number at the end of its name.
+_BUCKETS_MARK = ".buckets-"
+
+
+def bucket_count(part: str) -> int:
+    """Always a power of two, so that a key's bucket among many tells its bucket among fewer."""
+    count = part.rpartition(_BUCKETS_MARK)[2]
+    return int(count) if count.isdigit() else 1
 
 
 @dataclass(frozen=True)
 class Table:
-    """A table's name and layout. Without a key it is a log, and with nothing but a key a set; both only grow.
+    """A table's name and layout. Without a key it is a log, and with nothing but a key a set.
 
     ``order`` is the order of rows in the files; ``descending`` names those of its columns that run downwards.
+    ``bucket_by`` are the key columns that every lookup has, by default the first.
     """
 
     name: str
     schema: str
-    key: tuple[str, ...] = ()
-    order: tuple[str, ...] = ()
-    descending: tuple[str, ...] = ()
-    split_by: tuple[str, ...] = ()
+    key: Sequence[str] = ()
+    order: Sequence[str] = ()
+    descending: Sequence[str] = ()
+    split_by: Sequence[str] = ()
+    bucket_by: Sequence[str] = ()
 
     @cached_property
     def fields(self) -> StructType:
@@ -42,25 +58,54 @@ class Table:
     def is_set(self) -> bool:
         return list(self.key) == self.columns
 
-    def scan(self, spark: SparkSession, part: str) -> DataFrame:
-        return spark.read.schema(f"{self.schema}, deleted boolean").parquet(part)
+    def renamed(self, names: Mapping[str, str]) -> "Table":
+        """The same table with other names for some columns."""
+        schema = ", ".join(f"{names.get(one.name, one.name)} {one.dataType.simpleString()}" for one in self.fields)
+        lists = ("key", "order", "descending", "split_by", "bucket_by")
+        layout = {role: tuple(names.get(name, name) for name in getattr(self, role)) for role in lists}
+        return replace(self, schema=schema, **layout)
+
+    def bucket(self, buckets: int) -> Column:
+        keys = [F.col(name).cast(self.fields[name].dataType) for name in self.bucket_by or self.key[:1]]
+        return F.pmod(F.xxhash64(*keys), F.lit(buckets)).alias("bucket")
+
+    def scan(self, spark: SparkSession, part: str, buckets: Collection[int] | None = None) -> DataFrame:
+        """A part's rows with their ``deleted``. Given ``buckets``, no other folders are read or even listed."""
+        folders = [part]
+        if buckets is not None and (count := bucket_count(part)) > 1:
+            wanted = (f"{part}/bucket={bucket}" for bucket in sorted({bucket % count for bucket in buckets}))
+            folders = list(filter(Files(spark, part).exists, wanted))
+        rows = spark.read.schema(f"{self.schema}, deleted boolean").parquet(*folders)
+        return rows.select(*self.columns, "deleted")
 
     def no_rows(self, spark: SparkSession) -> DataFrame:
         nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in self.fields]
         return spark.range(0).selectExpr(*nulls).limit(0)
 
-    def write(self, rows: DataFrame, part: str, regroup: bool = True, extra_columns: Sequence[str] = ()) -> None:
-        """Write a new part.
+    def write(self, rows: DataFrame, part: str, regroup: bool = True, extra_columns: Sequence[str] = ()) -> str:
+        """Write a new part and return its path, which begins with ``part``.
 
-        With ``regroup`` a range shuffle puts the rows in order across files, which also spreads
-        a hot user or venue over adjacent ones. Without it they are sorted where they lie.
+        With ``regroup`` a range shuffle puts the rows in order across files, which also spreads a hot user or venue
+        over adjacent ones. Without it they are sorted where they lie, unless they turn out to need buckets.
         """
+        spark, files = rows.sparkSession, Files(rows.sparkSession, part)
         typed = [F.col(field.name).cast(field.dataType) for field in self.fields]
         rows = rows.select(*typed, *extra_columns, *{"deleted"} & set(rows.columns))
-        if self.order:
-            order = [F.desc(name) if name in self.descending else F.asc(name) for name in self.order]
+        order = [F.desc(name) if name in self.descending else F.asc(name) for name in self.order]
+        if order:
             rows = (rows.repartitionByRange(*order) if regroup else rows).sortWithinPartitions(*order)
-        rows.write.parquet(part, partitionBy=list(self.split_by))
+        with ExitStack() as cleanup:
+            draft = f"{files.make_temporary_folder(part.rpartition('/')[0], '_draft', cleanup)}/rows"
+            rows.write.parquet(draft, partitionBy=list(self.split_by))
+            needed = files.size(draft) / BUCKET_BYTES.read(spark)
+            if needed <= 1 or not self.key:
+                files.move(draft, part)
+                return part
+            buckets, order = 2 ** math.ceil(math.log2(needed)), ["bucket", *(order or self.key)]
+            placed = spark.read.schema(rows.schema).parquet(draft).select("*", self.bucket(buckets))
+            part = f"{part}{_BUCKETS_MARK}{buckets}"
+            placed.repartitionByRange(*order).sortWithinPartitions(*order).write.parquet(part, partitionBy="bucket")
+            return part
 
     def current_rows(self, scans: Sequence[DataFrame]) -> DataFrame:
         """The rows that stand, given a scan of each part. The first part holds the bulk and is only filtered."""

@@ -5,30 +5,26 @@ numbered manifest therefore names the parts of all tables and holds the jobs' bo
 A commit writes only the changed rows and then the next manifest, so readers see all
 of it or none, and a job's position moves with its data.
 
-Jobs can share a store as long as they change different keyed tables. The store needs
-a file system with atomic renames, such as HDFS, and never removes anything.
+Of two jobs that change the same keyed table at once, the second fails. Logs take additions from any number of jobs.
+The store needs a file system with atomic renames, such as HDFS, and never removes a committed file.
 """
 
 import json
 import uuid
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass, field, replace
-from functools import partial
+from dataclasses import asdict, dataclass, field, replace
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from haunts.operators.skew import is_small, key_join, lookup_join, narrowed
+from haunts.operators.skew import key_join, lookup_join
 from haunts.session import side_by_side
 from haunts.sources.files import Files
-from haunts.sources.parts import Table
+from haunts.sources.parts import Table, bucket_count
 from haunts.sources.scratch import materialize
 
-# A table with more parts than this has its later parts merged. The first part, which
-# holds the bulk, is rewritten only once the others have grown to this share of its size.
-MAX_PARTS = 8
-REWRITE_SHARE = 0.25
-
 
 class ConcurrentCommit(RuntimeError):
     """Another writer has changed one of the same tables since the snapshot was taken."""
@@ -62,9 +58,17 @@ class Attach:
 
 @dataclass(frozen=True)
 class Prepared(Attach):
-    """A change whose ``rows`` are written, but not yet part of the table."""
+    """An upsert or a replacement whose ``rows`` are written, but not yet part of the table."""
 
     rows: DataFrame
+    is_upsert: bool
+
+
+@dataclass(frozen=True)
+class Merged(Attach):
+    """Parts with the same rows as the consecutive ``originals``. Other writers are not disturbed by this."""
+
+    originals: list[str]
 
 
 Change = Upsert | Replace | Attach
@@ -85,15 +89,13 @@ class Store:
             return Snapshot(self)
         return Snapshot(self, version, **json.loads(self.files.read_text(self.manifest_path(version))))
 
-    def read(self, table: Table) -> DataFrame:
-        return self.snapshot().read(table)
-
-    def unused_parts(self) -> list[str]:
-        """The folders of replaced parts and of writes that were never committed. Ask only while no job is running."""
-        tables = self.snapshot().parts
-        used = {path for parts in tables.values() for path in parts}
-        found = (f"{self.root}/{table}/{name}" for table in tables for name in self.files.names(f"{self.root}/{table}"))
-        return [path for path in found if path not in used]
+    def read(self, table: Table, **key: object) -> DataFrame:
+        """A table's rows, or those with the given values in its leading key columns, from their buckets alone."""
+        if not key:
+            return self.snapshot().read(table)
+        wanted = self.spark.range(1).select(*[F.lit(value).alias(name) for name, value in key.items()])
+        rows = self.snapshot().read_buckets(table, wanted)
+        return reduce(DataFrame.where, (F.col(name) == value for name, value in key.items()), rows)
 
     def manifest_path(self, version: int) -> str:
         return f"{self.root}/manifests/{version:010d}.json"
@@ -111,55 +113,82 @@ class Store:
 
 @dataclass(frozen=True)
 class Snapshot:
-    """The store as of one version. Later commits don't affect it."""
+    """The store as of one version. ``tables`` has each one's ``layout``, its ``parts``, and when it last ``changed``."""
 
     store: Store
     version: int = 0
-    parts: Mapping[str, list[str]] = field(default_factory=dict)
+    tables: Mapping[str, dict] = field(default_factory=dict)
     bookmarks: Mapping[str, object] = field(default_factory=dict)
 
+    def all_tables(self) -> list[Table]:
+        return [Table(**entry["layout"]) for entry in self.tables.values()]
+
     def has(self, table: Table) -> bool:
         """Whether the table was ever written."""
         return bool(self.parts_of(table))
 
     def parts_of(self, table: Table) -> list[str]:
         """The table's folders, oldest first."""
-        return self.parts.get(table.name, [])
+        return self.tables.get(table.name, {}).get("parts", [])
+
+    def last_change(self, table: Table) -> int:
+        """The version in which the table's rows were last written."""
+        return self.tables.get(table.name, {}).get("changed", 0)
 
     def read(self, table: Table, matching: DataFrame | None = None) -> DataFrame:
-        """The table's rows, or those that agree with a row of ``matching``, which has some of the key's columns."""
+        """The table's rows, or those that agree with a row of ``matching``, which has the key's leading columns."""
         if matching is None:
-            return self._rows(table, self.parts_of(table))
+            return self._rows(table)
 
         def matches(rows: DataFrame) -> DataFrame:
-            return lookup_join(narrowed(rows, matching), matching.distinct(), matching.columns, "left_semi")
+            return lookup_join(rows, matching.distinct(), matching.columns, "left_semi").select(*rows.columns)
 
-        return self._rows(table, self.parts_of(table), matches)
+        return self._rows(table, self._buckets(table, matching), matches)
 
-    def written_since(self, earlier: "Snapshot", table: Table) -> DataFrame:
-        """The current rows of at least those keys that were written after an earlier snapshot, from the new parts."""
-        return self._rows(table, [path for path in self.parts_of(table) if path not in earlier.parts_of(table)])
+    def read_buckets(self, table: Table, keys: DataFrame) -> DataFrame:
+        """The rows of the given keys, among others from the same buckets that need not be current."""
+        return self._rows(table, self._buckets(table, keys))
 
     def look_up(self, rows: DataFrame, table: Table, how: str = "left") -> DataFrame:
-        """Join rows that have each of the table's keys at most once with the stored values, as ``stored_<column>``.
-
-        Of a large table only the rows that are likely to match are shuffled.
-        """
-        stored = self.read(table)
-        if not is_small(stored):
-            rows = materialize(rows)
-            stored = self._rows(table, self.parts_of(table), partial(narrowed, wanted=rows.select(*table.key)))
-        names = [name if name in table.key else f"stored_{name}" for name in stored.columns]
-        return key_join(rows, stored.toDF(*names), table.key, how)
+        """Join rows that have each of the table's keys at most once with the stored values, as ``stored_<column>``."""
+        rows = materialize(rows) if self._most_buckets(table) > 1 else rows
+        names = [name if name in table.key else f"stored_{name}" for name in table.columns]
+        return key_join(rows, self.read_buckets(table, rows).toDF(*names), table.key, how)
+
+    def changes_since(self, earlier: "Snapshot", table: Table) -> DataFrame:
+        """The rows to upsert into a copy of an earlier state, and with ``deleted`` those to take out of it."""
+        spark, now, then = self.store.spark, self.parts_of(table), earlier.parts_of(table)
+        if not then or now == then:
+            return (table.no_rows(spark) if then else self.read(table)).withColumn("deleted", F.lit(False))
+        differing = [table.scan(spark, part) for part in now + then if (part in now) != (part in then)]
+        if set(then) <= set(now):
+            return table.last_rows(differing).fillna({"deleted": False})
+        touched = reduce(DataFrame.union, differing).select(*table.key) if set(then) & set(now) else None
+        before, after = earlier.read(table, touched), self.read(table, touched)
+        gone = before.join(after, list(table.key), "left_anti").withColumn("deleted", F.lit(True))
+        return after.subtract(before).withColumn("deleted", F.lit(False)).unionByName(gone)
 
     def prepare(self, change: Upsert | Replace, *extra_columns: str) -> Prepared:
         """Write a change's rows ahead of the commit, so that further changes can be derived from them cheaply."""
-        table, part = change.table, self._new_part(change.table)
-        table.write(change.rows, part, change.regroup, extra_columns)
-        earlier = self.parts_of(table) if isinstance(change, Upsert) else []
+        table = change.table
+        name = f"{self.store.root}/{table.name}/{self.version + 1:010d}-{uuid.uuid4().hex[:12]}"
+        part = table.write(change.rows, name, change.regroup, extra_columns)
         columns = StructType([*table.fields, *(change.rows.schema[name] for name in extra_columns)])
-        written = self.store.spark.read.schema(columns).parquet(part)
-        return Prepared(table, self._compacted(table, [*earlier, part]), written)
+        written = self.store.spark.read.schema(columns).parquet(part).select(*columns.names)
+        return Prepared(table, [part], written, isinstance(change, Upsert))
+
+    def after(self, *changes: Attach) -> "Snapshot":
+        """The next version as it would be with these written changes. Nothing is committed."""
+        tables = dict(self.tables)
+        for change in changes:
+            parts, changed = self.parts_of(change.table), self.version + 1
+            if isinstance(change, Merged):
+                place, changed = parts.index(change.originals[0]), self.last_change(change.table)
+                parts = [*parts[:place], *change.parts, *parts[place + len(change.originals) :]]
+            else:
+                parts = [*(parts if _is_upsert(change) else []), *change.parts]
+            tables[change.table.name] = {"layout": asdict(change.table), "parts": parts, "changed": changed}
+        return replace(self, version=self.version + 1, tables=tables)
 
     def commit(self, *changes: Change, bookmarks: Mapping[str, object] | None = None) -> "Snapshot":
         """Apply the changes, at most one per table, and set the bookmarks, all in one step."""
@@ -171,47 +200,46 @@ class Snapshot:
         ready = [change for change in changes if isinstance(change, Attach)] + side_by_side(self.store.spark, *writes)
         latest = self
         while True:
-            changed = {change.table.name: self._rebased(change, latest) for change in ready}
-            manifest = {"parts": {**latest.parts, **changed}, "bookmarks": {**latest.bookmarks, **bookmarks}}
+            manifest = json.dumps({"tables": latest.after(*ready).tables, "bookmarks": latest.bookmarks | bookmarks})
             try:
-                self.store.files.create_text(self.store.manifest_path(latest.version + 1), json.dumps(manifest))
-                return replace(self, version=latest.version + 1, **manifest)
+                self.store.files.create_text(self.store.manifest_path(latest.version + 1), manifest)
+                return Snapshot(self.store, latest.version + 1, **json.loads(manifest))
             except FileExistsError:
                 latest = self.store.snapshot()
-            if any(latest.bookmarks.get(name) != self.bookmarks.get(name) for name in bookmarks):
-                raise ConcurrentCommit(f"another run of the same job has written to {self.store.root}")
-
-    def _rebased(self, change: Attach, latest: "Snapshot") -> list[str]:
-        """The table's parts with what others have committed meanwhile, which may only be additions to a log."""
-        table = change.table
-        before, theirs = self.parts_of(table), latest.parts_of(table)
-        if theirs != before and (table.key or theirs[: len(before)] != before):
-            raise ConcurrentCommit(f"{table.name} in {self.store.root} has changed since version {self.version}")
-        return [*change.parts, *theirs[len(before) :]]
-
-    def _rows(self, table: Table, parts: list[str], keep: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
-        """The rows that stand in the given parts, of those that ``keep`` leaves in each."""
-        if not parts:
+            clashes = [change.table.name for change in ready if self._is_outdated(change, latest)]
+            clashes += [name for name in bookmarks if latest.bookmarks.get(name) != self.bookmarks.get(name)]
+            if clashes:
+                raise ConcurrentCommit(f"{clashes} in {self.store.root} changed after version {self.version}")
+
+    def _is_outdated(self, change: Attach, latest: "Snapshot") -> bool:
+        if isinstance(change, Merged):
+            return not set(change.originals) <= set(latest.parts_of(change.table))
+        adds_to_log = _is_upsert(change) and not change.table.key
+        return not adds_to_log and latest.last_change(change.table) != self.last_change(change.table)
+
+    def _most_buckets(self, table: Table) -> int:
+        return max(map(bucket_count, self.parts_of(table)), default=1)
+
+    def _buckets(self, table: Table, keys: DataFrame) -> list[int] | None:
+        """The keys' buckets in the part that has the most. There is at most one number per folder of that part."""
+        if (most := self._most_buckets(table)) == 1:
+            return None
+        return [row["bucket"] for row in keys.select(table.bucket(most)).distinct().collect()]
+
+    def _rows(
+        self, table: Table, buckets: list[int] | None = None, keep: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> DataFrame:
+        """The rows that stand, of those that ``keep`` leaves in the given buckets of each part."""
+        if not self.has(table):
             return table.no_rows(self.store.spark)
 
         def scan(part: str) -> DataFrame:
-            rows = table.scan(self.store.spark, part)
-            rows = keep(rows).select(*rows.columns) if keep else rows
+            rows = keep(table.scan(self.store.spark, part, buckets))
             # Attached files may list a member of a set twice, which would count twice in every join.
             return rows.distinct() if table.is_set and not part.startswith(f"{self.store.root}/") else rows
 
-        return table.current_rows([scan(part) for part in parts])
-
-    def _compacted(self, table: Table, parts: list[str]) -> list[str]:
-        if len(parts) <= MAX_PARTS:
-            return parts
-        spark, merged = self.store.spark, self._new_part(table)
-        first_size, *later_sizes = (Files(spark, part).size(part) for part in parts)
-        if sum(later_sizes) > REWRITE_SHARE * first_size:
-            table.write(self._rows(table, parts), merged)
-            return [merged]
-        table.write(table.last_rows([table.scan(spark, part) for part in parts[1:]]), merged)
-        return [parts[0], merged]
-
-    def _new_part(self, table: Table) -> str:
-        return f"{self.store.root}/{table.name}/{self.version + 1:010d}-{uuid.uuid4().hex[:12]}"
+        return table.current_rows([scan(part) for part in self.parts_of(table)])
+
+
+def _is_upsert(change: Attach) -> bool:
+    return isinstance(change, Prepared) and change.is_upsert

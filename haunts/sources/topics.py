@@ -2,11 +2,16 @@
 
 Every kind yields the columns ``topic, partition_no, offset_no, received_at, msg_key,
 msg_value``. A topic list is a comma-separated string of exact names; ``None`` takes all topics.
+
+A folder takes each batch of messages once. Kafka may get one again after a crash, so there a message can carry an
+``origin`` in a header, by which a consumer knows a repeat.
 """
 
 import uuid
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 from typing import Protocol
+from urllib.parse import parse_qsl
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,32 +23,46 @@ from haunts.sources.tables import SCHEMAS, stream_files
 MESSAGE_SCHEMA = SCHEMAS["checkin_messages"]
 POSITION = ["topic", "partition_no", "offset_no"]
 
+# Spark numbers the rows of a task below this.
+_BATCH_OFFSETS = 2**33
 
-class Topics(Protocol):
-    def read(self, spark: SparkSession, topics: str | None = None) -> DataFrame:
-        """The messages held now."""
+
+class MessageSource(Protocol):
+    has_offsets: bool
 
     def stream(self, spark: SparkSession, topics: str | None = None) -> DataFrame:
         """The messages held now and all that follow, as a streaming DataFrame."""
 
+
+class Topics(MessageSource, Protocol):
+    def read(self, spark: SparkSession, topics: str | None = None) -> DataFrame:
+        """The messages held now."""
+
     def publish(self, messages: DataFrame, topic: str, batch: str) -> None:
         """Send the rows' ``msg_key`` and ``msg_value``. A folder takes a batch of the same name only once."""
 
 
 def open_topics(address: str) -> Topics:
-    """``kafka://host:port[,host:port]``, ``text:<folder>``, or the path of a Parquet message log."""
+    """``kafka://host:port[,host:port][?option=value&...]``, ``text:<folder>``, or the path of a Parquet message log."""
     if address.startswith("kafka://"):
-        return KafkaTopics(address.removeprefix("kafka://"))
+        servers, _, options = address.removeprefix("kafka://").partition("?")
+        return KafkaTopics(servers, dict(parse_qsl(options)))
     if address.startswith("text:"):
         return TextTopics(address.removeprefix("text:"))
     return MessageLog(address)
 
 
+def require_offsets(source: MessageSource) -> None:
+    if not source.has_offsets:
+        raise ValueError(f"the messages of {source} have no offsets, so there is no telling which were taken before")
+
+
 @dataclass(frozen=True)
 class MessageLog:
-    """A Parquet file or folder that holds messages with their positions, as a broker would."""
+    """A Parquet file or folder that holds messages with their positions."""
 
     path: str
+    has_offsets = True
 
     def read(self, spark: SparkSession, topics: str | None = None) -> DataFrame:
         return _subscribed(spark.read.schema(MESSAGE_SCHEMA).parquet(self.path, recursiveFileLookup=True), topics)
@@ -53,14 +72,12 @@ class MessageLog:
         return _subscribed(messages, topics)
 
     def publish(self, messages: DataFrame, topic: str, batch: str) -> None:
-        """Messages go to partition 0, at offsets after the last one held. The offsets have gaps."""
-        spark = messages.sparkSession
-        Files(spark, self.path).make_folder(self.path)
-        last_offset = self.read(spark, topic).agg(F.coalesce(F.max("offset_no"), F.lit(-1))).first()[0]
+        """Each task's messages form a partition. Each batch has a range of offsets of its own, so they have gaps."""
+        first_offset = len(Files(messages.sparkSession, self.path).names(self.path)) * _BATCH_OFFSETS
         placed = messages.select(
             F.lit(topic).alias("topic"),
-            F.lit(0).cast("bigint").alias("partition_no"),
-            (F.monotonically_increasing_id() + last_offset + 1).alias("offset_no"),
+            F.spark_partition_id().cast("bigint").alias("partition_no"),
+            (F.monotonically_increasing_id() % _BATCH_OFFSETS + first_offset).alias("offset_no"),
             as_utc(F.current_timestamp()).alias("received_at"),
             "msg_key",
             "msg_value",
@@ -77,6 +94,7 @@ class TextTopics:
     """A folder of ``<topic>/<batch>/<file>`` with one keyless message per line. Messages have no positions."""
 
     path: str
+    has_offsets = False
 
     def read(self, spark: SparkSession, topics: str | None = None) -> DataFrame:
         return _subscribed(self._messages(spark.read.text(self.path, recursiveFileLookup=True)), topics)
@@ -103,27 +121,35 @@ class TextTopics:
 
 @dataclass(frozen=True)
 class KafkaTopics:
-    """Topics on Kafka brokers. Needs Spark's Kafka connector, whose writes are at least once."""
+    """Topics on Kafka brokers. Needs Spark's Kafka connector, which gets the ``options``, such as those for login."""
 
     servers: str
+    options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    starting_offsets: str = "earliest"
     max_batch_messages: int = 50_000_000
+    has_offsets = True
 
     def source_options(self, topics: str | None) -> dict[str, str]:
         subscription = {"subscribePattern": "(?!__).*"} if topics is None else {"subscribe": topics}
-        return {"kafka.bootstrap.servers": self.servers, "startingOffsets": "earliest", **subscription}
+        reading = {"startingOffsets": self.starting_offsets, "includeHeaders": "true", **subscription}
+        return reading | self.connection_options()
+
+    def connection_options(self) -> dict[str, str]:
+        return {"kafka.bootstrap.servers": self.servers, **self.options}
 
     def read(self, spark: SparkSession, topics: str | None = None) -> DataFrame:
         return from_kafka_records(spark.read.load(format="kafka", **self.source_options(topics)))
 
     def stream(self, spark: SparkSession, topics: str | None = None) -> DataFrame:
-        options = {**self.source_options(topics), "maxOffsetsPerTrigger": self.max_batch_messages}
+        options = {"maxOffsetsPerTrigger": self.max_batch_messages, **self.source_options(topics)}
         return from_kafka_records(spark.readStream.load(format="kafka", **options))
 
     def publish(self, messages: DataFrame, topic: str, batch: str) -> None:
-        to_kafka_records(messages, topic).write.format("kafka").option("kafka.bootstrap.servers", self.servers).save()
+        to_kafka_records(messages, topic).write.format("kafka").options(**self.connection_options()).save()
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
+    origin = F.expr("string(get(filter(headers, header -> header.key = 'origin'), 0).value) AS origin")
     return records.select(
         "topic",
         F.col("partition").cast("bigint").alias("partition_no"),
@@ -131,11 +157,13 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
         as_utc(F.col("timestamp")).alias("received_at"),
         F.col("key").cast("string").alias("msg_key"),
         F.col("value").cast("string").alias("msg_value"),
+        *([origin] if "headers" in records.columns else []),
     )
 
 
 def to_kafka_records(messages: DataFrame, topic: str) -> DataFrame:
-    return messages.selectExpr("msg_key AS key", "msg_value AS value").withColumn("topic", F.lit(topic))
+    headers = ["array(struct('origin' AS key, binary(origin) AS value)) AS headers"] * ("origin" in messages.columns)
+    return messages.selectExpr("msg_key AS key", "msg_value AS value", *headers).withColumn("topic", F.lit(topic))
 
 
 def _subscribed(messages: DataFrame, topics: str | None) -> DataFrame:

@@ -28,9 +28,15 @@ STREAM_LOAD = Table(
     "stream_load",
     "topic string, interval_start timestamp_ntz, messages bigint, valid_messages bigint, pair_events bigint",
     key=("topic", "interval_start"),
+    bucket_by=("interval_start",),
 )
 
-DAILY_VISITORS = Table("daily_visitors", "day date, venueid bigint, userid bigint", key=("day", "venueid", "userid"))
+DAILY_VISITORS = Table(
+    "daily_visitors",
+    "day date, venueid bigint, userid bigint",
+    key=("day", "venueid", "userid"),
+    bucket_by=("day", "venueid"),
+)
 COMPANIONS = Table(
     "companions", "userid bigint, friendid bigint, meetings bigint, first_day date, last_day date", key=tuple(PAIR)
 )
@@ -39,6 +45,7 @@ HOURLY_VISITORS = Table(
     "hourly_visitors",
     "hour_start timestamp_ntz, venueid bigint, userid bigint, visits bigint",
     key=("hour_start", "venueid", "userid"),
+    bucket_by=("hour_start", "venueid"),
 )
 VENUE_HOURS = Table(
     "venue_hours",

@@ -1,21 +1,24 @@
 """Micro-batches that change the store exactly once.
 
-Structured Streaming decodes the source and lands each micro-batch in a Parquet
-inbox, exactly once by its checkpoint. The job then takes what has landed as an
-ordinary DataFrame, with the full batch API at hand, and commits its changes together
-with a bookmark. A stop before that commit leaves no trace, and one after it
+Structured Streaming decodes the source and lands each micro-batch in a Parquet inbox, exactly once by its checkpoint.
+The job then takes what has landed as an ordinary DataFrame, with the full batch API at hand, and commits its changes
+together with the number of the next micro-batch. A stop before that commit leaves no trace, and one after it
 leaves nothing to repeat. Unlike ``foreachBatch``, this opens no callback port.
 """
 
-from collections.abc import Callable, Iterable
+import json
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import suppress
 from dataclasses import dataclass
+from itertools import takewhile
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
+from haunts.jobs.export import Target, publish
+from haunts.jobs.layout import bucket_attached_tables, merge_small_parts
+from haunts.session import starting_with
 from haunts.sources.scratch import scratch_scope
 from haunts.sources.store import Change, ConcurrentCommit, Snapshot, Store
 
@@ -25,8 +28,11 @@ BATCH_SECONDS = 10
 # How often a job that has nothing to do looks whether a micro-batch has landed.
 POLL_SECONDS = 0.5
 
-# A bookmark names this many of the latest batches and not only the last, in case the clock is set back.
-REMEMBERED_BATCHES = 360
+# A job that has fallen behind applies up to this many micro-batches as one, and then the next ones.
+CATCH_UP_BATCHES = 100
+
+# The file sink then never merges its log, so that entry n lists the files of micro-batch n and no others.
+_UNMERGED_LOG = {"spark.sql.streaming.fileSink.log.compactInterval": str(2**31 - 1)}
 
 Step = Callable[[Snapshot, DataFrame], Iterable[Change]]
 
@@ -38,45 +44,46 @@ class Batch:
     snapshot: Snapshot
     name: str
     rows: DataFrame
-    bookmarks: dict[str, list[int]]
+    bookmarks: dict[str, int]
 
     def commit(self, *changes: Change) -> None:
         self.snapshot.commit(*changes, bookmarks=self.bookmarks)
 
 
 class Inbox:
-    """A job's micro-batches, each in a folder named for the time at which it ``landed``."""
-
-    def __init__(self, stream: DataFrame, store: Store, job: str):
-        self._stream = stream
-        self._stamped = stream.withColumn("landed", F.unix_millis(F.current_timestamp()))
-        self._store = store
-        self._job = job
-        self._home = f"{store.root}/streams/{job}"
-
-    def start(self, interval: float | None) -> StreamingQuery:
-        sink = file_sink(self._stamped, f"{self._home}/checkpoint", interval).partitionBy("landed")
-        return sink.queryName(f"{self._job} into {self._store.root}").start(f"{self._home}/inbox")
-
-    def next_batch(self, singly: bool) -> Batch | None:
-        """All micro-batches that the job has not applied as one, or with ``singly`` only the oldest."""
-        snapshot, bookmark = self._store.snapshot(), f"{self._job}.applied"
-        applied = snapshot.bookmarks.get(bookmark, [])
-        files = self._files_beyond(applied)
-        waiting = sorted({landed for landed, _ in files})[: 1 if singly else None]
-        if not waiting:
-            return None
-        paths = [unquote(path) for landed, path in files if landed in waiting]
-        rows = self._store.spark.read.schema(self._stream.schema).parquet(*paths)
-        remembered = sorted(applied + waiting)[-REMEMBERED_BATCHES:]
-        return Batch(snapshot, f"{self._job}-{waiting[-1]}", rows, {bookmark: remembered})
-
-    def _files_beyond(self, applied: list[int]) -> list[tuple[int, str]]:
-        """The time and path of each waiting file. Read by its root, a file sink shows only finished micro-batches."""
-        horizon = applied[0] if len(applied) >= REMEMBERED_BATCHES else 0
-        inbox = self._store.spark.read.schema(self._stamped.schema).parquet(f"{self._home}/inbox")
-        waiting = inbox.where(f"landed > {horizon} AND landed NOT IN ({', '.join(map(str, [horizon, *applied]))})")
-        return waiting.select("landed", "_metadata.file_path").distinct().collect()
+    """The folder in which a job's micro-batches land."""
+
+    def __init__(self, store: Store, job: str):
+        self._files = store.files
+        self.checkpoint, self.folder = (f"{store.root}/streams/{job}/{name}" for name in ("checkpoint", "inbox"))
+        self.bookmark = f"{job}.next_batch"
+
+    def waiting(self, snapshot: Snapshot, most: int) -> list[int]:
+        """The numbers of the first micro-batches that have landed but are not applied."""
+        first = snapshot.bookmarks.get(self.bookmark, 0)
+        return list(takewhile(lambda number: self._files.exists(self._entry(number)), range(first, first + most)))
+
+    def files_of(self, number: int) -> list[str]:
+        _version, *listed = self._files.read_text(self._entry(number)).splitlines()
+        return [unquote(json.loads(line)["path"]) for line in listed]
+
+    def applied_files(self, snapshot: Snapshot) -> Iterator[str]:
+        """The data and log files that can be deleted. The sink needs its last log entry to go on."""
+        following = snapshot.bookmarks.get(self.bookmark, 0)
+        for number in sorted(map(int, self._files.names(f"{self.folder}/_spark_metadata"))):
+            if number < following:
+                yield from filter(self._files.exists, self.files_of(number))
+            if number < following - 1:
+                yield self._entry(number)
+
+    def _entry(self, number: int) -> str:
+        return f"{self.folder}/_spark_metadata/{number}"
+
+
+def applied_inbox_files(store: Store) -> Iterator[str]:
+    """The files of all jobs' inboxes that are no longer needed, even by a job that is running."""
+    for job in store.files.names(f"{store.root}/streams"):
+        yield from Inbox(store, job).applied_files(store.snapshot())
 
 
 def file_sink(stream: DataFrame, checkpoint: str, interval: float | None) -> DataStreamWriter:
@@ -87,9 +94,19 @@ def file_sink(stream: DataFrame, checkpoint: str, interval: float | None) -> Dat
     return writer.trigger(processingTime=f"{int(interval * 1000)} milliseconds")
 
 
-def apply_stream(stream: DataFrame, store: Store, job: str, step: Step, interval: float | None) -> None:
-    """Commit the changes that ``step`` makes of each batch, until the streaming query stops."""
-    for_each_batch(stream, store, job, lambda batch: batch.commit(*step(batch.snapshot, batch.rows)), interval)
+def apply_stream(
+    stream: DataFrame, store: Store, job: str, step: Step, interval: float | None, targets: Sequence[Target] = ()
+) -> None:
+    """Commit the changes that ``step`` makes of each batch and publish them, until the streaming query stops."""
+
+    def apply(batch: Batch) -> None:
+        # A batch that loses against another writer has had no effect, and comes again with a newer snapshot.
+        with suppress(ConcurrentCommit):
+            batch.commit(*step(batch.snapshot, batch.rows))
+        publish(store, targets)
+
+    publish(store, targets)
+    for_each_batch(stream, store, job, apply, interval)
 
 
 def for_each_batch(
@@ -106,23 +123,23 @@ def for_each_batch(
     Micro-batches that land while ``apply`` is busy come as one, so a job that falls
     behind catches up. With ``singly`` they don't, and a name always stands for the same rows.
     """
-    inbox = Inbox(stream, store, job)
-    query = inbox.start(interval)
+    bucket_attached_tables(store)
+    inbox = Inbox(store, job)
+    with starting_with(store.spark, _UNMERGED_LOG):
+        query = file_sink(stream, inbox.checkpoint, interval).queryName(f"{job} into {store.root}").start(inbox.folder)
     try:
-        emptied_after = None
         while go_on():
-            stopped, progress = not query.isActive, query.lastProgress
-            last_trigger = progress["timestamp"] if progress else None
-            batch = inbox.next_batch(singly) if stopped or last_trigger != emptied_after else None
-            if batch:
-                # A batch that loses against another writer stays unapplied, and comes again with a newer snapshot.
-                with scratch_scope(), suppress(ConcurrentCommit):
-                    apply(batch)
+            stopped, snapshot = not query.isActive, store.snapshot()
+            if numbers := inbox.waiting(snapshot, 1 if singly else CATCH_UP_BATCHES):
+                paths = [path for number in numbers for path in inbox.files_of(number)]
+                rows = store.spark.read.schema(stream.schema).parquet(*paths)
+                with scratch_scope():
+                    apply(Batch(snapshot, f"{query.id}-{numbers[-1]:010d}", rows, {inbox.bookmark: numbers[-1] + 1}))
+                    merge_small_parts(store.snapshot())
             elif stopped:
                 query.awaitTermination()
                 return
             else:
-                emptied_after = last_trigger
                 query.awaitTermination(POLL_SECONDS)
     finally:
         query.stop()

@@ -1,32 +1,47 @@
 """Streams that take check-in messages in: into typed tables, the set of check-ins, or the archive."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from haunts.jobs.archive import Archiver
-from haunts.jobs.updates import add_unknown, quarantine
+from haunts.jobs.export import Target
+from haunts.jobs.updates import add_unknown, first_deliveries, quarantine
 from haunts.operators.messages import CHECKIN_FIELDS, accepted, decode_checkins, decode_pairs, without_accepted_texts
 from haunts.operators.visits import checkins_of
+from haunts.session import starting_with
 from haunts.sources.catalog import CHECKINS
 from haunts.sources.store import Change, Snapshot, Store
-from haunts.sources.topics import POSITION, Topics
-from haunts.streaming.batches import BATCH_SECONDS, Batch, apply_stream, file_sink, for_each_batch
+from haunts.sources.topics import POSITION, MessageSource, Topics, require_offsets
+from haunts.streaming.batches import BATCH_SECONDS, Batch, Step, apply_stream, file_sink, for_each_batch
 
 STATE_PROVIDER_SETTING = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def checkin_stream(spark: SparkSession, source: Topics, topics: str | None) -> DataFrame:
+def checkin_stream(spark: SparkSession, source: MessageSource, topics: str | None) -> DataFrame:
     """Check-in messages with their decoded fields, or with the ``reason`` for rejecting them."""
     return without_accepted_texts(decode_checkins(source.stream(spark, topics)))
 
 
-def pair_stream(spark: SparkSession, source: Topics, topics: str | None) -> DataFrame:
-    """Pair messages with their decoded fields, or with the ``reason`` for rejecting them."""
-    return without_accepted_texts(decode_pairs(source.stream(spark, topics)))
+def apply_pair_stream(
+    source: MessageSource,
+    topics: str | None,
+    store: Store,
+    job: str,
+    step: Step,
+    interval: float | None,
+    targets: Sequence[Target],
+) -> None:
+    """Commit what ``step`` makes of each batch's usable pair events, without any that were sent a second time."""
+
+    def screened(snapshot: Snapshot, messages: DataFrame) -> list[Change]:
+        events, noted = first_deliveries(snapshot, accepted(messages), job)
+        return [*step(snapshot, events), *noted, quarantine(job, messages)]
+
+    messages = without_accepted_texts(decode_pairs(source.stream(store.spark, topics)))
+    apply_stream(messages, store, job, screened, interval, targets)
 
 
 def append_valid_visits(
@@ -53,44 +68,43 @@ def append_unique_checkins(
     checkins = accepted(checkin_stream(spark, source, topics)).select(*CHECKIN_FIELDS)
     # Streaming deduplication has no map side of its own: a storm of retries would all go to one task.
     unique = checkins.mapInArrow(without_nearby_copies, checkins.schema).dropDuplicates()
-    with _state_on_disk(spark):
+    with starting_with(spark, {STATE_PROVIDER_SETTING: spark.conf.get(STATE_PROVIDER_SETTING, ROCKSDB_PROVIDER)}):
         query = file_sink(unique, f"{folder}/_checkpoint", interval).start(folder)
     query.awaitTermination()
     return spark.read.schema(unique.schema).parquet(folder)
 
 
-def track_checkins(source: Topics, topics: str | None, store: Store, interval: float | None = BATCH_SECONDS) -> None:
+def track_checkins(
+    source: MessageSource,
+    topics: str | None,
+    store: Store,
+    interval: float | None = BATCH_SECONDS,
+    targets: Sequence[Target] = (),
+) -> None:
     """Keep the stored set of venue visitors current, and leave the counts alone."""
     job = "track_checkins"
 
     def step(snapshot: Snapshot, messages: DataFrame) -> list[Change]:
         return [add_unknown(snapshot, CHECKINS, checkins_of(accepted(messages))), quarantine(job, messages)]
 
-    apply_stream(checkin_stream(store.spark, source, topics), store, job, step, interval)
+    apply_stream(checkin_stream(store.spark, source, topics), store, job, step, interval, targets)
 
 
-def archive_stream(source: Topics, topics: str | None, archiver: Archiver, interval: float | None) -> None:
-    """Archive the topics as they grow, until the archiver's file limit is reached.
+def archive_stream(
+    source: MessageSource, topics: str | None, archiver: Archiver, interval: float | None, keep_open: bool = False
+) -> None:
+    """Archive the topics as they grow, until the stream stops or the archiver's file limit is reached.
 
-    Each batch delivers its last, unfilled files too, so the interval decides how small files get.
+    Files are delivered as they fill. The unfilled ones follow at the end, or with ``keep_open`` go on filling in the
+    next run.
     """
-    store, group = archiver.store, archiver.group
-
-    def stage(batch: Batch) -> None:
-        archiver.stage_streamed(batch.snapshot, batch.rows, batch.bookmarks)
-
-    messages = source.stream(store.spark, topics).select(*POSITION, "msg_value")
-    for_each_batch(messages, store, f"archive_{group}", stage, interval, go_on=archiver.deliver)
-
-
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Queries started within use RocksDB. A query keeps the settings it was started with."""
-    if spark.conf.get(STATE_PROVIDER_SETTING, None):
-        yield
-        return
-    spark.conf.set(STATE_PROVIDER_SETTING, ROCKSDB_PROVIDER)
-    try:
-        yield
-    finally:
-        spark.conf.unset(STATE_PROVIDER_SETTING)
+    require_offsets(source)
+
+    def take(batch: Batch) -> None:
+        archiver.take_streamed(batch.snapshot, batch.rows, batch.bookmarks)
+
+    archiver.deliver()
+    messages = source.stream(archiver.store.spark, topics).select(*POSITION, "msg_value")
+    for_each_batch(messages, archiver.store, f"archive_{archiver.group}", take, interval, go_on=archiver.may_go_on)
+    if not keep_open:
+        archiver.deliver(closing=True)

@@ -1,24 +1,24 @@
 """Streams that keep the serving tables current from pair messages."""
 
-from dataclasses import replace
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from haunts.functions.times import interval_start
-from haunts.jobs.updates import quarantine, raise_counts
-from haunts.operators.counts import RANKED_KEY, ranked_history, total_raises
-from haunts.operators.messages import accepted
+from haunts.jobs.export import Target
+from haunts.jobs.updates import raise_counts
+from haunts.operators.counts import RANKED_KEY, ranked_writes, total_raises
 from haunts.operators.pairs import PAIR, PAIR_SCHEMA
 from haunts.operators.serving import friend_lists
 from haunts.operators.skew import key_join
 from haunts.sources.catalog import USER_COUNT, USER_FRIEND
 from haunts.sources.parts import Table
 from haunts.sources.scratch import materialize
-from haunts.sources.store import Attach, Change, Replace, Snapshot, Store, Upsert
-from haunts.sources.topics import Topics
-from haunts.streaming.batches import BATCH_SECONDS, apply_stream
-from haunts.streaming.ingest import pair_stream
+from haunts.sources.store import Change, Replace, Snapshot, Store, Upsert
+from haunts.sources.topics import MessageSource
+from haunts.streaming.batches import BATCH_SECONDS
+from haunts.streaming.ingest import apply_pair_stream
 
 SUGGESTIONS = Table(
     "suggestions",
@@ -27,61 +27,73 @@ SUGGESTIONS = Table(
     order=("userid",),
 )
 
-# What ``log_ranked_changes`` needs to revise a pair's history: its raises so far, and the tables as they were before.
-INTERVAL_RAISES = Table("interval_raises", f"{PAIR_SCHEMA}, interval_start timestamp_ntz, raises bigint")
-OPENING_USER_FRIEND = replace(USER_FRIEND, name="opening_user_friend")
-OPENING_USER_COUNT = replace(USER_COUNT, name="opening_user_count")
+# Each write of ``log_ranked_changes`` with its step's figures and the row that it replaced, so that it can be undone.
+RANKED_WRITES = Table(
+    "ranked_writes",
+    f"{PAIR_SCHEMA}, interval_start timestamp_ntz, common_count bigint, flag boolean, "
+    "old_count bigint, raises bigint, replaced struct<existed: boolean, flag: boolean>",
+    key=(*PAIR, "interval_start", "common_count"),
+)
 
 
-def track_suggestions(source: Topics, topics: str | None, store: Store, interval: float | None = BATCH_SECONDS) -> None:
+def track_suggestions(
+    source: MessageSource,
+    topics: str | None,
+    store: Store,
+    interval: float | None = BATCH_SECONDS,
+    targets: Sequence[Target] = (),
+) -> None:
     """Apply pair messages to the counts and, in the same commit, rank the users they touch anew."""
-    job = "track_suggestions"
     opening = store.snapshot()
     if not opening.has(SUGGESTIONS):
         opening.commit(Replace(SUGGESTIONS, _suggestions(opening.read(USER_FRIEND)), regroup=False))
 
-    def step(snapshot: Snapshot, messages: DataFrame) -> list[Change]:
-        raised, changes = raise_counts(snapshot, total_raises(accepted(messages)))
-        stored = snapshot.read(USER_FRIEND, matching=raised.select("userid"))
-        counts = key_join(stored, raised, PAIR, "left_anti").union(raised.select(*PAIR, "new_count"))
-        return [*changes, Upsert(SUGGESTIONS, _suggestions(counts), regroup=False), quarantine(job, messages)]
+    def step(snapshot: Snapshot, events: DataFrame) -> list[Change]:
+        raised, (counts, *ranked) = raise_counts(snapshot, total_raises(events))
+        touched = snapshot.after(counts).read(USER_FRIEND, matching=raised.select("userid"))
+        return [counts, *ranked, Upsert(SUGGESTIONS, _suggestions(touched), regroup=False)]
 
-    apply_stream(pair_stream(store.spark, source, topics), store, job, step, interval)
+    apply_pair_stream(source, topics, store, "track_suggestions", step, interval, targets)
 
 
 def log_ranked_changes(
-    source: Topics,
+    source: MessageSource,
     topics: str | None,
     store: Store,
     interval: float | None = BATCH_SECONDS,
+    targets: Sequence[Target] = (),
     step_seconds: int = BATCH_SECONDS,
 ) -> None:
     """Keep the ranked table as a log: a pair's count after each ``step_seconds`` of ``received_at`` that changed it.
 
-    The log doesn't depend on how messages are delivered. If a step turns out to
-    have had more messages, the counts that were logged for it and after it are taken
-    back, and the rows that they had replaced are restored.
+    The log doesn't depend on how messages are delivered. If a step turns out to have had more messages, the pair's
+    writes from that step on are undone and made again; earlier ones are not looked at. Only if another job has
+    changed the pair's count since that step are late messages simply added to the current count.
     """
-    job = "log_ranked_changes"
-    opening = store.snapshot()
-    if not opening.has(INTERVAL_RAISES):
-        opening.commit(
-            Attach(OPENING_USER_FRIEND, opening.parts_of(USER_FRIEND)),
-            Attach(OPENING_USER_COUNT, opening.parts_of(USER_COUNT)),
-        )
-
-    def step(snapshot: Snapshot, messages: DataFrame) -> list[Change]:
-        events = accepted(messages).withColumn("interval_start", interval_start(F.col("received_at"), step_seconds))
-        new_steps = snapshot.prepare(Upsert(INTERVAL_RAISES, total_raises(events, "interval_start")))
-        pairs = new_steps.rows.select(*PAIR)
-        old_steps = snapshot.read(INTERVAL_RAISES, matching=pairs)
-        start = snapshot.read(OPENING_USER_FRIEND, matching=pairs)
-        history = materialize(ranked_history(old_steps.unionByName(new_steps.rows), start))
-        writes = _revision(ranked_history(old_steps, start), history, snapshot.read(OPENING_USER_COUNT, matching=pairs))
-        counts = Upsert(USER_FRIEND, history.where("flag"), regroup=False)
-        return [Upsert(USER_COUNT, writes), counts, new_steps, quarantine(job, messages)]
-
-    apply_stream(pair_stream(store.spark, source, topics), store, job, step, interval)
+
+    def step(snapshot: Snapshot, events: DataFrame) -> list[Change]:
+        timed = events.withColumn("interval_start", interval_start(F.col("received_at"), step_seconds))
+        steps = materialize(total_raises(timed, "interval_start"))
+        pairs = steps.groupBy(*PAIR).agg(F.min("interval_start").alias("since"))
+        pairs = snapshot.look_up(pairs, USER_FRIEND).withColumnRenamed("stored_common_count", "current_count")
+        overtaken = _overtaken_writes(snapshot, pairs)
+        undone = overtaken.where("is_undone")
+
+        redone = _raised_in_turn(steps.unionByName(undone.where("flag").select(*steps.columns)), pairs, undone)
+        restored = undone.groupBy(*RANKED_KEY).agg(F.min_by("replaced", "interval_start").alias("restored"))
+        writes = materialize(_with_replaced(snapshot, redone, restored))
+
+        last = writes.groupBy(*RANKED_KEY).agg(F.max_by("flag", "interval_start").alias("flag"))
+        put_back = key_join(restored, last, RANKED_KEY, "left_anti")
+        put_back = put_back.select(*RANKED_KEY, "restored.flag", (~F.col("restored.existed")).alias("deleted"))
+        forgotten = key_join(overtaken, writes, RANKED_WRITES.key, "left_anti").withColumn("deleted", F.lit(True))
+        return [
+            Upsert(USER_COUNT, last.unionByName(put_back, allowMissingColumns=True)),
+            Upsert(USER_FRIEND, last.where("flag"), regroup=False),
+            Upsert(RANKED_WRITES, writes.unionByName(forgotten, allowMissingColumns=True)),
+        ]
+
+    apply_pair_stream(source, topics, store, "log_ranked_changes", step, interval, targets)
 
 
 def _suggestions(counts: DataFrame) -> DataFrame:
@@ -90,9 +102,36 @@ def _suggestions(counts: DataFrame) -> DataFrame:
     return friend_lists(counts.withColumn("common_count", F.when(eligible, F.col("common_count"))))
 
 
-def _revision(logged: DataFrame, history: DataFrame, opening: DataFrame) -> DataFrame:
-    """The writes that turn the ``logged`` rows into ``history`` in a table that once held the ``opening`` rows."""
-    taken_back = logged.select(*RANKED_KEY).join(history, RANKED_KEY, "left_anti")
-    once_stored = opening.withColumn("deleted", F.lit(False))
-    restored = taken_back.join(once_stored, RANKED_KEY, "left").fillna({"deleted": True})
-    return history.join(logged, history.columns, "left_anti").unionByName(restored, allowMissingColumns=True)
+def _overtaken_writes(snapshot: Snapshot, pairs: DataFrame) -> DataFrame:
+    """The pairs' logged writes from their ``since`` on. They are undone if they alone led to the current count."""
+    if not snapshot.has(RANKED_WRITES):
+        return snapshot.read(RANKED_WRITES).withColumn("is_undone", F.lit(False))
+    logged = snapshot.read(RANKED_WRITES, matching=pairs.select(*PAIR)).join(pairs, PAIR)
+    pair = Window.partitionBy(*PAIR)
+    opening = F.zeroifnull(F.min_by("old_count", "interval_start").over(pair))
+    reached = opening + F.sum(F.when(F.col("flag"), F.col("raises"))).over(pair)
+    later = logged.where("interval_start >= since").withColumn("is_undone", reached.eqNullSafe(F.col("current_count")))
+    return materialize(later.select(*RANKED_WRITES.columns, "is_undone"))
+
+
+def _raised_in_turn(steps: DataFrame, pairs: DataFrame, undone: DataFrame) -> DataFrame:
+    """Each pair's ``old_count, raises, new_count`` per step, beginning with its count before the undone writes."""
+    before_undone = undone.groupBy(*PAIR).agg(F.min(F.struct("interval_start", "old_count")).alias("first"))
+    opening = F.when(F.col("first").isNull(), F.col("current_count")).otherwise(F.col("first.old_count"))
+    openings = key_join(pairs, before_undone, PAIR, "left").select(*PAIR, opening.alias("opening"))
+    intervals = steps.groupBy(*PAIR, "interval_start").agg(F.sum("raises").alias("raises"))
+    in_turn = Window.partitionBy(*PAIR).orderBy("interval_start")
+    raised = intervals.join(openings, PAIR)
+    raised = raised.withColumn("new_count", F.zeroifnull("opening") + F.sum("raises").over(in_turn))
+    return materialize(raised.withColumn("old_count", F.coalesce(F.lag("new_count").over(in_turn), "opening")))
+
+
+def _with_replaced(snapshot: Snapshot, raised: DataFrame, restored: DataFrame) -> DataFrame:
+    """The steps' writes, each with the row that it replaces: an earlier step's, a restored one or the stored one."""
+    writes = ranked_writes(raised, "interval_start", "old_count", "raises")
+    stored = snapshot.read_buckets(USER_COUNT, raised).selectExpr(*RANKED_KEY, "struct(true AS existed, flag) AS stored")
+    known = key_join(key_join(writes, stored, RANKED_KEY, "left"), restored, RANKED_KEY, "left")
+    in_turn = Window.partitionBy(*RANKED_KEY).orderBy("interval_start")
+    written = F.lag(F.expr("struct(true AS existed, flag)")).over(in_turn)
+    absent = F.expr("struct(false AS existed, CAST(NULL AS boolean) AS flag)")
+    return known.withColumn("replaced", F.coalesce(written, "restored", "stored", absent)).select(*RANKED_WRITES.columns)

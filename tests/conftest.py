@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from haunts.session import CROWD_SIZE, TASK_ROWS, build_session
+from haunts.session import BUCKET_BYTES, CROWD_SIZE, TASK_ROWS, build_session
 from haunts.sources.store import Store
 from tests import town
 from tests.support import Feed, session_with
@@ -25,6 +25,7 @@ LEAN = {
 CRAMPED = {
     TASK_ROWS.key: 9,
     CROWD_SIZE.key: 1,
+    BUCKET_BYTES.key: 3000,
     "spark.sql.autoBroadcastJoinThreshold": -1,
     "spark.sql.execution.arrow.maxRecordsPerBatch": 7,
 }
@@ -80,7 +81,9 @@ def feed(home):
 @pytest.fixture(scope="session")
 def samples():
     """The folder that holds the sample data folders."""
-    return Path(os.environ["TEST_DATA_DIR"])
+    if not (folder := os.environ.get("TEST_DATA_DIR")):
+        raise pytest.UsageError("set TEST_DATA_DIR to the folder that holds the samples sf0.001, sf0.01 and sf0.1")
+    return Path(folder)
 
 
 @pytest.fixture(scope="session")

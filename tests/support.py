@@ -62,7 +62,7 @@ def rows(result, *columns):
 def files_of(store, table):
     """The rows of each of a table's files, in the order in which they are stored."""
     folders = [Path(part.removeprefix("file:")) for part in store.snapshot().parts_of(table)]
-    paths = [path for folder in folders for path in sorted(folder.glob("*.parquet"))]
+    paths = [path for folder in folders for path in sorted(folder.rglob("*.parquet"))]
     files = [pq.read_table(path, columns=table.columns) for path in paths]
     return [[tuple(row.values()) for row in file.to_pylist()] for file in files]
 

@@ -1,12 +1,14 @@
 """The archiver loses no message, doubles none and overwrites no file."""
 
+import random
 from collections import Counter
 
 import pytest
 
-from haunts.jobs.archive import Archiver
+from haunts.jobs.archive import Archiver, archived_files
 from haunts.sources.catalog import OFFSETS, QUARANTINED_MESSAGES
 from haunts.sources.files import Files
+from haunts.sources.topics import TextTopics
 from haunts.streaming.ingest import archive_stream
 from tests.support import outage_at, rows
 
@@ -20,7 +22,7 @@ def folder(home):
 
 
 def archived(folder, topic="live"):
-    return [path.read_text("utf-8").splitlines() for path in sorted((folder / f"topic={topic}").glob("*.txt"))]
+    return [path.read_text("utf-8").splitlines() for path in sorted((folder / f"topic={topic}").glob("*/*.txt"))]
 
 
 @pytest.mark.overlapping
@@ -30,7 +32,7 @@ def test_files_roll_at_their_size_and_the_last_is_delivered_too(store, feed, fol
     feed.send(["unwanted"], topic="live_old")
     receipt = Archiver(store, "archiver", folder, file_bytes=35).catch_up(feed.log, "live,other")
     assert sum(archived(folder), []) == TEXTS
-    assert [len(lines) for lines in archived(folder)] == [4, 3, 3]
+    assert [len(lines) for lines in archived(folder)] == [4, 5, 1]
     assert archived(folder, "other") == [["", " {bad "]]
     assert archived(folder, "live_old") == []
     assert rows(receipt) == Counter([("live", 0, 10, 2, 100, 12), ("other", 0, 2, 0, 8, 14)])
@@ -46,7 +48,7 @@ def test_each_run_takes_only_what_is_new(store, feed, folder):
     assert archived(folder) == [TEXTS[:4], TEXTS[4:]]
 
 
-@pytest.mark.parametrize("rename", [1, 3, 5])
+@pytest.mark.parametrize("rename", [1, 2, 3, 4, 5])
 def test_a_run_that_dies_is_finished_by_the_next(store, feed, folder, rename):
     feed.send(TEXTS)
     with outage_at(Files, "move", rename):
@@ -76,3 +78,38 @@ def test_a_stream_and_a_catch_up_of_one_group_share_its_offsets(store, feed, fol
     feed.send(TEXTS[6:])
     Archiver(store, "archiver", folder).catch_up(feed.log, None)
     assert sum(archived(folder), []) == TEXTS
+
+
+@pytest.mark.overlapping
+def test_a_slow_stream_fills_one_file_across_restarts_and_offsets_wait_for_it(store, feed, folder):
+    delivered = []
+    for texts in TEXTS[:2], TEXTS[2:4], TEXTS[4:6]:
+        feed.send(texts)
+        archive_stream(feed.log, None, Archiver(store, "archiver", folder, file_bytes=35), None, keep_open=True)
+        delivered.append((archived(folder), [offset for (offset,) in rows(store.read(OFFSETS), "next_offset")]))
+    assert delivered == [([], []), ([], []), ([TEXTS[:4]], [4])]
+    Archiver(store, "archiver", folder).deliver(closing=True)
+    assert rows(archived_files(store.spark, str(folder))) == Counter([("live", 0, 4, 40), ("live", 1, 2, 20)])
+
+
+def test_files_of_many_partitions_are_full_and_take_one_rename(store, feed, folder, monkeypatch):
+    dice, renames, move = random.Random(0), [], Files.move
+    monkeypatch.setattr(Files, "move", lambda files, *paths: (renames.append(paths[1]), move(files, *paths)))
+    lengths = [400, *(dice.randint(0, 60) for _ in range(599))]
+    dice.shuffle(lengths)
+    for partition in range(3):
+        feed.send(["x" * length for length in lengths[partition::3]], partition=partition)
+    Archiver(store, "archiver", folder, file_bytes=1000).catch_up(feed.log, None)
+    _, numbers, lines, sizes = zip(*sorted(rows(archived_files(store.spark, str(folder)))))
+    assert (numbers, sum(lines), sum(sizes)) == (tuple(range(len(numbers))), 600, sum(lengths) + 600)
+    assert 1000 < min(sizes[:-1]) <= max(sizes) <= 1000 + 401 + 61
+    assert len(numbers) > 10
+    assert sum(str(folder) in target for target in renames) == 1
+
+
+def test_a_source_without_offsets_is_refused(store, home, folder):
+    texts, archiver = TextTopics(str(home / "texts")), Archiver(store, "archiver", folder)
+    with pytest.raises(ValueError, match="no offsets"):
+        archiver.catch_up(texts, None)
+    with pytest.raises(ValueError, match="no offsets"):
+        archive_stream(texts, None, archiver, interval=None)

@@ -1,13 +1,14 @@
 """The jobs that fill and maintain the store, on a history small enough to count by hand."""
 
 from collections import Counter
-from datetime import date
+from datetime import date, datetime
+from itertools import groupby
 
 import pytest
 
 from haunts.jobs.backlog import fold_pairs
-from haunts.jobs.load import TYPED_HISTORY, load_history, merge_visits, type_history
-from haunts.jobs.maintain import compact_ranked, repair_ranked
+from haunts.jobs.load import TYPED_HISTORY, load_history, load_visits, merge_visits, type_history
+from haunts.jobs.maintain import compact_ranked, expire_checkins, repair_ranked
 from haunts.operators import serving
 from haunts.sources.catalog import CHECKINS, OFFSETS, QUARANTINED_LINES, QUARANTINED_MESSAGES, USER_COUNT, USER_FRIEND
 from haunts.sources.files import Files
@@ -43,12 +44,15 @@ def test_loading_fills_the_three_tables_and_a_rerun_changes_nothing(store, histo
 
 
 @pytest.mark.overlapping
-def test_each_users_ranked_rows_lie_together_with_the_highest_count_first(store, home):
+def test_each_users_ranked_rows_lie_together_with_the_highest_count_first(session, home):
+    store = Store(session, home / "store")
     (home / "0.txt").write_text("\n".join(checkin(user, venue) for venue, user in town.checkins()))
     load_history(str(home / "0.txt"), store)
     files = files_of(store, USER_COUNT)
     assert all(file == sorted(file, key=lambda row: (row[0], -row[1], row[2])) for file in files)
-    assert set(Counter(user for file in files for user in {row[0] for row in file}).values()) == {1}
+    runs = [list(run) for _, run in groupby(sum(files, []), lambda row: row[0])]
+    assert len(runs) == len({run[0][0] for run in runs})
+    assert all(run == sorted(run, key=lambda row: (-row[1], row[2])) for run in runs)
 
 
 def test_loading_overwrites_counted_pairs_and_keeps_the_others(store, history, home):
@@ -111,6 +115,20 @@ def test_repairing_and_compacting_the_ranked_table(store, home):
     assert sum(files_of(store, USER_COUNT), []) == [(user, -count, friend, True) for user, count, friend in in_order]
 
 
+@pytest.mark.overlapping
+def test_expiry_leaves_what_a_fresh_load_would_and_a_repeat_changes_nothing(store):
+    cutoff, old = datetime(2024, 2, 1), datetime(2024, 1, 31, 23, 59, 59)
+    renewed = [(10, 1), (10, 2), (12, 3), (12, 4)]
+    visits = [(venue, user, old) for user, venue in HISTORY] + [(*visit, cutoff) for visit in renewed]
+    visits = frame(store.spark, visits, "venueid bigint, userid bigint, received_at timestamp_ntz")
+    load_visits(visits, store)
+    fallen = [(1, 2, 2, 1), (2, 1, 2, 1), (1, 3, 1, 0), (3, 1, 1, 0), (2, 3, 1, 0), (3, 2, 1, 0)]
+    for expected in fallen, []:
+        assert rows(expire_checkins(visits, store, "2024-02-01")) == Counter(expected)
+        assert rows(store.read(CHECKINS)) == Counter(renewed)
+        assert as_rows(stored_counts(store)) == live_rows(store) == as_rows(brute.common_counts(renewed))
+
+
 def test_point_reads_filter_in_the_scan(store, home, capsys):
     fill_store(store, home, [(venue, user) for user, venue in HISTORY], COUNTS)
     reads = {

@@ -63,6 +63,26 @@ def test_each_export_sends_what_has_changed_since_the_last(spark, run, store, fe
     assert rows(spark.read.orc(f"{home}/served")) == Counter([(1, 2, 5), (3, 4, 1), (1, 2, 6), (2, 1, 1)])
 
 
+def test_a_second_export_target_gets_all_rows_under_its_own_names(spark, run, store, home):
+    fill_store(store, home, counts={(1, 2): 5})
+    export = f"export --store {store.root} --table user_friend --sink-format orc --sink-options path={home}"
+    run(f"{export}/first")
+    run(f"{export}/second --rename common_count=count")
+    assert spark.read.orc(f"{home}/second").first().asDict() == {"userid": 1, "friendid": 2, "count": 5}
+
+
+def test_going_live_at_the_archivers_offsets_counts_no_message_twice(run, feed, home):
+    source, store = f"--source {feed.folder}", f"--store {home}/store"
+    feed.send([checkin(1, 10), checkin(2, 10)])
+    run(f"archive {source} --group archiver --folder {home}/history {store}")
+    feed.send([checkin(1, 10)])
+    feed.send([checkin(2, 10)], partition=1)
+    run(f"load --history-folder {home}/history {store} --targets {home}/served")
+    for _ in range(2):
+        run(f"count {source} --start group:archiver {store} --once --targets {home}/served")
+        assert run(f"pair --userid 1 --friendid 2 {store}") == [{"userid": 1, "friendid": 2, "common_count": 3}]
+
+
 def test_a_query_is_printed_or_written(spark, run, town_dir, tmp_path):
     line = f"query --name serve_pair_lookups --data-dir {town_dir}"
     run(f"{line} --output {tmp_path}/answers")

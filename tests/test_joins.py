@@ -60,14 +60,6 @@ def test_group_sizes(left):
     assert rows(skew.with_group_size(left, "key", "size")) == Counter(expected)
 
 
-def test_narrowing_keeps_all_wanted_rows_and_few_others(cramped):
-    table = cramped.range(100_000).selectExpr("id div 10 AS userid", "id % 10 AS friendid")
-    wanted = frame(cramped, [(user, 3) for user in range(500)], "userid int, friendid int")
-    kept = rows(skew.narrowed(table, wanted))
-    assert kept >= rows(wanted)
-    assert len(kept) < 510
-
-
 def test_rows_are_numbered_across_slices(spark):
     values = spark.range(300).selectExpr("IF(id < 290, 0, id) AS key", "id")
     expected = [(0, value, 290 - value) for value in range(290)] + [(value, value, 1) for value in range(290, 300)]

@@ -19,6 +19,11 @@ REASONS = {
     checkin(-(2**63), 2**63 - 1, rating=-7, created_at=" "): None,
     checkin(1, 2, device={"userid": "x"}, fault="none", body=[1]): None,
     "\n" + checkin(1, 2).replace(", ", ",\r\n\t"): None,
+    checkin(1, 2)[:-1] + ', "device": {"a": 1, "a": 2}}': None,
+    checkin(1, 2) + ',null],"closed":true} garbage': "not_object",
+    checkin(1, 2) + ',null],"seal":0} garbage': "not_object",
+    checkin(1, 2)[:-2] + '{"a": 1, "a": 2}}': "wrong_type",
+    checkin(1, 2, rating='say "5" \\', partitionkey="_"): "wrong_type",
     None: "not_object",
     "": "not_object",
     "null": "not_object",
@@ -106,6 +111,9 @@ def test_addresses_name_the_kind_of_topics():
     assert open_topics("text:hdfs:///pairs") == TextTopics("hdfs:///pairs")
     assert open_topics("/log") == MessageLog("/log")
     assert KafkaTopics("a:9092").source_options("app,web")["subscribe"] == "app,web"
+    secured = open_topics("kafka://a:9092?kafka.security.protocol=SSL&failOnDataLoss=false")
+    assert secured.source_options(None).items() >= {"kafka.security.protocol": "SSL", "failOnDataLoss": "false"}.items()
+    assert secured.connection_options()["kafka.bootstrap.servers"] == "a:9092"
 
 
 def test_kafka_records_become_messages_and_back(spark):

@@ -6,8 +6,8 @@ from unittest.mock import Mock
 
 import pytest
 
+from haunts.jobs import layout
 from haunts.session import side_by_side
-from haunts.sources import store as stores
 from haunts.sources.files import Files
 from haunts.sources.parts import Table
 from haunts.sources.scratch import scratch_folder, scratch_scope, shared_folder
@@ -43,7 +43,7 @@ def test_a_commit_that_dies_changes_no_table(store):
     with outage_at(Files, "move"):
         before.commit(upsert(store, PRICES, (1, 11)), upsert(store, LOG, (1,)), bookmarks={"seen": 1})
     assert store.snapshot() == before
-    assert [Path(path).name[:10] for path in store.unused_parts()] == ["0000000002"]
+    assert [Path(path).name[:10] for path in layout.unused_parts(store)] == ["0000000002"]
 
 
 def test_writers_of_different_tables_and_of_one_log_both_succeed(store):
@@ -64,21 +64,35 @@ def test_the_second_writer_of_a_keyed_table_or_a_bookmark_fails(store):
     assert rows(store.read(PRICES)) == {(1, 10): 1}
 
 
-@pytest.mark.parametrize("rewrite_share", [0, 1000])
-def test_merging_parts_keeps_rows_and_deletions(store, monkeypatch, rewrite_share):
-    monkeypatch.setattr(stores, "MAX_PARTS", 2)
-    monkeypatch.setattr(stores, "REWRITE_SHARE", rewrite_share)
+@pytest.mark.parametrize("bulk", [0, 2000])
+def test_merging_parts_keeps_rows_and_deletions(cramped, home, monkeypatch, bulk):
+    monkeypatch.setattr(layout, "SMALL_PARTS", 2)
+    store = Store(cramped, home)
     deletion = Upsert(PRICES, frame(store.spark, [(2, None, True)], f"{PRICES.schema}, deleted boolean"))
-    snapshot = store.snapshot().commit(upsert(store, PRICES, (1, 0), (2, 0), (3, 0))).commit(deletion)
+    first = store.snapshot().commit(upsert(store, PRICES, (1, 0), (2, 0), (3, 0), *((-item, 0) for item in range(bulk))))
+    snapshot = first.commit(deletion)
     for step in range(3):
         changes = upsert(store, PRICES, (1, step)), upsert(store, ITEMS, (9,), (step,)), upsert(store, LOG, (9,))
         snapshot = snapshot.commit(*changes)
-    assert max(map(len, snapshot.parts.values())) <= 2
-    assert rows(snapshot.read(PRICES)) == Counter([(1, 2), (3, 0)])
+    layout.merge_small_parts(snapshot)
+    assert store.snapshot().parts_of(PRICES)[:-1] == (first.parts_of(PRICES) if bulk else [])
+    layout.merge_parts(store)
+    snapshot = store.snapshot()
+    assert {len(snapshot.parts_of(table)) for table in snapshot.all_tables()} == {1}
+    assert rows(snapshot.read(PRICES).where("item > 0")) == Counter([(1, 2), (3, 0)])
     assert rows(snapshot.read(ITEMS)) == Counter([(0,), (1,), (2,), (9,)])
     assert rows(snapshot.read(LOG)) == {(9,): 3}
 
 
+def test_a_writer_and_a_merge_do_not_get_in_each_others_way(store):
+    start = store.snapshot().commit(upsert(store, PRICES, (1, 10), (2, 20))).commit(upsert(store, PRICES, (1, 11)))
+    layout.merge_parts(store)
+    latest = start.commit(upsert(store, PRICES, (2, 21)))
+    assert len(latest.parts_of(PRICES)) == 2
+    assert rows(latest.read(PRICES)) == Counter([(1, 11), (2, 21)])
+    assert rows(latest.changes_since(start, PRICES)) == {(2, 21, False): 1}
+
+
 def test_keyed_reads_see_the_latest_rows(session, tmp_path):
     store = Store(session, tmp_path)
     snapshot = store.snapshot().commit(Replace(PRICES, session.range(20_000).selectExpr("id AS item", "id AS price")))
