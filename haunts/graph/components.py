@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from haunts.operators.pairs import PAIR, unordered
 from haunts.operators.skew import lookup_join
+from haunts.session import TASK_ROWS
 from haunts.sources.scratch import materialize
 
 # A task joins up the edges of at most this many Arrow batches at a time.
@@ -35,12 +36,25 @@ def components(users: DataFrame, links: DataFrame) -> DataFrame:
     return lookup_join(members, totals, ["into"]).drop("into")
 
 
+def local_roots(n_nodes: int, ends: np.ndarray) -> np.ndarray:
+    """Within a task, the smallest node of each node's component. ``ends`` has two rows of node numbers."""
+    roots = np.arange(n_nodes)
+    while (ends := ends[:, ends[0] != ends[1]]).size:
+        np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
+        while (roots != roots[roots]).any():
+            roots = roots[roots]
+        ends = roots[ends]
+    return roots
+
+
 def _contract(edges: DataFrame) -> list[DataFrame]:
     """One table ``userid, into`` per pass, until no edge is left."""
-    merges = []
+    merges, left = [], edges.count()
     while True:
         seed = F.lit(len(merges))
-        hashed = edges.select(*PAIR, *[F.xxhash64(end, seed) for end in PAIR])
+        # The more edges a task holds, the more it contracts, so tasks are filled up to a full load.
+        tasks = 1 + left // TASK_ROWS.read(edges.sparkSession)
+        hashed = edges.coalesce(tasks).select(*PAIR, *[F.xxhash64(end, seed) for end in PAIR])
         # A star around each local root connects the same nodes as the edges did, and there are far fewer of its rays.
         stars = materialize(hashed.mapInArrow(_local_stars, "userid bigint, friendid bigint"))
         root = F.min_by("friendid", F.xxhash64("friendid", seed))
@@ -49,7 +63,7 @@ def _contract(edges: DataFrame) -> list[DataFrame]:
         for end in PAIR:
             stars = lookup_join(stars, merge.toDF(end, "into"), [end]).drop(end).withColumnRenamed("into", end)
         edges = materialize(unordered(stars.where("userid != friendid")).distinct())
-        if edges.isEmpty():
+        if not (left := edges.count()):
             return merges
 
 
@@ -58,14 +72,8 @@ def _local_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for held in batched(batches, HELD_BATCHES):
         columns = [column.to_numpy() for column in pa.concat_batches(held).columns]
         _, first_places, ends = np.unique(np.concatenate(columns[2:]), return_index=True, return_inverse=True)
-        nodes, ends = np.concatenate(columns[:2])[first_places], ends.reshape(2, -1)
-        roots = np.arange(len(nodes))
-        while (ends := ends[:, ends[0] != ends[1]]).size:
-            np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
-            while (roots != roots[roots]).any():
-                roots = roots[roots]
-            ends = roots[ends]
-        yield pa.record_batch([nodes, nodes[roots]], names=PAIR)
+        nodes = np.concatenate(columns[:2])[first_places]
+        yield pa.record_batch([nodes, nodes[local_roots(len(nodes), ends.reshape(2, -1))]], names=PAIR)
 
 
 def _follow(merge: DataFrame, later: DataFrame) -> DataFrame:
