@@ -6,7 +6,11 @@ the walk stops with a chance of one half. A friend's score is the chance that th
 Chances are pushed backwards from the friend, one move at a time, as far as they exceed
 a tolerance (Andersen et al., "Local computation of PageRank contributions", 2007). They add
 up to at most 1, so a venue or user passes on at most 1 / tolerance of them however crowded
-or active it is. Walks that outlast the last move are taken to stop where they then are.
+or active it is. Pushing ends once the walks that are still under way can't add more than a given error to any score,
+and these are taken to stop where they then are.
+
+A crowded venue gives each visitor too small a chance to be pushed. Its exact share is added to each user's best
+candidates instead, which include those whom crowded venues alone favour most.
 """
 
 from functools import reduce
@@ -17,19 +21,24 @@ from pyspark.sql import functions as F
 
 from haunts.functions.tally import Tally
 from haunts.operators.pairs import PAIR, PAIR_SCHEMA
-from haunts.operators.ranking import TOP_K, best_friends, top_k
+from haunts.operators.ranking import TOP_K, best_friends
 from haunts.operators.rosters import Rosters
-from haunts.operators.skew import lookup_join, with_group_size
+from haunts.operators.skew import grid_join, lookup_join, with_group_size
+from haunts.operators.suggest import by_rare_venues
 from haunts.sources.scratch import materialize
 
 STOP_CHANCE = 0.5
 
-# Together these keep nearly every score within 0.01 of the true one.
-MOVES = 4
+# Smaller chances are not pushed on.
 TOLERANCE = 0.002
 
+# The most that the walks which are not followed to their end may add to a score.
+REMAINING_ERROR = 0.01
+
 
-def by_random_walk(checkins: DataFrame, k: int = TOP_K, moves: int = MOVES, tolerance: float = TOLERANCE) -> DataFrame:
+def by_random_walk(
+    checkins: DataFrame, k: int = TOP_K, error: float = REMAINING_ERROR, tolerance: float = TOLERANCE
+) -> DataFrame:
     """For each user, the ``k`` others at whom a walk is most likely to stop, with that chance as ``score``."""
     sized = materialize(with_group_size(checkins, "venueid", "visitors"))
     edges = materialize(with_group_size(sized, "userid", "venues"))
@@ -37,23 +46,35 @@ def by_random_walk(checkins: DataFrame, k: int = TOP_K, moves: int = MOVES, tole
 
     def likeliest(pairs: Tally) -> list[np.ndarray]:
         chance = _carried(pairs).astype(np.float32) * (pairs.member != pairs.other)
-        return pairs.select((pairs.ranks(chance) <= k) & (chance > 0), chance)
+        return pairs.select((pairs.ranks(chance) <= 2 * k) & (chance > 0), chance)
 
-    rosters = Rosters(from_users, _chances_from_venues(edges, from_users, moves, tolerance))
+    rosters = Rosters(from_users, _chances_from_venues(edges, from_users, error, tolerance))
     likely = rosters.tally(likeliest, f"{PAIR_SCHEMA}, score double")
-    return _filled_up(materialize(_best(likely, k)), edges, k)
+    crowded = edges.where(STOP_CHANCE / F.col("visitors") < tolerance)
+    return _filled_up(materialize(_best(likely if crowded.isEmpty() else _with_crowds(likely, crowded, k), k)), k)
 
 
-def _chances_from_venues(edges: DataFrame, from_users: DataFrame, moves: int, tolerance: float) -> DataFrame:
+def _chances_from_venues(edges: DataFrame, from_users: DataFrame, error: float, tolerance: float) -> DataFrame:
     """Per move, the ``chance`` that a walk at the venue ``group`` stops at the user ``member`` after that move."""
+    going_on = 1 - STOP_CHANCE
+    from_venues = edges.selectExpr("venueid AS member", "userid AS group", f"{going_on}D / visitors AS chance")
     at_once = edges.selectExpr("venueid AS group", "userid AS member", f"{STOP_CHANCE}D / visitors AS chance")
     chances = [at_once.where(F.col("chance") >= tolerance)]
-    for move in range(2, moves + 1):
-        # After the last move all walks stop, and not only the usual share of them.
-        going_on = (1 - STOP_CHANCE) / (STOP_CHANCE if move == moves else 1)
-        from_venues = edges.selectExpr("venueid AS member", "userid AS group", f"{going_on}D / visitors AS chance")
+    # Each move's chances are averages of those before it, times the chance of going on.
+    while (chances[-1].agg(F.max("chance")).first()[0] or 0) * going_on / STOP_CHANCE > error:
         chances.append(_step_back(from_venues, _step_back(from_users, chances[-1], tolerance / going_on), tolerance))
-    return reduce(DataFrame.union, chances)
+    all_stop = chances.pop().withColumn("chance", F.col("chance") / STOP_CHANCE)
+    return reduce(DataFrame.union, chances, all_stop)
+
+
+def _with_crowds(likely: DataFrame, crowded: DataFrame, k: int) -> DataFrame:
+    """Add the chance of one move through a crowded venue to the ``likely`` pairs and to the ``k`` that it favours."""
+    favoured = by_rare_venues(crowded.select("venueid", "userid"), k, scale=2**50).select(*PAIR, F.lit(0.0))
+    candidates = materialize(likely.union(favoured).groupBy(*PAIR).agg(F.max("score").alias("score")))
+    own = materialize(grid_join(candidates.select(*PAIR), crowded, ["userid"]))
+    shared = lookup_join(own, crowded.selectExpr("userid AS friendid", "venueid"), ["friendid", "venueid"], "left_semi")
+    direct = shared.selectExpr(*PAIR, f"{STOP_CHANCE}D / venues / visitors")
+    return candidates.union(direct).groupBy(*PAIR).agg(F.sum("score").alias("score"))
 
 
 def _step_back(steps: DataFrame, chances: DataFrame, tolerance: float) -> DataFrame:
@@ -70,20 +91,10 @@ def _carried(pairs: Tally) -> np.ndarray:
     return pairs.total(pairs.own("chance") * pairs.theirs("chance"))
 
 
-def _filled_up(lists: DataFrame, edges: DataFrame, k: int) -> DataFrame:
-    """Complete the lists of users whose scores are all tiny with others they can reach, at the chance of one path.
-
-    These are the first visitors of their venues, and failing that the friends of their friends.
-    """
-    starts = materialize(_without_full_lists(edges, lists, k))
-    if starts.isEmpty():
-        return lists
-    nearby = lookup_join(edges, starts.select("venueid").distinct(), ["venueid"], "left_semi")
-    first_visitors = top_k(nearby, ["venueid"], ["userid"], k + 1, "place").selectExpr("venueid", "userid AS friendid")
-    met = lookup_join(starts, first_visitors, ["venueid"])
-    lists = _extended(lists, met.selectExpr(*PAIR, f"{STOP_CHANCE}D / venues / visitors"), k)
+def _filled_up(lists: DataFrame, k: int) -> DataFrame:
+    """Complete the lists of users whose other scores are tiny with friends of friends, at the chance of one path."""
     for _ in range(k - 1):
-        short = _without_full_lists(lists, lists, k)
+        short = _short_lists(lists, k)
         if short.isEmpty():
             break
         onward = lists.selectExpr("userid AS friendid", "friendid AS next", f"score * {1 - STOP_CHANCE}D AS onward")
@@ -92,9 +103,8 @@ def _filled_up(lists: DataFrame, edges: DataFrame, k: int) -> DataFrame:
     return lists
 
 
-def _without_full_lists(rows: DataFrame, lists: DataFrame, k: int) -> DataFrame:
-    """The rows of the users who have fewer than ``k`` friends in ``lists``."""
-    return lookup_join(rows, lists.where(F.col("friend_rank") == k).select("userid"), ["userid"], "left_anti")
+def _short_lists(lists: DataFrame, k: int) -> DataFrame:
+    return lookup_join(lists, lists.where(F.col("friend_rank") == k).select("userid"), ["userid"], "left_anti")
 
 
 def _extended(lists: DataFrame, paths: DataFrame, k: int) -> DataFrame:

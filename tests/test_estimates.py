@@ -71,8 +71,22 @@ def test_random_walk_scores(spark, data_dir, visits):
 def test_random_walk_lists_are_full_even_if_all_scores_are_tiny(spark):
     chain = [(venue, user) for venue, pair in enumerate(pairwise(range(5))) for user in pair]
     checkins = frame(spark, [*chain, (10, 10), (10, 11), (20, 20)], CHECKINS.schema)
-    found = by_random_walk(checkins, moves=2, tolerance=0.9).collect()
+    found = by_random_walk(checkins, tolerance=0.9).collect()
     lists = brute.sets_by_key((row.userid, row.friendid) for row in found)
     assert {user: len(friends) for user, friends in lists.items()} == dict.fromkeys(range(5), 3) | {10: 1, 11: 1}
     assert lists[0] == {1, 2, 3}
     assert all(row.score > 0 for row in found)
+
+
+def test_crowded_venues_add_to_random_walk_scores(spark):
+    crowds = [(1, user) for user in [*range(298), 900, 901]] + [(2, user) for user in [*range(300, 598), 900, 901]]
+    found = by_random_walk(frame(spark, crowds, CHECKINS.schema)).where("userid = 900").orderBy("friend_rank").collect()
+    assert [row.friendid for row in found] == [901, 0, 1]
+    assert [row.score for row in found] == pytest.approx([0.5 / 300, 0.25 / 300, 0.25 / 300])
+
+
+def test_random_walks_go_on_until_the_error_is_as_small_as_asked(spark):
+    chain = [(venue, user) for venue, pair in enumerate(pairwise(range(4))) for user in pair]
+    _, chances = brute.stopping_chances(chain)
+    found = by_random_walk(frame(spark, chain, CHECKINS.schema), error=0.001, tolerance=1e-9).collect()
+    assert [row.score for row in found] == pytest.approx([chances[row.userid, row.friendid] for row in found], abs=1e-4)
