@@ -3,9 +3,11 @@
 A search from both ends would list a hub's neighbours again for every request near
 it. So the best-linked users become landmarks, and one search from all of them at once,
 with a bit for each, covers every chain through a landmark. The search from both
-ends covers the other chains, in the graph without the landmarks.
+ends looks for shorter chains in the graph without the landmarks. It goes one hop at a time,
+only for the pairs that are still open, and from the end that has fewer links to follow.
 """
 
+from collections.abc import Iterator
 from functools import reduce
 
 from pyspark.sql import DataFrame, Window
@@ -13,8 +15,7 @@ from pyspark.sql import functions as F
 
 from haunts.graph.links import degrees
 from haunts.operators.pairs import PAIR, mirrored
-from haunts.operators.skew import grid_join, key_join, lookup_join
-from haunts.session import side_by_side
+from haunts.operators.skew import grid_join, lookup_join
 from haunts.sources.scratch import materialize
 
 MAX_HOPS = 4
@@ -33,12 +34,9 @@ def separation(
     numbered = hubs.withColumn("bit", F.row_number().over(Window.orderBy("userid")) - 1)
     marks = materialize(numbered.selectExpr("userid", "shiftleft(1L, bit) AS marks"))
 
-    searches = side_by_side(
-        links.sparkSession,
-        lambda: _through_landmarks(pairs, edges, marks, max_hops),
-        lambda: _around_landmarks(pairs, edges, marks, max_hops),
-    )
-    shortest = reduce(DataFrame.unionByName, searches).groupBy(*PAIR).agg(F.min("hops").alias("hops"))
+    known = _through_landmarks(pairs, edges, marks, max_hops)
+    known = materialize(_shortest(known.union(pairs.withColumn("hops", F.lit(max_hops + 1)))))
+    shortest = _shortest(reduce(DataFrame.union, _around_landmarks(known, edges, marks, max_hops), known))
     hops = F.when(F.col("userid") == F.col("friendid"), 0).when(F.col("hops") <= max_hops, F.col("hops"))
     return lookup_join(requests, materialize(shortest), PAIR, "left").select(*requests.columns, hops.alias("hops"))
 
@@ -54,15 +52,28 @@ def _through_landmarks(pairs: DataFrame, edges: DataFrame, marks: DataFrame, max
     return ends.where("(marks & friend_marks) != 0").selectExpr(*PAIR, "hops + friend_hops AS hops")
 
 
-def _around_landmarks(pairs: DataFrame, edges: DataFrame, marks: DataFrame, max_hops: int) -> DataFrame:
+def _around_landmarks(known: DataFrame, edges: DataFrame, marks: DataFrame, max_hops: int) -> Iterator[DataFrame]:
+    """For each number of hops, the pairs that it connects and whose ``known`` chain is longer."""
     for end in PAIR:
         edges = edges.join(F.broadcast(marks.select(F.col("userid").alias(end))), end, "left_anti")
     steps = materialize(edges.selectExpr("userid AS node", "friendid AS next"))
-    balls = mirrored(pairs).selectExpr("userid", "userid AS node", "0 AS hops").distinct()
-    for radius in range((max_hops + 1) // 2):
-        further = grid_join(balls.where(F.col("hops") == radius), steps, ["node"])
-        grown = balls.unionByName(further.selectExpr("userid", "next AS node", "hops + 1 AS hops"))
-        balls = materialize(grown.groupBy("userid", "node").agg(F.min("hops").alias("hops")))
-    own_balls = grid_join(pairs, balls, ["userid"])
-    met = key_join(own_balls, balls.toDF("friendid", "node", "friend_hops"), ["friendid", "node"])
-    return met.selectExpr(*PAIR, "hops + friend_hops AS hops")
+    fanouts = materialize(steps.groupBy("node").agg(F.count("*").alias("fanout")))
+    ends = "inline(array(struct(0 AS side, userid AS node), struct(1 AS side, friendid AS node)))"
+    fronts = known.selectExpr(*PAIR, "hops AS to_beat", ends)
+    for hops in range(1, max_hops + 1):
+        fronts = materialize(lookup_join(fronts.where(F.col("to_beat") > hops), fanouts, ["node"]))
+        if fronts.isEmpty():
+            return
+        first, second = (F.sum(F.when(F.col("side") == side, F.col("fanout"))) for side in (0, 1))
+        turns = fronts.groupBy(*PAIR).agg((second < first).cast("int").alias("turn")).dropna()
+        fronts = lookup_join(fronts, materialize(turns), PAIR).select(*PAIR, "to_beat", "side", "node", "turn")
+        moved = grid_join(fronts.where("side = turn"), steps, ["node"]).withColumn("node", F.col("next")).drop("next")
+        places = moved.unionByName(fronts.where("side != turn")).groupBy(*PAIR, "to_beat", "node")
+        reached = materialize(places.agg(F.min("side").alias("side"), (F.min("side") < F.max("side")).alias("met")))
+        met = reached.where("met").select(*PAIR).distinct()
+        yield met.withColumn("hops", F.lit(hops))
+        fronts = lookup_join(reached.drop("met"), met, PAIR, "left_anti")
+
+
+def _shortest(chains: DataFrame) -> DataFrame:
+    return chains.groupBy(*PAIR).agg(F.min("hops").alias("hops"))

@@ -1,5 +1,7 @@
 """What lies two links away: triangles, and the friends of friends."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,7 +9,8 @@ from haunts.graph.links import degrees
 from haunts.operators.overlap import Overlaps
 from haunts.operators.pairs import PAIR, mirrored
 from haunts.operators.ranking import TOP_K, best_friends
-from haunts.operators.skew import lookup_join, with_group_size
+from haunts.operators.skew import grid_join, lookup_join, with_group_size
+from haunts.session import TASK_ROWS
 from haunts.sources.scratch import materialize
 
 
@@ -16,14 +19,19 @@ def triangles(links: DataFrame) -> DataFrame:
 
     Each link points at its busier end. However large a hub is, no user then points at more than
     the square root of twice the number of links, and a triangle is found once: in two such lists.
+    Long lists are cut into blocks by the same rule, and compared block by block.
     """
     users = materialize(degrees(links))
     sized = lookup_join(mirrored(links), users, ["userid"])
     sized = lookup_join(sized, users.toDF("friendid", "friend_links"), ["friendid"])
     upward = materialize(sized.where(F.struct("links", "userid") < F.struct("friend_links", "friendid")).select(*PAIR))
-    lists = upward.groupBy("userid").agg(F.collect_list("friendid").alias("above"))
+    longest = upward.groupBy("userid").count().agg(F.max("count")).first()[0] or 1
+    blocks = math.ceil(longest / math.isqrt(TASK_ROWS.read(links.sparkSession)))
+    block = F.pmod(F.xxhash64("friendid"), F.lit(blocks)).alias("block")
+    lists = materialize(upward.groupBy("userid", block).agg(F.collect_list("friendid").alias("above")))
 
-    both = lookup_join(upward, lists.toDF("friendid", "friend_above"), ["friendid"]).join(lists, "userid")
+    own = materialize(grid_join(upward, lists, ["userid"]))
+    both = lookup_join(own, lists.toDF("friendid", "block", "friend_above"), ["friendid", "block"])
     found = both.select(*PAIR, F.explode(F.array_intersect("above", "friend_above")).alias("third"))
     corners = found.select(F.explode(F.array(*found.columns)).alias("userid"))
     counted = users.join(corners.groupBy("userid").agg(F.count("*").alias("triangles")), "userid", "left").fillna(0)

@@ -9,6 +9,9 @@ from haunts.operators.ranking import top_k
 from haunts.operators.skew import lookup_join, with_group_size
 from haunts.sources.scratch import materialize, materialize_measured
 
+# Once no more than this share of the core estimates falls in a pass, passes over all edges are no longer worth it.
+_FEW_FALLEN = 0.01
+
 
 def pagerank(links: DataFrame, passes: int = 20, damping: float = 0.85) -> DataFrame:
     """``userid, score`` of each linked user, who passes their score on in proportion to the link weights."""
@@ -50,20 +53,30 @@ def core_numbers(links: DataFrame) -> DataFrame:
 
     Estimates start at the degree. A user's next one is the largest h for which h
     neighbours have at least h. Estimates only fall, and stop at the core numbers
-    (Montresor et al., "Distributed k-core decomposition", 2013).
+    (Montresor et al., "Distributed k-core decomposition", 2013). While many fall, all are
+    sent in every pass. After that only the neighbours of those that fell are looked at again.
     """
-    channels = Channels(mirrored(links.drop("weight")))
-    from_the_top = Window.partitionBy("userid", "lanes").orderBy(F.desc("value"))
-
-    def lower(estimates: DataFrame) -> DataFrame:
-        heard = channels.send(estimates).groupBy("userid", "lanes", "value").count()
-        backed = heard.withColumn("backed", F.least("value", F.sum("count").over(from_the_top)))
-        return backed.groupBy("userid", "lanes").agg(F.max("backed").alias("value"))
-
-    estimates, last_total = channels.senders(F.count("*")), -1
+    edges = mirrored(links.drop("weight"))
+    channels = Channels(edges)
+    estimates, users = materialize_measured(channels.senders(F.count("*")), F.count("*"))
     while True:
-        estimates = channels.repeat(lower, estimates, PASSES_PER_JOB)
-        total = estimates.agg(F.sum("value")).first()[0]
-        if total == last_total:
-            return degrees(links).join(estimates.select("userid", F.col("value").alias("core_number")), "userid")
-        last_total = total
+        before = channels.repeat(lambda values: _backed(channels.send(values)), estimates, PASSES_PER_JOB - 1)
+        estimates = materialize(_backed(channels.send(before)))
+        fallen, count = materialize_measured(estimates.subtract(before), F.count("*"))
+        if count <= users * _FEW_FALLEN:
+            break
+    while count:
+        affected = lookup_join(edges, fallen, ["userid"], "left_semi").select("friendid").distinct()
+        heard = lookup_join(lookup_join(edges, materialize(affected), ["friendid"], "left_semi"), estimates, ["userid"])
+        renewed = _backed(heard.selectExpr("friendid AS userid", "1 AS lanes", "value"))
+        fallen, count = materialize_measured(renewed.join(estimates, ["userid", "value"], "left_anti"), F.count("*"))
+        estimates = materialize(estimates.join(fallen, "userid", "left_anti").unionByName(fallen))
+    return degrees(links).join(estimates.select("userid", F.col("value").alias("core_number")), "userid")
+
+
+def _backed(heard: DataFrame) -> DataFrame:
+    """Per user, the largest h for which they have heard h values of at least h."""
+    from_the_top = Window.partitionBy("userid", "lanes").orderBy(F.desc("value"))
+    tally = heard.groupBy("userid", "lanes", "value").count()
+    backed = tally.withColumn("backed", F.least("value", F.sum("count").over(from_the_top)))
+    return backed.groupBy("userid", "lanes").agg(F.max("backed").alias("value"))

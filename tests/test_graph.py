@@ -76,6 +76,12 @@ def test_core_numbers(links):
     assert rows(core_numbers(links)) == Counter(expected)
 
 
+def test_core_numbers_settle_along_a_tail_that_few_users_are_on(spark):
+    ring = [*pairwise(range(300)), (0, 299)]
+    links = frame(spark, [(*pair, 3) for pair in [*ring, *pairwise(range(299, 308))]], LINK_SCHEMA)
+    assert rows(core_numbers(links), "core_number") == {(2,): 300, (1,): 8}
+
+
 def test_triangles(links):
     def line(user):
         closed = [other in AROUND[one] for one, other in combinations(AROUND[user], 2)]
