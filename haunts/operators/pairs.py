@@ -40,10 +40,10 @@ def common_counts(checkins: DataFrame, both_directions: bool = True) -> DataFram
     """``userid, friendid, common_count`` for every two users with a venue in common, or only with the smaller first."""
 
     def counts(pairs: Tally) -> list[np.ndarray]:
-        wanted = pairs.member != pairs.other if both_directions else pairs.member < pairs.other
-        return pairs.select(wanted, pairs.meetings)
+        return pairs.select(pairs.member != pairs.other, pairs.meetings)
 
-    return Rosters(as_memberships(checkins)).tally(counts, f"{PAIR_SCHEMA}, common_count bigint")
+    rosters = (Rosters if both_directions else Rosters.upward)(as_memberships(checkins))
+    return rosters.tally(counts, f"{PAIR_SCHEMA}, common_count bigint")
 
 
 def gained_counts(newcomers: DataFrame, known: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -45,6 +45,7 @@ class Rosters:
     """
 
     def __init__(self, readers: DataFrame, listed: DataFrame | None = None, on: Sequence[str] = ("group",)):
+        self._upward = False
         self._readers = readers
         self._listed = readers if listed is None else listed
         self._on = list(on)
@@ -68,6 +69,13 @@ class Rosters:
         reads = F.explode(F.expr("IF(bystander, array(false), array(false, true))"))
         return cls(members.withColumn("bystander", reads), members, [*on, "bystander"])
 
+    @classmethod
+    def upward(cls, members: DataFrame) -> "Rosters":
+        """Members, who have no further columns, are sent only the larger ones of their groups. That halves the work."""
+        rosters = cls(members.select("group", "member"))
+        rosters._upward = True
+        return rosters
+
     @property
     def splits_members(self) -> bool:
         """Whether some member's pairs are shared out over several tallies. A pair is always whole."""
@@ -134,6 +142,8 @@ class Rosters:
             cell = [*self._on, "readers_block", "listed_block"]
             readers, rosters = self._readers_in_grid(), self._rosters_in_grid().repartition(self._width, *cell)
         joined = readers.repartition(self._width, *cell).join(rosters.hint("merge"), cell)
+        if self._upward:
+            joined = joined.withColumn("other_member", _larger("other_member", F.col("member")))
         return joined.select(*self._readers.columns, *self._arrays).drop(*self._on)
 
     def _readers_in_grid(self) -> DataFrame:
@@ -149,6 +159,7 @@ class Rosters:
     def _collected(self, listed: DataFrame, keys: Sequence[str]) -> DataFrame:
         names = [array.removeprefix("other_") for array in self._arrays]
         entries = F.collect_list(F.struct(*names))
+        entries = F.sort_array(entries) if self._upward else entries
         blocks = listed.repartition(self._width, *keys).groupBy(*keys)
         return blocks.agg(*[entries[name].alias(array) for name, array in zip(names, self._arrays)])
 
@@ -171,3 +182,10 @@ class Rosters:
         )
         other = F.expr("IF(place IS NULL, NULL, other_member[0])")
         return pieces.repartition(self._width, "member", other).select(*delivered.columns)
+
+
+def _larger(roster: str, member: Column) -> Column:
+    """The entries of a sorted roster above a member. Where the member is on it, that is just the rest of it."""
+    place = F.array_position(roster, member).cast("int")
+    rest = F.slice(roster, place + 1, F.size(roster))
+    return F.when(place > 0, rest).otherwise(F.filter(roster, lambda other: other > member))
