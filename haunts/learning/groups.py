@@ -1,24 +1,21 @@
 """Groups of users who behave alike: in where they go, how they rate and when they are out."""
 
-import numpy as np
-import pyarrow as pa
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haunts.functions.times import read_clock
-from haunts.learning.taste import HALF_TRUST_VISITS, SCORE_DIGITS, SEED
+from haunts.learning.clusters import Clusters, fit_clusters
+from haunts.learning.taste import HALF_TRUST_VISITS
 from haunts.operators.ranking import TOP_K, top_k
+from haunts.operators.skew import lookup_join
 from haunts.operators.visits import HIGHEST_RATING, LOWEST_RATING, with_ids
 from haunts.sources.scratch import materialize
 
 # The quarters of the day, from midnight UTC on.
 DAYPARTS = ["night", "morning", "afternoon", "evening"]
 
-# The centres, and a summary row for each, are sent to every executor.
-MAX_GROUPS = 1000
-
 
 def describe_behaviour(visits: DataFrame, profiles: DataFrame) -> DataFrame:
     """``userid, mean_rating, usual_time`` and a ``behaviour`` vector of taste, rating tendency and daypart shares."""
@@ -43,32 +40,14 @@ def describe_behaviour(visits: DataFrame, profiles: DataFrame) -> DataFrame:
     )
 
 
-def fit_centres(users: DataFrame, groups: int | None = None) -> list[list[float]]:
+def fit_groups(users: DataFrame, groups: int | None = None) -> Clusters:
     """Cluster the rows of ``describe_behaviour``. By default n users make about the square root of n / 2 groups."""
-    # K-means fails unless there are at least two different points.
-    different = users.select("behaviour").distinct().take(2)
-    if len(different) < 2:
-        return [row.behaviour for row in different]
-    wanted = groups or int((users.count() / 2) ** 0.5)
-    kmeans = KMeans(k=min(max(wanted, 2), MAX_GROUPS), maxIter=10, seed=SEED)
-    fitted = kmeans.fit(users.select(array_to_vector(F.col("behaviour")).alias("features")))
-    return [centre.tolist() for centre in fitted.clusterCenters()]
+    return fit_clusters(users, "behaviour", groups or max(math.isqrt(users.count() // 2), 2))
 
 
-def assign_groups(centres: list[list[float]], users: DataFrame, k: int = TOP_K) -> DataFrame:
+def assign_groups(clusters: Clusters, users: DataFrame, k: int = TOP_K) -> DataFrame:
     """Each user's group, its size, their ``distance`` from its centre, and its ``k`` most typical other members."""
-    if len(centres) > MAX_GROUPS:
-        raise ValueError(f"there may be at most {MAX_GROUPS} centres, not {len(centres)}")
-    points = np.array(centres)
-
-    @F.arrow_udf("group_id int, distance double")
-    def nearest(behaviours: pa.Array) -> pa.Array:
-        own = behaviours.flatten().to_numpy().reshape(len(behaviours), -1)
-        group = ((points**2).sum(axis=1) - 2 * own @ points.T).argmin(axis=1).astype(np.int32)
-        distance = np.linalg.norm(own - points[group], axis=1).round(SCORE_DIGITS)
-        return pa.StructArray.from_arrays([group, distance], ["group_id", "distance"])
-
-    assigned = users.withColumn("nearest", nearest("behaviour")).select("*", "nearest.*")
+    assigned = users.withColumn("nearest", clusters.nearest("behaviour")).select("*", "nearest.*")
     members = materialize(assigned.select("userid", "group_id", "distance", "mean_rating", "usual_time"))
 
     typical = top_k(members, ["group_id"], ["distance", "userid"], k + 1, "place").groupBy("group_id").agg(
@@ -76,6 +55,6 @@ def assign_groups(centres: list[list[float]], users: DataFrame, k: int = TOP_K)
     )
     summaries = members.groupBy("group_id").agg(F.count("*").alias("group_size")).join(typical, "group_id")
     friendids = F.slice(F.array_remove("typical", F.col("userid")), 1, k).alias("friendids")
-    return members.join(F.broadcast(summaries), "group_id").select(
+    return lookup_join(members, materialize(summaries), ["group_id"]).select(
         "userid", "group_id", "group_size", "distance", "mean_rating", "usual_time", friendids
     )

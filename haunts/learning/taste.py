@@ -1,16 +1,12 @@
-"""Venue taste, learned by factorising who visits what, and the users whose tastes are closest."""
+"""Venue taste, learned by factorising who visits what."""
 
 import math
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from haunts.operators.pairs import PAIR, PAIR_SCHEMA
-from haunts.operators.ranking import TOP_K, best_friends, number_rows
+from haunts.operators.ranking import number_rows
 from haunts.operators.skew import lookup_join
 from haunts.operators.visits import with_ids
 from haunts.session import TASK_ROWS, shuffle_width, side_by_side
@@ -69,51 +65,6 @@ def _with_number(rows: DataFrame, shards: DataFrame, key: str, name: str) -> Dat
     return lookup_join(rows, first_shards, [key]).select(*rows.columns, number.alias(name))
 
 
-def by_taste(profiles: DataFrame, k: int = TOP_K, lines: int = 3, block_users: int = 512) -> DataFrame:
-    """For each user, ``k`` others of close taste. The ``score`` is the cosine, discounted for a friend with few visits.
-
-    Users are put into several ``lines`` by which side of random planes their taste lies on,
-    which brings similar ones near each other (Charikar, "Similarity estimation techniques
-    from rounding algorithms", 2002). Each line is cut into blocks of about ``block_users``
-    that are compared among themselves, so the work is linear even if many have the very same taste.
-    """
-
-    def closest(block: pa.Table) -> pa.Table:
-        block = block.sort_by("userid")
-        users, visits, tastes = block["userid"].to_numpy(), block["visits"].to_numpy(), _as_matrix(block["taste"])
-        scores = (tastes @ tastes.T * (visits / (visits + HALF_TRUST_VISITS))).round(SCORE_DIGITS)
-        np.fill_diagonal(scores, -np.inf)
-        best = np.argpartition(-scores, min(k, len(users) - 1), axis=1)[:, : min(k, len(users) - 1)]
-        columns = [users.repeat(best.shape[1]), users[best].ravel(), np.take_along_axis(scores, best, axis=1).ravel()]
-        return pa.table(columns, names=[*PAIR, "score"])
-
-    signed = profiles.select("*", F.posexplode(_signatures(lines)).alias("line", "signature"))
-    placed = number_rows(materialize(signed), ["line"], ["signature", F.xxhash64("line", "userid"), "userid"], "place")
-    all_users, block_users = profiles.count(), max(block_users, k + 1)
-    last_block = max(all_users // block_users - 1, 0)
-    blocks = placed.withColumn("block", F.expr(f"least((place - 1) div {block_users}, {last_block})"))
-    width = shuffle_width(profiles.sparkSession, all_users * lines)
-    grouped = blocks.repartition(width, "line", "block").groupBy("line", "block")
-    found = grouped.applyInArrow(closest, f"{PAIR_SCHEMA}, score double")
-    return best_friends(found.repartition("userid").groupBy(*PAIR).agg(F.max("score").alias("score")), "score", k)
-
-
-def _signatures(lines: int, bits: int = 32) -> Column:
-    """For each line, an integer with a bit for the side of each of that line's planes on which ``taste`` lies."""
-    planes = np.random.default_rng(SEED).normal(size=(TASTE_RANK, lines * bits))
-
-    @F.arrow_udf("array<bigint>")
-    def signatures(tastes: pa.Array) -> pa.Array:
-        sides = (_as_matrix(tastes) @ planes > 0).reshape(-1, bits)
-        return pa.ListArray.from_arrays(np.arange(len(tastes) + 1) * lines, sides @ (1 << np.arange(bits)))
-
-    return signatures("taste")
-
-
-def _as_matrix(tastes: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    return pc.list_flatten(tastes).to_numpy().reshape(-1, TASTE_RANK)
-
-
 def _direction(vectors: str, weight: str = "1") -> Column:
     """The aggregate that adds up weighted vectors and scales the sum to length 1."""
     sums = [f"sum({weight} * {vectors}[{place}])" for place in range(TASTE_RANK)]

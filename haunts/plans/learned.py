@@ -1,18 +1,22 @@
 """Queries that learn a model, save it for reuse and apply it.
 
-``model_dir`` must not exist yet. Without it the model goes to a new folder in the shared folder, which is kept.
+If ``model_dir`` holds a model, that one is applied and nothing is learned. Otherwise the new model is saved there, or
+without a ``model_dir`` in a new folder below ``haunts-models`` in the shared folder, which is kept.
 """
 
 import json
 import logging
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from haunts.learning.groups import assign_groups, describe_behaviour, fit_centres
+from haunts.learning.clusters import Clusters
+from haunts.learning.groups import assign_groups, describe_behaviour, fit_groups
 from haunts.learning.growth import GrowthModel, fit_growth
+from haunts.learning.nearest import by_taste
 from haunts.learning.ratings import RatingModel, fit_ratings, mean_ratings
-from haunts.learning.taste import by_taste, learn_profiles
+from haunts.learning.taste import learn_profiles
 from haunts.operators.skew import key_join
 from haunts.plans.inputs import CUTOFF, earlier_visits, later_visits
 from haunts.sources.files import Files
@@ -24,41 +28,49 @@ logger = logging.getLogger(__name__)
 
 def learned_friend_suggestions(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """Three friends per user by the venue taste learned from the earlier visits. They need not share a venue."""
-    folder = _model_folder(spark, model_dir, "taste")
-    learn_profiles(earlier_visits(spark, data_dir)).write.parquet(folder)
+    visits = earlier_visits(spark, data_dir)
+    folder = _saved_model(spark, model_dir, "taste", lambda draft: learn_profiles(visits).write.parquet(draft))
     return by_taste(spark.read.parquet(folder))
 
 
-def learned_taste_groups(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+def learned_taste_groups(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, groups: int | None = None
+) -> DataFrame:
     """Each user's group by venue taste, ratings and times of day, with its typical members as suggestions."""
-    folder = _model_folder(spark, model_dir, "groups")
-    visits = read_table(spark, data_dir, "visits")
-    describe_behaviour(visits, learn_profiles(visits)).write.parquet(f"{folder}/users")
-    users = spark.read.parquet(f"{folder}/users")
-    centres = fit_centres(users)
-    Files(spark, folder).create_text(f"{folder}/centres.json", json.dumps(centres))
-    return assign_groups(centres, users)
+
+    def learn(draft: str) -> None:
+        visits = read_table(spark, data_dir, "visits")
+        describe_behaviour(visits, learn_profiles(visits)).write.parquet(f"{draft}/users")
+        clusters = fit_groups(spark.read.parquet(f"{draft}/users"), groups)
+        Files(spark, draft).create_text(f"{draft}/centres.json", json.dumps(clusters._asdict()))
+
+    folder = _saved_model(spark, model_dir, "groups", learn)
+    clusters = Clusters(**json.loads(Files(spark, folder).read_text(f"{folder}/centres.json")))
+    return assign_groups(clusters, spark.read.parquet(f"{folder}/users"))
 
 
 def predict_pair_growth(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """For each pair with a common venue in the earlier visits, the chance that it gains another within a month."""
-    folder = _model_folder(spark, model_dir, "growth")
     visits = read_table(spark, data_dir, "visits")
-    fit_growth(visits, CUTOFF).save(spark, folder)
+    folder = _saved_model(spark, model_dir, "growth", lambda draft: fit_growth(visits, CUTOFF).save(spark, draft))
     return GrowthModel.load(spark, folder).predict(visits, CUTOFF)
 
 
 def predict_ratings(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
     """The predicted beside the actual rating of each venue that a user rated for the first time in the later visits."""
-    folder = _model_folder(spark, model_dir, "ratings")
     earlier = earlier_visits(spark, data_dir)
-    fit_ratings(earlier).save(folder)
+    folder = _saved_model(spark, model_dir, "ratings", lambda draft: fit_ratings(earlier).save(draft))
     later = mean_ratings(later_visits(spark, data_dir)).withColumnRenamed("rating", "actual_rating")
     first_rated = key_join(later, mean_ratings(earlier), ["userid", "venueid"], "left_anti")
     return RatingModel.load(spark, folder).predict(materialize(first_rated))
 
 
-def _model_folder(spark: SparkSession, model_dir: str | None, kind: str) -> str:
-    folder = model_dir or f"{shared_folder(spark)}/haunts-models/{kind}-{uuid.uuid4().hex}"
-    logger.info("saving the %s model to %s", kind, folder)
-    return str(folder)
+def _saved_model(spark: SparkSession, model_dir: str | None, kind: str, learn: Callable[[str], None]) -> str:
+    """The folder of a whole model. A new one is saved under another name first, so half a model is never applied."""
+    folder = str(model_dir or f"{shared_folder(spark)}/haunts-models/{kind}-{uuid.uuid4().hex}").rstrip("/")
+    files = Files(spark, folder)
+    if not files.exists(folder):
+        logger.info("saving the %s model to %s", kind, folder)
+        learn(draft := f"{folder}-draft-{uuid.uuid4().hex}")
+        files.move(draft, folder)
+    return folder

@@ -6,16 +6,19 @@ from itertools import product
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from haunts.learning.taste import learn_profiles
+from haunts.learning.groups import assign_groups, fit_groups
+from haunts.learning.nearest import by_taste, plan_searches
+from haunts.learning.taste import HALF_TRUST_VISITS, SCORE_DIGITS, TASTE_RANK, learn_profiles
 from haunts.plans import learned
 from haunts.plans.inputs import CUTOFF
 from haunts.sources.catalog import CHECKINS
 from haunts.sources.tables import table_path
 from tests import brute, town
-from tests.support import frame
+from tests.support import frame, rows
 
 pytestmark = pytest.mark.overlapping
 
@@ -64,6 +67,43 @@ def test_split_users_and_venues_still_give_one_fitting_profile_each(cramped):
     assert min(cosines[:20, :20].min(), cosines[20:, 20:].min()) > cosines[:20, 20:].max()
 
 
+def made_up_tastes(users, towns):
+    dice = np.random.default_rng(0)
+    tastes = dice.normal(size=(towns, TASTE_RANK))[dice.integers(towns, size=users)]
+    tastes += 0.2 * dice.normal(size=tastes.shape)
+    return tastes / np.linalg.norm(tastes, axis=1, keepdims=True), dice.integers(1, 30, users)
+
+
+def test_the_closest_tastes_equal_brute_force_although_few_pairs_are_compared(spark):
+    tastes, visits = made_up_tastes(4500, towns=40)
+    tastes[::3], tastes[1] = tastes[0], 0
+    profiles = spark.createDataFrame(pa.table({"userid": range(4500), "visits": visits, "taste": list(tastes)}))
+    scores = (tastes @ tastes.T * (visits / (visits + HALF_TRUST_VISITS))).round(SCORE_DIGITS)
+    np.fill_diagonal(scores, -np.inf)
+    best = np.argsort(-scores, axis=1, kind="stable")[:, :3]
+    expected = Counter((user, place + 1, friend) for (user, place), friend in np.ndenumerate(best))
+    assert rows(by_taste(profiles, cell_size=24), "userid", "friend_rank", "friendid") == expected
+    searches, _ = plan_searches(profiles, 4, cell_size=24)
+    assert 24 * searches.selectExpr("sum(size(seekers))").first()[0] < 0.1 * 4500**2
+
+
+def test_there_can_be_thousands_of_groups(spark):
+    tastes, _ = made_up_tastes(3000, towns=1200)
+    users = spark.createDataFrame(pa.table({"userid": range(3000), "behaviour": list(tastes)}))
+    users = users.selectExpr("*", "3D AS mean_rating", "'night' AS usual_time")
+    clusters = fit_groups(users, groups=1500)
+    members = assign_groups(clusters, users).toPandas()
+    # K-means can leave a few centres without members.
+    assert 1480 < members.group_id.nunique() <= len(clusters.centres) == 1500
+    assert members.distance.median() < 0.2
+
+
+def test_a_saved_model_is_applied_without_learning_again(spark, town_dir, home):
+    learned_once = rows(learned.learned_friend_suggestions(spark, town_dir, str(home / "model")))
+    no_visits = town.write_folder(home / "empty", {})
+    assert rows(learned.learned_friend_suggestions(spark, no_visits, str(home / "model"))) == learned_once != {}
+
+
 def test_predicted_growth_beats_the_count_alone(spark, data_dir):
     earlier, later = split_visits(data_dir)
     before, after = brute.common_counts(checkins(earlier)), brute.common_counts(checkins(earlier + later))
