@@ -5,9 +5,20 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from haunts.plans import activity, counts, history, learned, live_counts, messages, network, stored, suggestions
-
-QUERY_MODULES = (history, live_counts, messages, stored, counts, suggestions, network, activity, learned)
+from haunts.plans import (
+    activity,
+    counts,
+    history,
+    learned,
+    live_counts,
+    messages,
+    network,
+    product,
+    stored,
+    suggestions,
+)
+
+QUERY_MODULES = (history, live_counts, product, messages, stored, counts, suggestions, network, activity, learned)
 
 
 def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

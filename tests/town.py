@@ -59,6 +59,8 @@ def visits(dice):
         rating = dice.choice([None, -1, 9, *range(6), *range(6)])
         producer = dice.choice([None, "", " 1", "é", *"111223"])
         made.append((venue, user, rating, clock if dice.random() < 0.9 else dice.choice(ODD_CLOCKS), producer, arrival))
+    long_ago = [(200, 1, 1), (200, 2, 1), (200, 3, 2), (7, 300, 1)]
+    made += [(venue, user, 3, None, "1", datetime(2024, month, 1)) for venue, user, month in long_ago]
     return made + made[:20] + [(100, 100, 3, "2024-04-01 10:00:00", "1", datetime(2024, 4, 1, 10))]
 
 
