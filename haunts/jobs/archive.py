@@ -61,7 +61,7 @@ class Archiver:
         self._file_bytes = file_bytes
         self._waiting = Table(f"waiting_lines_{group}", _WAITING_SCHEMA)
         self._opening = Table(f"opening_offsets_{group}", "topic string, partition_no bigint, next_offset bigint")
-        self._staged, self._streaming, self._delivered = (f"{group}.{name}" for name in ("staged", "streaming", "files"))
+        self._staged, self._streaming, self._delivered = f"{group}.staged", f"{group}.streaming", f"{group}.files"
 
     def may_go_on(self) -> bool:
         return self._files_left > 0

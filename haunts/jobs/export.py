@@ -105,7 +105,8 @@ def publish(store: Store, targets: Sequence[Target], tables: Sequence[Table] = S
         bookmarks = {table: f"{_BOOKMARKS}{digest}.{table.name}" for table in tables}
         sent = {table: snapshot.bookmarks.get(name, 0) for table, name in bookmarks.items()}
         if due := [table for table in tables if snapshot.last_change(table) > sent[table]]:
-            target.send(store.spark, {table: snapshot.changes_since(store.snapshot(sent[table]), table) for table in due})
+            changes = {table: snapshot.changes_since(store.snapshot(sent[table]), table) for table in due}
+            target.send(store.spark, changes)
             _note_sent(store, [bookmarks[table] for table in due], snapshot.version)
 
 

@@ -42,9 +42,10 @@ def bucket_attached_tables(store: Store) -> None:
 def unused_parts(store: Store, *kept: Snapshot) -> list[str]:
     """The folders that neither the latest nor the ``kept`` snapshots use. Ask only while no job is running."""
     latest = store.snapshot()
-    used = {part for snapshot in (latest, *kept) for table in snapshot.all_tables() for part in snapshot.parts_of(table)}
+    used = {part for state in (latest, *kept) for table in state.all_tables() for part in state.parts_of(table)}
     folders = (f"{store.root}/{name}" for name in latest.tables)
-    return [part for folder in folders for name in store.files.names(folder) if (part := f"{folder}/{name}") not in used]
+    found = (f"{folder}/{name}" for folder in folders for name in store.files.names(folder))
+    return [part for part in found if part not in used]
 
 
 def _is_small(store: Store, part: str) -> bool:

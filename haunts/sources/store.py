@@ -113,7 +113,7 @@ class Store:
 
 @dataclass(frozen=True)
 class Snapshot:
-    """The store as of one version. ``tables`` has each one's ``layout``, its ``parts``, and when it last ``changed``."""
+    """The store as of one version. ``tables`` has each one's ``layout`` and ``parts``, and when it ``changed``."""
 
     store: Store
     version: int = 0

@@ -129,9 +129,10 @@ def _raised_in_turn(steps: DataFrame, pairs: DataFrame, undone: DataFrame) -> Da
 def _with_replaced(snapshot: Snapshot, raised: DataFrame, restored: DataFrame) -> DataFrame:
     """The steps' writes, each with the row that it replaces: an earlier step's, a restored one or the stored one."""
     writes = ranked_writes(raised, "interval_start", "old_count", "raises")
-    stored = snapshot.read_buckets(USER_COUNT, raised).selectExpr(*RANKED_KEY, "struct(true AS existed, flag) AS stored")
+    present = F.expr("struct(true AS existed, flag)")
+    stored = snapshot.read_buckets(USER_COUNT, raised).select(*RANKED_KEY, present.alias("stored"))
     known = key_join(key_join(writes, stored, RANKED_KEY, "left"), restored, RANKED_KEY, "left")
     in_turn = Window.partitionBy(*RANKED_KEY).orderBy("interval_start")
-    written = F.lag(F.expr("struct(true AS existed, flag)")).over(in_turn)
     absent = F.expr("struct(false AS existed, CAST(NULL AS boolean) AS flag)")
-    return known.withColumn("replaced", F.coalesce(written, "restored", "stored", absent)).select(*RANKED_WRITES.columns)
+    replaced = F.coalesce(F.lag(present).over(in_turn), "restored", "stored", absent)
+    return known.withColumn("replaced", replaced).select(*RANKED_WRITES.columns)

@@ -70,7 +70,8 @@ def serve_friends(
 def _timed_raises(snapshot: Snapshot, visits: DataFrame, step_seconds: int) -> Prepared:
     """The rows of ``TIMED_RAISES`` that the visits change, with what was ``added`` to each."""
     step_end = interval_start(F.col("received_at"), step_seconds) + F.expr(f"INTERVAL {step_seconds} SECONDS")
-    bundles = visits.groupBy("venueid", "userid", step_end.alias("counted_from")).agg(F.count("*").alias("increment_by"))
+    by_step = visits.groupBy("venueid", "userid", step_end.alias("counted_from"))
+    bundles = by_step.agg(F.count("*").alias("increment_by"))
     events = with_visitors(materialize(bundles), materialize(stored_visitors(snapshot, visits)))
     raises = snapshot.look_up(total_raises(events, "counted_from"), TIMED_RAISES)
     summed = raises.withColumns({"added": F.col("raises"), "raises": F.col("raises") + F.zeroifnull("stored_raises")})

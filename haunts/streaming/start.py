@@ -1,4 +1,4 @@
-"""Where in its topics a stream begins. The choice counts only once: a restart goes on from the stream's own position."""
+"""Where in its topics a stream begins. The choice counts once: a restart goes on from the stream's own position."""
 
 from dataclasses import dataclass, replace
 

@@ -206,14 +206,14 @@ def test_answers_see_exactly_the_earlier_messages_however_they_are_delivered(sto
     for batch in range(3):
         sent = visits[batch::3]
         feed.send([checkin(user, venue) for user, venue, _ in sent], [second for *_, second in sent])
-        asked = [(number, START + timedelta(0, second), "friends", user, None, None) for number, user, second in requests]
+        asked = [(number, START + timedelta(seconds=at), "friends", user, None, None) for number, user, at in requests]
         write_file(home / "lookups" / f"{batch}.parquet", asked[batch::3], SCHEMAS["lookups"])
         lookups = stream_files(store.spark, str(home / "lookups"), "parquet", SCHEMAS["lookups"])
         service.serve_friends(feed.log, None, lookups, store, interval=None)
 
     def answer(user, second):
-        seen = [(own, 1, other) for own, venue, at in visits for place, other in stored if place == venue and at < second]
-        counts = brute.raised(opening, [event for event in seen if event[0] != event[2]])
+        met = [(own, other, at) for own, venue, at in visits for place, other in stored if place == venue]
+        counts = brute.raised(opening, [(own, 1, other) for own, other, at in met if own != other and at < second])
         ranking = sorted((-n, friend) for (own, friend), n in counts.items() if own == user != friend and (n or 0) > 0)
         return [(friend, -negated) for negated, friend in ranking[:3]]
 

@@ -69,7 +69,7 @@ def test_merging_parts_keeps_rows_and_deletions(cramped, home, monkeypatch, bulk
     monkeypatch.setattr(layout, "SMALL_PARTS", 2)
     store = Store(cramped, home)
     deletion = Upsert(PRICES, frame(store.spark, [(2, None, True)], f"{PRICES.schema}, deleted boolean"))
-    first = store.snapshot().commit(upsert(store, PRICES, (1, 0), (2, 0), (3, 0), *((-item, 0) for item in range(bulk))))
+    first = store.snapshot().commit(upsert(store, PRICES, *((item, 0) for item in range(1 - bulk, 4))))
     snapshot = first.commit(deletion)
     for step in range(3):
         changes = upsert(store, PRICES, (1, step)), upsert(store, ITEMS, (9,), (step,)), upsert(store, LOG, (9,))
