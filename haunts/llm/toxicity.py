@@ -107,8 +107,8 @@ def fit_toxicity(
     texts = docs.select(row_key()[0], whole_text().alias("text"))
     sample = texts.where(F.pmod(F.xxhash64("id_key"), F.lit(max(n_docs, 1))) < max_training_docs)
     posterior = text_function(lambda batch: label_model.posterior(voters.vote(Terms(batch))), "double")
-    examples = sample.join(known, "id_key", "left").select("text", F.coalesce("label", posterior("text")).alias("label"))
-    examples = _one_per_family(examples)
+    label = F.coalesce("label", posterior("text")).alias("label")
+    examples = _one_per_family(sample.join(known, "id_key", "left").select("text", label))
     features = Features(voters, sorted({*voters.terms, *_marking_terms(examples, max_terms)}))
     return ToxicityModel(features, label_model, *_fit_classifier(examples, features))
 

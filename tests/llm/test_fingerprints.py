@@ -42,7 +42,8 @@ def test_merging_and_thinning_commute_and_the_text_form_is_lossless(spark):
         return prints.from_text(prints.to_text(sketched(prints.merge)(first, second)))
 
     dice = random.Random(1)
-    ways = evaluate(spark, prose(dice, 900), prose(dice, 700), sketched(prints.merge), merged_then_thinned, through_text)
+    texts = prose(dice, 900), prose(dice, 700)
+    ways = evaluate(spark, *texts, sketched(prints.merge), merged_then_thinned, through_text)
     assert ways[0] == ways[1] == ways[2]
     assert len(ways[0]) == pytest.approx(1600 / 8, rel=0.2)
 

@@ -88,7 +88,7 @@ def test_patterns_learned_from_seeds_find_new_formats_and_these_teach_further_pa
 def test_seeds_can_bring_a_kind_of_their_own(spark):
     accounts = [f"QX-{number:05}" for number in range(8)]
     docs = documents(spark, [(row, f"Customer number: {account}.") for row, account in enumerate(accounts)])
-    seeds = frame(spark, [*(("account", account) for account in accounts[:4]), (None, "x")], "kind string, value string")
+    seeds = frame(spark, [*(("account", known) for known in accounts[:4]), (None, "x")], "kind string, value string")
     assert learned_values(docs, find_pii(docs, seeds)) == {("account", account) for account in accounts}
 
 

@@ -64,8 +64,8 @@ def test_repeats_equal_brute_force(spark, length, block_bytes):
 def test_the_length_is_exact_and_matches_never_cross_texts(spark):
     letters = "".join(random.Random(0).choices("abcdefgh", k=600))
     exact, short, halves = letters[:200], letters[200:399], letters[400:]
-    records = list(enumerate([f"1{exact}2", f"3{exact}4", f"5{short}6", f"7{short}8", halves[:99], halves[99:], halves]))
-    result = removed(documents(spark, records, partitions=1))
+    texts = [f"1{exact}2", f"3{exact}4", f"5{short}6", f"7{short}8", halves[:99], halves[99:], halves]
+    result = removed(documents(spark, list(enumerate(texts)), partitions=1))
     assert sorted(result)[:2] == [(0, ((1, 201),), b"12"), (1, ((1, 201),), b"34")]
     assert not any(spans for _, spans, _ in sorted(result)[2:])
 
