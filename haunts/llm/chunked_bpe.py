@@ -104,15 +104,15 @@ def _cut(batches: Iterator[pa.RecordBatch], chunk_bytes: int) -> Iterator[pa.Rec
 
 
 def _content_cuts(data: np.ndarray, offsets: np.ndarray, chunk_bytes: int) -> np.ndarray:
-    """The places between two characters where the hash of the bytes before is small."""
+    """The places between two characters where the hash of the text's own bytes before is small."""
     marked = np.zeros(len(data) + 1, bool)
     for end in range(_HASHED_BYTES, len(data), _SCAN_BYTES):
         following = data[end : end + _SCAN_BYTES]
         hashes = rolling_hashes(data[end - _HASHED_BYTES : end + len(following) - 1], _HASHED_BYTES)
         marked[end : end + len(following)] = (hashes <= (2**64 - 1) // chunk_bytes) & (following & 0xC0 != 0x80)
-    marked[offsets] = True
     places = np.flatnonzero(marked)
-    return places[1:][np.diff(places) >= _HASHED_BYTES]
+    places = places[places - offsets[np.searchsorted(offsets, places, "right") - 1] >= _HASHED_BYTES]
+    return places[np.diff(places, prepend=0) >= _HASHED_BYTES]
 
 
 def _encode_once(texts: DataFrame, uses: DataFrame, encoder: Callable[[], Encoder]) -> DataFrame:

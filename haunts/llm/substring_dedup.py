@@ -16,6 +16,7 @@ is ever joined back to the many copies of a passage.
 import math
 from collections.abc import Iterator
 from functools import partial, reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +30,7 @@ from haunts.operators.skew import broadcast_if_small
 
 BLOCK_BYTES = 2**20
 
-# Anchors are found for so many windows at a time.
+# Anchors are found for about so many windows at a time.
 _SCAN_WINDOWS = 2**16
 
 # In text that repeats with a short period the anchor never changes. Its pieces end after about so many windows.
@@ -138,7 +139,7 @@ def _anchored(passages: DataFrame, length: int, width: int, with_bytes: bool) ->
     """Cut ``ROW_KEY, start, bytes`` into runs of windows with the same anchor."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in filter(len, batches):
             data, offsets = flat_bytes(batch["bytes"])
             origins = batch["start"].to_numpy() - offsets[:-1]
             for owners, starts, ends, anchors, occurrences in _anchor_runs(data, offsets, length, width):
@@ -154,17 +155,21 @@ def _anchored(passages: DataFrame, length: int, width: int, with_bytes: bool) ->
 
 
 def _anchor_runs(data: np.ndarray, offsets: np.ndarray, length: int, width: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """For each run: its text, its first window, its end, its anchor, and in how many places the anchor was found."""
+    """For each run: its text, its first window, its end, its anchor, and in how many places the anchor was found.
+
+    A text's runs don't depend on the texts around it, so a retried task cuts the same pieces in any order of rows.
+    """
     edges = np.sort(np.concatenate([offsets, offsets - length + 1]))
-    for begin in range(0, len(data) - length + 1, _SCAN_WINDOWS):
-        hashes = rolling_hashes(data[begin : begin + _SCAN_WINDOWS + length - 1], width)
+    scans = np.concatenate([np.arange(start, end - length + 1, _SCAN_WINDOWS) for start, end in pairwise(offsets)])
+    for begin, end in pairwise([*scans[run_starts(scans // _SCAN_WINDOWS) | ~np.isin(scans, offsets)], len(data)]):
+        hashes = rolling_hashes(data[begin : end + length - 1], width)
         places = _sliding_argmin(hashes, length - width + 1)
         cuts = run_starts(places)
         cuts[edges[slice(*np.searchsorted(edges, [begin, begin + len(places)]))] - begin] = True
         starts, anchors = begin + np.flatnonzero(cuts), hashes[places[cuts]]
         owners = np.searchsorted(offsets, starts, "right") - 1
         inside = starts + length <= offsets[owners + 1]
-        firsts = np.flatnonzero(run_starts(anchors, owners, inside, starts // _PIECE_WINDOWS))
+        firsts = np.flatnonzero(run_starts(anchors, owners, inside, (starts - offsets[owners]) // _PIECE_WINDOWS))
         ends = np.append(starts[firsts[1:]], begin + len(places))
         runs = owners[firsts], starts[firsts], ends, anchors[firsts], np.diff(firsts, append=len(starts))
         yield tuple(column[inside[firsts]] for column in runs)
