@@ -1,10 +1,11 @@
 """Finds personal data by bootstrapping from what rules recognise to what only its context gives away.
 
-The rules' matches are the seeds. The words around identifiers are *patterns*, such as ``call me _``, and patterns and
-identifiers form a graph. In each round a pattern is scored by the identifiers that it occurs with, against all its
-other occurrences in the corpus, and the trusted patterns give their kind to identifiers that were unknown
-(Agichtein and Gravano, "Snowball: extracting relations from large plain-text collections", 2000). So a phone
-number in an unfamiliar format is found because it stands where phone numbers stand. All of it is built-in functions.
+The rules' matches and obvious secrets are the seeds. The words around identifiers are *patterns*, such as
+``call me _``, and patterns and identifiers form a graph. In each round a pattern is scored by the identifiers that it
+occurs with, against all its other occurrences in the corpus, and the trusted patterns give their kind to identifiers
+that were unknown (Agichtein and Gravano, "Snowball: extracting relations from large plain-text collections", 2000).
+So a phone number in an unfamiliar format is found because it stands where phone numbers stand. All of it is built-in
+Spark functions.
 """
 
 from typing import NamedTuple
@@ -13,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from haunts.llm.corpus import ROW_KEY, attach, let, settle, whole_text
-from haunts.llm.pii_rules import CANDIDATE, RULES, find_mentions
+from haunts.llm.pii_rules import CANDIDATE, RULES, find_mentions, obvious_secrets
 from haunts.operators.skew import lookup_join
 
 # Up to this many hashes of patterns' words are broadcast to count them. Beyond it all words and pairs are counted.
@@ -43,14 +44,14 @@ class Findings(NamedTuple):
 
 
 def find_pii(docs: DataFrame, seeds: DataFrame | None = None, bootstrap: Bootstrap = Bootstrap()) -> Findings:
-    """Find emails, IP addresses, card and phone numbers, and more of any kinds that ``seeds(kind, value)`` shows.
+    """Find emails, IP addresses, card and phone numbers, secrets, and any kinds that ``seeds(kind, value)`` shows.
 
     The rules' matches always stay, and learned spans never overlap them. A learned identifier is marked wherever it
     occurs. Null and empty texts have no spans, and seeds with a null are ignored.
     """
     mentions = settle(find_mentions(docs))
     by_rule = mentions.where(F.col("kind") != CANDIDATE)
-    given = by_rule.select("value", "kind")
+    given = by_rule.select("value", "kind").union(obvious_secrets(mentions))
     given = given if seeds is None else given.union(seeds.select("value", "kind").dropna())
     entities = settle(_likeliest(given.withColumn("score", F.lit(1.0))))
 

@@ -93,6 +93,12 @@ def find_mentions(docs: DataFrame) -> DataFrame:
     return mentions.select(*ROW_KEY, "kind", "start", "end", "value", "before", "after")
 
 
+def obvious_secrets(mentions: DataFrame) -> DataFrame:
+    """``value, kind`` of the long candidates that are assigned as credentials are in source code."""
+    assigned = F.col("before").rlike(r"""(?:token|secret|key|password) ?= ?["']\z""") & (F.length("value") >= 20)
+    return mentions.where(assigned & (F.col("kind") == CANDIDATE)).select("value", F.lit("secret").alias("kind"))
+
+
 def _matches(text: Column, kind: str, rule: Rule) -> Column:
     """All matches of a rule. No function gives their positions, so each tells how far it ends after the one before."""
 

@@ -1,6 +1,6 @@
 """The rules against plain regular expressions, and bootstrapping on planted identifiers.
 
-All addresses, numbers and account names here are made up for the tests.
+All addresses, numbers, tokens and account names here are made up for the tests.
 """
 
 import random
@@ -92,6 +92,12 @@ def test_seeds_can_bring_a_kind_of_their_own(spark):
     assert learned_values(docs, find_pii(docs, seeds)) == {("account", account) for account in accounts}
 
 
+def test_obvious_secrets_lead_to_those_in_other_forms(spark):
+    texts = [f'token = "{"0a" * 15}{number}"' for number in range(5)] + ["TOKEN: Zq-77419"]
+    docs = documents(spark, list(enumerate(texts)))
+    assert ("secret", "Zq-77419") in learned_values(docs, find_pii(docs))
+
+
 def test_redaction_covers_overlapping_spans_and_leaves_other_rows_alone(spark):
     docs = documents(spark, [(1, f"😀 me@10.0.0.1, {CARD}!"), *ODD_ROWS])
     assert rows(redact(docs, find_pii(docs))) == Counter([(1, "😀 [email], [card]!"), *ODD_ROWS])
