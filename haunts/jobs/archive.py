@@ -165,14 +165,13 @@ class Archiver:
 
     def _finish_delivery(self) -> None:
         """Move a staged delivery into the topics' folders, and then commit its offsets."""
-        snapshot = self.store.snapshot()
-        if not (staging := snapshot.bookmarks.get(self._staged)):
+        if not (staging := self.store.snapshot().bookmarks.get(self._staged)):
             return
         for topic in self._files.names(f"{staging}/lines"):
             for delivery in self._files.names(f"{staging}/lines/{topic}"):
                 self._files.move(f"{staging}/lines/{topic}/{delivery}", f"{self._folder}/{topic}/{delivery}")
         reached = self.store.spark.read.schema(self._opening.schema).parquet(f"{staging}/offsets")
-        snapshot.commit(advance(snapshot, self.group, reached), bookmarks={self._staged: None})
+        self.store.update(lambda snapshot: [advance(snapshot, self.group, reached)], {self._staged: None})
 
 
 def archived_files(spark: SparkSession, folder: str) -> DataFrame:

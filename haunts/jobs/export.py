@@ -7,7 +7,6 @@ that version, so a paused target catches up even if superseded rows were dropped
 import hashlib
 import json
 from collections.abc import Mapping, Sequence
-from contextlib import suppress
 from dataclasses import dataclass, field
 from typing import Protocol
 from urllib.parse import parse_qsl
@@ -18,7 +17,7 @@ from pyspark.sql import functions as F
 from haunts.jobs.layout import merge_small_parts
 from haunts.sources.catalog import CHECKINS, USER_COUNT, USER_FRIEND
 from haunts.sources.parts import Table
-from haunts.sources.store import ConcurrentCommit, Snapshot, Store, Upsert
+from haunts.sources.store import Snapshot, Store, Upsert
 
 SERVING_TABLES = (CHECKINS, USER_FRIEND, USER_COUNT)
 
@@ -63,7 +62,7 @@ class FolderTarget:
         upserts = [
             Upsert(table.renamed(self.names), rows.withColumnsRenamed(self.names)) for table, rows in changes.items()
         ]
-        merge_small_parts(Store(spark, self.path).snapshot().commit(*upserts))
+        merge_small_parts(Store(spark, self.path).update(lambda _: upserts))
 
     def read(self, spark: SparkSession, table: Table) -> DataFrame:
         return Store(spark, self.path).read(table.renamed(self.names))
@@ -107,18 +106,11 @@ def publish(store: Store, targets: Sequence[Target], tables: Sequence[Table] = S
         if due := [table for table in tables if snapshot.last_change(table) > sent[table]]:
             changes = {table: snapshot.changes_since(store.snapshot(sent[table]), table) for table in due}
             target.send(store.spark, changes)
-            _note_sent(store, [bookmarks[table] for table in due], snapshot.version)
+            # If another job has sent a later version meanwhile, this sets the target back so that it is sent again.
+            store.update(lambda _: [], {bookmarks[table]: snapshot.version for table in due})
 
 
 def exported_snapshots(store: Store) -> list[Snapshot]:
     """The states that targets hold. Their parts are needed to tell what those targets lack."""
     versions = {version for name, version in store.snapshot().bookmarks.items() if name.startswith(_BOOKMARKS)}
     return [store.snapshot(version) for version in versions]
-
-
-def _note_sent(store: Store, bookmarks: list[str], version: int) -> None:
-    """If another job has sent a later version meanwhile, this sets the target back so that it is sent again."""
-    while True:
-        with suppress(ConcurrentCommit):
-            store.snapshot().commit(bookmarks=dict.fromkeys(bookmarks, version))
-            return

@@ -12,6 +12,7 @@ The store needs a file system with atomic renames, such as HDFS, and never remov
 import json
 import uuid
 from collections.abc import Callable, Mapping, Sequence
+from contextlib import suppress
 from dataclasses import asdict, dataclass, field, replace
 from functools import partial, reduce
 
@@ -97,6 +98,15 @@ class Store:
         rows = self.snapshot().read_buckets(table, wanted)
         return reduce(DataFrame.where, (F.col(name) == value for name, value in key.items()), rows)
 
+    def update(
+        self, changes_to: Callable[["Snapshot"], Sequence[Change]], bookmarks: Mapping[str, object] | None = None
+    ) -> "Snapshot":
+        """Commit the changes to the latest snapshot, and work them out anew for as long as another writer is first."""
+        while True:
+            with suppress(ConcurrentCommit):
+                snapshot = self.snapshot()
+                return snapshot.commit(*changes_to(snapshot), bookmarks=bookmarks)
+
     def manifest_path(self, version: int) -> str:
         return f"{self.root}/manifests/{version:010d}.json"
 
