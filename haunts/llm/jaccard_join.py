@@ -10,6 +10,7 @@ scalable distributed set similarity joins for big data analytics", 2017). Filter
 
 The remaining sets are put into *homes* of bounded size, similar ones together. A set is sent only to the homes where
 it has a candidate, so a huge group of near copies is spread over as many tasks as it has homes and fragments.
+Links stay in lists, one per set and home. Tasks reduce them to counts and spanning stars before anything is joined.
 """
 
 from collections.abc import Callable, Iterator
@@ -24,7 +25,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from haunts.graph.components import components
+from haunts.graph.components import components, local_roots
 from haunts.llm.arrays import flat_values, lists_of, offsets_of, ranges, run_starts, shingle_sets, sliced, split_words
 from haunts.llm.corpus import ROW_KEY, ROW_KEY_SCHEMA, row_key, settle, split_by_ids, texts_of, whole_text
 from haunts.operators.skew import lookup_join
@@ -36,7 +37,8 @@ COUNTED_SHINGLES = 1_500_000
 HOME_SHINGLES = 400_000
 
 _POSTINGS = "fragment bigint, shingles array<bigint>, owners array<bigint>, counts array<int>"
-_SET = "home bigint, number bigint, size bigint"
+_SET = "home bigint, number bigint, size bigint, copies bigint"
+_PARTNER = "struct<number: bigint, size: bigint, copies: bigint, overlap: bigint>"
 
 
 class Similarity(NamedTuple):
@@ -57,11 +59,22 @@ class Similarity(NamedTuple):
 class JaccardJoin(NamedTuple):
     """``members``: ``doc_id, n_shingles, set_id`` per row, with a null ``set_id`` if it can have no link.
 
-    ``links``: ``set_id, other_set_id, overlap, union_size``, once for each two different sets that link.
+    ``sets``: ``set_id, number, leader, copies`` per set that may link, with its smallest id and its number of rows.
+    ``neighbours``: ``number, size, copies, partners``, the smaller sets of one home that a set links with.
     """
 
     members: DataFrame
-    links: DataFrame
+    sets: DataFrame
+    neighbours: DataFrame
+
+    @property
+    def links(self) -> DataFrame:
+        """``set_id, other_set_id, overlap, union_size``, once for each two different sets that link."""
+        named = self.neighbours.join(self.sets.select("number", "set_id"), "number")
+        pairs = named.select("set_id", F.col("size").alias("own_size"), F.inline("partners"))
+        pairs = lookup_join(pairs, self.sets.select("number", F.col("set_id").alias("other_set_id")), ["number"])
+        union_size = F.col("own_size") + F.col("size") - F.col("overlap")
+        return pairs.select("set_id", "other_set_id", "overlap", union_size.alias("union_size"))
 
 
 def jaccard_join(
@@ -81,13 +94,13 @@ def jaccard_join(
     members = settle(members.withColumn("set_id", F.when(can_link, F.col("set_id"))))
 
     suspects = settle(_housed(_suspects(texts, members, similarity), home_shingles))
-    chosen = texts_of(docs, suspects).dropDuplicates(ROW_KEY).select("home", "number", "size", "text")
+    chosen = texts_of(docs, suspects).dropDuplicates(ROW_KEY).select("home", "number", "size", "copies", "text")
     sets = settle(chosen.mapInArrow(partial(_with_shingles, similarity=similarity), f"{_SET}, shingles array<bigint>"))
-    links = _links(settle(_with_prefixes(sets, similarity)), similarity, fragments)
-    for end, name in (("number", "set_id"), ("partner", "other_set_id")):
-        links = links.join(suspects.select(F.col("number").alias(end), F.col("set_id").alias(name)), end)
-    links = settle(links.select("set_id", "other_set_id", "overlap", "union_size"))
-    return JaccardJoin(members.select("doc_id", "n_shingles", "set_id"), links)
+    return JaccardJoin(
+        members.select("doc_id", "n_shingles", "set_id"),
+        suspects.select("set_id", "number", F.col("id_key").alias("leader"), "copies"),
+        settle(_neighbours(settle(_with_prefixes(sets, similarity)), similarity, fragments)),
+    )
 
 
 def near_duplicate_groups(join: JaccardJoin) -> DataFrame:
@@ -96,19 +109,18 @@ def near_duplicate_groups(join: JaccardJoin) -> DataFrame:
     ``component_id`` is the smallest id that links lead to, and null for a row without an id. ``n_links`` counts the
     other rows that the row links with, its copies included. Rows with the same id are always in one component.
     """
-    linkable = join.members.where(F.col("set_id").isNotNull())
-    sets = settle(linkable.groupBy("set_id").agg(F.min("doc_id").alias("leader"), F.count("*").alias("copies")))
-    others = sets.toDF("other_set_id", "other_leader", "other_copies")
-    links = settle(join.links.join(sets, "set_id").join(others, "other_set_id"))
+    stars = settle(join.neighbours.mapInArrow(_stars, "number bigint, root bigint, n_links bigint"))
+    stars, copied = stars.join(join.sets, "number"), join.sets.where("copies > 1")
 
-    copies = lookup_join(linkable, sets.where("copies > 1"), ["set_id"]).select("doc_id", "leader")
-    edges = settle(links.select("leader", "other_leader").union(copies).toDF("userid", "friendid"))
+    centres = join.sets.select(F.col("number").alias("root"), F.col("leader").alias("centre"))
+    rays = lookup_join(stars, centres, ["root"]).select("leader", "centre")
+    copies = lookup_join(join.members.dropna(subset="set_id"), copied, ["set_id"]).select("doc_id", "leader")
+    edges = settle(rays.union(copies).toDF("userid", "friendid"))
     nodes = edges.select(F.explode(F.array("userid", "friendid")).alias("userid")).distinct()
     roots = components(nodes, edges).select(F.col("userid").alias("doc_id"), "component_id")
 
-    partners = links.select("set_id", "other_copies").union(links.select("other_set_id", "copies"))
-    partners = partners.union(sets.where("copies > 1").select("set_id", F.col("copies") - 1))
-    degrees = settle(partners.groupBy("set_id").agg(F.sum("other_copies").alias("n_links")))
+    shares = stars.select("set_id", "n_links").union(copied.select("set_id", F.col("copies") - 1))
+    degrees = settle(shares.groupBy("set_id").agg(F.sum("n_links").alias("n_links")))
     rows = lookup_join(join.members, degrees, ["set_id"], "left").join(roots, "doc_id", "left")
     return rows.select(
         "doc_id",
@@ -151,18 +163,24 @@ def _suspects(texts: DataFrame, members: DataFrame, similarity: Similarity) -> D
     alone = alone.where((F.col("rows") == 1) & (100 * F.col("own") > (100 - similarity.percent) * F.col("size")))
     left = members.where(F.col("set_id").isNotNull()).join(alone, "id_key", "left_anti")
     first = F.min(F.struct(*ROW_KEY, F.col("n_shingles").alias("size"), "least")).alias("first")
-    return left.groupBy("set_id").agg(first).select("set_id", "first.*")
+    return left.groupBy("set_id").agg(first, F.count("*").alias("copies")).select("set_id", "copies", "first.*")
 
 
 def _housed(suspects: DataFrame, home_shingles: int) -> DataFrame:
-    """Give each set a ``number`` and a ``home``. Similar sets mostly have the same least shingles, and so one home."""
+    """Give each set a ``number`` and a ``home``. Similar sets mostly have the same least shingles, and so one home.
+
+    Homes are filled across the borders of partitions: the fewer homes a group has, the less often its sets are sent.
+    """
     order = ["least", "set_id"]
     placed = suspects.repartitionByRange(*order).withColumn("base", F.spark_partition_id() * F.lit(2**32))
     before = Window.partitionBy("base").orderBy(*order)
     load = F.sum(F.greatest("size", F.lit(home_shingles // 1000))).over(before)
-    return placed.withColumns(
-        {"number": F.col("base") + F.row_number().over(before), "home": F.col("base") + F.floor(load / home_shingles)}
-    ).drop("base", "least")
+    placed = settle(placed.withColumns({"number": F.col("base") + F.row_number().over(before), "load": load}))
+    # These two tables have one row per partition.
+    totals = placed.groupBy("base").agg(F.max("load").alias("total"))
+    earlier = totals.select("base", (F.sum("total").over(Window.orderBy("base")) - F.col("total")).alias("earlier"))
+    home = F.floor((F.col("earlier") + F.col("load")) / home_shingles)
+    return placed.join(F.broadcast(earlier), "base").withColumn("home", home).drop("base", "least", "load", "earlier")
 
 
 def _with_prefixes(sets: DataFrame, similarity: Similarity) -> DataFrame:
@@ -187,8 +205,8 @@ def _with_prefixes(sets: DataFrame, similarity: Similarity) -> DataFrame:
     return prefixed.where(F.size("prefix") > 0)
 
 
-def _links(sets: DataFrame, similarity: Similarity, fragments: int) -> DataFrame:
-    """``number, partner, overlap, union_size``, from the larger set of each link to the smaller."""
+def _neighbours(sets: DataFrame, similarity: Similarity, fragments: int) -> DataFrame:
+    """``number, size, copies, partners`` for each set and each home in which it links with smaller sets."""
     size = F.col("size")
     indexed = F.floor(size * (100 - similarity.percent) / (100 + similarity.percent)) + 1 - F.col("skipped")
     index = sets.select("home", F.explode(F.slice("prefix", 1, F.greatest(indexed, F.lit(0)))).alias("shingle"))
@@ -204,22 +222,33 @@ def _links(sets: DataFrame, similarity: Similarity, fragments: int) -> DataFrame
     cut = F.posexplode(F.array(*map(segment, range(fragments)))).alias("fragment", "segment")
     segments = present.select("*", cut).select(*_Segment._fields)
     ordered = segments.repartition("home", "fragment").sortWithinPartitions("home", "fragment", "guest", "number")
-    schema = f"{_SET}, partners array<bigint>, sizes array<bigint>, overlaps array<bigint>"
+    schema = f"{_SET}, partners array<bigint>, sizes array<bigint>, weights array<bigint>, overlaps array<bigint>"
     partial_overlaps = ordered.mapInArrow(partial(_partial_overlaps, similarity=similarity), schema)
 
     def add(sums: Column, more: Column) -> Column:
         return F.zip_with(sums, more, lambda total, part: F.coalesce(total, F.lit(0)) + part)
 
     totals = F.reduce(F.collect_list("overlaps"), F.array().cast("array<bigint>"), add)
-    pairs = F.arrays_zip(F.first("partners"), F.first("sizes"), totals)
-    summed = partial_overlaps.groupBy("home", "number", "size").agg(pairs.alias("pairs"))
-    pairs = F.col("pairs").cast("array<struct<partner: bigint, size: bigint, overlap: bigint>>")
+    pairs = F.arrays_zip(*map(F.first, ("partners", "sizes", "weights")), totals).cast(f"array<{_PARTNER}>")
+    summed = partial_overlaps.groupBy("home", "number", "size", "copies").agg(pairs.alias("pairs"))
 
     def is_link(pair: Column) -> Column:
         return 100 * pair["overlap"] >= similarity.percent * (size + pair["size"] - pair["overlap"])
 
-    links = summed.select("number", size.alias("own_size"), F.inline(F.filter(pairs, is_link)))
-    return links.withColumn("union_size", F.col("own_size") + size - F.col("overlap"))
+    linked = summed.select("number", "size", "copies", F.filter("pairs", is_link).alias("partners"))
+    return linked.where(F.size("partners") > 0)
+
+
+def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each set in a batch of neighbours: the first set that these links connect it to, and its linked rows."""
+    for batch in filter(len, batches):
+        partners, owners = batch["partners"].flatten(), pc.list_parent_indices(batch["partners"])
+        both_ends = np.concatenate([batch["number"].take(owners), partners.field("number")])
+        numbers, ends = np.unique(both_ends, return_inverse=True)
+        opposite_copies = np.concatenate([partners.field("copies"), batch["copies"].take(owners)])
+        n_links = np.bincount(ends.ravel(), opposite_copies).astype(np.int64)
+        roots = numbers[local_roots(len(numbers), ends.reshape(2, -1))]
+        yield pa.record_batch({"number": numbers, "root": roots, "n_links": n_links})
 
 
 def _fragment_count(sets: DataFrame, size: str, share: float = 1.0) -> int:
@@ -295,6 +324,7 @@ class _Segment(NamedTuple):
     guest: bool
     number: int
     size: int
+    copies: int
     skipped: int
     prefix: np.ndarray
     segment: np.ndarray
@@ -320,7 +350,7 @@ def _partial_overlaps(batches: Iterator[pa.RecordBatch], similarity: Similarity)
 
 def _overlap_counter(residents: list[_Segment], similarity: Similarity) -> Callable[[_Segment], dict | None]:
     """Index the residents. The result finds a set's candidates among the smaller ones and counts their overlaps."""
-    numbers, sizes, skipped = np.array([(one.number, one.size, one.skipped) for one in residents]).T
+    numbers, sizes, copies, skipped = np.array([(one.number, one.size, one.copies, one.skipped) for one in residents]).T
     lengths = np.array([len(one.prefix) for one in residents])
     index = np.concatenate([one.prefix for one in residents])
     order = np.argsort(index)
@@ -343,7 +373,7 @@ def _overlap_counter(residents: list[_Segment], similarity: Similarity) -> Calla
         held[ranges(np.searchsorted(distinct, probe.segment), np.searchsorted(distinct, probe.segment, "right"))] = True
         common = offsets_of(held[codes[ranges(bounds[near], bounds[near + 1])]])
         overlaps = np.diff(common[offsets_of(bounds[near + 1] - bounds[near])])
-        own = {"home": probe.home, "number": probe.number, "size": probe.size}
-        return own | {"partners": numbers[near], "sizes": sizes[near], "overlaps": overlaps}
+        own = {"home": probe.home, "number": probe.number, "size": probe.size, "copies": probe.copies}
+        return own | {"partners": numbers[near], "sizes": sizes[near], "weights": copies[near], "overlaps": overlaps}
 
     return overlaps_of

@@ -65,6 +65,14 @@ def test_the_threshold_is_inclusive_and_overlaps_are_reported(spark):
     assert rows(join.links, "overlap", "union_size") == {(9, 10): 1}
 
 
+def test_a_clique_of_near_copies_is_not_expanded_into_pairs(spark):
+    original = prose(random.Random(0), 200)
+    records = [(doc_id, f"{original} ending{doc_id}") for doc_id in range(300)]
+    join = jaccard_join(documents(spark, records))
+    assert join.neighbours.count() == len(records) - 1
+    assert rows(near_duplicate_groups(join), "component_id", "n_links") == {(0, len(records) - 1): len(records)}
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     dice = random.Random(0)
     book, other = prose(dice, 120_000), prose(dice, 50)
