@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from haunts.operators.pairs import PAIR, unordered
 from haunts.operators.skew import lookup_join
-from haunts.session import TASK_ROWS
+from haunts.session import TASK_ROWS, shuffle_width
 from haunts.sources.scratch import materialize
 
 # A task joins up the edges of at most this many Arrow batches at a time.
@@ -58,11 +58,12 @@ def _contract(edges: DataFrame) -> list[DataFrame]:
         # A star around each local root connects the same nodes as the edges did, and there are far fewer of its rays.
         stars = materialize(hashed.mapInArrow(_local_stars, "userid bigint, friendid bigint"))
         root = F.min_by("friendid", F.xxhash64("friendid", seed))
-        merge = materialize(stars.groupBy("userid").agg(root.alias("into")))
+        width = shuffle_width(edges.sparkSession, left)
+        merge = materialize(stars.groupBy("userid").agg(root.alias("into")).coalesce(width))
         merges.append(merge)
         for end in PAIR:
             stars = lookup_join(stars, merge.toDF(end, "into"), [end]).drop(end).withColumnRenamed("into", end)
-        edges = materialize(unordered(stars.where("userid != friendid")).distinct())
+        edges = materialize(unordered(stars.where("userid != friendid")).distinct().coalesce(width))
         if not (left := edges.count()):
             return merges
 

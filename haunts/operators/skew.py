@@ -28,13 +28,15 @@ COMPOSITE_KEY_COST = 8
 # What a row of a few ids takes in a Parquet file, and what even a file without rows takes.
 ROW_BYTES, FILE_BYTES = 10, 500
 
-# Rows from more files than this are not small, whatever the files' sizes.
+# More files than this are measured by their folders. Rows from more folders than this are not small.
 FEW_FILES = 100
 
 
 def task_loads(rows: DataFrame) -> float:
     """How many tasks' loads the files hold that ``rows`` come from."""
     paths = [unquote(path) for path in rows.inputFiles()]
+    if len(paths) > FEW_FILES:
+        paths = list({path.rpartition("/")[0] for path in paths})
     if len(paths) > FEW_FILES:
         return math.inf
     by_folder = groupby(sorted(paths), lambda path: path.rpartition("/")[0])
