@@ -7,12 +7,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # A task works on about this much text at a time, or on one text if that is longer.
 SLICE_BYTES = 3 * 2**20
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 # An odd 64-bit multiplier with well-mixed bits.
 _MULTIPLIER = 0xC2B2AE3D27D4EB4F
 
@@ -26,6 +28,15 @@ class Words(NamedTuple):
     counts: np.ndarray
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """From now on let the session send Python about a slice at a time, unless it has a limit of its own.
+
+    Spark's default suits narrow rows. A batch of whole texts is held several times over outside the executor's heap.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, SLICE_BYTES)
+
+
 def slices(texts: pa.Array) -> Iterator[slice]:
     """Cut an array into runs of whole texts of about ``SLICE_BYTES``. An empty array is one such run."""
     starts = offsets_of(pc.binary_length(texts).to_numpy())[:-1]
@@ -35,7 +46,9 @@ def slices(texts: pa.Array) -> Iterator[slice]:
 
 def sliced(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
     """Arrow batches are limited by their rows; these are limited by the bytes of one column."""
-    return (batch[part] for batch in batches if len(batch) for part in slices(batch[column]))
+    yield from (batch[part] for batch in batches if len(batch) for part in slices(batch[column]))
+    # The worker may now lie idle beside others, and should not sit on what it has freed.
+    pa.default_memory_pool().release_unused()
 
 
 def text_function(compute: Callable[[pa.Array], pa.Array | np.ndarray], result_type: str) -> Callable[[Column], Column]:

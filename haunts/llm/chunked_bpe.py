@@ -21,6 +21,7 @@ from haunts.llm.arrays import (
     excerpts,
     flat_bytes,
     flat_values,
+    limit_batches,
     lists_of,
     offsets_of,
     ranges,
@@ -73,6 +74,7 @@ def decode(rows: DataFrame, tokenizer_file: str) -> DataFrame:
 
 
 def _byte_level_encoder(rows: DataFrame, tokenizer_file: str) -> Callable[[], Encoder]:
+    limit_batches(rows.sparkSession)
     encoder = share_encoder(rows.sparkSession, tokenizer_file)
     if not encoder().is_lossless:
         raise ValueError(f"{tokenizer_file} is not a byte-level tokenizer that keeps its input unchanged")

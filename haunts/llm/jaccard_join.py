@@ -26,7 +26,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from haunts.graph.components import components, local_roots
-from haunts.llm.arrays import flat_values, lists_of, offsets_of, ranges, run_starts, shingle_sets, sliced, split_words
+from haunts.llm.arrays import (
+    flat_values,
+    limit_batches,
+    lists_of,
+    offsets_of,
+    ranges,
+    run_starts,
+    shingle_sets,
+    sliced,
+    split_words,
+)
 from haunts.llm.corpus import ROW_KEY, ROW_KEY_SCHEMA, row_key, settle, split_by_ids, texts_of, whole_text
 from haunts.operators.skew import lookup_join
 
@@ -87,6 +97,7 @@ def jaccard_join(
     """
     if similarity.words < 1 or not 0 < similarity.percent <= 100:
         raise ValueError("shingles need at least one word, and the percentage must be from 1 to 100")
+    limit_batches(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("bigint"), *row_key(), whole_text().alias("text"))
     schema = f"doc_id bigint, {ROW_KEY_SCHEMA}, n_shingles bigint, set_id binary, least array<bigint>"
     members = texts.mapInArrow(partial(_describe, similarity=similarity), schema)

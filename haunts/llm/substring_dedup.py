@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from haunts.llm.arrays import excerpts, flat_bytes, ranges, rolling_hashes, run_starts
+from haunts.llm.arrays import excerpts, flat_bytes, limit_batches, ranges, rolling_hashes, run_starts
 from haunts.llm.corpus import ROW_KEY, ROW_KEY_SCHEMA, attach, let, row_key, settle, texts_of, whole_text
 from haunts.llm.suffix_sort import BUCKET_SUFFIXES, suffix_array
 from haunts.operators.skew import broadcast_if_small
@@ -49,6 +49,7 @@ def remove_repeats(docs: DataFrame, length: int = 200, block_bytes: int = BLOCK_
     """
     if length < 1:
         raise ValueError("length must be at least 1")
+    limit_batches(docs.sparkSession)
     texts = docs.select(*row_key(), F.lit(0).alias("start"), whole_text().cast("binary").alias("bytes"))
     texts = texts.where(F.length("bytes") >= length)
     windows = texts.select(*ROW_KEY, "start", (F.length("bytes") - length + 1).alias("end"))

@@ -26,7 +26,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from haunts.llm.arrays import flat_bytes, lists_of, sliced
+from haunts.llm.arrays import flat_bytes, limit_batches, lists_of, sliced
 from haunts.llm.corpus import whole_text
 from haunts.llm.tokenizer import share_encoder
 from haunts.sources.files import Files
@@ -59,6 +59,7 @@ def write_token_files(
             ids, offsets = encoder().encode(*flat_bytes(batch["text"]))
             yield batch["doc_id"], np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
 
+    limit_batches(docs.sparkSession)
     texts = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
     order = ["doc_id", F.xxhash64("text")]
     shards = texts.repartitionByRange(*order).sortWithinPartitions(*order)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from haunts.llm.arrays import lists_of, run_starts, sliced, text_function
+from haunts.llm.arrays import limit_batches, lists_of, run_starts, sliced, text_function
 from haunts.llm.corpus import known_labels, labelled_texts, row_key, settle, whole_text
 from haunts.llm.fingerprints import shingle_hashes
 from haunts.llm.label_model import LabelModel, fit_label_model
@@ -98,6 +98,7 @@ def fit_toxicity(
     fitted on a sample of about ``max_training_docs``, over the voters' terms and up to ``max_terms`` more. Null labels
     are ignored, and those that disagree averaged. A model that was fitted on no documents scores everything 0.
     """
+    limit_batches(docs.sparkSession)
     known = known_labels(docs.select("doc_id", F.lit(None).alias("label")) if labels is None else labels)
     if labels is not None and (learned := _marking_terms(_one_per_family(labelled_texts(docs, labels)), max_terms)):
         parts = {f"learned_{part}": learned[part::_LEARNED_LEXICONS] for part in range(_LEARNED_LEXICONS)}
