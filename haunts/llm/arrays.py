@@ -136,6 +136,11 @@ def shingle_sets(words: Words, width: int) -> list[np.ndarray]:
     return [np.concatenate([run[:1], run[1:][run[1:] != run[:-1]]]) for run in ordered]
 
 
+def buckets_of(numbers: np.ndarray, buckets: int) -> np.ndarray:
+    """Deal 64-bit numbers out evenly, whatever pattern they follow."""
+    return ((numbers.view(np.uint64) * np.uint64(_MULTIPLIER)) >> np.uint64(32)).view(np.int64) % buckets
+
+
 def rolling_hashes(data: np.ndarray, width: int) -> np.ndarray:
     """A polynomial hash of each run of ``width`` bytes, built up by doubling. Its high bits are the well-mixed ones."""
     hashes, covered = (data + np.uint64(1)) * np.uint64(_MULTIPLIER), 1

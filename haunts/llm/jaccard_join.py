@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from haunts.graph.components import components, local_roots
 from haunts.llm.arrays import (
+    buckets_of,
     flat_values,
     limit_batches,
     lists_of,
@@ -163,11 +164,20 @@ def _suspects(texts: DataFrame, members: DataFrame, similarity: Similarity) -> D
             yield _postings(shingles[leading], owners[leading], fragments / share)
 
     def count_own(postings: pa.Table) -> pa.Table:
+        """A fragment has counts for a great many documents, so they travel back in lists, as the postings came."""
         _, owners, _, totals = _frequencies(postings)
-        return pa.table(list(np.unique(owners[totals == 1], return_counts=True)), ["id_key", "own"])
-
-    postings = texts.select("id_key", "text").mapInArrow(leading_postings, _POSTINGS)
-    own = postings.groupBy("fragment").applyInArrow(count_own, "id_key bigint, own bigint")
+        owners, counts = np.unique(owners[totals == 1], return_counts=True)
+        buckets = buckets_of(owners, fragments)
+        order = np.argsort(buckets, kind="stable")
+        return pa.table(_listed_by("bucket", buckets[order], owners=owners[order], counts=np.int32(counts[order])))
+
+    def add_up(bucket: pa.Table) -> pa.Table:
+        owners, codes = np.unique(flat_values(bucket["owners"])[0], return_inverse=True)
+        return pa.table({"id_key": owners, "own": np.bincount(codes, flat_values(bucket["counts"])[0]).astype(int)})
+
+    postings = texts.select("id_key", "text").mapInArrow(leading_postings, _POSTINGS).groupBy("fragment")
+    counted = postings.applyInArrow(count_own, "bucket bigint, owners array<bigint>, counts array<int>")
+    own = counted.groupBy("bucket").applyInArrow(add_up, "id_key bigint, own bigint")
     by_id = own.unionByName(members.select("id_key", "n_shingles"), allowMissingColumns=True).groupBy("id_key")
     alone = by_id.agg(F.sum("own").alias("own"), F.count("n_shingles").alias("rows"), F.max("n_shingles").alias("size"))
     # The counts of an id that has several rows can't be told apart, so they rule nothing out.
