@@ -5,7 +5,7 @@ import string
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from haunts.llm.corpus import ROW_KEY, attach, let, row_key, settle, whole_text
+from haunts.llm.corpus import BROADCAST_IDS, ROW_KEY, attach, let, row_key, settle, whole_text
 
 _WHITE_SPACE = " \t\n\v\f\r"
 
@@ -24,7 +24,8 @@ def drop_common_lines(docs: DataFrame, min_chars: int = 20, min_docs: int = 3) -
     common = lines.join(_keepers(lines, min_docs), ["line_hash", "salt"])
     dropped = common.where(~F.col("doc_id").eqNullSafe(F.col("keeper")))
     findings = settle(dropped.groupBy(*ROW_KEY).agg(F.collect_set("position").alias("positions")))
-    return attach(docs, findings, _reassembled)
+    n_dropped = findings.agg(F.sum(F.size("positions"))).first()[0] or 0
+    return attach(docs, F.broadcast(findings) if n_dropped <= BROADCAST_IDS else findings, _reassembled, findings)
 
 
 def _hashed_lines(docs: DataFrame, min_chars: int) -> DataFrame:
