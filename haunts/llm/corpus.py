@@ -57,7 +57,8 @@ def texts_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
 def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``text, label`` for the documents that have a label in ``labels(doc_id, label)``."""
     known = known_labels(labels)
-    return _narrowed(docs, known).select(row_key()[0], whole_text().alias("text")).join(known, "id_key").drop("id_key")
+    known = F.broadcast(known) if _has_few_ids(known) else known
+    return docs.select(row_key()[0], whole_text().alias("text")).join(known, "id_key").drop("id_key")
 
 
 def known_labels(labels: DataFrame) -> DataFrame:
