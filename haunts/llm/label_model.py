@@ -1,7 +1,7 @@
 """A generative model of noisy voters, which turns their votes into a probability of the hidden label.
 
-Given the label, each voter depends on at most one other. The tree of these dependencies is the one with the most
-conditional mutual information (Chow and Liu, 1968), so voters that echo each other are not counted twice. Tree and
+Given the label, each voter depends on at most one other. The forest of these dependencies is the one with the most
+conditional mutual information (Chow and Liu, 1968), so voters that echo each other are not counted twice. Forest and
 accuracies are learned together by expectation-maximisation. That needs only how often each combination of votes
 occurs, which Spark counts, and no labels; known labels sharpen the estimates.
 """
@@ -16,6 +16,10 @@ MAX_ROUNDS, TOLERANCE = 1000, 1e-6
 # What is assumed before any votes are seen, worth one document per class: how often a voter fires on each class.
 _PRIOR_FIRING = np.array([0.002, 0.3])
 
+# Voters that share fewer nats than this, given the label, count as independent. A dependency that isn't there would
+# explain some of the agreement that is due to the label, and so bias the accuracies.
+_MIN_INFORMATION = 0.02
+
 
 class LabelModel(NamedTuple):
     """``joint[y, j, a, k, b]`` is the probability, given label y, that voter j votes a and voter k votes b."""
@@ -79,15 +83,16 @@ def _most_likely(votes: np.ndarray, weights: np.ndarray) -> LabelModel:
 
     alone = np.einsum("yjaja->yja", joint)
     surprise = np.log(np.maximum(joint, 1e-300) / np.einsum("yja,ykb->yjakb", alone, alone))
-    return LabelModel(balance, joint, _spanning_tree(np.einsum("y,yjakb->jk", balance, joint * surprise)))
+    return LabelModel(balance, joint, _spanning_forest(np.einsum("y,yjakb->jk", balance, joint * surprise)))
 
 
-def _spanning_tree(information: np.ndarray) -> np.ndarray:
-    """Each voter's parent in a tree of the greatest total information. The root is its own parent."""
+def _spanning_forest(information: np.ndarray) -> np.ndarray:
+    """Each voter's parent in a forest of the greatest total information. A root is its own parent."""
     parents = np.zeros(len(information), int)
     inside = np.arange(len(information)) == 0
     while not inside.all():
         crossing = np.where(np.outer(inside, ~inside), information, -np.inf)
         parent, child = np.unravel_index(crossing.argmax(), crossing.shape)
-        parents[child], inside[child] = parent, True
+        parents[child] = parent if information[parent, child] >= _MIN_INFORMATION else child
+        inside[child] = True
     return parents
