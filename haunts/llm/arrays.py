@@ -37,25 +37,31 @@ def limit_batches(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_BYTES, SLICE_BYTES)
 
 
-def slices(texts: pa.Array) -> Iterator[slice]:
-    """Cut an array into runs of whole texts of about ``SLICE_BYTES``. An empty array is one such run."""
+def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
+    """Cut an array into runs of whole texts of about ``size`` bytes. An empty array is one such run."""
     starts = offsets_of(pc.binary_length(texts).to_numpy())[:-1]
-    cuts = np.flatnonzero(np.diff(starts // SLICE_BYTES)) + 1
+    cuts = np.flatnonzero(np.diff(starts // size)) + 1
     return map(slice, [0, *cuts.tolist()], [*cuts.tolist(), len(texts)])
 
 
-def sliced(batches: Iterable[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
+def sliced(
+    batches: Iterable[pa.RecordBatch], column: str = "text", size: int = SLICE_BYTES
+) -> Iterator[pa.RecordBatch]:
     """Arrow batches are limited by their rows; these are limited by the bytes of one column."""
-    yield from (batch[part] for batch in batches if len(batch) for part in slices(batch[column]))
-    # The worker may now lie idle beside others, and should not sit on what it has freed.
-    pa.default_memory_pool().release_unused()
+    for batch in filter(len, batches):
+        for part in slices(batch[column], size):
+            yield batch[part]
+            # Arrow keeps what it has freed, where neither numpy nor the executor's other workers can use it.
+            pa.default_memory_pool().release_unused()
 
 
 def text_function(compute: Callable[[pa.Array], pa.Array | np.ndarray], result_type: str) -> Callable[[Column], Column]:
     """A column function that has ``compute`` make one value per text, slice by slice. Texts must not be null."""
 
     def apply(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([pa.array(compute(texts[part])) for part in slices(texts)])
+        values = pa.concat_arrays([pa.array(compute(texts[part])) for part in slices(texts)])
+        pa.default_memory_pool().release_unused()
+        return values
 
     return F.arrow_udf(apply, result_type)
 

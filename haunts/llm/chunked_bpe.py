@@ -40,6 +40,9 @@ _HASHED_BYTES = 32
 # Hashes are computed for so many places at a time.
 _SCAN_BYTES = 2**16
 
+# Joining and repairing take some forty bytes of memory for each byte of text, so they work on smaller slices.
+_ASSEMBLED_BYTES = 2**20
+
 
 def encode(docs: DataFrame, tokenizer_file: str, chunk_bytes: int = CHUNK_BYTES, round_trip: bool = False) -> DataFrame:
     """``doc_id, token_ids`` for each row: the ids that the tokenizers library gives, without added special tokens.
@@ -55,7 +58,7 @@ def encode(docs: DataFrame, tokenizer_file: str, chunk_bytes: int = CHUNK_BYTES,
     prepared = attach(texts, findings, lambda chunks: {"chunks": chunks}, listed=uses.select("id_key").distinct())
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in sliced(batches):
+        for batch in sliced(batches, size=_ASSEMBLED_BYTES):
             ids, offsets = _assemble(encoder(), batch["text"], batch["chunks"])
             columns = {"doc_id": batch["doc_id"], "token_ids": lists_of(ids.astype(np.int32), offsets)}
             yield pa.record_batch(columns | ({"decoded": encoder().decode(ids, offsets)} if round_trip else {}))

@@ -3,19 +3,23 @@
 import json
 from collections.abc import Callable
 from functools import cached_property
-from itertools import batched, islice, pairwise
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from haunts.llm.arrays import byte_strings, flat_bytes, offsets_of
 
-# A worker remembers the ids of so many words of up to so many characters, in about 120 MB.
+# A worker remembers the ids of so many words of up to so many bytes, in two Arrow arrays of about 25 MB in all.
 REMEMBERED_WORDS = 700_000
-_REMEMBERED_CHARS = 40
+_REMEMBERED_BYTES = 48
+
+# New words are appended without a copy, until the arrays have so many pieces.
+_REMEMBERED_PIECES = 256
 
 _WORDS_PER_CALL = 500
 
@@ -51,7 +55,7 @@ class Encoder:
         self._library.no_truncation()
         self._library.no_padding()
         self._settings = {name: value for name, value in json.loads(definition).items() if name != "model"}
-        self._remembered: dict[str, bytes] = {}
+        self._remembered = pa.table({name: pa.array([], pa.large_binary()) for name in ("word", "ids")})
         self.id_type = np.dtype("<u2" if max(self._library.get_vocab().values()) < 2**16 else "<u4")
 
     @property
@@ -63,16 +67,9 @@ class Encoder:
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """From the UTF-8 of several texts and their offsets to their ids and the offsets of those."""
-        by_word = self._splits_words
-        cuts = self.word_bounds(data, offsets) if by_word else offsets
+        cuts = self.word_bounds(data, offsets) if self._splits_words else offsets
         coded = byte_strings(data, cuts).dictionary_encode()
-        words = coded.dictionary.cast(pa.large_string()).to_numpy(zero_copy_only=False)
-        encodings = list(map(self._remembered.get, words))
-        missing = [place for place, encoding in enumerate(encodings) if encoding is None]
-        for places in batched(missing, _WORDS_PER_CALL if by_word else 1):
-            for place, encoding in zip(places, self._learn(words[list(places)].tolist())):
-                encodings[place] = encoding
-        ids, id_offsets = flat_bytes(pa.array(encodings, pa.large_binary()).take(coded.indices))
+        ids, id_offsets = flat_bytes(self._packed_ids(coded.dictionary).take(coded.indices))
         return ids.view(self.id_type), id_offsets[np.searchsorted(cuts, offsets)] // self.id_type.itemsize
 
     def decode(self, ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
@@ -130,16 +127,34 @@ class Encoder:
             and any(first_splitter | known == first_splitter for known in _WORD_SPLITTERS)
         )
 
-    def _learn(self, words: list[str]) -> list[bytes]:
-        encoding = self._library.encode(words, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, self.id_type).tobytes()
+    def _packed_ids(self, words: pa.Array) -> pa.Array:
+        """The ids of each of some distinct words, as bytes. The library sees only those that are not remembered."""
+        # Looking the remembered words up among these needs a smaller hash table than the other way round.
+        places = pc.index_in(self._remembered["word"], words)
+        known = places.drop_null().to_numpy()
+        recalled = self._remembered["ids"].filter(places.is_valid()).combine_chunks()
+        missing = np.delete(np.arange(len(words)), known)
+        if not missing.size:
+            return recalled.take(np.argsort(known))
+        calls = batched(missing.tolist(), _WORDS_PER_CALL if self._splits_words else 1)
+        learned = pa.concat_arrays([self._ask_library(words.take(list(call))) for call in calls])
+        self._remember(pa.table({"word": words.take(missing), "ids": learned}))
+        return pa.concat_arrays([recalled, learned]).take(np.argsort(np.concatenate([known, missing])))
+
+    def _ask_library(self, words: pa.Array) -> pa.Array:
+        texts = words.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
+        encoding = self._library.encode(texts, is_pretokenized=True, add_special_tokens=False)
         sizes = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words)) * self.id_type.itemsize
-        encodings = [ids[start:end] for start, end in pairwise(offsets_of(sizes).tolist())]
+        return byte_strings(np.array(encoding.ids, self.id_type).view(np.uint8), offsets_of(sizes))
+
+    def _remember(self, learned: pa.Table) -> None:
         if len(self._remembered) > REMEMBERED_WORDS:
             # The words that came first are the likeliest to come again.
-            self._remembered = dict(islice(self._remembered.items(), REMEMBERED_WORDS * 3 // 4))
-        self._remembered.update(pair for pair in zip(words, encodings) if len(pair[0]) <= _REMEMBERED_CHARS)
-        return encodings
+            self._remembered = self._remembered[: REMEMBERED_WORDS * 3 // 4]
+        if self._remembered["word"].num_chunks > _REMEMBERED_PIECES:
+            self._remembered = self._remembered.combine_chunks()
+        short = pc.less_equal(pc.binary_length(learned["word"]), _REMEMBERED_BYTES)
+        self._remembered = pa.concat_tables([self._remembered, learned.filter(short)])
 
 
 def share_encoder(spark: SparkSession, tokenizer_file: str) -> Callable[[], Encoder]:

@@ -48,6 +48,15 @@ def test_encoding_word_by_word_equals_encoding_whole_texts(both, texts):
     assert [ids[start:end].tolist() for start, end in pairwise(offsets)] == [ids_of(library, text) for text in texts]
 
 
+def test_forgetting_words_bounds_the_memory_and_changes_no_id(both, monkeypatch):
+    monkeypatch.setattr("haunts.llm.tokenizer.REMEMBERED_WORDS", 100)
+    (encoder, library), dice = both, random.Random(0)
+    for _ in range(20):
+        text = f"{prose(dice, 80)} {'long' * 30}"
+        assert encoder.encode(*flat_bytes(pa.array([text])))[0].tolist() == ids_of(library, text)
+        assert len(encoder._remembered) < 200
+
+
 @pytest.mark.overlapping
 @pytest.mark.parametrize("chunk_bytes", [24, 512])
 def test_shared_chunks_are_joined_exactly(spark, byte_tokenizer, chunk_bytes):
