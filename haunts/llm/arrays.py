@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 # A task works on about this much text at a time, or on one text if that is longer.
 SLICE_BYTES = 3 * 2**20
 
+# Operators that merge nothing across texts gain nothing from batches larger than this.
+SMALL_BATCH_BYTES = 3 * 2**18
+
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # An odd 64-bit multiplier with well-mixed bits.
@@ -28,13 +31,19 @@ class Words(NamedTuple):
     counts: np.ndarray
 
 
-def limit_batches(spark: SparkSession) -> None:
-    """From now on let the session send Python about a slice at a time, unless it has a limit of its own.
+def limit_batches(spark: SparkSession, size: int = SLICE_BYTES) -> None:
+    """From now on let the session send Python about ``size`` bytes at a time, unless it has a limit of its own.
 
     Spark's default suits narrow rows. A batch of whole texts is held several times over outside the executor's heap.
     """
     if spark.conf.get(_BATCH_BYTES, None) is None:
-        spark.conf.set(_BATCH_BYTES, SLICE_BYTES)
+        spark.conf.set(_BATCH_BYTES, size)
+
+
+def release_memory() -> None:
+    """Hand back what Arrow and the C library have freed. A reused worker would otherwise keep its peak size."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
@@ -51,8 +60,7 @@ def sliced(
     for batch in filter(len, batches):
         for part in slices(batch[column], size):
             yield batch[part]
-            # Arrow keeps what it has freed, where neither numpy nor the executor's other workers can use it.
-            pa.default_memory_pool().release_unused()
+            release_memory()
 
 
 def text_function(compute: Callable[[pa.Array], pa.Array | np.ndarray], result_type: str) -> Callable[[Column], Column]:
@@ -60,7 +68,7 @@ def text_function(compute: Callable[[pa.Array], pa.Array | np.ndarray], result_t
 
     def apply(texts: pa.Array) -> pa.Array:
         values = pa.concat_arrays([pa.array(compute(texts[part])) for part in slices(texts)])
-        pa.default_memory_pool().release_unused()
+        release_memory()
         return values
 
     return F.arrow_udf(apply, result_type)

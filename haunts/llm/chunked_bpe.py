@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from haunts.llm.arrays import (
+    SMALL_BATCH_BYTES,
     excerpts,
     flat_bytes,
     flat_values,
@@ -41,7 +42,7 @@ _HASHED_BYTES = 32
 _SCAN_BYTES = 2**16
 
 # Joining and repairing take some forty bytes of memory for each byte of text, so they work on smaller slices.
-_ASSEMBLED_BYTES = 2**20
+_ASSEMBLED_BYTES = SMALL_BATCH_BYTES
 
 
 def encode(docs: DataFrame, tokenizer_file: str, chunk_bytes: int = CHUNK_BYTES, round_trip: bool = False) -> DataFrame:
@@ -77,7 +78,7 @@ def decode(rows: DataFrame, tokenizer_file: str) -> DataFrame:
 
 
 def _byte_level_encoder(rows: DataFrame, tokenizer_file: str) -> Callable[[], Encoder]:
-    limit_batches(rows.sparkSession)
+    limit_batches(rows.sparkSession, SMALL_BATCH_BYTES)
     encoder = share_encoder(rows.sparkSession, tokenizer_file)
     if not encoder().is_lossless:
         raise ValueError(f"{tokenizer_file} is not a byte-level tokenizer that keeps its input unchanged")

@@ -17,7 +17,7 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from haunts.llm.arrays import flat_values, limit_batches, lists_of, text_function
+from haunts.llm.arrays import SMALL_BATCH_BYTES, flat_values, limit_batches, lists_of, text_function
 from haunts.llm.corpus import labelled_texts, settle, whole_text
 from haunts.llm.text_statistics import STATISTICS, text_statistics
 
@@ -71,7 +71,7 @@ def fit_quality(
     ``bandwidth`` is the kernel's width in standard deviations. Null labels are ignored, and those that disagree
     averaged. If all labels are the same, every text with words gets that score; without any labels it gets 1.
     """
-    limit_batches(docs.sparkSession)
+    limit_batches(docs.sparkSession, SMALL_BATCH_BYTES)
     statistics = text_function(lambda texts: _as_lists(text_statistics(texts)), "array<double>")
     examples = settle(labelled_texts(docs, labels).select(statistics("text").alias("statistics"), "label"))
     size = len(STATISTICS)
