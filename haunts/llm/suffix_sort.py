@@ -62,7 +62,8 @@ class _Sorting:
 
 
 def _bytes_at(words: np.ndarray, positions: np.ndarray) -> np.ndarray:
-    return (words[positions] >> np.uint64(64 - 8 * _KEY_BYTES)).view(np.int64)
+    # NumPy shifts a large temporary in place and leaves it big-endian, so a view would swap its bytes.
+    return (words[positions] >> np.uint64(64 - 8 * _KEY_BYTES)).astype(np.int64)
 
 
 def _slots(positions: np.ndarray) -> np.ndarray:

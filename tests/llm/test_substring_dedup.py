@@ -49,6 +49,12 @@ def test_suffixes_come_out_in_lexicographic_order(text, step, bucket_suffixes):
     assert order.tolist() == sorted(positions, key=lambda position: text[position:])
 
 
+def test_the_suffixes_of_a_large_block_come_out_in_order():
+    text = prose(random.Random(2), 15_000).encode()
+    order = suffix_array(np.frombuffer(text, np.uint8), np.arange(len(text)))
+    assert np.array_equal(order, sorted(range(len(text)), key=lambda position: text[position : position + 200]))
+
+
 @pytest.mark.overlapping
 @pytest.mark.parametrize(("length", "block_bytes"), [(200, 2**20), (200, 3000), (30, 500), (2, 10_000)])
 def test_repeats_equal_brute_force(spark, length, block_bytes):
