@@ -45,7 +45,8 @@ def expire_checkins(visits: DataFrame, store: Store, cutoff: str, targets: Seque
     lowered = stored.withColumns({"common_count": remaining, "deleted": remaining == 0})
     counts = snapshot.prepare(Upsert(USER_FRIEND, lowered, regroup=False), "old_count")
     fallen = counts.rows.select(*PAIR, "old_count", F.col("common_count").alias("new_count"))
-    ranked = [Upsert(USER_COUNT, ranked_writes(fallen).where("common_count != 0"))] * snapshot.has(USER_COUNT)
+    writes = ranked_writes(fallen).where("common_count != 0")
+    ranked = [Upsert(USER_COUNT, writes, buckets=counts.buckets)] * snapshot.has(USER_COUNT)
     snapshot.commit(expired, counts, *ranked)
     publish(store, targets)
     return fallen
