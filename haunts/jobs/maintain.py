@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from haunts.jobs.export import Target, publish
-from haunts.jobs.updates import stored_visitors
+from haunts.jobs.updates import pair_buckets, stored_visitors
 from haunts.operators.counts import ranked_repairs, ranked_writes
 from haunts.operators.pairs import PAIR, common_counts, gained_counts
 from haunts.operators.serving import live_counts
@@ -21,10 +21,10 @@ def recount(store: Store) -> None:
     """Replace all counts by a recount of the stored check-ins, in the ranked table too if there is one."""
     snapshot = store.snapshot()
     checkins = materialize(snapshot.read(CHECKINS))
-    counts = materialize(common_counts(checkins))
-    changes = [Replace(USER_FRIEND, counts)]
+    counts = snapshot.prepare(Replace(USER_FRIEND, common_counts(checkins), buckets=pair_buckets(checkins)))
+    changes = [counts]
     if snapshot.has(USER_COUNT):
-        changes.append(Replace(USER_COUNT, counts.withColumn("flag", F.lit(True))))
+        changes.append(Replace(USER_COUNT, counts.rows.withColumn("flag", F.lit(True)), buckets=counts.buckets))
     snapshot.commit(*changes)
 
 

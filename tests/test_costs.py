@@ -5,7 +5,8 @@ from itertools import permutations
 
 import pytest
 
-from haunts.jobs.load import load_visits
+from haunts.jobs.load import load_checkins, load_visits
+from haunts.jobs.maintain import recount
 from haunts.sources.catalog import CHECKINS
 from haunts.sources.files import Files
 from haunts.sources.store import Store
@@ -34,3 +35,11 @@ def test_a_large_load_writes_its_pairs_without_drafts(cramped, home, drafts):
     assert stored_counts(store) == CROWD_COUNTS
     assert live_rows(store) == as_rows(CROWD_COUNTS)
     assert drafts[f"{store.root}/user_friend"] == drafts[f"{store.root}/user_count"] == 0
+
+
+def test_a_large_recount_writes_its_pairs_without_a_draft(cramped, home, drafts):
+    store = Store(cramped, home)
+    load_checkins(frame(cramped, CROWD, CHECKINS.schema), store)
+    recount(store)
+    assert stored_counts(store) == CROWD_COUNTS
+    assert drafts[f"{store.root}/user_friend"] == 0
