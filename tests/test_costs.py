@@ -7,10 +7,11 @@ import pytest
 
 from haunts.jobs.load import load_checkins, load_visits
 from haunts.jobs.maintain import recount
+from haunts.jobs.updates import raise_counts
 from haunts.sources.catalog import CHECKINS
 from haunts.sources.files import Files
 from haunts.sources.store import Store
-from tests.support import as_rows, frame, live_rows, stored_counts
+from tests.support import as_rows, frame, live_rows, rows, stored_counts
 
 CROWD = [(1, user * 7919) for user in range(60)]
 CROWD_COUNTS = dict.fromkeys(permutations([user for _, user in CROWD], 2), 1)
@@ -43,3 +44,11 @@ def test_a_large_recount_writes_its_pairs_without_a_draft(cramped, home, drafts)
     recount(store)
     assert stored_counts(store) == CROWD_COUNTS
     assert drafts[f"{store.root}/user_friend"] == 0
+
+
+def test_many_raises_write_their_ranked_rows_without_a_draft(cramped, home, drafts):
+    store = Store(cramped, home)
+    raises = cramped.range(600).selectExpr("id AS userid", "xxhash64(id) AS friendid", "2L AS raises")
+    store.update(lambda snapshot: raise_counts(snapshot, raises).changes)
+    assert live_rows(store) == rows(raises)
+    assert drafts[f"{store.root}/user_count"] == 0
