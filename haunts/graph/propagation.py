@@ -55,6 +55,7 @@ def core_numbers(links: DataFrame) -> DataFrame:
     neighbours have at least h. Estimates only fall, and stop at the core numbers
     (Montresor et al., "Distributed k-core decomposition", 2013). While many fall, all are
     sent in every pass. After that only the neighbours of those that fell are looked at again.
+    The estimates are shuffled, because a broadcast would take all of them through the driver in every pass.
     """
     edges = mirrored(links.drop("weight"))
     channels = Channels(edges)
@@ -62,18 +63,25 @@ def core_numbers(links: DataFrame) -> DataFrame:
     while True:
         before = channels.repeat(lambda values: _backed(channels.send(values)), estimates, PASSES_PER_JOB - 1)
         estimates = materialize(_backed(channels.send(before)))
-        fallen, count = materialize_measured(estimates.subtract(before), F.count("*"))
+        fallen, count = _fallen(estimates, before)
         if count <= users * _FEW_FALLEN:
             break
     while count:
         affected = lookup_join(edges, fallen, ["userid"], "left_semi").select("friendid").distinct()
-        heard = lookup_join(lookup_join(edges, materialize(affected), ["friendid"], "left_semi"), estimates, ["userid"])
+        asking = lookup_join(edges, materialize(affected), ["friendid"], "left_semi")
+        heard = lookup_join(asking, estimates.hint("shuffle_hash"), ["userid"])
         renewed = _backed(heard.selectExpr("friendid AS userid", "1 AS lanes", "value"))
-        fallen, count = materialize_measured(renewed.join(estimates, ["userid", "value"], "left_anti"), F.count("*"))
+        fallen, count = _fallen(renewed, estimates)
         estimates = materialize(estimates.join(fallen, "userid", "left_anti").unionByName(fallen))
     return degrees(links).join(estimates.select("userid", F.col("value").alias("core_number")), "userid")
 
 
+def _fallen(renewed: DataFrame, estimates: DataFrame) -> tuple[DataFrame, int]:
+    """The renewed estimates that differ from the earlier ones, and their number."""
+    differing = renewed.join(estimates.hint("shuffle_hash"), ["userid", "value"], "left_anti")
+    return materialize_measured(differing, F.count("*"))
+
+
 def _backed(heard: DataFrame) -> DataFrame:
     """Per user, the largest h for which they have heard h values of at least h."""
     from_the_top = Window.partitionBy("userid", "lanes").orderBy(F.desc("value"))

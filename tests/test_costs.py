@@ -1,17 +1,19 @@
 """Jobs write and move large tables no more often than they must."""
 
+import re
 from collections import Counter
-from itertools import permutations
+from itertools import pairwise, permutations
 
 import pytest
 
+from haunts.graph import propagation
 from haunts.jobs.load import load_checkins, load_visits
 from haunts.jobs.maintain import recount
 from haunts.jobs.updates import raise_counts
 from haunts.sources.catalog import CHECKINS
 from haunts.sources.files import Files
 from haunts.sources.store import Store
-from tests.support import as_rows, frame, live_rows, rows, stored_counts
+from tests.support import as_rows, frame, live_rows, rows, session_with, stored_counts
 
 CROWD = [(1, user * 7919) for user in range(60)]
 CROWD_COUNTS = dict.fromkeys(permutations([user for _, user in CROWD], 2), 1)
@@ -52,3 +54,20 @@ def test_many_raises_write_their_ranked_rows_without_a_draft(cramped, home, draf
     store.update(lambda snapshot: raise_counts(snapshot, raises).changes)
     assert live_rows(store) == rows(raises)
     assert drafts[f"{store.root}/user_count"] == 0
+
+
+def test_core_estimates_are_not_broadcast_in_every_pass(standard, monkeypatch, capsys):
+    session, original = session_with(standard, {}), propagation.materialize_measured
+
+    def explained(table, measure):
+        if table.sparkSession is session:
+            table.explain()
+        return original(table, measure)
+
+    monkeypatch.setattr(propagation, "materialize_measured", explained)
+    ring_with_tail = [(*pair, 3) for pair in [*pairwise(range(308)), (0, 299)]]
+    links = frame(session, ring_with_tail, "userid bigint, friendid bigint, weight bigint")
+    assert rows(propagation.core_numbers(links), "core_number") == {(2,): 300, (1,): 8}
+    plans = capsys.readouterr().out
+    assert "LeftAnti" in plans
+    assert not re.search("BroadcastHashJoin.*(Inner|LeftAnti)", plans)
