@@ -12,9 +12,10 @@ from haunts.operators.counts import total_raises, with_visitors
 from haunts.operators.messages import accepted
 from haunts.operators.pairs import PAIR, PAIR_SCHEMA
 from haunts.operators.serving import lists_as_of
-from haunts.operators.skew import lookup_join
+from haunts.operators.skew import join_size, lookup_join
+from haunts.session import holding_width
 from haunts.sources.catalog import USER_FRIEND
-from haunts.sources.parts import Table
+from haunts.sources.parts import PAIR_BYTES, Table, buckets_for
 from haunts.sources.scratch import materialize
 from haunts.sources.store import Change, Prepared, Snapshot, Store, Upsert
 from haunts.sources.topics import MessageSource
@@ -54,10 +55,11 @@ def serve_friends(
     def step(snapshot: Snapshot, rows: DataFrame) -> list[Change]:
         messages, requests = rows.where("request_id IS NULL"), rows.where("request_id IS NOT NULL").select(*_REQUEST)
         timed = _timed_raises(snapshot, accepted(messages), step_seconds)
-        _, (counts, *ranked) = raise_counts(snapshot, timed.rows.groupBy(*PAIR).agg(F.sum("added").alias("raises")))
+        by_pair = timed.rows.repartition(holding_width(store.spark, timed.rows.count()), *PAIR).groupBy(*PAIR)
+        _, (counts, *ranked) = raise_counts(snapshot, by_pair.agg(F.sum("added").alias("raises")))
         asked = materialize(requests.union(_outdated_requests(snapshot, timed.rows)).distinct())
         after, users = snapshot.after(timed, counts), asked.select("userid")
-        lists = lists_as_of(asked, after.read(USER_FRIEND, users), after.read(TIMED_RAISES, users))
+        lists = lists_as_of(asked, *(materialize(after.read(table, users)) for table in (USER_FRIEND, TIMED_RAISES)))
         answers = lookup_join(asked, materialize(lists), ["userid", "as_of"], "left")
         return [timed, counts, *ranked, Upsert(ANSWERS, answers), quarantine(job, messages)]
 
@@ -71,11 +73,15 @@ def _timed_raises(snapshot: Snapshot, visits: DataFrame, step_seconds: int) -> P
     """The rows of ``TIMED_RAISES`` that the visits change, with what was ``added`` to each."""
     step_end = interval_start(F.col("received_at"), step_seconds) + F.expr(f"INTERVAL {step_seconds} SECONDS")
     by_step = visits.groupBy("venueid", "userid", step_end.alias("counted_from"))
-    bundles = by_step.agg(F.count("*").alias("increment_by"))
-    events = with_visitors(materialize(bundles), materialize(stored_visitors(snapshot, visits)))
-    raises = snapshot.look_up(total_raises(events, "counted_from"), TIMED_RAISES)
+    bundles = materialize(by_step.agg(F.count("*").alias("increment_by")))
+    visitors = materialize(stored_visitors(snapshot, visits))
+    spark, meetings = visits.sparkSession, join_size(bundles, visitors, ["venueid"])
+    totals = total_raises(with_visitors(bundles, visitors), "counted_from", width=holding_width(spark, meetings))
+    raises = snapshot.look_up(totals, TIMED_RAISES)
     summed = raises.withColumns({"added": F.col("raises"), "raises": F.col("raises") + F.zeroifnull("stored_raises")})
-    return snapshot.prepare(Upsert(TIMED_RAISES, summed), "added")
+    # A meeting makes two rows, each about twice as large as that of a count.
+    buckets = buckets_for(spark, 4 * meetings * PAIR_BYTES)
+    return snapshot.prepare(Upsert(TIMED_RAISES, summed, buckets=buckets), "added")
 
 
 def _outdated_requests(snapshot: Snapshot, raises: DataFrame) -> DataFrame:

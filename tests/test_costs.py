@@ -10,6 +10,8 @@ from haunts.graph import propagation
 from haunts.jobs.load import load_checkins, load_visits
 from haunts.jobs.maintain import recount
 from haunts.jobs.updates import raise_counts
+from haunts.operators.serving import lists_as_of
+from haunts.session import HELD_ROWS
 from haunts.sources.catalog import CHECKINS
 from haunts.sources.files import Files
 from haunts.sources.store import Store
@@ -71,3 +73,21 @@ def test_core_estimates_are_not_broadcast_in_every_pass(standard, monkeypatch, c
     plans = capsys.readouterr().out
     assert "LeftAnti" in plans
     assert not re.search("BroadcastHashJoin.*(Inner|LeftAnti)", plans)
+
+
+def test_more_counts_to_follow_through_time_take_more_tasks(standard):
+    narrow = {"spark.sql.shuffle.partitions": 2, HELD_ROWS.key: 100}
+    session, noon = session_with(standard, narrow), "TIMESTAMP_NTZ '2024-08-01 12:00:00'"
+
+    def tasks(users):
+        each = session.range(users).selectExpr("id AS userid", "id + 1 AS friendid")
+        raises = each.selectExpr("*", f"{noon} + INTERVAL 1 HOUR AS counted_from", "2L AS raises")
+        requests = each.selectExpr("userid", f"{noon} AS as_of")
+        lists = lists_as_of(requests, each.selectExpr("*", "5L AS common_count"), raises)
+        found = lists.selectExpr("*", "spark_partition_id() AS task").collect()
+        assert sorted((row.userid, *row.friendids, *row.common_counts) for row in found) == [
+            (user, user + 1, 3) for user in range(users)
+        ]
+        return len({row.task for row in found})
+
+    assert tasks(400) >= 3 * tasks(100)
