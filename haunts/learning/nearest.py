@@ -1,14 +1,18 @@
 """The users of closest taste, found exactly and without comparing all pairs.
 
-Similar users form cells, and neighbouring cells larger ones. Each has a centre, the widest angle of a member from it,
-and its members' highest trust, which together bound the score of any member (Ram and Gray, "Maximum inner-product
-search using cone trees", 2012). A user's own cell sets a score to beat. The user then goes down, level by level, into
-only those cells that could beat it. Users travel in batches, so a row never holds more than one cell's worth.
+Similar users form cells. Each has a centre, the widest angle of a member from it, and its members' highest trust,
+which together bound the score of any member (Ram and Gray, "Maximum inner-product search using cone trees", 2012).
+A user's own cell sets a score to beat, and the user then looks into only those cells that could beat it.
+
+Those can be thousands, so users are not sent to them one by one. Large blocks of seekers meet large blocks of cells in
+a grid of tasks, and who looks into which cell is decided within each task.
 """
 
 import math
 from collections.abc import Callable, Iterator
 from functools import partial
+from itertools import batched
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,15 +24,35 @@ from haunts.learning.clusters import fit_clusters
 from haunts.learning.taste import HALF_TRUST_VISITS, SCORE_DIGITS, TASTE_RANK
 from haunts.operators.pairs import PAIR
 from haunts.operators.ranking import TOP_K, best_friends, number_rows, top_k
-from haunts.operators.skew import grid_join, lookup_join
+from haunts.operators.skew import lookup_join
+from haunts.session import TASK_ROWS
 from haunts.sources.scratch import materialize
 
 CELL_SIZE = 256
 
-_SEEKERS = "cell bigint, seekers array<bigint>, tastes array<double>, floors array<double>"
+# A cluster is cut into cells in patches of at most this many cells' worth of users.
+_PATCH_CELLS = 64
+
+# A task searches for the users of so many cells at a time, and bounds so many cells in one step.
+_SEEKING_CELLS, _BOUNDED_CELLS = 256, 64
+
+# More than the error of a cosine in single precision, which only rules candidates out.
+_SLACK = 1e-5
+
 _FOUND = "seeker bigint, friendid bigint, score double"
-_MEMBER = "id bigint, taste array<double>, radius double, trust double"
-_CONTENTS = "ids array<bigint>, centres array<double>, radii array<double>, trusts array<double>"
+_CONE = "cell bigint, centre array<double>, radius double"
+_CELL = f"{_CONE}, ids array<bigint>, tastes array<double>, trusts array<double>"
+
+
+class _Cell(NamedTuple):
+    """A cone around some users, who are listed by ascending id. It is named after the first."""
+
+    cell: int
+    centre: np.ndarray
+    radius: float
+    ids: np.ndarray
+    tastes: np.ndarray
+    trusts: np.ndarray
 
 
 def by_taste(profiles: DataFrame, k: int = TOP_K, cell_size: int = CELL_SIZE) -> DataFrame:
@@ -37,8 +61,7 @@ def by_taste(profiles: DataFrame, k: int = TOP_K, cell_size: int = CELL_SIZE) ->
     Trust grows with a user's visits. Users with the very same taste search only once, and of those who are also
     trusted alike only the first few can be anyone's best.
     """
-    searches, cells = plan_searches(profiles, k + 1, cell_size)
-    found = _in_cells(searches, cells, partial(_best_members, count=k + 1), _FOUND)
+    found = _in_grid(_cells(profiles, k + 1, cell_size), k + 1, partial(_best_members, count=k + 1), _FOUND)
     best = top_k(found, ["seeker"], [F.desc("score"), "friendid"], k + 1, "place")
     seekers = materialize(profiles.groupBy("taste").agg(F.min("userid").alias("seeker")))
     offers = lookup_join(lookup_join(profiles, seekers, ["taste"]), materialize(best), ["seeker"])
@@ -46,98 +69,132 @@ def by_taste(profiles: DataFrame, k: int = TOP_K, cell_size: int = CELL_SIZE) ->
 
 
 def plan_searches(profiles: DataFrame, count: int, cell_size: int) -> tuple[DataFrame, DataFrame]:
-    """The batches of seekers that must look into each lowest cell for their ``count`` best, and those cells."""
+    """What a search for the ``count`` best costs at most: the ``seekers`` who look into each cell, and the cells."""
+
+    def looks(seekers: _Seekers, cells: list[_Cell]) -> dict:
+        visits = list(seekers.visits(cells))
+        return {
+            "cell": pa.array([cell.cell for cell, _ in visits], pa.int64()),
+            "seekers": pa.array([seekers.ids[going] for _, going in visits], pa.list_(pa.int64())),
+        }
+
+    cells = _cells(profiles, count, cell_size)
+    return _in_grid(cells, count, looks, "cell bigint, seekers array<bigint>"), cells
+
+
+def _cells(profiles: DataFrame, count: int, cell_size: int) -> DataFrame:
+    """A row for each cell of the users who can be among anyone's ``count`` best."""
+
+    def summarise(patch: pa.Table) -> pa.Table:
+        patch = patch.sort_by("userid")
+        ids, trusts = patch["userid"].to_numpy(), patch["trust"].to_numpy()
+        tastes, cells = _as_matrix(pc.list_flatten(patch["taste"]).to_numpy()), []
+        for own in _narrow_sets(tastes, cell_size):
+            total = tastes[own].sum(axis=0)
+            centre = total / (np.linalg.norm(total) or 1)
+            radius = np.arccos((tastes[own] @ centre).min().clip(-1, 1))
+            cells.append(_Cell(ids[own[0]], centre, radius, ids[own], tastes[own].ravel(), trusts[own])._asdict())
+        return pa.Table.from_pylist(cells)
+
     findable = materialize(top_k(profiles, ["taste", "visits"], ["userid"], count, "copy"))
     clusters = fit_clusters(findable, "taste", math.isqrt(findable.count()) + 1, passes=3)
     grouped = findable.withColumn("near", clusters.nearest("taste")).select(*findable.columns, "near.*")
     placed = number_rows(materialize(grouped), ["group_id"], ["distance", "userid"], "place")
     users = placed.selectExpr(
-        f"shiftleft(bigint(group_id), 32) + (place - 1) div {cell_size} AS cell",
-        "userid AS id",
+        f"shiftleft(bigint(group_id), 32) + (place - 1) div {cell_size * _PATCH_CELLS} AS patch",
+        "userid",
         "taste",
-        "0D AS radius",
         f"visits / (visits + {HALF_TRUST_VISITS}) AS trust",
     )
-    levels = [_summarised(users)]
-    while levels[-1].count() > 1:
-        numbered = number_rows(levels[-1].select("id", "taste", "radius", "trust"), [], ["id"], "place")
-        levels.append(_summarised(numbered.withColumn("cell", F.expr(f"(place - 1) div {max(cell_size, 2)}"))))
-
-    searches = _row_by_row(levels[0], partial(_start_search, count=count), _SEEKERS)
-    if len(levels) > 1:
-        searches = searches.withColumn("cell", F.lit(0).cast("bigint"))
-    for cells in reversed(levels[1:]):
-        searches = _in_cells(searches, cells, _descend, _SEEKERS)
-    return searches, levels[0]
-
-
-def _summarised(members: DataFrame) -> DataFrame:
-    """A row per cell that lists its members, and describes the cell itself as a member of a larger one."""
-
-    def summarise(cell: pa.Table) -> pa.Table:
-        cell = cell.sort_by("id")
-        ids, radii, trusts = (cell[name].to_numpy() for name in ("id", "radius", "trust"))
-        centres = pc.list_flatten(cell["taste"]).to_numpy()
-        total = _as_matrix(centres).sum(axis=0)
-        centre = total / (np.linalg.norm(total) or 1)
-        own = {"id": cell["cell"][0].as_py(), "taste": centre, "radius": (_angles(centre, centres) + radii).max()}
-        contents = {"ids": ids, "centres": centres, "radii": radii, "trusts": trusts}
-        return pa.Table.from_pylist([own | {"trust": trusts.max()} | contents])
-
-    return materialize(members.groupBy("cell").applyInArrow(summarise, f"{_MEMBER}, {_CONTENTS}"))
-
-
-def _in_cells(searches: DataFrame, cells: DataFrame, visit: Callable[..., dict], schema: str) -> DataFrame:
-    return _row_by_row(grid_join(materialize(searches), cells.withColumnRenamed("id", "cell"), ["cell"]), visit, schema)
-
-
-def _row_by_row(rows: DataFrame, compute: Callable[..., dict], schema: str) -> DataFrame:
-    """The columns that ``compute`` makes of each row, whose arrays it gets by name."""
-
-    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for values in zip(*(column.to_numpy(zero_copy_only=False) for column in batch.columns)):
-                yield pa.record_batch(compute(**dict(zip(batch.schema.names, values))))
-
-    return rows.mapInArrow(apply, schema)
-
-
-def _start_search(ids: np.ndarray, centres: np.ndarray, trusts: np.ndarray, count: int, **cell) -> dict:
-    """A cell's users as seekers, each with the score of their ``count``-th best within it as the floor."""
-    tastes, firsts = np.unique(_as_matrix(centres), axis=0, return_index=True)
-    scores = np.pad(_scores(tastes, centres, trusts), ((0, 0), (0, count)), constant_values=-np.inf)
-    floors = np.sort(scores)[:, -count]
-    return {"cell": [cell["id"]], "seekers": [ids[firsts]], "tastes": [tastes.ravel()], "floors": [floors]}
-
-
-def _descend(seekers: np.ndarray, tastes: np.ndarray, floors: np.ndarray, **cell) -> dict:
-    """For each of a cell's smaller cells, the seekers whose floor it might reach."""
-    least_angles = (_angles(tastes, cell["centres"]) - cell["radii"]).clip(0, np.pi / 2)
-    inner, going = np.nonzero((np.cos(least_angles) * cell["trusts"]).T + 10.0**-SCORE_DIGITS >= floors)
-    entered, starts = np.unique(inner, return_index=True)
-    offsets = np.append(starts, len(going)).astype(np.int32)
-    return {
-        "cell": cell["ids"][entered],
-        "seekers": pa.ListArray.from_arrays(offsets, seekers[going]),
-        "tastes": pa.ListArray.from_arrays(offsets * TASTE_RANK, _as_matrix(tastes)[going].ravel()),
-        "floors": pa.ListArray.from_arrays(offsets, floors[going]),
-    }
-
-
-def _best_members(seekers: np.ndarray, tastes: np.ndarray, floors: np.ndarray, count: int, **cell) -> dict:
-    scores = _scores(tastes, cell["centres"], cell["trusts"])
-    rows, members = np.nonzero(scores >= floors[:, None] - 10.0**-SCORE_DIGITS)
-    order = np.lexsort((-scores[rows, members], rows))
-    best = order[np.arange(len(rows)) - np.searchsorted(rows, rows) < count]
-    return {"seeker": seekers[rows[best]], "friendid": cell["ids"][members[best]], "score": scores[rows, members][best]}
-
-
-def _scores(tastes: np.ndarray, others: np.ndarray, trusts: np.ndarray) -> np.ndarray:
-    return (_as_matrix(tastes) @ _as_matrix(others).T * trusts).round(SCORE_DIGITS)
-
-
-def _angles(tastes: np.ndarray, others: np.ndarray) -> np.ndarray:
-    return np.arccos((_as_matrix(tastes) @ _as_matrix(others).T).clip(-1, 1))
+    return materialize(users.groupBy("patch").applyInArrow(summarise, _CELL))
+
+
+def _narrow_sets(tastes: np.ndarray, size: int) -> Iterator[np.ndarray]:
+    """Sets of at most ``size`` ascending places, made by cutting across the direction in which tastes vary most."""
+    waiting = [np.arange(len(tastes))]
+    while waiting:
+        if len(own := waiting.pop()) <= size:
+            yield own
+            continue
+        spread = tastes[own] - tastes[own].mean(axis=0)
+        beyond = spread @ np.linalg.eigh(spread.T @ spread).eigenvectors[:, -1] > 0
+        waiting += [own[beyond], own[~beyond]] if 0 < beyond.sum() < len(own) else np.array_split(own, 2)
+
+
+class _Seekers:
+    """The users of some cells, each with the score of their ``count``-th best so far as the floor."""
+
+    def __init__(self, homes: tuple[_Cell, ...], count: int):
+        def start(home: _Cell) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+            tastes, firsts = np.unique(_as_matrix(home.tastes), axis=0, return_index=True)
+            scores = np.pad(_scores(tastes, home), ((0, 0), (0, count)), constant_values=-np.inf)
+            return home.ids[firsts], tastes, np.sort(scores)[:, -count].copy()
+
+        self.ids, self.tastes, self.floors = map(np.concatenate, zip(*map(start, homes)))
+
+    def visits(self, cells: list[_Cell]) -> Iterator[tuple[_Cell, np.ndarray]]:
+        """Each cell with the places of the seekers whose floor it might reach. Floors may be raised meanwhile."""
+        for some in batched(cells, _BOUNDED_CELLS):
+            # The angle to the centre must not exceed the radius plus the angle whose cosine is the floor.
+            floors, radii = (self.floors - _SLACK).clip(0, 1), np.array([cell.radius for cell in some])
+            cones = np.column_stack([[cell.centre for cell in some], -np.cos(radii), np.sin(radii)])
+            reaches = np.vstack([self.tastes.T, floors, np.sqrt(1 - floors**2)], dtype=np.float32)
+            for cell, within in zip(some, (cones.astype(np.float32) @ reaches >= -_SLACK) | (floors == 0)):
+                going = np.flatnonzero(within) if cell.radius < np.pi / 2 else np.arange(len(floors))
+                if (going := going[floors[going] <= cell.trusts.max()]).size:
+                    yield cell, going
+
+
+def _in_grid(cells: DataFrame, count: int, search: Callable[[_Seekers, list[_Cell]], dict], schema: str) -> DataFrame:
+    """The columns that ``search`` makes of seekers and cells. Every user meets every cell in exactly one call."""
+
+    def apply(tile: pa.Table) -> pa.Table:
+        sides = {True: [], False: []}
+        for batch in tile.select(["seeks", *_Cell._fields]).to_batches():
+            for seeks, *values in zip(*(column.to_numpy(zero_copy_only=False) for column in batch.columns)):
+                sides[seeks].append(_Cell(*values))
+        groups = (_Seekers(homes, count) for homes in batched(sides[True], _SEEKING_CELLS))
+        return pa.concat_tables([pa.table(search(seekers, sides[False])) for seekers in groups])
+
+    spark = cells.sparkSession
+    number, users = cells.selectExpr("count(*)", "coalesce(sum(size(ids)), 1)").first()
+    columns = math.ceil(users / max(TASK_ROWS.read(spark), CELL_SIZE))
+    rows = max(1, min(number, max(columns, math.ceil(spark.sparkContext.defaultParallelism / columns))))
+    numbered = cells.join(number_rows(cells.select("cell"), [], ["cell"], "place"), "cell")
+    seeking = f"transform(sequence(0, {columns - 1}), other -> place % {rows} * {columns} + other)"
+    sought = f"transform(sequence(0, {rows - 1}), other -> other * {columns} + place % {columns})"
+    tiles = numbered.selectExpr("*", f"posexplode(concat({seeking}, {sought})) AS (copy, tile)")
+    tiles = tiles.selectExpr(*_Cell._fields, "int(tile) AS tile", f"copy < {columns} AS seeks")
+    return tiles.repartitionById(rows * columns, "tile").groupBy("tile").applyInArrow(apply, schema)
+
+
+def _best_members(seekers: _Seekers, cells: list[_Cell], count: int) -> dict:
+    """Each seeker's ``count`` best members of the cells, as far as they reach the floor."""
+    rough = seekers.tastes.astype(np.float32)
+    found, fresh = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))], 0
+
+    def leaders() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        places, friends, scores = map(np.concatenate, zip(*found))
+        order = np.lexsort((friends, -scores, places))
+        ranks = np.arange(len(order)) - np.searchsorted(places[order], places[order])
+        best, last = order[ranks < count], order[ranks == count - 1]
+        np.maximum.at(seekers.floors, places[last], scores[last])
+        return places[best], friends[best], scores[best]
+
+    for cell, going in seekers.visits(cells):
+        offers = (_as_matrix(cell.tastes) * cell.trusts[:, None]).astype(np.float32)
+        going = going[(offers @ rough.take(going, axis=0).T).max(axis=0) >= seekers.floors[going] - _SLACK]
+        scores = _scores(seekers.tastes[going], cell)
+        rows, members = np.nonzero(scores >= seekers.floors[going, None] - 10.0**-SCORE_DIGITS)
+        found.append((going[rows], cell.ids[members], scores[rows, members]))
+        if (fresh := fresh + len(rows)) > count * len(rough):
+            found, fresh = [leaders()], 0
+    places, friends, scores = leaders()
+    return {"seeker": seekers.ids[places], "friendid": friends, "score": scores}
+
+
+def _scores(tastes: np.ndarray, cell: _Cell) -> np.ndarray:
+    return (tastes @ _as_matrix(cell.tastes).T * cell.trusts).round(SCORE_DIGITS)
 
 
 def _as_matrix(tastes: np.ndarray) -> np.ndarray:

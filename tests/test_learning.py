@@ -15,10 +15,11 @@ from haunts.learning.nearest import by_taste, plan_searches
 from haunts.learning.taste import HALF_TRUST_VISITS, SCORE_DIGITS, TASTE_RANK, learn_profiles
 from haunts.plans import learned
 from haunts.plans.inputs import CUTOFF
+from haunts.session import TASK_ROWS
 from haunts.sources.catalog import CHECKINS
 from haunts.sources.tables import table_path
 from tests import brute, town
-from tests.support import frame, rows
+from tests.support import frame, rows, session_with
 
 pytestmark = pytest.mark.overlapping
 
@@ -87,6 +88,19 @@ def test_the_closest_tastes_equal_brute_force_although_few_pairs_are_compared(sp
     assert 24 * searches.selectExpr("sum(size(seekers))").first()[0] < 0.1 * 4500**2
 
 
+def test_scattered_tastes_are_searched_exactly_without_a_copy_on_disk_for_each_cell(standard, home):
+    own_folder = {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": False, "spark.checkpoint.dir": str(home)}
+    session = session_with(standard, own_folder | {TASK_ROWS.key: 1200})
+    tastes, visits = made_up_tastes(3000, towns=3000)
+    profiles = session.createDataFrame(pa.table({"userid": range(3000), "visits": visits, "taste": list(tastes)}))
+    scores = (tastes @ tastes.T * (visits / (visits + HALF_TRUST_VISITS))).round(SCORE_DIGITS)
+    np.fill_diagonal(scores, -np.inf)
+    best = np.argsort(-scores, axis=1, kind="stable")[:, :3]
+    expected = Counter((user, place + 1, friend) for (user, place), friend in np.ndenumerate(best))
+    assert rows(by_taste(profiles, cell_size=24), "userid", "friend_rank", "friendid") == expected
+    assert 0 < sum(path.stat().st_size for path in home.rglob("*.parquet")) < 8 * tastes.nbytes
+
+
 def test_there_can_be_thousands_of_groups(spark):
     tastes, _ = made_up_tastes(3000, towns=1200)
     users = spark.createDataFrame(pa.table({"userid": range(3000), "behaviour": list(tastes)}))
