@@ -99,14 +99,14 @@ def _described(visits: DataFrame, as_of: str) -> Rosters:
     )
     described = lookup_join(lookup_join(checkins, users, ["userid"]), venues, ["venueid"], "left").fillna(0)
     members = materialize(as_memberships(described, "tinyint(own_visits > 0) AS was_known", "rarity", *ACTIVITY))
-    return Rosters(members, members.drop("rarity"))
+    return Rosters.upward(members, unlisted=["rarity"])
 
 
 def _features(pairs: Tally) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
     """Which pairs, smaller id first, had a common venue; every pair's count then; and the features of the former."""
     both_known = (pairs.own("was_known") & pairs.theirs("was_known")).astype(np.int64)
     common_count = pairs.total(both_known)
-    wanted = (pairs.member < pairs.other) & (common_count > 0)
+    wanted = common_count > 0
     features = [np.log(common_count[wanted]), np.log(pairs.total(both_known * pairs.own("rarity"))[wanted])]
     for name in ACTIVITY:
         own, theirs = (values[wanted].astype(np.float64) for values in pairs.trait(name))

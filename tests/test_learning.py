@@ -2,7 +2,7 @@
 
 from collections import Counter
 from datetime import datetime
-from itertools import product
+from itertools import combinations, product
 
 import numpy as np
 import pandas as pd
@@ -10,6 +10,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from haunts.learning import growth
 from haunts.learning.groups import assign_groups, fit_groups
 from haunts.learning.nearest import by_taste, plan_searches
 from haunts.learning.taste import HALF_TRUST_VISITS, SCORE_DIGITS, TASTE_RANK, learn_profiles
@@ -24,6 +25,7 @@ from tests.support import frame, rows, session_with
 pytestmark = pytest.mark.overlapping
 
 SPLIT = datetime.fromisoformat(CUTOFF)
+VISIT_TIMES = f"{CHECKINS.schema}, received_at timestamp_ntz"
 
 
 @pytest.fixture(scope="module")
@@ -129,6 +131,13 @@ def test_predicted_growth_beats_the_count_alone(spark, data_dir):
     assert area_under_curve(found.probability, grew) >= area_under_curve(found.common_count, grew) + 0.05
 
 
+def test_pairs_are_described_in_one_direction_only(session):
+    visits = frame(session, [(1, user, datetime(2024, 1, 1)) for user in range(12)], VISIT_TIMES)
+    rosters = growth._described(visits, CUTOFF)
+    met = rosters.tally(lambda pairs: [pairs.member, pairs.other], "userid bigint, friendid bigint")
+    assert rows(met) == Counter(combinations(range(12), 2))
+
+
 def test_predicted_ratings_beat_the_average(spark, data_dir):
     rated = [pd.DataFrame(visits).query("0 <= rating <= 5") for visits in split_visits(data_dir)]
     earlier, later = (visits.groupby(["userid", "venueid"]).rating.mean() for visits in rated)
