@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
-from haunts.graph.walks import by_random_walk
+from haunts.graph.walks import _with_homes, by_random_walk
 from haunts.plans.activity import stream_approx_venue_visitors
 from haunts.plans.counts import approx_candidate_counts
 from haunts.plans.suggestions import random_walk_suggestions
@@ -90,3 +90,11 @@ def test_random_walks_go_on_until_the_error_is_as_small_as_asked(spark):
     _, chances = brute.stopping_chances(chain)
     found = by_random_walk(frame(spark, chain, CHECKINS.schema), error=0.001, tolerance=1e-9).collect()
     assert [row.score for row in found] == pytest.approx([chances[row.userid, row.friendid] for row in found], abs=1e-4)
+
+
+def test_walks_keep_each_town_in_one_task_although_a_crowd_joins_them(spark):
+    towns = [(venue, user, 10) for user in range(200) for venue in range(user // 10 * 3, user // 10 * 3 + 3)]
+    sized = frame(spark, [*towns, *((999, user, 200) for user in range(200))], f"{CHECKINS.schema}, visitors bigint")
+    edges = _with_homes(sized).collect()
+    assert list(Counter(edge.user_home for edge in edges).values()) == [40] * 20
+    assert all((edge.user_home == edge.venue_home) == (edge.venueid != 999) and edge.venues == 4 for edge in edges)
